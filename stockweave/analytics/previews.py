@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockweave.feeds import WAREHOUSE_FEED
+from stockweave.feeds import STOCK_FEED, WAREHOUSE_FEED, Feed
 from stockweave.functions.text import fold_id, is_missing
 from stockweave.operators.backlog import by_delivery, differs, each_delivery
 from stockweave.operators.catalog_sync import Catalog
@@ -51,7 +51,7 @@ def warehouse_changes(ids: Sequence[int], checked: DataFrame, prices: DataFrame)
 
 def delete_impact(ids: Sequence[int], checked: DataFrame, prices: DataFrame) -> DataFrame:
     """Per warehouse, the rows that the delete flag would remove, and how many only for a reject."""
-    rows = lookup(_with_keys(prices), _mentions(checked, _KEYS), _KEYS)
+    rows = lookup(_with_keys(prices), _mentions(checked, WAREHOUSE_FEED), _KEYS)
     return (
         each_delivery(rows, ids)
         .groupBy("delivery_id", "warehouse_key")
@@ -77,7 +77,7 @@ def reset_impact(ids: Sequence[int], checked: DataFrame, catalog: Catalog) -> Da
             F.sum("quantity").alias("stock_quantity"),
         )
     )
-    products = lookup(catalog.product_keys(), _mentions(checked, ["product_key"]), ["product_key"])
+    products = lookup(catalog.product_keys(), _mentions(checked, STOCK_FEED), STOCK_FEED.keys)
     reason = F.when(is_missing(F.col("product_key")), "no_id").when(~_listed(), "rejected")
     totals = ["sku_count", "stock_rows", "stock_quantity"]
     return (
@@ -112,10 +112,15 @@ def _with_keys(prices: DataFrame) -> DataFrame:
     return prices.withColumns({field.key: fold_id(field.name) for field in WAREHOUSE_FEED.ids})
 
 
-def _mentions(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the deliveries that have a valid record for it, and those that have any record."""
-    return checked.withColumn("valid", is_valid()).groupBy(*keys).agg(
-        F.collect_set(F.when(F.col("valid"), F.col("delivery_id"))).alias("listed_in"),
+def _mentions(checked: DataFrame, feed: Feed) -> DataFrame:
+    """Per key, the deliveries that have a valid record for it, and those that have any record.
+
+    A record with an empty id has no key, although it folds to the same as a lone space.
+    """
+    for external_id in feed.ids:
+        checked = checked.where(F.col(external_id.name) != "")
+    return checked.groupBy(feed.keys).agg(
+        F.collect_set(F.when(is_valid(), F.col("delivery_id"))).alias("listed_in"),
         F.collect_set("delivery_id").alias("mentioned_in"),
     )
 
