@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockweave.operators.backlog import by_delivery, differs, each_delivery
+from stockweave.functions.conditions import differs
+from stockweave.operators.backlog import by_delivery, each_delivery, staged_in
 from stockweave.operators.validation import staged_entries, staged_rows
 
 _KEYS = ["product_key", "warehouse_key"]
@@ -39,8 +40,8 @@ def price_history(ids: Sequence[int], checked: DataFrame) -> DataFrame:
 def stock_delta(ids: Sequence[int], checked: DataFrame) -> DataFrame:
     """The quantities that appeared, changed or disappeared since the stock export before."""
     quantities = by_delivery(staged_entries(checked), _KEYS, F.col("quantity"), "quantities")
-    old = F.try_element_at("quantities", "previous_delivery")
-    new = F.try_element_at("quantities", "delivery_id")
+    old = staged_in("quantities", "previous_delivery")
+    new = staged_in("quantities", "delivery_id")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
         each_delivery(quantities, ids[1:])

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.feeds import WAREHOUSE_FEED, Feed
+from stockweave.functions.conditions import first_true, where_computed
 from stockweave.functions.fields import ExternalId, Field
-from stockweave.functions.text import fold_id, is_missing, strip
+from stockweave.functions.text import fold_id, is_blank, is_missing
 from stockweave.operators.validation import check_records, staged_rows
 
 _CLASSES = ("null", "empty", "blank", "good", "bad")
@@ -26,8 +27,8 @@ def field_profile(lines: DataFrame, feed: Feed) -> DataFrame:
     def classified(field: Field) -> Column:
         raw = F.col(field.name)
         fault = field.misfit(raw) if isinstance(field, ExternalId) else field.error(raw)
-        tests = (raw.isNull(), raw == "", strip(raw) == "", fault.isNull(), F.lit(True))
-        kind = F.coalesce(*(F.when(test, index) for index, test in enumerate(tests)))
+        tests = (raw.isNull(), raw == "", is_blank(raw), fault.isNull(), F.lit(True))
+        kind = first_true(enumerate(tests))
         return F.struct(F.lit(field.name).alias("field_name"), kind.alias("kind"), raw.alias("raw"))
 
     kind, count = F.col("kind"), F.col("count")
@@ -65,7 +66,7 @@ def total_mismatches(checked: DataFrame) -> DataFrame:
             entry_sum.alias("entry_sum"),
         )
         .withColumn("difference", F.col("total_quantity") - F.col("entry_sum"))
-        .where(F.col("difference") != 0)
+        .transform(where_computed, F.col("difference") != 0)
     )
 
 

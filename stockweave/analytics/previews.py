@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.feeds import STOCK_FEED, WAREHOUSE_FEED, Feed
+from stockweave.functions.conditions import differs
 from stockweave.functions.text import fold_id, is_missing
-from stockweave.operators.backlog import by_delivery, differs, each_delivery
+from stockweave.operators.backlog import by_delivery, each_delivery, staged_in
 from stockweave.operators.catalog_sync import Catalog
 from stockweave.operators.joins import lookup
 from stockweave.operators.validation import is_valid, staged_rows
@@ -36,7 +37,7 @@ def warehouse_changes(ids: Sequence[int], checked: DataFrame, prices: DataFrame)
     )
     return (
         each_delivery(paired, ids)
-        .withColumn("new", F.try_element_at("staged", "delivery_id"))
+        .withColumn("new", staged_in("staged", "delivery_id"))
         .where(change_type.isNotNull())
         .select(
             "delivery_id",

@@ -4,10 +4,10 @@ Rows with the same ``report_id`` are copies and count once. Reports are cut down
 columns in question before copies are removed, so their long error lists are never shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.functions.text import WHITE_SPACE, strip
+from stockweave.functions.text import WHITE_SPACE
 from stockweave.functions.times import MICROS_PER_SECOND, instant_micros, local_date, whole_seconds
 from stockweave.operators.joins import lookup
 from stockweave.operators.ordered import OrderedGroups
@@ -76,7 +76,7 @@ def stale_imports(reports: DataFrame) -> DataFrame:
     exported, newest = F.col("exported"), F.col("newest")
     runs = (
         _timed(reports.where(was_applied()))
-        .withColumn("exported", _instant("info_update_date"))
+        .withColumn("exported", instant_micros("info_update_date"))
         .where(F.col("finished").isNotNull() & exported.isNotNull())
         .select(*_SHOP_FEED, *_ORDER, "info_update_date", exported)
     )
@@ -178,12 +178,8 @@ def suspicious_runs(reports: DataFrame, min_runs: int = 10, threshold: float = 1
     )
 
 
-def _instant(column: str) -> Column:
-    return instant_micros(strip(F.col(column)))
-
-
 def _timed(reports: DataFrame) -> DataFrame:
     """Add the instant ``finished`` and the ``duration`` in microseconds, where they make sense."""
     duration = F.col("finished") - F.col("started")
-    timed = reports.withColumns({"started": _instant("started_at"), "finished": _instant("finished_at")})
+    timed = reports.withColumns({"started": instant_micros("started_at"), "finished": instant_micros("finished_at")})
     return timed.withColumn("duration", F.when(duration >= 0, duration))

@@ -10,7 +10,7 @@ from stockweave.tables import Table
 FIRST_RECORD_NO = 6
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
     """One kind of export.
 
@@ -31,6 +31,11 @@ class Feed:
         """Whether a record carries a list of per-warehouse entries."""
         return "stocks" in self.lines.types
 
+    @property
+    def counters(self) -> tuple[str, ...]:
+        """What the feed's reports count."""
+        return tables.TABLE_COUNTERS if self.target else tables.CATALOG_COUNTERS
+
     @property
     def raw_columns(self) -> list[str]:
         return [field.name for field in self.fields] + (["stocks"] if self.nested else [])

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockweave.functions.text import is_missing, strip
+from stockweave.functions.conditions import first_true
+from stockweave.functions.text import cast_stripped, is_blank, is_missing, padded
 from stockweave.functions.times import is_iso_time, written_date
 
 MAX_ID_LENGTH = 36
@@ -20,9 +21,9 @@ INVALID_BOOLEAN = "invalid_boolean"
 INVALID_DECIMAL = "invalid_decimal"
 INVALID_DATE = "invalid_date"
 
-_NUMBER = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?\z"
+_NUMBER = padded(r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?")
 # Zero with any exponent, or an exponent so low that the cast would stall or give up on it.
-_VANISHING = r"^[+-]?+(?:[0.]++[eE]|[^eE]++[eE]-0*+[0-9]{6})"
+_VANISHING = r"^[^1-9eE]++[eE]|[eE]-0*+\d{6}"
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,8 @@ class Field(ABC):
     name: str
 
     @abstractmethod
-    def error(self, raw: Column) -> Column:
-        """The code that rejects the record, or null if the text is acceptable."""
+    def faults(self, raw: Column) -> dict[str, Column]:
+        """For each error code, in the order in which they apply, whether the text earns it."""
 
     @abstractmethod
     def value(self, raw: Column) -> Column:
@@ -43,6 +44,10 @@ class Field(ABC):
         """Why the typed value of acceptable text can't be stored, or null if it can."""
         return F.lit(None).cast("string")
 
+    def error(self, raw: Column) -> Column:
+        """The code that rejects the text, or null if it is acceptable."""
+        return first_true(self.faults(raw).items())
+
 
 @dataclass(frozen=True)
 class ExternalId(Field):
@@ -50,30 +55,30 @@ class ExternalId(Field):
 
     key: str
 
-    def error(self, raw: Column) -> Column:
-        return F.when(is_missing(raw), MISSING_VALUE)
+    def faults(self, raw: Column) -> dict[str, Column]:
+        return {MISSING_VALUE: is_missing(raw)}
 
     def value(self, raw: Column) -> Column:
         return raw
 
     def misfit(self, value: Column) -> Column:
-        return F.when(F.length(F.rtrim(value)) > MAX_ID_LENGTH, "too_long")
+        may_be_long = F.octet_length(value) > MAX_ID_LENGTH
+        return F.when(may_be_long & (F.length(F.rtrim(value)) > MAX_ID_LENGTH), "too_long")
 
 
 @dataclass(frozen=True)
 class Boolean(Field):
-    """A required ``true`` or ``false`` in any case, stored as 1 or 0."""
+    """A required ``true`` or ``false`` in any case, stored as 1 or 0.
 
-    def error(self, raw: Column) -> Column:
-        unreadable = self.value(raw).isNull()
-        return F.when(is_missing(raw), MISSING_VALUE).when(unreadable, INVALID_BOOLEAN)
+    Nearly every value is already clean, and is settled by a comparison before any pattern runs.
+    """
 
-    def value(self, raw: Column) -> Column:
-        def read(word: Column) -> Column:
-            return F.when(word == "false", 0).when(word == "true", 1)
+    def faults(self, raw: Column) -> dict[str, Column]:
+        readable = raw.isin("false", "true") | raw.rlike(padded("(?i:true|false)"))
+        return {MISSING_VALUE: is_missing(raw), INVALID_BOOLEAN: ~readable}
 
-        # Nearly every value is already clean, and comparing is far cheaper than trimming.
-        return F.coalesce(read(raw), read(F.lower(strip(raw)))).cast("tinyint")
+    def value(self, raw: Column) -> Column:
+        return ((raw != "false") & F.lower(raw).contains("true")).cast("tinyint")
 
 
 @dataclass(frozen=True)
@@ -83,18 +88,17 @@ class Number(Field):
     decimal_type: str
     missing_is_zero: bool = False
 
-    def error(self, raw: Column) -> Column:
-        unreadable = ~strip(raw).rlike(_NUMBER)
+    def faults(self, raw: Column) -> dict[str, Column]:
         if self.missing_is_zero:
-            return F.when(~is_missing(raw) & unreadable, INVALID_DECIMAL)
-        return F.when(raw.isNull(), MISSING_VALUE).when(unreadable, INVALID_DECIMAL)
+            return {INVALID_DECIMAL: (raw != "") & ~raw.rlike(_NUMBER)}
+        return {MISSING_VALUE: raw.isNull(), INVALID_DECIMAL: ~raw.rlike(_NUMBER)}
 
     def value(self, raw: Column) -> Column:
-        text = strip(raw)
-        zero = (raw.contains("e") | raw.contains("E")) & text.rlike(_VANISHING)
+        zero = (raw.contains("e") | raw.contains("E")) & raw.rlike(_VANISHING)
         if self.missing_is_zero:
             zero = is_missing(raw) | zero
-        return F.when(zero, "0").otherwise(text).try_cast(self.decimal_type)
+        number = cast_stripped(raw, self.decimal_type)
+        return F.when(zero, F.lit(0).cast(self.decimal_type)).otherwise(number)
 
     def misfit(self, value: Column) -> Column:
         return F.when(value.isNull(), "overflow")
@@ -104,9 +108,8 @@ class Number(Field):
 class OptionalDate(Field):
     """An ISO time reduced to the date as written; missing or blank text is null."""
 
-    def error(self, raw: Column) -> Column:
-        text = strip(raw)
-        return F.when(~is_iso_time(text) & (text != ""), INVALID_DATE)
+    def faults(self, raw: Column) -> dict[str, Column]:
+        return {INVALID_DATE: ~is_iso_time(raw) & ~is_blank(raw)}
 
     def value(self, raw: Column) -> Column:
-        return written_date(strip(raw))
+        return written_date(raw)

@@ -13,6 +13,19 @@ WHITE_SPACE = "".join(
 )
 
 
+def padded(pattern: str) -> str:
+    """A pattern for text that matches ``pattern`` as a whole once its white space is trimmed.
+
+    Matching this is much cheaper than :func:`strip` followed by a match.
+    """
+    return rf"^\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z"
+
+
+def cast_stripped(text: Column, to: str) -> Column:
+    """Cast trimmed text, or give null. Only the rare text that needs it is trimmed."""
+    return F.coalesce(text.try_cast(to), strip(text).try_cast(to))
+
+
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends; Spark's ``trim`` knows only U+0020."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -23,6 +36,12 @@ def is_missing(text: Column) -> Column:
     return text.isNull() | (text == "")
 
 
+def is_blank(text: Column) -> Column:
+    """True for text that is empty or only white space."""
+    starts_visibly = (text >= "!") & (text < "~")
+    return ~starts_visibly & text.rlike(padded(""))
+
+
 def fold_id(external_id: Column | str) -> Column:
     """The form in which external ids match: lower case, without trailing spaces.
 

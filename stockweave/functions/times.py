@@ -5,51 +5,43 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stockweave.functions.text import cast_stripped, padded
+
 # Times without an offset, in feeds, tables and reports alike, are in this zone.
 LOCAL_ZONE = timezone(timedelta(hours=3))
 MICROS_PER_SECOND = 1_000_000
 
+_LOCAL_OFFSET = LOCAL_ZONE.tzname(None).removeprefix("UTC")
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-_HOUR = "[01][0-9]|2[0-3]"
-_SIXTY = "[0-5][0-9]"
-_ISO_TIME = (
-    r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    rf"(?:[T ](?:{_HOUR}):{_SIXTY}(?::{_SIXTY}(?:\.[0-9]++)?)?(?:Z|[+-](?:{_HOUR}):{_SIXTY})?)?\z"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+# The form that nearly all values have; testing for it first is several times cheaper.
+_USUAL_TIME = rf"^2\d\d\d-\d\d-\d\dT{_CLOCK}:[0-5]\d\z"
+# Group 1 is the clock reading and group 2 its offset.
+_ISO_TIME = padded(
+    rf"((?!0000)\d{{4}}-\d\d-\d\d(?:[T ]{_CLOCK}(?::[0-5]\d(?:\.\d++)?)?|(?![Z+-])))(Z|[+-]{_CLOCK})?"
 )
 
 
 def written_date(text: Column) -> Column:
-    """The date that a trimmed ISO time starts with; its time and offset play no part."""
-    return F.substring(text, 1, 10).try_cast("date")
+    """The date that an ISO time starts with; its time and offset play no part."""
+    return cast_stripped(text, "date")
 
 
 def is_iso_time(text: Column) -> Column:
-    """Whether trimmed text is a real date with an optional time and offset.
+    """Whether text, once trimmed, is a real date with an optional time and offset.
 
     The shape is checked first because Spark's cast also takes ``2024`` or ``2024-1-5``.
     """
-    return text.rlike(_ISO_TIME) & written_date(text).isNotNull()
-
-
-def instant_micros(text: Column) -> Column:
-    """Trimmed ISO text as microseconds since the epoch, or null if it is no ISO time."""
+    return (text.rlike(_USUAL_TIME) | text.rlike(_ISO_TIME)) & written_date(text).isNotNull()
 
-    def minutes(at: int) -> Column:
-        hours = F.substring(text, at, 2).try_cast("long")
-        return hours * 60 + F.substring(text, at + 3, 2).try_cast("long")
 
-    sign = F.when(F.length(text) > 16, F.substring(text, -6, 1))
-    offset = (
-        F.when(sign == "+", minutes(-5))
-        .when(sign == "-", -minutes(-5))
-        .when(text.endswith("Z"), 0)
-        .otherwise(LOCAL_ZONE.utcoffset(None) // timedelta(minutes=1))
-    )
-    days = F.unix_date(written_date(text)).cast("long")
-    utc_minutes = days * 1440 + F.coalesce(minutes(12), F.lit(0)) - offset
-    seconds = F.regexp_extract(text, r"^.{16}:([0-9.]{2,9})", 1).try_cast("decimal(8,6)")
-    micros = F.coalesce((seconds * MICROS_PER_SECOND).cast("long"), F.lit(0))
-    return F.when(is_iso_time(text), utc_minutes * 60 * MICROS_PER_SECOND + micros)
+def instant_micros(text: Column | str) -> Column:
+    """ISO text as microseconds since the epoch, or null if it is no ISO time."""
+    reading = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    zone = F.replace(F.regexp_extract(text, _ISO_TIME, 2), F.lit("Z"), F.lit("+00:00"))
+    offset = F.substring(F.concat(zone, F.lit(_LOCAL_OFFSET)), 1, 6).try_cast("interval hour to minute")
+    since_epoch = reading - F.lit("1970-01-01").cast("timestamp_ntz") - offset
+    return F.call_function("div", since_epoch, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def local_clock(micros: Column) -> Column:
@@ -84,8 +76,7 @@ def local_timestamp(moment: datetime) -> Column:
 
 def report_time(clock_reading: Column) -> Column:
     """A local ``timestamp_ntz`` as reports write it: ``2025-01-31T09:05:00+03:00``."""
-    offset = LOCAL_ZONE.tzname(None).removeprefix("UTC")
-    return F.concat(F.translate(_to_the_second(clock_reading), " ", "T"), F.lit(offset))
+    return F.concat(F.translate(_to_the_second(clock_reading), " ", "T"), F.lit(_LOCAL_OFFSET))
 
 
 def file_stamp(clock_reading: Column) -> Column:

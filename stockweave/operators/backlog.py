@@ -6,17 +6,20 @@ the deliveries are gathered per key and joined to the table once, and every row
 them on its own. A key's list is short, because an accepted delivery names a key at most once.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockweave.functions.conditions import differs, first_true
 from stockweave.session import literal_frame
 from stockweave.tables import Table
 
+# A function of a row's current state and of the id of the delivery at hand.
+RowRule = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -26,15 +29,31 @@ class Delivery:
     complete: bool
 
 
+@dataclass(frozen=True)
+class Step:
+    """One thing that a delivery does: the rows it ``applies`` to take the state ``result``.
+
+    Without a ``result`` they are deleted. Each row that really changes adds ``weight`` to the
+    report's ``counter``.
+    """
+
+    name: str
+    applies: RowRule
+    result: RowRule = lambda row, delivery_id: F.lit(None)
+    counter: str | None = None
+    weight: int = 1
+    only_if_complete: bool = False
+
+
 def by_delivery(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """One row per key, where ``name`` maps each delivery that stages the key to its ``value``."""
     pairs = F.collect_list(F.struct("delivery_id", value))
     return rows.groupBy(*keys).agg(F.map_from_entries(pairs).alias(name))
 
 
-def staged_in(deliveries: Column | str, delivery: Column) -> Column:
+def staged_in(deliveries: Column | str, delivery_id: Column | str) -> Column:
     """What one delivery stages in a :func:`by_delivery` column; null if nothing."""
-    return F.try_element_at(deliveries, delivery.id)
+    return F.try_element_at(deliveries, delivery_id)
 
 
 def each_delivery(rows: DataFrame, ids: Sequence[int]) -> DataFrame:
@@ -42,124 +61,131 @@ def each_delivery(rows: DataFrame, ids: Sequence[int]) -> DataFrame:
     return rows.withColumn("delivery_id", F.explode(F.lit(list(ids)).cast("array<bigint>")))
 
 
-def differs(old: Column, new: Column) -> Column:
-    """Whether a value really changed: null equals null, and differs from everything else."""
-    return ~old.eqNullSafe(new)
-
-
 @dataclass(frozen=True)
 class Replay:
-    """A table's rows stepping through a backlog of deliveries.
+    """A table's rows going through the ``steps`` of each delivery, in ascending order of id.
 
-    A row's state is a struct of the columns that can change, or null while the row doesn't exist;
-    the table's other columns are read from ``rows``. ``advance(state, delivery)`` gives the next
-    state, and ``tally(before, after, delivery)`` what the step adds to each report counter.
+    A row's state is a struct of the columns that can change, or null while the row doesn't exist.
+    It starts as ``initial``; the table's other columns are read from ``rows``.
     """
 
     table: Table
     rows: DataFrame
-    deliveries: Sequence[Delivery]
     initial: Column
-    advance: Callable[[Column, Column], Column]
-    tally: Callable[[Column, Column, Column], Mapping[str, Column]]
+    steps: Sequence[Step]
+    deliveries: Sequence[Delivery]
 
     def final(self) -> DataFrame:
         """The table after the last delivery."""
-        state = F.aggregate(self._backlog, self._typed(self.initial), self._next)
-        rows = self.rows.withColumn("after", F.explode(F.array_compact(F.array(state))))
-        return rows.select(self._columns_after())
-
-    def states(self) -> DataFrame:
-        """Every row with its ``states``: the initial one, then one after each delivery."""
+        surviving = F.array_compact(F.array(_latest(F.col("history"))))
+        return self.histories.withColumn("after", F.explode(surviving)).select(self._row("after"))
 
-        def extend(seen: Column, delivery: Column) -> Column:
-            return F.array_append(seen, self._next(F.element_at(seen, -1), delivery))
-
-        start = F.array(self.initial).cast(f"array<{self._state_type}>")
-        return self.rows.withColumn("states", F.aggregate(self._backlog, start, extend))
-
-    def steps(self) -> DataFrame:
-        """One row per row and ``delivery``, with its position ``step`` and the states around it."""
-        step = F.col("step")
-        return (
-            self.states()
-            .select("*", F.posexplode(self._backlog).alias("step", "delivery"))
-            .withColumns({"before": F.get("states", step), "after": F.get("states", step + 1)})
-        )
+    def changes(self) -> DataFrame:
+        """One row per real change.
 
-    def tallies(self) -> DataFrame:
-        """Each step's share of the report counters, for :func:`counters`."""
-        return self.steps().select(self._tally())
+        It has the ``delivery_id`` and ``step``, that step's ``counter`` and ``weight``, and the
+        whole row ``before`` and ``after``; a row that doesn't exist is null.
+        """
+        changed = self._entries().where(F.col("step").isNotNull())
+        return changed.select(self._change())
 
     def versions(self) -> DataFrame:
         """Every version of every row once, so that all snapshots cost about one table to write.
 
-        A version is part of the table after the steps ``first_step`` to ``last_step``. Rows where
-        these are null belong to no snapshot; they only carry the ``tally`` of a deletion.
+        A version is in the table from the delivery ``since`` on, and is gone with the delivery
+        ``until`` (null if it lasts). ``change`` is the row of :meth:`changes` that made it. Rows
+        with a null ``since`` are in no snapshot and only witness a change, such as a deletion.
         """
-        step, before, after = F.col("step"), F.col("before"), F.col("after")
-        opens = after.isNotNull() & ((step == 0) | differs(before, after))
-        counts = self.tally(before, after, F.col("delivery")).values()
-        counted = reduce(or_, (count.cast("int") > 0 for count in counts))
-        later = F.slice("states", step + 3, len(self.deliveries))
-        unchanged = F.array_append(F.transform(later, lambda state: state.eqNullSafe(after)), False)
-        last_step = step + F.array_position(unchanged, False) - 1
+        since, until = F.coalesce("delivery_id", F.lit(self.deliveries[0].id)), F.col("until")
+        is_change = F.col("step").isNotNull()
+        visible = F.col("after").isNotNull() & differs(since, until)
         return (
-            self.steps()
-            .where(opens | counted)
+            self._entries()
+            .where(visible | is_change)
             .select(
-                *self._columns_after(),
-                self._tally(),
-                F.when(opens, step).alias("first_step"),
-                F.when(opens, last_step).alias("last_step"),
+                *self._row("after"),
+                F.when(is_change, F.struct(self._change())).alias("change"),
+                F.when(visible, since).alias("since"),
+                until,
             )
         )
 
-    @cached_property
-    def _backlog(self) -> Column:
-        steps = (F.struct(F.lit(d.id).cast("bigint"), F.lit(d.complete)) for d in self.deliveries)
-        return F.array(*steps).cast("array<struct<id:bigint,complete:boolean>>")
-
     @cached_property
     def _state_columns(self) -> list[str]:
         return self.rows.select(self.initial).schema[0].dataType.names
 
-    @property
-    def _state_type(self) -> str:
-        return f"struct<{','.join(f'{c}:{self.table.types[c]}' for c in self._state_columns)}>"
+    @cached_property
+    def histories(self) -> DataFrame:
+        """Every row with its ``history``: its initial state, then one entry per real change."""
+        state = ",".join(f"{name}:{self.table.types[name]}" for name in self._state_columns)
+        entry_type = f"struct<delivery_id:bigint,step:string,after:struct<{state}>>"
+        turns = [
+            F.struct(F.lit(delivery.id).cast("bigint"), F.lit(number))
+            for delivery in self.deliveries
+            for number, step in enumerate(self.steps)
+            if delivery.complete or not step.only_if_complete
+        ]
 
-    def _typed(self, state: Column) -> Column:
-        return state.cast(self._state_type)
+        def take_turn(history: Column, turn: Column) -> Column:
+            row, outcomes = _latest(history), []
+            for number, step in enumerate(self.steps):
+                after = step.result(row, turn.delivery_id)
+                entry = F.struct(turn.delivery_id, F.lit(step.name), after).cast(entry_type)
+                acts = (turn.step == number) & step.applies(row, turn.delivery_id)
+                outcomes.append((F.array_append(history, entry), acts & differs(row, after)))
+            return first_true(outcomes).otherwise(history)
+
+        history = F.aggregate(
+            F.array(*turns).cast("array<struct<delivery_id:bigint,step:int>>"),
+            F.array(F.struct(F.lit(None), F.lit(None), self.initial)).cast(f"array<{entry_type}>"),
+            take_turn,
+        )
+        return self.rows.withColumn("history", history)
+
+    def _entries(self) -> DataFrame:
+        """One row per history entry, with the state ``before`` it and the next one's delivery."""
+        position = F.col("position")
+        entries = self.histories.select("*", F.posexplode_outer("history").alias("position", "entry"))
+        return entries.select(
+            "*",
+            "entry.*",
+            F.get("history", position - 1).after.alias("before"),
+            F.get("history", position + 1).delivery_id.alias("until"),
+        )
 
-    def _next(self, state: Column, delivery: Column) -> Column:
-        return self._typed(self.advance(state, delivery))
+    def _change(self) -> list[Column]:
+        def of_step(attribute: str) -> Column:
+            values = ((getattr(step, attribute), F.col("step") == step.name) for step in self.steps)
+            return first_true(values).alias(attribute)
+
+        def whole_row(state: str) -> Column:
+            return F.when(F.isnotnull(state), F.struct(self._row(state))).alias(state)
+
+        counted = map(of_step, ("counter", "weight"))
+        return [F.col("delivery_id"), F.col("step"), *counted, *map(whole_row, ("before", "after"))]
+
+    def _row(self, state: str) -> list[str]:
+        return [f"{state}.{c}" if c in self._state_columns else c for c in self.table.columns]
+
+
+def state_before(history: Column, delivery_id: Column) -> Column:
+    """A row's state just before a delivery, from its ``history``."""
+    return _latest(F.filter(history, lambda e: e.step.isNull() | (e.delivery_id < delivery_id)))
+
+
+def counters(
+    spark: SparkSession, changes: Iterable[DataFrame], names: Sequence[str], ids: Sequence[int]
+) -> DataFrame:
+    """The report counters ``names`` for each of the deliveries ``ids``, from replays' changes."""
+    counted = [rows.select("delivery_id", "counter", "weight") for rows in changes]
+    quiet = [{"delivery_id": delivery_id} for delivery_id in ids]
+    counted.append(literal_frame(spark, quiet, "delivery_id bigint, counter string, weight int"))
+    totals = (
+        F.sum(F.when(F.col("counter") == name, F.col("weight")).otherwise(0)).alias(name)
+        for name in names
+    )
+    return reduce(DataFrame.union, counted).groupBy("delivery_id").agg(*totals)
 
-    def _columns_after(self) -> list[Column]:
-        return [
-            F.col(f"after.{name}" if name in self._state_columns else name)
-            for name in self.table.columns
-        ]
 
-    def _tally(self) -> Column:
-        counts = self.tally(F.col("before"), F.col("after"), F.col("delivery"))
-        return F.struct(
-            F.col("delivery.id").alias("delivery_id"),
-            *(count.cast("tinyint").alias(name) for name, count in counts.items()),
-        ).alias("tally")
-
-
-def counters(tallied: DataFrame) -> DataFrame:
-    """Add up a ``tally`` column into one row of report counters per delivery."""
-    tallies = tallied.select("tally.*")
-    names = [name for name in tallies.columns if name != "delivery_id"]
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)
-    return tallies.groupBy("delivery_id").agg(*totals)
-
-
-def delivery_counters(replays: Sequence[Replay]) -> DataFrame:
-    """One row per delivery with the counters of tables that go through the same backlog."""
-    ids = [{"delivery_id": delivery.id} for delivery in replays[0].deliveries]
-    totals = literal_frame(replays[0].rows.sparkSession, ids, "delivery_id bigint")
-    for replay in replays:
-        totals = totals.join(counters(replay.tallies()), "delivery_id", "left")
-    return totals.fillna(0)
+def _latest(history: Column) -> Column:
+    return F.element_at(history, -1).after

@@ -18,12 +18,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockweave import tables
+from stockweave.functions.conditions import where_computed
 from stockweave.functions.text import fold_id
 from stockweave.functions.times import local_timestamp
-from stockweave.operators.backlog import Delivery, Replay, by_delivery, differs, staged_in
+from stockweave.operators.backlog import Delivery, Replay, Step, by_delivery, staged_in, state_before
 from stockweave.operators.joins import lookup
 from stockweave.operators.validation import staged_entries, staged_rows
 
+# The steps of a delivery, as they are named in a replay's changes.
+PRODUCT_UPDATE = "product_update"
+SKU_UPDATE = "sku_update"
+STOCK_UPDATE = "stock_update"
+STOCK_INSERT = "stock_insert"
+STOCK_PRUNE = "stock_prune"
+PRODUCT_RESET = "product_reset"
+SKU_RESET = "sku_reset"
+STOCK_RESET = "stock_reset"
+
 # What the stock log says about a change that an import made.
 LOG_ENTRY_TYPE = "import"
 LOG_DESCRIPTION = "Update from XML"
@@ -72,30 +83,28 @@ class StockBacklog:
         )
 
 
-def sync_catalog(catalog: Catalog, backlog: StockBacklog) -> list[Replay]:
-    """The products, the SKUs and the stock rows as they go through the backlog."""
-    return [sync(catalog, backlog) for sync in (sync_products, sync_skus, sync_stock_rows)]
-
-
 def sync_products(catalog: Catalog, backlog: StockBacklog) -> Replay:
     """Products take the feed's price and total. Feed ids that the shop lacks insert nothing."""
 
-    def advance(product: Column, delivery: Column) -> Column:
-        listing = staged_in("listings", delivery)
-        listed = _priced(_PRODUCT_PRICES, listing.price, listing.total_quantity)
-        return (
-            F.when(listing.isNotNull(), listed)
-            .when(delivery.complete, _zeroed(_PRODUCT_PRICES))
-            .otherwise(product)
-        )
+    def is_listed(_: Column, delivery_id: Column) -> Column:
+        return staged_in("listings", delivery_id).isNotNull()
+
+    def is_unlisted(product: Column, delivery_id: Column) -> Column:
+        return ~is_listed(product, delivery_id)
 
-    def tally(before: Column, after: Column, delivery: Column) -> dict[str, Column]:
-        listed, changed = staged_in("listings", delivery).isNotNull(), differs(before, after)
-        return {"products_updated": listed & changed, "products_reset": ~listed & changed}
+    def priced(_: Column, delivery_id: Column) -> Column:
+        return _priced(_PRODUCT_PRICES, staged_in("listings", delivery_id))
 
+    def zeroed(*_: Column) -> Column:
+        return _priced(_PRODUCT_PRICES, _zero_listing())
+
+    steps = (
+        Step(PRODUCT_UPDATE, is_listed, priced, counter="products_updated"),
+        Step(PRODUCT_RESET, is_unlisted, zeroed, counter="products_reset", only_if_complete=True),
+    )
     rows = _with_listings(catalog.products, backlog)
     initial = F.struct(*_PRODUCT_PRICES, "quantity")
-    return Replay(tables.PRODUCTS, rows, backlog.deliveries, initial, advance, tally)
+    return Replay(tables.PRODUCTS, rows, initial, steps, backlog.deliveries)
 
 
 def sync_skus(catalog: Catalog, backlog: StockBacklog) -> Replay:
@@ -103,32 +112,32 @@ def sync_skus(catalog: Catalog, backlog: StockBacklog) -> Replay:
 
     SKUs without a parent never change.
     """
-    has_parent = F.col("owner").isNotNull()
 
-    def update(sku: Column, delivery: Column) -> Column:
-        listing = staged_in("listings", delivery)
-        available = F.lit(1).cast("tinyint").alias("available")
-        listed = _priced(_SKU_PRICES, listing.price, listing.total_quantity, available)
-        return F.when(has_parent & listing.isNotNull(), listed).otherwise(sku)
+    def is_listed(_: Column, delivery_id: Column) -> Column:
+        return F.col("owner").isNotNull() & staged_in("listings", delivery_id).isNotNull()
 
-    def advance(sku: Column, delivery: Column) -> Column:
-        updated = update(sku, delivery)
-        dropped = delivery.complete & has_parent & staged_in("owner.listings", delivery).isNull()
-        zeroed = _zeroed(_SKU_PRICES, updated.available.alias("available"))
-        return F.when(dropped, zeroed).otherwise(updated)
+    def parent_is_unlisted(_: Column, delivery_id: Column) -> Column:
+        return _is_unlisted(F.col("owner"), delivery_id)
+
+    def priced(_: Column, delivery_id: Column) -> Column:
+        available = F.lit(1).cast("tinyint").alias("available")
+        return _priced(_SKU_PRICES, staged_in("listings", delivery_id), available)
 
-    def tally(before: Column, after: Column, delivery: Column) -> dict[str, Column]:
-        updated = update(before, delivery)
-        return {"skus_updated": differs(before, updated), "skus_reset": differs(updated, after)}
+    def zeroed(sku: Column, _: Column) -> Column:
+        return _priced(_SKU_PRICES, _zero_listing(), sku.available.alias("available"))
 
+    steps = (
+        Step(SKU_UPDATE, is_listed, priced, counter="skus_updated"),
+        Step(SKU_RESET, parent_is_unlisted, zeroed, counter="skus_reset", only_if_complete=True),
+    )
     parents = _owners(catalog, backlog).drop("product_key")
     rows = _with_listings(catalog.skus, backlog).join(parents, "product_id", "left")
     initial = F.struct(*_SKU_PRICES, "quantity", "available")
-    return Replay(tables.SKUS, rows, backlog.deliveries, initial, advance, tally)
+    return Replay(tables.SKUS, rows, initial, steps, backlog.deliveries)
 
 
 def sync_stock_rows(catalog: Catalog, backlog: StockBacklog) -> Replay:
-    """Stock rows are upserted by SKU, but pruned and deleted by the product that owns them.
+    """Stock rows are upserted by SKU, but pruned and reset by the product that owns them.
 
     A stored row keeps its product. A new row, and one that was deleted and comes back, belongs to
     the lowest product with the entry's id. So a row has one of two owners at any time, and
@@ -136,41 +145,42 @@ def sync_stock_rows(catalog: Catalog, backlog: StockBacklog) -> Replay:
     """
     stored, fed = F.col("stored"), F.col("fed")
 
-    def upsert(row: Column, delivery: Column) -> Column:
-        quantity = staged_in(fed.quantities, delivery)
-        product_id = F.when(row.isNull(), fed.product_id).otherwise(row.product_id)
-        new = F.struct(product_id.alias("product_id"), quantity.alias("quantity"))
-        return F.when(quantity.isNull(), row).otherwise(new)
-
-    def source(row: Column) -> Column:
-        return F.when(row.isNull() | (row.product_id == fed.product_id), fed).otherwise(stored)
-
-    def pruned(row: Column, delivery: Column) -> Column:
-        listed = staged_in(source(row).owner.listings, delivery).isNotNull()
-        reported = staged_in(source(row).quantities, delivery).isNotNull()
-        return listed & ~reported & source(row).warehouse_known
-
-    def reset(row: Column, delivery: Column) -> Column:
-        owner = source(row).owner
-        return delivery.complete & owner.isNotNull() & staged_in(owner.listings, delivery).isNull()
-
-    def advance(row: Column, delivery: Column) -> Column:
-        removed = pruned(row, delivery) | reset(row, delivery)
-        return F.when(removed, None).otherwise(upsert(row, delivery))
-
-    def tally(before: Column, after: Column, delivery: Column) -> dict[str, Column]:
-        upserted = upsert(before, delivery)
-        # Counted as SQL databases count an upsert: 1 for a new row and 2 for a changed one.
-        weight = F.when(before.isNull(), 1).otherwise(2)
-        return {
-            "stocks_upserted": F.when(differs(before, upserted), weight),
-            "stocks_deleted": upserted.isNotNull() & reset(before, delivery),
-        }
+    def side(row: Column) -> Column:
+        return F.when(row.product_id == fed.product_id, fed).otherwise(stored)
+
+    def is_matched(row: Column, delivery_id: Column) -> Column:
+        return row.isNotNull() & staged_in(fed.quantities, delivery_id).isNotNull()
 
+    def is_new(row: Column, delivery_id: Column) -> Column:
+        return row.isNull() & staged_in(fed.quantities, delivery_id).isNotNull()
+
+    def upserted(row: Column, delivery_id: Column) -> Column:
+        product_id = F.when(row.isNull(), fed.product_id).otherwise(row.product_id)
+        quantity = staged_in(fed.quantities, delivery_id)
+        return F.struct(product_id.alias("product_id"), quantity.alias("quantity"))
+
+    def is_unreported(row: Column, delivery_id: Column) -> Column:
+        own = side(row)
+        listed = staged_in(own.owner.listings, delivery_id).isNotNull()
+        return staged_in(own.quantities, delivery_id).isNull() & listed & own.warehouse_known
+
+    def owner_is_unlisted(row: Column, delivery_id: Column) -> Column:
+        return _is_unlisted(side(row).owner, delivery_id)
+
+    # The upsert is counted as SQL databases count one: 1 for a new row and 2 for a changed one.
+    steps = (
+        Step(STOCK_UPDATE, is_matched, upserted, counter="stocks_upserted", weight=2),
+        Step(STOCK_INSERT, is_new, upserted, counter="stocks_upserted"),
+        Step(STOCK_PRUNE, is_unreported),
+        Step(STOCK_RESET, owner_is_unlisted, counter="stocks_deleted", only_if_complete=True),
+    )
     rows = _stored_stock(catalog, backlog).join(
         _fed_stock(catalog, backlog), ["sku_id", "stock_id"], "full"
     )
-    return Replay(tables.STOCK_ROWS, rows, backlog.deliveries, F.col("initial"), advance, tally)
+    return Replay(tables.STOCK_ROWS, rows, F.col("initial"), steps, backlog.deliveries)
+
+
+CATALOG_SYNCS = (sync_products, sync_skus, sync_stock_rows)
 
 
 def resolve_entries(entries: DataFrame, catalog: Catalog) -> DataFrame:
@@ -190,15 +200,15 @@ def stock_changes(catalog: Catalog, backlog: StockBacklog, run_time: datetime) -
     products = catalog.products.select("product_id", "sku_id", fold_id("id_1c").alias("product_key"))
     warehouses = catalog.warehouses.withColumn("warehouse_key", fold_id("id_1c"))
     wanted = lookup(products, backlog.quantities, _PRODUCT, "inner").join(warehouses, "warehouse_key")
-    history = sync_stock_rows(catalog, backlog).states().select("sku_id", "stock_id", "states")
-    ids = F.lit([delivery.id for delivery in backlog.deliveries]).cast("array<bigint>")
-    before = F.get("states", F.array_position(ids, F.col("delivery_id")).cast("int") - 1)
+    history = sync_stock_rows(catalog, backlog).histories.select("sku_id", "stock_id", "history")
+    before = F.col("before")
     own_quantity = F.when(before.product_id == F.col("product_id"), before.quantity)
     return (
         wanted.join(history, ["sku_id", "stock_id"], "left")
         .select("*", F.explode("quantities").alias("delivery_id", "after_count"))
+        .withColumn("before", state_before(F.col("history"), F.col("delivery_id")))
         .withColumn("before_count", F.coalesce(own_quantity, F.lit(0).cast(tables.QUANTITY)))
-        .where(F.col("before_count") != F.col("after_count"))
+        .transform(where_computed, F.col("before_count") != F.col("after_count"))
         .withColumns(
             {
                 "diff_count": F.col("after_count") - F.col("before_count"),
@@ -211,13 +221,19 @@ def stock_changes(catalog: Catalog, backlog: StockBacklog, run_time: datetime) -
     )
 
 
-def _priced(prices: Sequence[str], price: Column, quantity: Column, *more: Column) -> Column:
-    return F.struct(*(price.alias(name) for name in prices), quantity.alias("quantity"), *more)
+def _priced(prices: Sequence[str], listing: Column, *more: Column) -> Column:
+    quantity = listing.total_quantity.alias("quantity")
+    return F.struct(*(listing.price.alias(name) for name in prices), quantity, *more)
+
+
+def _zero_listing() -> Column:
+    listing_type = f"struct<price:{tables.CATALOG_PRICE},total_quantity:{tables.QUANTITY}>"
+    return F.struct(F.lit(0), F.lit(0)).cast(listing_type)
 
 
-def _zeroed(prices: Sequence[str], *more: Column) -> Column:
-    zero = F.lit(0)
-    return _priced(prices, zero.cast(tables.CATALOG_PRICE), zero.cast(tables.QUANTITY), *more)
+def _is_unlisted(owner: Column, delivery_id: Column) -> Column:
+    """Whether there is such a product, and the delivery leaves it out."""
+    return owner.isNotNull() & staged_in(owner.listings, delivery_id).isNull()
 
 
 def _with_listings(rows: DataFrame, backlog: StockBacklog) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.functions.text import fold_id
-from stockweave.operators.backlog import Delivery, Replay, by_delivery, differs, staged_in
+from stockweave.operators.backlog import Delivery, Replay, RowRule, Step, by_delivery, staged_in
 from stockweave.tables import Table
 
-INSERT = "insert"
 UPDATE = "update"
+INSERT = "insert"
 DELETE = "delete"
 
 
@@ -34,48 +34,31 @@ def keyed_sync(
     # the feed, but once they are deleted, a returning key must be inserted only once.
     spelling = F.row_number().over(Window.partitionBy(*keys).orderBy(*ids))
     current = stored.withColumns(keys).select(
-        *keys, F.struct(*table.columns).alias("stored"), (spelling > 1).alias("respelled")
+        *keys, F.struct(*table.columns).alias("stored"), spelling.alias("spelling")
     )
 
-    def advance(row: Column, delivery: Column) -> Column:
-        new = staged_in("staged", delivery)
-
-        def taking(columns: Sequence[str]) -> Column:
-            return F.struct(*((new if c in columns else row)[c].alias(c) for c in table.columns))
+    def is_staged(delivery_id: Column) -> Column:
+        return staged_in("staged", delivery_id).isNotNull()
 
-        return (
-            F.when(new.isNull(), F.when(~delivery.complete, row))
-            .when(row.isNotNull(), taking(values))
-            .when(~F.col("respelled").eqNullSafe(True), taking([*ids, *values]))
-        )
+    def is_matched(row: Column, delivery_id: Column) -> Column:
+        return row.isNotNull() & is_staged(delivery_id)
 
-    def tally(before: Column, after: Column, delivery: Column) -> dict[str, Column]:
-        change = change_type(before, after)
-        return {
-            "db_inserted": change == INSERT,
-            "db_updated": change == UPDATE,
-            "db_deleted": change == DELETE,
-        }
+    def is_new(row: Column, delivery_id: Column) -> Column:
+        return row.isNull() & is_staged(delivery_id) & (F.coalesce("spelling", F.lit(1)) == 1)
 
-    rows = current.join(updates, list(keys), "full")
-    return Replay(table, rows, deliveries, F.col("stored"), advance, tally)
+    def is_left_out(_: Column, delivery_id: Column) -> Column:
+        return ~is_staged(delivery_id)
 
+    def taking(columns: Sequence[str]) -> RowRule:
+        def result(row: Column, delivery_id: Column) -> Column:
+            new = staged_in("staged", delivery_id)
+            return F.struct(*((new if c in columns else row)[c].alias(c) for c in table.columns))
 
-def change_type(before: Column, after: Column) -> Column:
-    """What a step did to a row, or null if nothing."""
-    return (
-        F.when(~differs(before, after), None)
-        .when(before.isNull(), INSERT)
-        .when(after.isNull(), DELETE)
-        .otherwise(UPDATE)
-    )
-
+        return result
 
-def changes(replay: Replay) -> DataFrame:
-    """The change feed of a sync: ``delivery_id``, ``change_type``, ``before`` and ``after``."""
-    change = change_type(F.col("before"), F.col("after"))
-    return (
-        replay.steps()
-        .withColumns({"delivery_id": F.col("delivery.id"), "change_type": change})
-        .where(F.col("change_type").isNotNull())
+    steps = (
+        Step(UPDATE, is_matched, taking(values), counter="db_updated"),
+        Step(INSERT, is_new, taking([*ids, *values]), counter="db_inserted"),
+        Step(DELETE, is_left_out, counter="db_deleted", only_if_complete=True),
     )
+    return Replay(table, current.join(updates, list(keys), "full"), F.col("stored"), steps, deliveries)

@@ -5,10 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockweave.functions.text import strip
 from stockweave.functions.times import epoch_micros, file_stamp, instant_micros, report_time
 from stockweave.operators import verdicts
-from stockweave.tables import DISPOSITIONS, REPORTS
+from stockweave.tables import CATALOG_COUNTERS, DISPOSITIONS, REPORTS, TABLE_COUNTERS
 
 HISTORY_WINDOW = timedelta(hours=24)
 
@@ -26,7 +25,7 @@ def feed_reports(outcomes: DataFrame, rejects: DataFrame, quoted: int = QUOTED_R
     """One report per judged delivery of a feed.
 
     ``outcomes`` comes from :func:`verdicts.judge_feeds`, plus the local ``started_at`` and
-    ``finished_at`` and any other column of a report that is known, such as ``metrics``.
+    ``finished_at`` and, where they are known, ``site_id`` and the counters of the sync.
     """
     position = F.row_number().over(Window.partitionBy("delivery_id").orderBy("file_id", "record_no"))
     error = F.struct(F.col("record_no").alias("line_no"), "message").alias("error")
@@ -39,10 +38,12 @@ def feed_reports(outcomes: DataFrame, rejects: DataFrame, quoted: int = QUOTED_R
     verdict = F.col("verdict")
     cause = F.coalesce("problem", *(F.when(verdict == v, m) for v, m in _FATAL_MESSAGES.items()))
     fatal_error = F.struct(verdict, cause, F.lit(None))
+    counters = (c if c in outcomes.columns else F.lit(None) for c in TABLE_COUNTERS + CATALOG_COUNTERS)
     reports = outcomes.join(row_errors, "delivery_id", "left").withColumns(
         {
             "started_at": report_time(F.col("started_at")),
             "finished_at": report_time(F.col("finished_at")),
+            "metrics": F.struct(*counters),
             "row_errors": F.coalesce("row_errors", F.array()),
             "fatal_error": F.when(F.col("status") == verdicts.FAILED, fatal_error),
         }
@@ -62,7 +63,7 @@ def recent_reports(
 
     Reports whose time is missing or unreadable could never expire, so they go at once.
     """
-    finished = instant_micros(strip(F.col("finished_at")))
+    finished = instant_micros(F.col("finished_at"))
     return reports.where(finished > epoch_micros(run_time - window))
 
 

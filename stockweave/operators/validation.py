@@ -4,11 +4,16 @@ A bad record is rejected with its first error and the rest of its feed goes on.
 a whole feed, a value too large to store or a repeated key, is judged in ``verdicts``.
 """
 
+from collections.abc import Iterable
+from functools import cache
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.feeds import ENTRY_QUANTITY, PRODUCT_ID, WAREHOUSE_ID, Feed
 from stockweave.functions import fields
+from stockweave.functions.conditions import first_true, where_computed
 from stockweave.functions.text import fold_id, is_missing
 
 _EXPLANATIONS = {
@@ -19,29 +24,32 @@ _EXPLANATIONS = {
 }
 
 
+class _Check(NamedTuple):
+    field: str
+    code: str
+    raw: Column
+    fails: Column | None = None
+
+
 def check_records(records: DataFrame, feed: Feed) -> DataFrame:
     """Check and type raw records, one row out per row in. Other columns are carried over.
 
     The result has
 
-    - ``error``: the first failed check, as ``field``, ``code`` and ``raw_value``; null if valid;
+    - ``failed_check``, the position of the first check that failed, and that check's
+      ``error_field``, ``error_code`` and ``raw_value``; all four are null for a valid record;
     - every field, typed; only ids mean anything in a rejected record;
     - the folded key of every id, and the untouched text in ``raw``;
     - for the nested feed, the staged ``entries``.
     """
-    raw = F.col("raw")
-    errors = [_error(field, raw[field.name]) for field in feed.fields]
-    columns = {field.name: field.value(raw[field.name]) for field in feed.fields}
-    columns |= {field.key: fold_id(raw[field.name]) for field in feed.ids}
-    checked = records.withColumn("raw", F.struct(*feed.raw_columns)).withColumns(
-        {**columns, "error": F.coalesce(*errors)}
-    )
-    return _check_entries(checked) if feed.nested else checked
+    for columns in _check_columns(feed):
+        records = records.withColumns(columns)
+    return records.drop("stocks", "good_entries", "bad_quantity")
 
 
 def is_valid() -> Column:
     """Whether a checked record passed all its checks."""
-    return F.col("error").isNull()
+    return F.col("failed_check").isNull()
 
 
 def is_complete_entry(entry: Column) -> Column:
@@ -51,12 +59,12 @@ def is_complete_entry(entry: Column) -> Column:
 
 def staged_rows(checked: DataFrame) -> DataFrame:
     """The valid records."""
-    return checked.where(is_valid()).drop("error")
+    return where_computed(checked, is_valid())
 
 
 def staged_entries(checked: DataFrame) -> DataFrame:
     """One row per staged entry of the nested feed, next to its record's product and position."""
-    entries = checked.drop("error", "price", "total_quantity", "raw")
+    entries = checked.drop("price", "total_quantity", "raw")
     # An outer generator and a filter: the plain one makes Spark compute the list twice.
     return (
         entries.select("*", F.inline_outer("entries"))
@@ -68,26 +76,16 @@ def staged_entries(checked: DataFrame) -> DataFrame:
 
 def rejects(checked: DataFrame) -> DataFrame:
     """The rejected records, with their first error spelled out. Needs ``record_no``."""
-    error = F.col("error")
-    explanation = F.coalesce(*(F.when(error.code == c, text) for c, text in _EXPLANATIONS.items()))
-    message = F.format_string("Record %d: '%s' %s", "record_no", error.field, explanation)
-    got = F.when(~is_missing(error.raw_value), F.format_string("got '%s'", error.raw_value))
-    return checked.where(~is_valid()).withColumns(
-        {
-            "error_field": error.field,
-            "error_code": error.code,
-            "raw_value": error.raw_value,
-            "message": F.concat_ws(", ", message, got),
-        }
-    )
+    code, raw = F.col("error_code"), F.col("raw_value")
+    explanation = first_true((text, code == c) for c, text in _EXPLANATIONS.items())
+    message = F.format_string("Record %d: '%s' %s", "record_no", "error_field", explanation)
+    got = F.when(raw != "", F.format_string("got '%s'", raw))
+    return checked.where(~is_valid()).withColumn("message", F.concat_ws(", ", message, got))
 
 
 def parsed_records(checked: DataFrame, feed: Feed) -> DataFrame:
-    """All records in a flat form: typed values if valid, else ``error_field`` and its code."""
-    return checked.withColumns(
-        {name: F.when(is_valid(), F.col(name)) for name in feed.values}
-        | {"error_field": F.col("error.field"), "error_code": F.col("error.code")}
-    )
+    """All checked records, with the values of the rejected ones blanked out."""
+    return checked.withColumns({name: F.when(is_valid(), F.col(name)) for name in feed.values})
 
 
 def row_misfit(feed: Feed) -> Column:
@@ -128,23 +126,50 @@ def misfits(checked: DataFrame, feed: Feed) -> DataFrame:
     findings = F.array(*map(own, feed.fields))
     if feed.nested:
         findings = F.concat(findings, F.flatten(F.transform("entries", of_entry)))
-    return checked.select("*", F.inline(F.array_compact(findings)))
+    return checked.drop("raw_value").select("*", F.inline(F.array_compact(findings)))
 
 
-def _error(field: fields.Field, raw: Column) -> Column:
-    code = field.error(raw)
-    found = F.struct(F.lit(field.name).alias("field"), code.alias("code"), raw.alias("raw_value"))
-    return F.when(code.isNotNull(), found)
+@cache
+def _check_columns(feed: Feed) -> list[dict[str, Column]]:
+    """The successive projections of :func:`check_records`; they take a while to build."""
+    raw = F.col("raw")
+    checks = [
+        _Check(field.name, code, raw[field.name], fails)
+        for field in feed.fields
+        for code, fails in field.faults(raw[field.name]).items()
+    ]
+    # The checks yield only a number, which keeps the generated code small enough to be compiled.
+    failed = first_true((number, check.fails) for number, check in enumerate(checks, 1))
+    projections = [
+        {"raw": F.struct(*feed.raw_columns)},
+        {field.name: field.value(raw[field.name]) for field in feed.fields}
+        | {field.key: fold_id(raw[field.name]) for field in feed.ids}
+        | {"failed_check": failed},
+    ]
+    if feed.nested:
+        checks.append(_Check(ENTRY_QUANTITY.name, fields.INVALID_DECIMAL, F.col("bad_quantity")))
+        projections += _entry_columns(check_number=len(checks))
+
+    def of_failed_check(values: Iterable) -> Column:
+        picked = F.get(F.array(*map(F.lit, values)), F.col("failed_check") - 1)
+        return F.when(~is_valid(), picked)
+
+    error = {
+        "error_field": of_failed_check(check.field for check in checks),
+        "error_code": of_failed_check(check.code for check in checks),
+        "raw_value": of_failed_check(check.raw for check in checks),
+    }
+    return [*projections, error]
 
 
-def _check_entries(checked: DataFrame) -> DataFrame:
-    """Stage a record's entries up to its first bad quantity, which rejects the record.
+def _entry_columns(check_number: int) -> list[dict[str, Column]]:
+    """Stage a record's entries up to its first ``bad_quantity``, which rejects the record.
 
     The entries before the bad one stay staged, and incomplete ones are skipped unchecked.
     """
 
     def is_bad(entry: Column) -> Column:
-        return is_complete_entry(entry) & ENTRY_QUANTITY.error(entry.quantity).isNotNull()
+        return ENTRY_QUANTITY.error(entry.quantity).isNotNull() & is_complete_entry(entry)
 
     def stage(entry: Column, index: Column) -> Column:
         staged = F.struct(
@@ -153,18 +178,16 @@ def _check_entries(checked: DataFrame) -> DataFrame:
             ENTRY_QUANTITY.value(entry.quantity).alias("quantity"),
             entry.quantity.alias("raw_quantity"),
         )
-        return F.when(is_complete_entry(entry) & ((first_bad == 0) | (index + 1 < first_bad)), staged)
+        return F.when(is_complete_entry(entry), staged)
 
-    stocks, first_bad = F.coalesce("stocks", F.array()), F.col("first_bad")
-    entry_error = _error(ENTRY_QUANTITY, F.get(stocks, first_bad - 1).quantity)
-    entries = F.array_compact(F.transform(stocks, stage))
-    return (
-        checked.withColumn("first_bad", F.array_position(F.transform(stocks, is_bad), True).cast("int"))
-        .withColumns(
-            {
-                "entries": F.when(is_valid(), entries).otherwise(F.array()),
-                "error": F.coalesce("error", F.when(first_bad > 0, entry_error)),
-            }
-        )
-        .drop("stocks", "first_bad")
-    )
+    stocks, good = F.coalesce("stocks", F.array()), F.col("good_entries")
+    first_bad = F.array_position(F.array_append(F.transform(stocks, is_bad), True), True)
+    staged = F.slice(stocks, 1, F.when(is_valid(), good).otherwise(0))
+    return [
+        {"good_entries": first_bad.cast("int") - 1},
+        {
+            "entries": F.array_compact(F.transform(staged, stage)),
+            "bad_quantity": F.get(stocks, good).quantity,
+            "failed_check": F.coalesce("failed_check", F.when(good < F.size(stocks), check_number)),
+        },
+    ]

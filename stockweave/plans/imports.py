@@ -5,6 +5,7 @@ rejects, the report, the files' dispositions and the note that the feed was hand
 stop anywhere and be started again. Only one summary row per delivery leaves the executors.
 """
 
+import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from stockweave import tables
 from stockweave.feeds import FEEDS, UNKNOWN, Feed
 from stockweave.functions.times import local_timestamp
-from stockweave.operators import reports, validation, verdicts
-from stockweave.operators.backlog import Delivery
-from stockweave.plans.publishing import Draft, draft_appends, publish_drafts
+from stockweave.operators import reports, validation
+from stockweave.operators.backlog import Delivery, counters
+from stockweave.operators.verdicts import ACCEPTED, judge_feeds
+from stockweave.plans.publishing import Drafts
 from stockweave.plans.syncs import RunOptions, draft_sync
 from stockweave.session import concurrently, literal_frame
 from stockweave.sources.inbox import open_inbox, unknown_files
@@ -29,10 +31,10 @@ from stockweave.sources.scratch import materialize, temporary_folder
 from stockweave.sources.store import TableStore
 from stockweave.sources.xml_scan import scan_feed
 
+_LOG = logging.getLogger(__name__)
 _OUTCOME_SCHEMA = (
     "delivery_id bigint, file_name string, verdict string, status string, problem string, "
-    "info_update_date string, products_parsed bigint, rejected bigint, "
-    f"metrics {tables.REPORTS.types['metrics']}"
+    "info_update_date string, products_parsed bigint, rejected bigint"
 )
 
 
@@ -45,11 +47,10 @@ class StagedFeed:
     records: DataFrame
 
     def outcomes(self) -> DataFrame:
-        return verdicts.judge_feeds(self.files, self.records, self.feed)
+        return judge_feeds(self.files, self.records, self.feed)
 
     def rejects(self) -> DataFrame:
-        rejected = validation.rejects(self.records).withColumn("feed", F.lit(self.feed.name))
-        return rejected.select(tables.REJECTS.columns)
+        return validation.rejects(self.records).withColumn("feed", F.lit(self.feed.name))
 
 
 def stage_feed(files: DataFrame, feed: Feed, folder: str | None = None) -> StagedFeed:
@@ -122,35 +123,35 @@ def _import_deliveries(
     options: RunOptions,
     began: float,
 ) -> None:
-    drafts = {outcome.delivery_id: Draft() for outcome in outcomes}
-
-    def summary() -> DataFrame:
-        rows = [{**o.asDict(), "metrics": drafts[o.delivery_id].counters} for o in outcomes]
-        return literal_frame(store.spark, rows, _OUTCOME_SCHEMA)
-
-    accepted = [
-        Delivery(outcome.delivery_id, outcome.complete)
-        for outcome in outcomes
-        if outcome.verdict == verdicts.ACCEPTED
-    ]
-    rejects = staged.rejects().where(F.col("delivery_id").isin(list(drafts)))
-    dispositions = reports.feed_dispositions(staged.files, summary())
-    concurrently(
-        store.spark,
-        partial(draft_sync, store, staged.feed, staged.records, accepted, drafts, options),
-        partial(draft_appends, store, tables.REJECTS, rejects, drafts),
-        partial(draft_appends, store, tables.DISPOSITIONS, dispositions, drafts),
+    spark, feed = store.spark, staged.feed
+    drafts = Drafts(store, [outcome.delivery_id for outcome in outcomes])
+    judged = literal_frame(spark, [outcome.asDict() for outcome in outcomes], _OUTCOME_SCHEMA)
+    accepted = [Delivery(o.delivery_id, o.complete) for o in outcomes if o.verdict == ACCEPTED]
+    with_rejects = [outcome.delivery_id for outcome in outcomes if outcome.rejected]
+    rejects = staged.rejects().where(F.col("delivery_id").isin(with_rejects))
+    changes, _, _ = concurrently(
+        spark,
+        partial(draft_sync, drafts, feed, staged.records, accepted, options),
+        partial(drafts.write_appends, tables.REJECTS, rejects),
+        partial(
+            drafts.write_appends,
+            tables.DISPOSITIONS,
+            reports.feed_dispositions(staged.files, judged),
+        ),
     )
+    totals = counters(spark, changes, feed.counters, [delivery.id for delivery in accepted])
     finished = options.run_time + timedelta(seconds=time.monotonic() - began)
-    runs = summary().withColumns(
+    runs = judged.join(totals, "delivery_id", "left").withColumns(
         {
             "site_id": F.lit(options.site_id),
             "started_at": local_timestamp(options.run_time),
             "finished_at": local_timestamp(finished),
         }
     )
-    draft_appends(store, tables.REPORTS, reports.feed_reports(runs, rejects), drafts)
-    publish_drafts(store, staged.feed.name, drafts)
+    drafts.write_appends(tables.REPORTS, reports.feed_reports(runs, rejects))
+    drafts.publish(feed.name)
+    for o in outcomes:
+        _LOG.info("delivery %d, %s: %s (%s)", o.delivery_id, o.file_name, o.status, o.verdict)
 
 
 def _set_aside_unknown(store: TableStore, files: DataFrame) -> None:

@@ -47,7 +47,7 @@ def quarantine_lines(store: TableStore, feeds: Iterable[tuple[Feed, DataFrame]])
         return store.write(valid_lines(feed), valid)
 
     def write_rejects(feed: Feed, checked: DataFrame) -> list[str]:
-        numbered = number_records(checked.select("line_id", "delivery_id", "error"))
+        numbered = number_records(checked)
         rejects = validation.rejects(numbered).withColumn("feed", F.lit(feed.name))
         return store.write(QUARANTINE, rejects.select(QUARANTINE.columns))
 

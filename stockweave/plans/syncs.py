@@ -1,6 +1,6 @@
 """Syncing a feed's accepted deliveries into the published tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from stockweave import tables
 from stockweave.feeds import Feed
 from stockweave.functions.times import LOCAL_ZONE
-from stockweave.operators.backlog import Delivery, Replay
-from stockweave.operators.catalog_sync import Catalog, StockBacklog, stock_changes, sync_catalog
+from stockweave.operators.backlog import Delivery, Replay, counters
+from stockweave.operators.catalog_sync import CATALOG_SYNCS, Catalog, StockBacklog, stock_changes
 from stockweave.operators.keyed_sync import keyed_sync
 from stockweave.operators.validation import staged_rows
 from stockweave.operators.verdicts import accepted_deliveries
 from stockweave.plans.maintenance import create_missing_tables, trimmed_log_folders
-from stockweave.plans.publishing import Draft, draft_appends, draft_snapshots, publish_drafts
+from stockweave.plans.publishing import Drafts
 from stockweave.session import concurrently
 from stockweave.sources.scratch import materialize, temporary_folder
 from stockweave.sources.store import TableStore
@@ -62,28 +62,34 @@ def settle(backlog: StockBacklog, folder: str | None = None) -> StockBacklog:
 
 
 def draft_sync(
-    store: TableStore,
+    drafts: Drafts,
     feed: Feed,
     checked: DataFrame,
     deliveries: Sequence[Delivery],
-    drafts: dict[int, Draft],
     options: RunOptions,
-) -> None:
-    """Write every table that the accepted ``deliveries`` change into their drafts."""
+) -> list[DataFrame]:
+    """Draft every table that the accepted ``deliveries`` change, and return each one's changes."""
     if not deliveries:
-        return
-    drafts = {delivery.id: drafts[delivery.id] for delivery in deliveries}
-    checked = checked.where(F.col("delivery_id").isin(list(drafts)))
+        return []
+    store = drafts.store
+    checked = checked.where(F.col("delivery_id").isin([delivery.id for delivery in deliveries]))
     if feed.target:
         create_missing_tables(store, [feed.target])
-        draft_snapshots(store, sync_table(feed, store.read(feed.target), checked, deliveries), drafts)
-    else:
-        _draft_catalog(store, StockBacklog.of(checked, deliveries), drafts, options)
+        replay = sync_table(feed, store.read(feed.target), checked, deliveries)
+        return [drafts.write_snapshots(replay)]
+    changes, log = concurrently(
+        store.spark,
+        partial(_draft_catalog, drafts, StockBacklog.of(checked, deliveries), options),
+        partial(trimmed_log_folders, store, options.run_time),
+    )
+    # The cutoff is the same for the whole run, so the later deliveries find nothing left to trim.
+    drafts.replace(tables.STOCK_LOG, deliveries[0].id, log)
+    return changes
 
 
 def sync_lines(
     store: TableStore, feed: Feed, lines: DataFrame, options: RunOptions, *, complete: bool
-) -> dict[int, dict[str, int]]:
+) -> DataFrame:
     """Apply and publish the accepted deliveries of records that were unpacked elsewhere.
 
     Deliveries that an earlier call applied are skipped. Returns each applied one's counters.
@@ -91,33 +97,23 @@ def sync_lines(
     source = feed.lines.name
     pending = lines.where(~F.col("delivery_id").isin(store.handled(source)))
     ids, checked = accepted_deliveries(pending, feed)
-    applied = {}
+    changes = []
     for some in batched(ids, options.deliveries_per_pass):
-        drafts = {delivery_id: Draft() for delivery_id in some}
-        deliveries = [Delivery(delivery_id, complete) for delivery_id in some]
-        draft_sync(store, feed, checked, deliveries, drafts, options)
-        publish_drafts(store, source, drafts)
-        applied |= {delivery_id: draft.counters for delivery_id, draft in drafts.items()}
-    return applied
-
-
-def _draft_catalog(
-    store: TableStore, backlog: StockBacklog, drafts: dict[int, Draft], options: RunOptions
-) -> None:
-    def draft_log() -> None:
-        folders = trimmed_log_folders(store, options.run_time)
-        for draft in drafts.values():
-            draft.replace[tables.STOCK_LOG.name] = folders
-
-    def draft_tables() -> None:
-        catalog = read_catalog(store)
-        with temporary_folder(store.spark, "backlog") as folder:
-            settled = settle(backlog, folder)
-            replays = sync_catalog(catalog, settled)
-            writes = [partial(draft_snapshots, store, replay, drafts) for replay in replays]
-            if options.log_changes:
-                changes = stock_changes(catalog, settled, options.run_time)
-                writes.append(partial(draft_appends, store, tables.STOCK_CHANGES, changes, drafts))
-            concurrently(store.spark, *writes)
-
-    concurrently(store.spark, draft_tables, draft_log)
+        drafts, deliveries = Drafts(store, some), [Delivery(d, complete) for d in some]
+        changes += draft_sync(drafts, feed, checked, deliveries, options)
+        drafts.publish(source)
+    return counters(store.spark, changes, feed.counters, ids)
+
+
+def _draft_catalog(drafts: Drafts, backlog: StockBacklog, options: RunOptions) -> list[DataFrame]:
+    spark, catalog = drafts.store.spark, read_catalog(drafts.store)
+    with temporary_folder(spark, "backlog") as folder:
+        backlog = settle(backlog, folder)
+        if options.log_changes:
+            entries = stock_changes(catalog, backlog, options.run_time)
+            drafts.write_appends(tables.STOCK_CHANGES, entries)
+
+        def write(sync: Callable[[Catalog, StockBacklog], Replay]) -> DataFrame:
+            return drafts.write_snapshots(sync(catalog, backlog))
+
+        return concurrently(spark, *(partial(write, sync) for sync in CATALOG_SYNCS))

@@ -13,6 +13,7 @@ from stockweave.operators.validation import check_records
 from stockweave.operators.verdicts import accepted_deliveries
 from stockweave.plans.maintenance import attach_tables
 from stockweave.plans.syncs import RunOptions, sync_table
+from stockweave.session import spread
 from stockweave.sources.scratch import new_folder
 from stockweave.sources.store import TableStore
 from stockweave.tables import CATALOG_TABLES, Table
@@ -37,13 +38,17 @@ class Snapshot:
     def catalog(self) -> Catalog:
         return Catalog(*map(self.read, CATALOG_TABLES))
 
+    def lines(self, feed: Feed) -> DataFrame:
+        """A feed's unpacked records, ready to be checked on all cores."""
+        return spread(self.read(feed.lines), "line_id")
+
     def checked(self, feed: Feed) -> DataFrame:
         """A feed's unpacked records, checked and typed."""
-        return check_records(self.read(feed.lines), feed)
+        return check_records(self.lines(feed), feed)
 
     def accepted(self, feed: Feed) -> tuple[list[int], DataFrame]:
         """The ids and the checked records of a feed's accepted deliveries."""
-        return accepted_deliveries(self.read(feed.lines), feed)
+        return accepted_deliveries(self.lines(feed), feed)
 
     def table_sync(self, feed: Feed, complete: bool) -> Replay:
         """A flat feed's accepted deliveries applied to its table, all with or without deletes."""

@@ -1,25 +1,24 @@
 """Applying unpacked feed records to the shop's tables, for real or as a dry run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockweave import tables
 from stockweave.analytics import previews
 from stockweave.feeds import FLAG_FEED, STOCK_FEED, WAREHOUSE_FEED
-from stockweave.operators import catalog_sync, keyed_sync
-from stockweave.operators.backlog import delivery_counters
+from stockweave.operators import catalog_sync
+from stockweave.operators.backlog import counters
 from stockweave.operators.validation import staged_entries
 from stockweave.plans.publishing import publish_replay
 from stockweave.plans.syncs import settle, sync_lines, sync_table
 from stockweave.queries.snapshot import AS_OF, Snapshot
-from stockweave.session import literal_frame
 
 
 def first_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse price table built from nothing out of a backlog of deliveries."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store()
-    sync_lines(store, WAREHOUSE_FEED, snapshot.read(tables.WAREHOUSE_LINES), AS_OF, complete=False)
+    sync_lines(store, WAREHOUSE_FEED, snapshot.lines(WAREHOUSE_FEED), AS_OF, complete=False)
     return store.read(tables.WAREHOUSE_PRICES)
 
 
@@ -28,11 +27,10 @@ def sync_product_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store(tables.PRODUCT_FLAGS)
     replay = snapshot.table_sync(FLAG_FEED, complete=True)
-    publish_replay(store, FLAG_FEED.lines.name, replay)
-    return keyed_sync.changes(replay).select(
+    return publish_replay(store, FLAG_FEED.lines.name, replay).select(
         "delivery_id",
         F.coalesce("after.id_1c", "before.id_1c").alias("id_1c"),
-        "change_type",
+        F.col("step").alias("change_type"),
         F.col("before.it_ya").alias("old_it_ya"),
         F.col("after.it_ya").alias("new_it_ya"),
     )
@@ -42,15 +40,14 @@ def sync_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync and publish full warehouse exports; gives what each inserted, updated and deleted."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store(tables.WAREHOUSE_PRICES)
-    size = store.read(tables.WAREHOUSE_PRICES).count()
-    lines = snapshot.read(tables.WAREHOUSE_LINES)
-    rows = []
-    for delivery_id, done in sync_lines(store, WAREHOUSE_FEED, lines, AS_OF, complete=True).items():
-        unchanged = size - done["db_updated"] - done["db_deleted"]
-        size += done["db_inserted"] - done["db_deleted"]
-        rows.append({"delivery_id": delivery_id, **done, "unchanged": unchanged, "rows_after": size})
-    columns = "delivery_id", "db_inserted", "db_updated", "unchanged", "db_deleted", "rows_after"
-    return literal_frame(spark, rows, ", ".join(f"{name} bigint" for name in columns))
+    rows_before = store.read(tables.WAREHOUSE_PRICES).count()
+    done = sync_lines(store, WAREHOUSE_FEED, snapshot.lines(WAREHOUSE_FEED), AS_OF, complete=True)
+    inserted, updated, deleted = map(F.col, tables.TABLE_COUNTERS)
+    rows_after = rows_before + F.sum(inserted - deleted).over(Window.orderBy("delivery_id"))
+    unchanged = (rows_after - inserted - updated).alias("unchanged")
+    return done.select(
+        "delivery_id", inserted, updated, unchanged, deleted, rows_after.alias("rows_after")
+    )
 
 
 def sync_catalog_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +83,8 @@ def stock_sync_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six report counters of each full stock export."""
     snapshot = Snapshot(spark, data_dir)
     backlog = settle(snapshot.backlog(complete=True))
-    totals = delivery_counters(catalog_sync.sync_catalog(snapshot.catalog(), backlog))
-    return totals.select("delivery_id", *tables.CATALOG_COUNTERS)
+    changes = (sync(snapshot.catalog(), backlog).changes() for sync in catalog_sync.CATALOG_SYNCS)
+    return counters(spark, changes, STOCK_FEED.counters, [d.id for d in backlog.deliveries])
 
 
 def stock_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

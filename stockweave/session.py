@@ -59,10 +59,13 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     return [future.result() for future in futures]
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; leave a large one unshuffled."""
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Deal out a scan that would leave most cores idle; a larger one is left unshuffled.
+
+    This pays before work that is heavy per row. Hashing ``by`` a unique column spares a sort.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

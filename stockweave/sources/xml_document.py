@@ -8,7 +8,7 @@ names ignoring case.
 import codecs
 import re
 from collections.abc import Collection, Iterator
-from xml.etree.ElementTree import Element, TreeBuilder
+from xml.etree.ElementTree import Element
 from xml.parsers import expat
 
 _CHUNK_BYTES = 1 << 16
@@ -40,43 +40,43 @@ def elements(content: memoryview, names: Collection[str]) -> Iterator[Element]:
     parser.CharacterDataHandler = collector.text
     for chunk in _chunks(content):
         parser.Parse(chunk)
-        yield from collector.found
-        collector.found.clear()
+        yield from collector.complete
+        collector.complete.clear()
     parser.Parse(b"", True)
-    yield from collector.found
+    yield from collector.complete
 
 
 class _Collector:
     def __init__(self, names: Collection[str]):
         self.names = names
-        self.found = []
         self.namespaces = [""]
-        self.builder = None
-        self.depth = 0
+        self.open, self.started, self.complete = [], [], []
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         namespace = attributes.pop("xmlns", self.namespaces[-1])
         self.namespaces.append(namespace)
-        if namespace:
-            tag = f"{{{namespace}}}{tag}"
-        if not self.depth:
-            if tag not in self.names:
-                return
-            self.builder = TreeBuilder()
-        self.depth += 1
-        self.builder.start(tag, attributes)
+        wanted = tag in self.names and not namespace
+        if wanted or self.open:
+            element = Element(f"{{{namespace}}}{tag}" if namespace else tag)
+            element.attrib = attributes
+            if self.open:
+                self.open[-1].append(element)
+            if wanted:
+                self.started.append(element)
+            self.open.append(element)
 
     def text(self, data: str) -> None:
-        if self.depth:
-            self.builder.data(data)
+        """An element's text is what comes before its first child."""
+        if self.open and not len(element := self.open[-1]):
+            element.text = (element.text or "") + data
 
-    def end(self, tag: str) -> None:
-        namespace = self.namespaces.pop()
-        if self.depth:
-            element = self.builder.end(f"{{{namespace}}}{tag}" if namespace else tag)
-            self.depth -= 1
-            if not self.depth:
-                self.found += [inner for inner in element.iter() if inner.tag in self.names]
+    def end(self, _: str) -> None:
+        self.namespaces.pop()
+        if self.open:
+            self.open.pop()
+            if not self.open:
+                self.complete += self.started
+                self.started.clear()
 
 
 def _chunks(content: memoryview) -> Iterator[memoryview | str]:

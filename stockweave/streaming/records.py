@@ -80,7 +80,7 @@ def follow_latest_prices(
     Records are judged one by one, without waiting for their delivery. Those that are rejected or
     don't fit go, untouched and with the ``problem``, to the Parquet folder ``quarantine``.
     """
-    problem = F.when(is_valid(), row_misfit(STOCK_FEED)).otherwise(F.col("error.code"))
+    problem = F.when(is_valid(), row_misfit(STOCK_FEED)).otherwise(F.col("error_code"))
     checked = check_records(stock_lines, STOCK_FEED).withColumn("problem", problem)
     newest = F.max(F.struct("delivery_id", "line_id", "price", "total_quantity"))
     latest = (
@@ -111,7 +111,7 @@ def follow_reject_shares(
         check_records(warehouse_lines, WAREHOUSE_FEED)
         .fillna("", ["warehouse_key"])
         .groupBy(keys)
-        .agg(F.count("*").alias("records_read"), F.count("error").alias("rejected"))
+        .agg(F.count("*").alias("records_read"), F.count_if(~is_valid()).alias("rejected"))
         .withColumn("reject_share", F.col("rejected") / F.col("records_read"))
     )
     return [start_upserts(shares, store, REJECT_SHARES, keys, F.col("delivery_id"), trigger)]
