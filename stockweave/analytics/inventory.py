@@ -1,8 +1,11 @@
 """What the synced tables say about prices and stock on hand."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockweave import tables
 from stockweave.functions.text import fold_id
 from stockweave.operators.catalog_sync import Catalog
 from stockweave.operators.joins import lookup
@@ -10,6 +13,25 @@ from stockweave.operators.ordered import OrderedGroups
 from stockweave.sources.scratch import materialize
 
 _KEY = ["product_key"]
+_CATALOG_ROWS = tables.Table(
+    "catalog_rows",
+    {
+        "kind": "string",
+        "product_id": "bigint",
+        "sku_id": "bigint",
+        "stock_id": "bigint",
+        "price": tables.CATALOG_PRICE,
+        "quantity": tables.QUANTITY,
+        "available": "tinyint",
+    },
+)
+
+
+def catalog_rows(products: DataFrame, skus: DataFrame, stock_rows: DataFrame) -> DataFrame:
+    """The prices and quantities of three catalog tables in one, told apart by ``kind``."""
+    kinds = {"product": products, "sku": skus, "stock": stock_rows}
+    labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+    return reduce(DataFrame.union, map(_CATALOG_ROWS.conform, labelled))
 
 
 def product_offers(catalog: Catalog, flags: DataFrame, prices: DataFrame) -> DataFrame:

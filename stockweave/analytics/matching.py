@@ -1,4 +1,4 @@
-"""Feed ids that the shop can't resolve. The import drops their data without a word."""
+"""How feed ids match the shop's. The import drops the data of unmatched ones without a word."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,17 @@ from stockweave.operators.validation import staged_entries, staged_rows
 from stockweave.sources.scratch import materialize
 
 
+def flag_id_matches(checked: DataFrame, flags: DataFrame) -> DataFrame:
+    """Each valid flag record next to the stored ids that it matches, however they are spelled."""
+    stored = flags.select(fold_id("id_1c").alias("product_key"), F.col("id_1c").alias("stored_id"))
+    return (
+        staged_rows(checked)
+        .join(stored, "product_key")
+        .select("delivery_id", "line_id", F.col("id_1c").alias("feed_id"), "stored_id")
+        .withColumn("spelled_differently", F.col("feed_id") != F.col("stored_id"))
+    )
+
+
 def unmatched_ids(checked: DataFrame, catalog: Catalog) -> DataFrame:
     """The staged ids that match no product, no SKU or no warehouse, and how often each occurs."""
 

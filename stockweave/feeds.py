@@ -31,6 +31,11 @@ class Feed:
         """Whether a record carries a list of per-warehouse entries."""
         return "stocks" in self.lines.types
 
+    @property
+    def owned_tables(self) -> list[Table]:
+        """The tables that a sync of this feed creates if they are absent."""
+        return [self.target] if self.target else []
+
     @property
     def counters(self) -> tuple[str, ...]:
         """What the feed's reports count."""

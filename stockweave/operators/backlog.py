@@ -111,13 +111,14 @@ class Replay:
         )
 
     @cached_property
-    def _state_columns(self) -> list[str]:
+    def state_columns(self) -> list[str]:
+        """The table's columns that the steps can change."""
         return self.rows.select(self.initial).schema[0].dataType.names
 
     @cached_property
     def histories(self) -> DataFrame:
         """Every row with its ``history``: its initial state, then one entry per real change."""
-        state = ",".join(f"{name}:{self.table.types[name]}" for name in self._state_columns)
+        state = ",".join(f"{name}:{self.table.types[name]}" for name in self.state_columns)
         entry_type = f"struct<delivery_id:bigint,step:string,after:struct<{state}>>"
         turns = [
             F.struct(F.lit(delivery.id).cast("bigint"), F.lit(number))
@@ -165,7 +166,7 @@ class Replay:
         return [F.col("delivery_id"), F.col("step"), *counted, *map(whole_row, ("before", "after"))]
 
     def _row(self, state: str) -> list[str]:
-        return [f"{state}.{c}" if c in self._state_columns else c for c in self.table.columns]
+        return [f"{state}.{c}" if c in self.state_columns else c for c in self.table.columns]
 
 
 def state_before(history: Column, delivery_id: Column) -> Column:

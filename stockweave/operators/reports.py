@@ -44,7 +44,7 @@ def feed_reports(outcomes: DataFrame, rejects: DataFrame, quoted: int = QUOTED_R
             "started_at": report_time(F.col("started_at")),
             "finished_at": report_time(F.col("finished_at")),
             "metrics": F.struct(*counters),
-            "row_errors": F.coalesce("row_errors", F.array()),
+            "row_errors": F.when(F.col("rejected") > 0, F.col("row_errors")).otherwise(F.array()),
             "fatal_error": F.when(F.col("status") == verdicts.FAILED, fatal_error),
         }
     )

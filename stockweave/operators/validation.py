@@ -4,7 +4,7 @@ A bad record is rejected with its first error and the rest of its feed goes on.
 a whole feed, a value too large to store or a repeated key, is judged in ``verdicts``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -47,6 +47,21 @@ def check_records(records: DataFrame, feed: Feed) -> DataFrame:
     return records.drop("stocks", "good_entries", "bad_quantity")
 
 
+def check_fields(records: DataFrame, chosen: Sequence[fields.Field]) -> DataFrame:
+    """Check and type some fields, each on its own, and add a ``<name>_error`` for each.
+
+    A bad value becomes null. Ids stay as written, as they do in a rejected record.
+    """
+    errors = {f"{field.name}_error": field.error(F.col(field.name)) for field in chosen}
+    return records.withColumns(errors).withColumns(
+        {
+            field.name: F.when(F.isnull(error), field.value(F.col(field.name)))
+            for field, error in zip(chosen, errors)
+            if not isinstance(field, fields.ExternalId)
+        }
+    )
+
+
 def is_valid() -> Column:
     """Whether a checked record passed all its checks."""
     return F.col("failed_check").isNull()

@@ -22,6 +22,7 @@ from stockweave.functions.times import local_timestamp
 from stockweave.operators import reports, validation
 from stockweave.operators.backlog import Delivery, counters
 from stockweave.operators.verdicts import ACCEPTED, judge_feeds
+from stockweave.plans.maintenance import create_missing_tables
 from stockweave.plans.publishing import Drafts
 from stockweave.plans.syncs import RunOptions, draft_sync
 from stockweave.session import concurrently, literal_frame
@@ -124,6 +125,7 @@ def _import_deliveries(
     began: float,
 ) -> None:
     spark, feed = store.spark, staged.feed
+    create_missing_tables(store, feed.owned_tables)
     drafts = Drafts(store, [outcome.delivery_id for outcome in outcomes])
     judged = literal_frame(spark, [outcome.asDict() for outcome in outcomes], _OUTCOME_SCHEMA)
     accepted = [Delivery(o.delivery_id, o.complete) for o in outcomes if o.verdict == ACCEPTED]

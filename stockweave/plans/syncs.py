@@ -74,7 +74,6 @@ def draft_sync(
     store = drafts.store
     checked = checked.where(F.col("delivery_id").isin([delivery.id for delivery in deliveries]))
     if feed.target:
-        create_missing_tables(store, [feed.target])
         replay = sync_table(feed, store.read(feed.target), checked, deliveries)
         return [drafts.write_snapshots(replay)]
     changes, log = concurrently(
@@ -94,6 +93,7 @@ def sync_lines(
 
     Deliveries that an earlier call applied are skipped. Returns each applied one's counters.
     """
+    create_missing_tables(store, feed.owned_tables)
     source = feed.lines.name
     pending = lines.where(~F.col("delivery_id").isin(store.handled(source)))
     ids, checked = accepted_deliveries(pending, feed)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockweave import tables
 from stockweave.analytics import catalog_audit, inventory, matching
-from stockweave.feeds import STOCK_FEED
+from stockweave.feeds import FLAG_FEED, STOCK_FEED
 from stockweave.plans.cleanup import MERGES, merge_duplicates
 from stockweave.queries.snapshot import Snapshot
 
@@ -38,6 +38,13 @@ def sku_quantity_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return catalog_audit.sku_total_mismatches(*map(snapshot.read, (tables.SKUS, tables.STOCK_ROWS)))
 
 
+def case_insensitive_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored flag that each flag record matches, and whether the spellings differ."""
+    snapshot = Snapshot(spark, data_dir)
+    flags = snapshot.read(tables.PRODUCT_FLAGS)
+    return matching.flag_id_matches(snapshot.checked(FLAG_FEED), flags)
+
+
 def unmatched_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock feed's product and warehouse ids that the shop can't resolve."""
     snapshot = Snapshot(spark, data_dir)

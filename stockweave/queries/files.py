@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockweave.analytics import inbox_audit
 from stockweave.feeds import STOCK_FEED, WAREHOUSE_FEED, Feed
-from stockweave.plans.triage import publish_dispositions
+from stockweave.plans.triage import arrival_reports, publish_dispositions
 from stockweave.queries.snapshot import Snapshot
 from stockweave.sources import xml_scan
 from stockweave.sources.inbox import route
@@ -56,6 +56,20 @@ def file_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(DISPOSITIONS)
 
 
+def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed's report would say: status, export date, counts, and first and fatal error."""
+    return arrival_reports(_files(spark, data_dir)).select(
+        "delivery_id",
+        "file_name",
+        "status",
+        "info_update_date",
+        "products_parsed",
+        "rejected",
+        F.get("row_errors", 0).line_no.alias("first_rejected_record"),
+        "fatal_error.error_type",
+    )
+
+
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each delivery really carries, and whether the import reads them."""
     return inbox_audit.field_drift(_files(spark, data_dir))

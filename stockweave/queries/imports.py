@@ -6,25 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave import tables
+from stockweave.analytics.inventory import catalog_rows
 from stockweave.feeds import FLAG_FEED, STOCK_FEED, WAREHOUSE_FEED, Feed
 from stockweave.plans.imports import run_import
 from stockweave.plans.maintenance import backup_of, initialize_tables
 from stockweave.queries.snapshot import AS_OF, Snapshot
 from stockweave.sources.store import TableStore
 
-_CATALOG_ROWS = tables.Table(
-    "catalog_rows",
-    {
-        "kind": "string",
-        "product_id": "bigint",
-        "sku_id": "bigint",
-        "stock_id": "bigint",
-        "price": tables.CATALOG_PRICE,
-        "quantity": tables.QUANTITY,
-        "available": "tinyint",
-    },
-)
-
 
 def import_product_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product flags as published after importing every flag feed."""
@@ -63,13 +51,6 @@ def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, sizes)
 
 
-def catalog_rows(products: DataFrame, skus: DataFrame, stock_rows: DataFrame) -> DataFrame:
-    """The prices and quantities of three catalog tables in one, told apart by ``kind``."""
-    kinds = {"product": products, "sku": skus, "stock": stock_rows}
-    labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
-    return reduce(DataFrame.union, map(_CATALOG_ROWS.conform, labelled))
-
-
 def _imported(spark: SparkSession, data_dir: str, feed: Feed) -> TableStore:
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store(*tables.SHOP_TABLES)

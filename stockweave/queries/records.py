@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockweave.analytics import feed_history, feed_quality, repair
 from stockweave.feeds import FEEDS, FLAG_FEED, STOCK_FEED, WAREHOUSE_FEED, Feed
 from stockweave.operators import validation, verdicts
-from stockweave.plans.quarantine import QUARANTINE, quarantine_lines
+from stockweave.plans.quarantine import QUARANTINE, number_records, quarantine_lines
 from stockweave.plans.staging_load import STAGING, load_staging
 from stockweave.queries.snapshot import Snapshot, over_feeds
 from stockweave.sources.database import embedded_database
@@ -36,6 +36,12 @@ def stock_items_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def record_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number by which error reports know each warehouse record."""
+    lines = Snapshot(spark, data_dir).read(WAREHOUSE_LINES)
+    return number_records(lines.select("line_id", "delivery_id"))
+
+
 def row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected records of all feeds, with record number, field, reason and offending value."""
     snapshot = Snapshot(spark, data_dir)

@@ -3,10 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.analytics import run_history
-from stockweave.queries.snapshot import Snapshot
+from stockweave.functions.times import instant_micros, local_clock, report_time
+from stockweave.operators.reports import recent_reports
+from stockweave.queries.snapshot import AS_OF, Snapshot
 from stockweave.tables import REPORT_ARCHIVE
 
 
+def report_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that a history keeps: those of the last 24 hours."""
+    kept = recent_reports(_reports(spark, data_dir), AS_OF.run_time)
+    return kept.select("report_id", "site_id", "file_name", "status", "finished_at", "products_parsed")
+
+
+def report_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report's times, whatever their zone, as whole local seconds; null if unreadable."""
+    times = (
+        report_time(local_clock(instant_micros(name))).alias(name)
+        for name in ("started_at", "finished_at")
+    )
+    return _reports(spark, data_dir).select("report_id", *times)
+
+
 def import_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes, records, rejects and running time per day and feed."""
     return run_history.daily_health(_reports(spark, data_dir))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.feeds import FEEDS, STOCK_FEED, Feed
 from stockweave.operators.backlog import Delivery, Replay
-from stockweave.operators.catalog_sync import Catalog, StockBacklog
+from stockweave.operators.catalog_sync import Catalog, StockBacklog, sync_stock_rows
 from stockweave.operators.validation import check_records
 from stockweave.operators.verdicts import accepted_deliveries
 from stockweave.plans.maintenance import attach_tables
-from stockweave.plans.syncs import RunOptions, sync_table
+from stockweave.plans.syncs import RunOptions, settle, sync_table
 from stockweave.session import spread
 from stockweave.sources.scratch import new_folder
 from stockweave.sources.store import TableStore
@@ -61,6 +61,14 @@ class Snapshot:
         ids, checked = self.accepted(STOCK_FEED)
         return StockBacklog.of(checked, [Delivery(delivery_id, complete) for delivery_id in ids])
 
+    def catalog_sync(
+        self, sync: Callable[[Catalog, StockBacklog], Replay], complete: bool = True
+    ) -> Replay:
+        """The stock feed's accepted deliveries applied to one of the catalog's tables."""
+        backlog = self.backlog(complete)
+        # Only the stock rows read the backlog often enough to repay writing it down.
+        return sync(self.catalog(), settle(backlog) if sync is sync_stock_rows else backlog)
+
     def store(self, *attached: Table) -> TableStore:
         """A new store that starts out with the given tables."""
         store = TableStore(self.spark, new_folder(self.spark, "store"))

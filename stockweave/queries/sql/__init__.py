@@ -30,8 +30,12 @@ def defined_queries() -> list[str]:
 
 
 def definition(query: str) -> str:
-    """One self-contained statement: the query's own SQL after the shared relations it needs."""
-    body = _text(f"{query}.sql")
+    """A query's definition as one self-contained statement."""
+    return with_shared(_text(f"{query}.sql"))
+
+
+def with_shared(body: str) -> str:
+    """A statement, preceded by the shared relations that it needs."""
     needed, relations = body, []
     for name in reversed(_SHARED):
         if re.search(rf"\b{name}\b", needed):

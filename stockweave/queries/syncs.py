@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockweave import tables
 from stockweave.analytics import previews
+from stockweave.analytics.inventory import catalog_rows
 from stockweave.feeds import FLAG_FEED, STOCK_FEED, WAREHOUSE_FEED
 from stockweave.operators import catalog_sync
 from stockweave.operators.backlog import counters
@@ -50,16 +51,26 @@ def sync_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse price table after full exports have updated, inserted and deleted in it."""
+    return Snapshot(spark, data_dir).table_sync(WAREHOUSE_FEED, complete=True).final()
+
+
+def stock_price_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products, SKUs and stock rows after full stock exports."""
+    snapshot = Snapshot(spark, data_dir)
+    catalog, backlog = snapshot.catalog(), settle(snapshot.backlog(complete=True))
+    return catalog_rows(*(sync(catalog, backlog).final() for sync in catalog_sync.CATALOG_SYNCS))
+
+
 def sync_catalog_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products after full stock exports: priced if listed, zeroed if not."""
-    snapshot = Snapshot(spark, data_dir)
-    return catalog_sync.sync_products(snapshot.catalog(), snapshot.backlog(complete=True)).final()
+    return Snapshot(spark, data_dir).catalog_sync(catalog_sync.sync_products).final()
 
 
 def sync_catalog_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs after full stock exports: priced by their own id, zeroed by their parent's."""
-    snapshot = Snapshot(spark, data_dir)
-    return catalog_sync.sync_skus(snapshot.catalog(), snapshot.backlog(complete=True)).final()
+    return Snapshot(spark, data_dir).catalog_sync(catalog_sync.sync_skus).final()
 
 
 def stock_key_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +85,7 @@ def sync_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published stock rows after upserting and pruning, without Reset."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store(tables.STOCK_ROWS)
-    replay = catalog_sync.sync_stock_rows(snapshot.catalog(), snapshot.backlog(complete=False))
+    replay = snapshot.catalog_sync(catalog_sync.sync_stock_rows, complete=False)
     publish_replay(store, STOCK_FEED.lines.name, replay)
     return store.read(tables.STOCK_ROWS)
 

@@ -32,6 +32,9 @@ class FileSystem:
         children = self._fs.listStatus(self._path(folder))
         return sorted(children[i].getPath().getName() for i in range(len(children)))
 
+    def make_folder(self, folder: str) -> None:
+        self._fs.mkdirs(self._path(folder))
+
     def modified_millis(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getModificationTime()
 
@@ -58,7 +61,7 @@ class FileSystem:
     def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
         """Make a uniquely named folder under ``parent``, and remove just that one afterwards."""
         folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        self.make_folder(folder)
         try:
             yield folder
         finally:

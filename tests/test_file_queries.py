@@ -92,3 +92,21 @@ def test_dispositions(spark, data_dir):
             fate = ("consumed", None) if batch.status == "success" else ("failed", kept_as)
             expected.append({**file, "disposition": fate[0], "destination": fate[1]})
     assert_rows(files.file_disposition(spark, data_dir), expected)
+
+
+def test_reports(spark, data_dir):
+    def export_date(batch):
+        roots = (parse_xml(file["xml_bytes"]) for file in batch.files)
+        tags = (tag for root in roots if root is not None for tag in root.iter("info_update"))
+        return next(tags, {}).get("date") or None
+
+    expected = [
+        {
+            **batch.report(),
+            "info_update_date": export_date(batch),
+            "first_rejected_record": batch.rejects[0]["record_no"] if batch.report()["rejected"] else None,
+            "error_type": batch.verdict if batch.status == "failed" else None,
+        }
+        for batch in inbox_batches(data_dir)
+    ]
+    assert_rows(files.import_report(spark, data_dir), expected)

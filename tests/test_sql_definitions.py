@@ -3,10 +3,10 @@
 import pytest
 
 from stockweave.operators import ordered
-from stockweave.queries import catalog, files, records, runs, sql, stock_log, syncs
+from stockweave.queries import catalog, fields, files, records, runs, sql, stock_log, syncs
 from tests.helpers import assert_matches_sql
 
-MODULES = (catalog, files, records, runs, stock_log, syncs)
+MODULES = (catalog, fields, files, records, runs, stock_log, syncs)
 
 
 @pytest.mark.parametrize("name", sql.defined_queries())

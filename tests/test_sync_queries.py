@@ -1,16 +1,18 @@
 """Applying a whole backlog at once gives what applying it step by step gives."""
 
 from datetime import datetime
+from functools import cache
 
 import pytest
 
 from stockweave import tables
 from stockweave.feeds import FLAG_FEED, STOCK_FEED, WAREHOUSE_FEED
-from stockweave.queries import imports, syncs
+from stockweave.queries import imports, steps, syncs
 from tests.brute_force import Shop, inbox_batches, line_batches
 from tests.helpers import assert_rows, load, tuples
 
 
+@cache
 def synced(data_dir, feed, complete):
     return Shop(data_dir, line_batches(data_dir, feed, complete))
 
@@ -41,6 +43,7 @@ def test_warehouse_counters(spark, data_dir):
 @pytest.mark.parametrize(
     "query, feed, complete, table",
     [
+        (syncs.snapshot_sync, WAREHOUSE_FEED, True, tables.WAREHOUSE_PRICES),
         (syncs.sync_catalog_products, STOCK_FEED, True, tables.PRODUCTS),
         (syncs.sync_catalog_skus, STOCK_FEED, True, tables.SKUS),
         (syncs.sync_stock_levels, STOCK_FEED, False, tables.STOCK_ROWS),
@@ -50,6 +53,33 @@ def test_synced_table(spark, data_dir, query, feed, complete, table):
     assert_rows(query(spark, data_dir), synced(data_dir, feed, complete)[table])
 
 
+def test_synced_catalog(spark, data_dir):
+    expected = catalog_rows(synced(data_dir, STOCK_FEED, complete=True))
+    assert_rows(syncs.stock_price_sync(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "query, feed, event",
+    [
+        (steps.flags_update_changed, FLAG_FEED, "db_updated"),
+        (steps.flags_insert_new, FLAG_FEED, "db_inserted"),
+        (steps.flags_delete_missing, FLAG_FEED, "db_deleted"),
+        (steps.warehouses_update_changed, WAREHOUSE_FEED, "db_updated"),
+        (steps.warehouses_insert_new, WAREHOUSE_FEED, "db_inserted"),
+        (steps.warehouses_delete_missing, WAREHOUSE_FEED, "db_deleted"),
+        (steps.product_price_update, STOCK_FEED, "products_updated"),
+        (steps.product_reset_missing, STOCK_FEED, "products_reset"),
+        (steps.sku_price_update, STOCK_FEED, "skus_updated"),
+        (steps.sku_reset_missing, STOCK_FEED, "skus_reset"),
+        (steps.stock_upsert, STOCK_FEED, "stocks_upserted"),
+        (steps.stock_scoped_delete, STOCK_FEED, "stocks_pruned"),
+        (steps.stock_delete_missing_products, STOCK_FEED, "stocks_deleted"),
+    ],
+)
+def test_rows_changed_by_one_step(spark, data_dir, query, feed, event):
+    assert_rows(query(spark, data_dir), synced(data_dir, feed, complete=True).events[event])
+
+
 def test_catalog_counters(spark, data_dir):
     expected = counter_rows(synced(data_dir, STOCK_FEED, complete=True))
     assert_rows(syncs.stock_sync_metrics(spark, data_dir), expected)
