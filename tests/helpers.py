@@ -25,6 +25,10 @@ def frame(spark, table, *rows):
     return literal_frame(spark, named, table.schema)
 
 
+def publish(store, table, *rows):
+    store.publish(replace={table.name: store.write(table, frame(store.spark, table, *rows).coalesce(1))})
+
+
 def dicts(rows):
     return rows.toArrow().to_pylist()
 
