@@ -7,12 +7,14 @@ columns in question before copies are removed, so their long error lists are nev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockweave.functions.conditions import where_computed
 from stockweave.functions.text import WHITE_SPACE
 from stockweave.functions.times import MICROS_PER_SECOND, instant_micros, local_date, whole_seconds
 from stockweave.operators.joins import lookup
 from stockweave.operators.ordered import OrderedGroups
 from stockweave.operators.reports import was_applied
 from stockweave.operators.verdicts import FAILED, SUCCESS, WITH_ERRORS
+from stockweave.sources.scratch import materialize
 
 _SHOP_FEED = ["site_id", "file_name"]
 _ORDER = ["finished", "report_id"]
@@ -22,16 +24,16 @@ _LEAST_SPREAD = 1.5
 
 def daily_health(reports: DataFrame) -> DataFrame:
     """Outcomes, records, rejects and the longest run, per local day and feed."""
-    status = F.col("status")
+    status, row_errors = F.col("status"), F.coalesce(F.array_size("row_errors.line_no"), F.lit(0))
     return (
-        _timed(reports)
+        _timed(reports.withColumn("row_error_count", row_errors))
         .select(
             "report_id",
             local_date(F.col("finished")).alias("run_date"),
             "file_name",
             status,
             F.coalesce("products_parsed", F.lit(0)).alias("products_parsed"),
-            F.coalesce(F.array_size("row_errors.line_no"), F.lit(0)).alias("row_error_count"),
+            "row_error_count",
             "duration",
         )
         .distinct()
@@ -53,12 +55,12 @@ def outages(reports: DataFrame) -> DataFrame:
     """The stretches in which a shop's feed kept failing, and how long each took to recover."""
     runs = (
         _timed(reports)
-        .where(F.col("finished").isNotNull())
+        .transform(where_computed, F.col("finished").isNotNull())
         .select(*_SHOP_FEED, *_ORDER, "status", "fatal_error.error_type")
     )
     first, recovery = F.col("first"), F.col("closer")
     return (
-        OrderedGroups(runs, _SHOP_FEED, _ORDER)
+        OrderedGroups(materialize(runs), _SHOP_FEED, _ORDER)
         .runs(F.col("status") == FAILED, "error_type")
         .select(
             first.report_id.alias("first_report_id"),
@@ -77,12 +79,12 @@ def stale_imports(reports: DataFrame) -> DataFrame:
     runs = (
         _timed(reports.where(was_applied()))
         .withColumn("exported", instant_micros("info_update_date"))
-        .where(F.col("finished").isNotNull() & exported.isNotNull())
+        .transform(where_computed, F.col("finished").isNotNull() & exported.isNotNull())
         .select(*_SHOP_FEED, *_ORDER, "info_update_date", exported)
     )
     behind = whole_seconds(newest - exported).alias("seconds_behind")
     return (
-        OrderedGroups(runs, _SHOP_FEED, _ORDER)
+        OrderedGroups(materialize(runs), _SHOP_FEED, _ORDER)
         .preceding(maxima={"newest": exported})
         .where(exported < newest)
         .select("report_id", *_SHOP_FEED, "info_update_date", behind)
@@ -113,7 +115,7 @@ def duration_model(reports: DataFrame) -> DataFrame:
     seconds, records = F.col("duration") / MICROS_PER_SECOND, F.col("products_parsed")
     runs = (
         _timed(reports.where(was_applied()))
-        .where(F.col("duration").isNotNull())
+        .transform(where_computed, F.col("duration").isNotNull())
         .select("report_id", "file_name", records, "duration")
         .distinct()
     )
@@ -181,5 +183,5 @@ def suspicious_runs(reports: DataFrame, min_runs: int = 10, threshold: float = 1
 def _timed(reports: DataFrame) -> DataFrame:
     """Add the instant ``finished`` and the ``duration`` in microseconds, where they make sense."""
     duration = F.col("finished") - F.col("started")
-    timed = reports.withColumns({"started": instant_micros("started_at"), "finished": instant_micros("finished_at")})
+    timed = reports.withColumns({n: instant_micros(f"{n}_at") for n in ("started", "finished")})
     return timed.withColumn("duration", F.when(duration >= 0, duration))

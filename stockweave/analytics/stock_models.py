@@ -15,6 +15,10 @@ from stockweave.sources.scratch import materialize
 HORIZON_DAYS = 28
 # A day this long before the cutoff counts half as much as the last one.
 _HALF_LIFE_DAYS = 180
+# Days before this one weigh under a millionth, and are lumped together with it.
+_OLDEST_DAY = -20 * _HALF_LIFE_DAYS
+# The oldest outflow, up to this share, doesn't start the history; it may just be misdated.
+_STRAY_SHARE = 0.001
 _RISK_FEATURES = ("log_quantity", "log_outflow", "log_recent_outflow", "log_entries", "out_share", "short")
 
 
@@ -25,7 +29,7 @@ def outflow_forecast(log: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS)
     rhythm are learned from the total of all warehouses, and each warehouse's share of that total
     from its own history since it opened.
     """
-    day = F.datediff("log_date", F.lit(cutoff))
+    day = F.greatest(F.datediff("log_date", F.lit(cutoff)), F.lit(_OLDEST_DAY))
     daily = materialize(daily_movements(log).select("stock_id", "log_date", "outflow"))
     past = daily.where(day < 0).withColumn("outflow", F.col("outflow").cast("double"))
     totals = past.groupBy(day.alias("day")).agg(F.sum("outflow").alias("outflow")).collect()
@@ -40,7 +44,8 @@ def outflow_forecast(log: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS)
         .select("*", F.posexplode(F.lit(expected)).alias("day", "expected"))
         .withColumn("log_date", F.date_add(F.lit(cutoff), "day"))
         .join(daily.where(day >= 0), ["stock_id", "log_date"], "left")
-        .select("stock_id", "log_date", F.coalesce("outflow", F.lit(0)).alias("actual"), forecast.alias("forecast"))
+        .withColumns({"actual": F.coalesce("outflow", F.lit(0)), "forecast": forecast})
+        .select("stock_id", "log_date", "actual", "forecast")
     )
 
 
@@ -70,6 +75,9 @@ def _network_outflow(totals: Sequence[Row], horizon: int) -> tuple[np.ndarray, n
     for row in totals:
         outflow[row.day] = row.outflow
     weights = 0.5 ** (-days / _HALF_LIFE_DAYS)
+    weighted_since = np.cumsum((outflow * weights)[::-1])[::-1].copy()
+    trading = np.cumsum(outflow) >= _STRAY_SHARE * outflow.sum()
+    days, outflow, weights = days[trading], outflow[trading], weights[trading]
     ahead = np.arange(horizon)
     expected = np.full(horizon, np.average(outflow, weights=weights))
     # A history shorter than the horizon supports nothing but its mean.
@@ -77,7 +85,7 @@ def _network_outflow(totals: Sequence[Row], horizon: int) -> tuple[np.ndarray, n
         weekday_mean = np.bincount(days % 7, outflow * weights) / np.bincount(days % 7, weights)
         trend = np.polyval(np.polyfit(days, outflow, 1, w=np.sqrt(weights)), ahead)
         expected = np.maximum(trend, 0) * weekday_mean[ahead % 7] / weekday_mean.mean()
-    return expected, np.cumsum((outflow * weights)[::-1])[::-1].copy()
+    return expected, weighted_since
 
 
 def _risk_examples(log: DataFrame, cutoff: date, horizon: int, periods: int) -> DataFrame:
@@ -109,8 +117,9 @@ def _risk_examples(log: DataFrame, cutoff: date, horizon: int, periods: int) ->
     quantity = F.max_by("level", before("logged_in"))
     age = (period * horizon - F.min("first_day")) / horizon + 1
     usual_outflow = F.sum(before("outflow")).cast("double") / age
+    informed_periods = F.sequence(F.greatest(logged_in, F.lit(-periods)), F.lit(0))
     return (
-        summaries.withColumn("period", F.explode(F.sequence(F.greatest(logged_in, F.lit(-periods)), F.lit(0))))
+        summaries.withColumn("period", F.explode(informed_periods))
         .groupBy(*PAIR, period)
         .agg(
             quantity.alias("quantity"),

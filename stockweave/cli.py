@@ -1,27 +1,38 @@
-"""The command line: set up a table store, import into it, and look after it."""
+"""The command line: set up a table store, import into it, look after it and query it."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from stockweave import tables
 from stockweave.feeds import FEEDS
 from stockweave.functions.times import LOCAL_ZONE
-from stockweave.plans import maintenance
+from stockweave.plans import maintenance, mirror
 from stockweave.plans.cleanup import merge_duplicates
 from stockweave.plans.imports import run_import
-from stockweave.plans.syncs import RunOptions
+from stockweave.plans.syncs import RunOptions, sync_lines
+from stockweave.queries.registry import QUERIES
 from stockweave.session import build_session
+from stockweave.sources.database import Database
 from stockweave.sources.report_files import ReportHistory
 from stockweave.sources.store import TableStore
+from stockweave.streaming import records
 from stockweave.streaming.inbox import watch_inbox
-from stockweave.streaming.upserts import CATCH_UP
+from stockweave.streaming.upserts import CATCH_UP, Trigger
 
 _RUN_RECORDS = (tables.REPORTS, tables.REJECTS, tables.DISPOSITIONS, tables.STOCK_CHANGES)
+# For each table that follows a stream, the rows that it reads and the job that starts it.
+_STREAMS = {
+    records.LATEST_PRICES.name: (tables.STOCK_LINES, records.follow_latest_prices),
+    records.REJECT_SHARES.name: (tables.WAREHOUSE_LINES, records.follow_reject_shares),
+    records.STOCK_LEVELS.name: (tables.STOCK_LOG, records.follow_stock_levels),
+    records.DAILY_MOVEMENTS.name: (tables.STOCK_LOG, records.follow_daily_movements),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -56,9 +67,48 @@ def _import(store: TableStore, arguments: argparse.Namespace) -> None:
 
 def _watch(store: TableStore, arguments: argparse.Namespace) -> None:
     """import deliveries as they arrive in an inbox folder"""
-    trigger = {"processingTime": f"{arguments.every} seconds"} if arguments.every else CATCH_UP
     options, history = partial(_options, arguments), _history(store, arguments)
-    watch_inbox(store, arguments.inbox, options, history, trigger).awaitTermination()
+    watch_inbox(store, arguments.inbox, options, history, _trigger(arguments)).awaitTermination()
+
+
+def _sync_lines(store: TableStore, arguments: argparse.Namespace) -> None:
+    """apply a feed's records that were unpacked into Parquet elsewhere"""
+    (feed,) = [feed for feed in FEEDS if feed.name == arguments.feed]
+    lines = store.read(feed.lines, [arguments.source])
+    sync_lines(store, feed, lines, RunOptions(_run_time(arguments)), complete=arguments.complete).show()
+
+
+def _follow(store: TableStore, arguments: argparse.Namespace) -> None:
+    """keep a table up to date from Parquet files of single records or log entries"""
+    source, follow = _STREAMS[arguments.name]
+    if follow is records.follow_latest_prices:
+        follow = partial(follow, quarantine=f"{store.root}/unusable_stock_lines")
+    arrivals = records.read_arrivals(store.spark, source, arguments.source)
+    for query in follow(arrivals, store, trigger=_trigger(arguments)):
+        query.awaitTermination()
+
+
+def _extract(store: TableStore, arguments: argparse.Namespace) -> None:
+    """copy the shop's tables out of its database"""
+    mirror.extract_tables(store, _database(arguments))
+
+
+def _push(store: TableStore, arguments: argparse.Namespace) -> None:
+    """write the rows that changed since the last extract or push back to the database"""
+    mirror.push_changes(store, _database(arguments), _run_time(arguments))
+
+
+def _query(store: TableStore, arguments: argparse.Namespace) -> None:
+    """run a ready-made query or, without a name, list them; the tables are never changed"""
+    if not arguments.name:
+        for name, query in sorted(QUERIES.items()):
+            print(f"{name:32}{query.__doc__}")
+        return
+    result = QUERIES[arguments.name](store.spark, store.root)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=False)
 
 
 def _trim_log(store: TableStore, arguments: argparse.Namespace) -> None:
@@ -88,10 +138,20 @@ def _run_time(arguments: argparse.Namespace) -> datetime:
     return arguments.run_time or datetime.now(LOCAL_ZONE)
 
 
+def _trigger(arguments: argparse.Namespace) -> Trigger:
+    return {"processingTime": f"{arguments.every} seconds"} if arguments.every else CATCH_UP
+
+
 def _options(arguments: argparse.Namespace) -> RunOptions:
     return RunOptions(_run_time(arguments), arguments.site_id, arguments.log_changes)
 
 
+def _database(arguments: argparse.Namespace) -> Database:
+    lines = arguments.properties.read_text().splitlines() if arguments.properties else []
+    properties = dict(line.split("=", 1) for line in lines if "=" in line)
+    return Database(arguments.url, properties, arguments.connections)
+
+
 def _history(store: TableStore, arguments: argparse.Namespace) -> ReportHistory | None:
     return ReportHistory(store.spark, arguments.reports) if arguments.reports else None
 
@@ -120,9 +180,29 @@ def _parser() -> argparse.ArgumentParser:
         importer.add_argument("--site-id", type=int, help="the shop to name in reports")
         importer.add_argument("--log-changes", action="store_true", help="audit stock changes")
     batch.add_argument("--feed", action="append", choices=[feed.name for feed in FEEDS])
-    watch.add_argument("--every", type=int, default=60, help="seconds between looks; 0 looks once")
 
-    for timed in (batch, watch, command("trim-log", _trim_log)):
+    unpacked = command("sync-lines", _sync_lines)
+    unpacked.add_argument("feed", choices=[feed.name for feed in FEEDS])
+    unpacked.add_argument("source", help="the Parquet table of raw records")
+    unpacked.add_argument("--complete", action="store_true", help="remove what a delivery lacks")
+
+    follow = command("follow", _follow)
+    follow.add_argument("name", choices=list(_STREAMS))
+    follow.add_argument("source", help="the folder where the Parquet files arrive")
+    for stream in (watch, follow):
+        stream.add_argument("--every", type=int, default=60, help="seconds between looks; 0 looks once")
+
+    extract, push = command("extract", _extract), command("push", _push)
+    for linked in (extract, push):
+        linked.add_argument("--url", required=True, help="the database's JDBC URL")
+        linked.add_argument("--properties", type=Path, help="a file of lines such as user=shop")
+        linked.add_argument("--connections", type=int, default=Database.connections)
+
+    query = command("query", _query)
+    query.add_argument("name", nargs="?", choices=sorted(QUERIES), metavar="name")
+    query.add_argument("--output", help="a new Parquet folder; without it, show the first rows")
+
+    for timed in (batch, watch, unpacked, push, command("trim-log", _trim_log)):
         timed.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time; default now")
 
     command("merge-duplicates", _merge_duplicates)

@@ -14,8 +14,10 @@ MICROS_PER_SECOND = 1_000_000
 _LOCAL_OFFSET = LOCAL_ZONE.tzname(None).removeprefix("UTC")
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-# The form that nearly all values have; testing for it first is several times cheaper.
-_USUAL_TIME = rf"^2\d\d\d-\d\d-\d\dT{_CLOCK}:[0-5]\d\z"
+# The forms that nearly all values have; testing for them first is several times cheaper.
+_USUAL_READING = rf"^2\d\d\d-\d\d-\d\dT{_CLOCK}:[0-5]\d"
+_USUAL_TIME = rf"{_USUAL_READING}\z"
+_USUAL_INSTANT = rf"{_USUAL_READING}[+-]{_CLOCK}\z"
 # Group 1 is the clock reading and group 2 its offset.
 _ISO_TIME = padded(
     rf"((?!0000)\d{{4}}-\d\d-\d\d(?:[T ]{_CLOCK}(?::[0-5]\d(?:\.\d++)?)?|(?![Z+-])))(Z|[+-]{_CLOCK})?"
@@ -37,11 +39,14 @@ def is_iso_time(text: Column) -> Column:
 
 def instant_micros(text: Column | str) -> Column:
     """ISO text as microseconds since the epoch, or null if it is no ISO time."""
+    text = F.col(text) if isinstance(text, str) else text
+    usual = F.when(text.rlike(_USUAL_INSTANT), F.unix_micros(text.try_cast("timestamp_ltz")))
     reading = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
     zone = F.replace(F.regexp_extract(text, _ISO_TIME, 2), F.lit("Z"), F.lit("+00:00"))
-    offset = F.substring(F.concat(zone, F.lit(_LOCAL_OFFSET)), 1, 6).try_cast("interval hour to minute")
-    since_epoch = reading - F.lit("1970-01-01").cast("timestamp_ntz") - offset
-    return F.call_function("div", since_epoch, F.expr("INTERVAL 1 MICROSECOND"))
+    offset = F.substring(F.concat(zone, F.lit(_LOCAL_OFFSET)), 1, 6)
+    since_epoch = reading - F.lit("1970-01-01").cast("timestamp_ntz")
+    since_epoch -= offset.try_cast("interval hour to minute")
+    return F.coalesce(usual, F.call_function("div", since_epoch, F.expr("INTERVAL 1 MICROSECOND")))
 
 
 def local_clock(micros: Column) -> Column:

@@ -87,14 +87,15 @@ class Replay:
         whole row ``before`` and ``after``; a row that doesn't exist is null.
         """
         changed = self._entries().where(F.col("step").isNotNull())
-        return changed.select(self._change())
+        return changed.select(self._change(with_rows=True))
 
-    def versions(self) -> DataFrame:
+    def versions(self, with_rows: bool = False) -> DataFrame:
         """Every version of every row once, so that all snapshots cost about one table to write.
 
         A version is in the table from the delivery ``since`` on, and is gone with the delivery
-        ``until`` (null if it lasts). ``change`` is the row of :meth:`changes` that made it. Rows
-        with a null ``since`` are in no snapshot and only witness a change, such as a deletion.
+        ``until`` (null if it lasts). ``change`` is the row of :meth:`changes` that made it, but has
+        ``before`` and ``after`` only ``with_rows``. Rows with a null ``since`` are in no snapshot
+        and only witness a change, such as a deletion.
         """
         since, until = F.coalesce("delivery_id", F.lit(self.deliveries[0].id)), F.col("until")
         is_change = F.col("step").isNotNull()
@@ -104,7 +105,7 @@ class Replay:
             .where(visible | is_change)
             .select(
                 *self._row("after"),
-                F.when(is_change, F.struct(self._change())).alias("change"),
+                F.when(is_change, F.struct(self._change(with_rows))).alias("change"),
                 F.when(visible, since).alias("since"),
                 until,
             )
@@ -154,7 +155,7 @@ class Replay:
             F.get("history", position + 1).delivery_id.alias("until"),
         )
 
-    def _change(self) -> list[Column]:
+    def _change(self, with_rows: bool) -> list[Column]:
         def of_step(attribute: str) -> Column:
             values = ((getattr(step, attribute), F.col("step") == step.name) for step in self.steps)
             return first_true(values).alias(attribute)
@@ -163,7 +164,8 @@ class Replay:
             return F.when(F.isnotnull(state), F.struct(self._row(state))).alias(state)
 
         counted = map(of_step, ("counter", "weight"))
-        return [F.col("delivery_id"), F.col("step"), *counted, *map(whole_row, ("before", "after"))]
+        rows = map(whole_row, ("before", "after") if with_rows else ())
+        return [F.col("delivery_id"), F.col("step"), *counted, *rows]
 
     def _row(self, state: str) -> list[str]:
         return [f"{state}.{c}" if c in self.state_columns else c for c in self.table.columns]

@@ -21,7 +21,14 @@ from stockweave import tables
 from stockweave.functions.conditions import where_computed
 from stockweave.functions.text import fold_id
 from stockweave.functions.times import local_timestamp
-from stockweave.operators.backlog import Delivery, Replay, Step, by_delivery, staged_in, state_before
+from stockweave.operators.backlog import (
+    Delivery,
+    Replay,
+    Step,
+    by_delivery,
+    staged_in,
+    state_before,
+)
 from stockweave.operators.joins import lookup
 from stockweave.operators.validation import staged_entries, staged_rows
 
@@ -114,10 +121,10 @@ def sync_skus(catalog: Catalog, backlog: StockBacklog) -> Replay:
     """
 
     def is_listed(_: Column, delivery_id: Column) -> Column:
-        return F.col("owner").isNotNull() & staged_in("listings", delivery_id).isNotNull()
+        return F.col("listed_in").isNotNull() & staged_in("listings", delivery_id).isNotNull()
 
     def parent_is_unlisted(_: Column, delivery_id: Column) -> Column:
-        return _is_unlisted(F.col("owner"), delivery_id)
+        return ~F.array_contains("listed_in", delivery_id)
 
     def priced(_: Column, delivery_id: Column) -> Column:
         available = F.lit(1).cast("tinyint").alias("available")
@@ -161,11 +168,11 @@ def sync_stock_rows(catalog: Catalog, backlog: StockBacklog) -> Replay:
 
     def is_unreported(row: Column, delivery_id: Column) -> Column:
         own = side(row)
-        listed = staged_in(own.owner.listings, delivery_id).isNotNull()
+        listed = F.array_contains(own.listed_in, delivery_id)
         return staged_in(own.quantities, delivery_id).isNull() & listed & own.warehouse_known
 
     def owner_is_unlisted(row: Column, delivery_id: Column) -> Column:
-        return _is_unlisted(side(row).owner, delivery_id)
+        return ~F.array_contains(side(row).listed_in, delivery_id)
 
     # The upsert is counted as SQL databases count one: 1 for a new row and 2 for a changed one.
     steps = (
@@ -197,9 +204,10 @@ def resolve_entries(entries: DataFrame, catalog: Catalog) -> DataFrame:
 
 def stock_changes(catalog: Catalog, backlog: StockBacklog, run_time: datetime) -> DataFrame:
     """One audit entry for each quantity that a delivery changes on a product's default SKU."""
-    products = catalog.products.select("product_id", "sku_id", fold_id("id_1c").alias("product_key"))
-    warehouses = catalog.warehouses.withColumn("warehouse_key", fold_id("id_1c"))
-    wanted = lookup(products, backlog.quantities, _PRODUCT, "inner").join(warehouses, "warehouse_key")
+    key = fold_id("id_1c")
+    products = catalog.products.select("product_id", "sku_id", key.alias("product_key"))
+    warehouses = catalog.warehouses.withColumn("warehouse_key", key)
+    wanted = backlog.quantities.join(warehouses, "warehouse_key").join(products, _PRODUCT)
     history = sync_stock_rows(catalog, backlog).histories.select("sku_id", "stock_id", "history")
     before = F.col("before")
     own_quantity = F.when(before.product_id == F.col("product_id"), before.quantity)
@@ -231,44 +239,44 @@ def _zero_listing() -> Column:
     return F.struct(F.lit(0), F.lit(0)).cast(listing_type)
 
 
-def _is_unlisted(owner: Column, delivery_id: Column) -> Column:
-    """Whether there is such a product, and the delivery leaves it out."""
-    return owner.isNotNull() & staged_in(owner.listings, delivery_id).isNull()
-
-
 def _with_listings(rows: DataFrame, backlog: StockBacklog) -> DataFrame:
     return lookup(rows.withColumn("product_key", fold_id("id_1c")), backlog.listings, _PRODUCT)
 
 
+def _listed_in() -> Column:
+    """The deliveries that list a product. After an outer join, it is null only for no product."""
+    return F.coalesce(F.map_keys("listings"), F.array()).alias("listed_in")
+
+
 def _owners(catalog: Catalog, backlog: StockBacklog) -> DataFrame:
-    """Every product as an ``owner``, which after an outer join is null only for no product."""
     products = _with_listings(catalog.products, backlog)
-    return products.select("product_id", "product_key", F.struct("listings").alias("owner"))
+    return products.select("product_id", "product_key", _listed_in())
 
 
 def _stored_stock(catalog: Catalog, backlog: StockBacklog) -> DataFrame:
     warehouses = catalog.warehouse_keys().withColumn("warehouse_known", F.lit(True))
-    rows = catalog.stock_rows.join(warehouses, "stock_id", "left")
-    rows = rows.join(_owners(catalog, backlog), "product_id", "left")
-    return lookup(rows, backlog.quantities, _ENTRY).select(
-        "sku_id",
-        "stock_id",
-        F.struct("product_id", "quantity").alias("initial"),
-        F.struct("product_id", "owner", "quantities", "warehouse_known").alias("stored"),
+    return (
+        catalog.stock_rows.join(_owners(catalog, backlog), "product_id", "left")
+        .join(warehouses, "stock_id", "left")
+        .join(backlog.quantities, _ENTRY, "left")
+        .select(
+            "sku_id",
+            "stock_id",
+            F.struct("product_id", "quantity").alias("initial"),
+            F.struct("product_id", "listed_in", "quantities", "warehouse_known").alias("stored"),
+        )
     )
 
 
 def _fed_stock(catalog: Catalog, backlog: StockBacklog) -> DataFrame:
-    """The rows that the feed upserts. Products sharing an id collapse before anything fans out."""
+    """The rows that the feed upserts.
+
+    All that is known per product is put together first, so the entries are shuffled only once, and
+    products that share an id collapse before anything fans out.
+    """
     lowest = catalog.product_keys().groupBy(_PRODUCT).agg(F.min("product_id").alias("product_id"))
-    owners = lowest.join(backlog.listings, _PRODUCT, "left")
-    entries = backlog.quantities.join(owners, _PRODUCT).join(catalog.warehouse_keys(), "warehouse_key")
-    fed = F.struct(
-        "product_id",
-        F.struct("listings").alias("owner"),
-        "quantities",
-        F.lit(True).alias("warehouse_known"),
-    )
-    return lookup(catalog.sku_keys(), entries, _PRODUCT, "inner").select(
-        "sku_id", "stock_id", fed.alias("fed")
-    )
+    owners = lowest.join(backlog.listings, _PRODUCT, "left").select(*lowest.columns, _listed_in())
+    targets = lookup(catalog.sku_keys(), owners, _PRODUCT, "inner")
+    entries = backlog.quantities.join(catalog.warehouse_keys(), "warehouse_key")
+    fed = F.struct("product_id", "listed_in", "quantities", F.lit(True).alias("warehouse_known"))
+    return lookup(entries, targets, _PRODUCT, "inner").select("sku_id", "stock_id", fed.alias("fed"))

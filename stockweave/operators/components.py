@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.operators.joins import lookup
-from stockweave.sources.scratch import materialize
+from stockweave.sources.scratch import materialize, temporary_folder
 
 # Tasks receive this code with the plan, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,23 +30,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its lowest node. Edges from a node to itself are ignored.
     """
-    edges = _simple(edges)
+    with temporary_folder(edges.sparkSession, "components") as scratch:
+        roots = materialize(_roots(_simple(edges), scratch))
+    named = roots.groupBy("representative").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return lookup(roots, named, ["representative"]).drop("representative")
+
+
+def _roots(edges: DataFrame, scratch: str) -> DataFrame:
+    """Each ``node`` with the ``representative`` that it has once no edge is left."""
     merges = []
     for seed in count():
-        edges = materialize(edges)
+        edges = materialize(edges, scratch)
         if edges.isEmpty():
             break
-        merges.append(materialize(_representatives(edges, seed)))
+        merges.append(materialize(_representatives(edges, seed), scratch))
         edges = _simple(_follow(_follow(edges, "left", merges[-1]), "right", merges[-1]))
 
     # From the last and smallest merge back to the first, so that each is joined only once.
     roots = merges.pop() if merges else edges.toDF("node", "representative")
     for merge in reversed(merges):
         roots = _follow(merge, "representative", roots)
-    named = roots.groupBy("representative").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return lookup(roots, named, ["representative"]).drop("representative")
+    return roots
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockweave.functions.conditions import differs
 from stockweave.functions.text import fold_id
 from stockweave.operators.backlog import Delivery, Replay, RowRule, Step, by_delivery, staged_in
 from stockweave.tables import Table
@@ -61,4 +62,31 @@ def keyed_sync(
         Step(INSERT, is_new, taking([*ids, *values]), counter="db_inserted"),
         Step(DELETE, is_left_out, counter="db_deleted", only_if_complete=True),
     )
-    return Replay(table, current.join(updates, list(keys), "full"), F.col("stored"), steps, deliveries)
+    rows = current.join(updates, list(keys), "full")
+    return Replay(table, rows, F.col("stored"), steps, deliveries)
+
+
+def table_diff(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The net changes between two states of a keyed table. Keys are compared as they are spelled.
+
+    A row has its ``change_type``, the new values or, if it was deleted, the old ones, and for an
+    update the list of ``changed_columns``.
+    """
+    before, after = F.col("before"), F.col("after")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*table.key, F.struct(*table.values).alias(name))
+
+    change_type = F.when(before.isNull(), INSERT).when(after.isNull(), DELETE).otherwise(UPDATE)
+    changed = F.array(*(F.when(differs(before[c], after[c]), c) for c in table.values))
+    return (
+        side(old, "before")
+        .join(side(new, "after"), list(table.key), "full")
+        .where(differs(before, after))
+        .select(
+            change_type.alias("change_type"),
+            *table.key,
+            *(F.coalesce(after, before)[name].alias(name) for name in table.values),
+            F.when(change_type == UPDATE, F.array_compact(changed)).alias("changed_columns"),
+        )
+    )

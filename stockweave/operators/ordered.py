@@ -10,6 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockweave.functions.conditions import where_computed
+from stockweave.session import shuffle_tasks
+
 # No slice needs to be smaller than this, however many tasks there are.
 MIN_SLICE_ROWS = 20_000
 # This bounds the cut points and the slice summaries, which are broadcast.
@@ -21,7 +24,8 @@ class OrderedGroups:
     """The distinct ``rows``, grouped by ``group`` and ordered by ``order``.
 
     Group and order columns must not be null, and together they identify a row, so that rows which
-    agree in them are copies. With ``copies=False`` the caller vouches that there are none.
+    agree in them are copies. With ``copies=False`` the caller vouches that there are none. The rows
+    are shuffled once but read several times, so they should be cheap to compute.
     """
 
     def __init__(
@@ -32,9 +36,10 @@ class OrderedGroups:
         copies: bool = True,
         min_slice_rows: int | None = None,
     ):
-        self._group, self._order = list(group), list(order)
-        self._cuts, self._most_cuts = self._choose_cuts(rows, min_slice_rows or MIN_SLICE_ROWS)
-        self._rows = rows.distinct() if copies else rows
+        self._rows, self._group, self._order, self._copies = rows, list(group), list(order), copies
+        self._cuts, self._most_cuts = self._choose_cuts(min_slice_rows or MIN_SLICE_ROWS)
+        # The columns by which rows meet in one task.
+        self._scope = self._group if self._cuts is None else [*group, "slice"]
 
     def preceding(
         self, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
@@ -43,31 +48,7 @@ class OrderedGroups:
 
         The maximum of a struct that starts with the order columns is the previous row.
         """
-        measures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
-        measures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
-        if self._cuts is None:
-            earlier = _earlier(self._group, self._order)
-            return self._rows.withColumns({n: agg(v).over(earlier) for n, v, agg, _ in measures})
-
-        rows, in_slice = self._sliced(), [*self._group, "slice"]
-        earlier_slices, earlier = _earlier(self._group, ["slice"]), _earlier(in_slice, self._order)
-        carried = (
-            rows.where(F.col("slice") >= 0)
-            .groupBy(in_slice)
-            .agg(*(agg(value).alias(name) for name, value, agg, _ in measures))
-            .select(
-                *in_slice,
-                *(agg(n).over(earlier_slices).alias(f"carried_{n}") for n, _, agg, _ in measures),
-            )
-        )
-        return (
-            rows.withColumns({name: agg(value).over(earlier) for name, value, agg, _ in measures})
-            .join(F.broadcast(carried), in_slice, "left")
-            .select(
-                *self._rows.columns,
-                *(merge(F.col(n), F.col(f"carried_{n}")).alias(n) for n, _, _, merge in measures),
-            )
-        )
+        return self._measured(sums or {}, maxima or {}).drop("slice")
 
     def numbered(self, name: str, start: int = 1) -> DataFrame:
         """Number each group's rows in order."""
@@ -82,7 +63,9 @@ class OrderedGroups:
         """
         row = F.struct(*self._order, *details)
         return (
-            self.preceding(sums={"run": (~inside).cast("int")})
+            self._measured({"run": (~inside).cast("int")}, {})
+            .withColumn("may_close", F.lag(inside, default=True).over(self._in_scope()))
+            .where(inside | F.col("may_close"))
             .groupBy(*self._group, F.coalesce("run", F.lit(0)).alias("run"))
             .agg(
                 F.count_if(inside).alias("length"),
@@ -93,45 +76,99 @@ class OrderedGroups:
             .drop("run")
         )
 
-    def _choose_cuts(self, rows: DataFrame, min_slice_rows: int) -> tuple[DataFrame | None, int]:
-        """Where to cut each large group, and the most cuts of any group.
+    def _measured(self, sums: Mapping[str, Column], maxima: Mapping[str, Column]) -> DataFrame:
+        measures = [(name, value, F.sum, _add) for name, value in sums.items()]
+        measures += [(name, value, F.max, F.greatest) for name, value in maxima.items()]
+        rows = self._rows if self._cuts is None else self._sliced()
+        earlier = _earlier(self._scope, self._order)
+        local = self._without_copies(rows).withColumns(
+            {name: aggregate(value).over(earlier) for name, value, aggregate, _ in measures}
+        )
+        if self._cuts is None:
+            return local
+
+        large = self._sliced(only_cut=True)
+        if self._copies and sums:
+            large = large.distinct()
+        earlier_slices = _earlier(self._group, ["slice"])
+        carried = (
+            large.groupBy(self._scope)
+            .agg(*(aggregate(value).alias(name) for name, value, aggregate, _ in measures))
+            .select(
+                *self._scope,
+                *(agg(n).over(earlier_slices).alias(f"carried_{n}") for n, _, agg, _ in measures),
+            )
+        )
+        return local.join(F.broadcast(carried), self._scope, "left").select(
+            *self._rows.columns,
+            "slice",
+            *(merge(F.col(n), F.col(f"carried_{n}")).alias(n) for n, _, _, merge in measures),
+        )
+
+    def _in_scope(self) -> WindowSpec:
+        return Window.partitionBy(self._scope).orderBy(self._order)
+
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        """Copies end up side by side in the sort that the measures need anyway."""
+        if not self._copies:
+            return rows
+        place = F.struct(*self._order)
+        is_copy = F.lag(place).over(self._in_scope()).eqNullSafe(place)
+        return rows.withColumn("is_copy", is_copy).where("NOT is_copy").drop("is_copy")
+
+    def _choose_cuts(self, min_slice_rows: int) -> tuple[DataFrame | None, int]:
+        """The rows at which to cut each large group, and the most cuts of any group.
 
         Like Spark's range partitioner, this probes a fixed number of rows per slice. The probes
         only balance the work: any cuts give the same result. They are frozen into the plan, so
         that a retried task sees the same ones.
         """
-        spark = rows.sparkSession
-        total = rows.count()
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(total // min_slice_rows, 4 * tasks, MAX_SLICES)
+        spark, total = self._rows.sparkSession, self._rows.count()
+        slices = min(total // min_slice_rows, 4 * shuffle_tasks(spark), MAX_SLICES)
         if slices < 2:
             return None, 0
         fraction = min(1.0, slices * _PROBES_PER_SLICE / total)
         stride = max(1, round(total * fraction / slices))
-        position = F.row_number().over(Window.partitionBy(self._group).orderBy(self._order))
-        cut = F.when(F.col("position") % stride == 0, F.struct(*self._order))
+        rest = self._rows.drop(*self._group, *self._order).columns if self._copies else []
+        cut = F.when(F.col("position") % stride == 0, F.struct(*self._order, *rest))
         cuts = (
-            rows.select(*self._group, *self._order)
+            self._rows.select(*self._group, *self._order, *rest)
             .sample(fraction, seed=0)
-            .withColumn("position", position)
+            .withColumn("position", F.count("*").over(_earlier(self._group, self._order)) + 1)
             .groupBy(self._group)
-            .agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
-            .where(F.size("cuts") > 0)
+            .agg(F.sort_array(F.collect_set(cut)).alias("cut_rows"))
+            .where(F.size("cut_rows") > 0)
         )
         frozen = cuts.toArrow()
         if not frozen.num_rows:
             return None, 0
-        return spark.createDataFrame(frozen, cuts.schema), max(map(len, frozen["cuts"]))
-
-    def _sliced(self) -> DataFrame:
-        """Add ``slice``: how many cuts precede the row, by binary search; -1 in an uncut group."""
-        rows = self._rows.join(F.broadcast(self._cuts), self._group, "left")
-        rows = rows.withColumn("slice", F.when(F.col("cuts").isNull(), -1).otherwise(0))
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            further = F.col("slice") + (1 << bit)
-            passed = F.get("cuts", further - 1) < F.struct(*self._order)
-            rows = rows.withColumn("slice", F.when(passed, further).otherwise(F.col("slice")))
-        return rows.drop("cuts")
+        return spark.createDataFrame(frozen, cuts.schema), max(map(len, frozen["cut_rows"]))
+
+    def _sliced(self, only_cut: bool = False) -> DataFrame:
+        """Add ``slice``: how many cuts precede the row, or -1 in an uncut group."""
+        place = F.struct(*self._order)
+        places = F.transform("cut_rows", lambda row: F.struct([row[c].alias(c) for c in self._order]))
+        cuts = self._cuts.select(*self._group, places.alias("cuts"))
+        rows = self._rows.join(F.broadcast(cuts), self._group, "inner" if only_cut else "left")
+        rank = _count_below(F.col("cuts"), place, self._most_cuts)
+        rows = rows.withColumn("slice", F.when(F.col("cuts").isNull(), -1).otherwise(rank))
+        if not self._copies:
+            return rows.drop("cuts")
+        # No cut divides the copies of one row, but a row with a slice's worth of them is always a
+        # cut itself. So each cut stands in for all its copies, which never reach the shuffle.
+        between = where_computed(rows, ~F.get("cuts", F.col("slice")).eqNullSafe(place))
+        at_cuts = self._cuts.select(*self._group, F.posexplode("cut_rows").alias("slice", "row"))
+        return between.drop("cuts").unionByName(at_cuts.select(*self._group, "slice", "row.*"))
+
+
+def _count_below(ascending: Column, value: Column, most: int) -> Column:
+    """How many of an array's at ``most`` elements are less than ``value``, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+
+    steps = [1 << bit for bit in reversed(range(most.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _earlier(group: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -39,7 +39,7 @@ def feed_reports(outcomes: DataFrame, rejects: DataFrame, quoted: int = QUOTED_R
     cause = F.coalesce("problem", *(F.when(verdict == v, m) for v, m in _FATAL_MESSAGES.items()))
     fatal_error = F.struct(verdict, cause, F.lit(None))
     counters = (c if c in outcomes.columns else F.lit(None) for c in TABLE_COUNTERS + CATALOG_COUNTERS)
-    reports = outcomes.join(row_errors, "delivery_id", "left").withColumns(
+    reports = outcomes.join(row_errors.hint("merge"), "delivery_id", "left").withColumns(
         {
             "started_at": report_time(F.col("started_at")),
             "finished_at": report_time(F.col("finished_at")),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockweave.feeds import ENTRY_QUANTITY, PRODUCT_ID, WAREHOUSE_ID, Feed
 from stockweave.functions.text import fold_id
 from stockweave.operators.validation import check_records, is_valid, row_misfit
+from stockweave.sources.scratch import materialize
 from stockweave.sources.xml_scan import flag_is_on
 
 # Verdicts, in the order in which they apply.
@@ -56,27 +57,28 @@ def judge_deliveries(checked: DataFrame, feed: Feed) -> DataFrame:
     return judged.withColumn("status", _status())
 
 
-def judge_feeds(files: DataFrame, checked: DataFrame, feed: Feed) -> DataFrame:
+def judge_feeds(documents: DataFrame, checked: DataFrame, feed: Feed) -> DataFrame:
     """One row per delivery of XML files: :func:`judge_deliveries` plus what the files tell.
 
-    ``files`` has one ``header`` per file. A header counts from the first file that has it. One
-    ill-formed file makes the whole feed ``malformed``, since its other files are only a part.
+    ``documents`` have one ``header`` each, and a header counts from the first that has it. One
+    ill-formed document makes the whole feed ``malformed``, since the others are only a share of it.
     """
 
     def first(text: Column) -> Column:
-        return F.min_by(text, F.when(text.isNotNull(), F.col("file_id")))
+        return F.min_by(text, F.when(text.isNotNull(), F.struct("file_id", "part.number")))
 
     header = F.col("header")
-    problem = F.concat(F.lit("file "), F.col("file_id").cast("string"), F.lit(": "), header.problem)
-    feeds = files.groupBy("delivery_id", "file_name").agg(
-        first(problem).alias("problem"),
+    feeds = documents.groupBy("delivery_id").agg(
+        F.lit(feed.file_name).alias("file_name"),
+        first(F.expr("'file ' || file_id || ': ' || header.problem")).alias("problem"),
         flag_is_on(first(header[feed.flag])).alias("complete"),
         F.nullif(first(header.info_update_date), F.lit("")).alias("info_update_date"),
         F.max("modified_at").alias("modified_at"),
     )
     malformed = F.col("problem").isNotNull()
     records = judge_deliveries(checked, feed).drop("records_read", "entries_staged")
-    judged = feeds.join(records, "delivery_id", "left").fillna(
+    # Both sides are already partitioned by delivery, so merging them needs no further stage.
+    judged = feeds.join(records.hint("merge"), "delivery_id", "left").fillna(
         {"verdict": EMPTY, "products_parsed": 0, "rejected": 0}
     )
     return judged.withColumns(
@@ -103,9 +105,17 @@ def duplicate_keys(checked: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def accepted_deliveries(lines: DataFrame, feed: Feed) -> tuple[list[int], DataFrame]:
-    """The ids, in order, and the checked records of the deliveries that may be applied."""
-    checked = check_records(lines, feed)
+def accepted_deliveries(
+    lines: DataFrame, feed: Feed, scratch: str | None = None
+) -> tuple[list[int], DataFrame]:
+    """The ids, in order, and the checked records of the deliveries that may be applied.
+
+    Checking a flat record again costs about as much as writing it down and reading it back. A
+    nested one costs several times more, so those are kept under ``scratch``.
+    """
+    checked = check_records(lines, feed).drop("raw")
+    if feed.nested:
+        checked = materialize(checked, scratch)
     accepted = judge_deliveries(checked, feed).where(F.col("verdict") == ACCEPTED)
     ids = sorted(row.delivery_id for row in accepted.select("delivery_id").collect())
     return ids, checked.where(F.col("delivery_id").isin(ids))

@@ -13,11 +13,12 @@ from datetime import timedelta
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockweave import tables
 from stockweave.feeds import FEEDS, UNKNOWN, Feed
+from stockweave.functions.conditions import first_true
 from stockweave.functions.times import local_timestamp
 from stockweave.operators import reports, validation
 from stockweave.operators.backlog import Delivery, counters
@@ -26,7 +27,7 @@ from stockweave.plans.maintenance import create_missing_tables
 from stockweave.plans.publishing import Drafts
 from stockweave.plans.syncs import RunOptions, draft_sync
 from stockweave.session import concurrently, literal_frame
-from stockweave.sources.inbox import open_inbox, unknown_files
+from stockweave.sources.inbox import feed_name, open_inbox, unknown_files
 from stockweave.sources.report_files import ReportHistory
 from stockweave.sources.scratch import materialize, temporary_folder
 from stockweave.sources.store import TableStore
@@ -41,22 +42,27 @@ _OUTCOME_SCHEMA = (
 
 @dataclass(frozen=True)
 class StagedFeed:
-    """A feed's files and checked records, parsed once and kept in the shared folder."""
+    """A feed's documents and checked records, parsed once and kept in the shared folder."""
 
     feed: Feed
-    files: DataFrame
+    documents: DataFrame
     records: DataFrame
 
+    def files(self) -> DataFrame:
+        return self.documents.where(F.coalesce("part.number", F.lit(0)) == 0)
+
     def outcomes(self) -> DataFrame:
-        return judge_feeds(self.files, self.records, self.feed)
+        return judge_feeds(self.documents, self.records, self.feed)
 
     def rejects(self) -> DataFrame:
         return validation.rejects(self.records).withColumn("feed", F.lit(self.feed.name))
 
 
 def stage_feed(files: DataFrame, feed: Feed, folder: str | None = None) -> StagedFeed:
-    """Parse and check the files that have the feed's name."""
-    scanned = scan_feed(files.where(F.col("file_name") == feed.file_name), feed)
+    """Parse and check the files, or parts of files, that have the feed's name."""
+    documents = tables.DOCUMENTS.conform(files).where(F.col("file_name") == feed.file_name)
+    record_no = F.col("record_no") + F.coalesce("part.records_before", F.lit(0))
+    scanned = scan_feed(documents, feed).withColumn("record_no", record_no)
     staged = materialize(validation.check_records(scanned, feed).drop("raw"), folder)
     is_record = F.col("record_no").isNotNull()
     return StagedFeed(feed, staged.where(~is_record), staged.where(is_record))
@@ -71,7 +77,9 @@ def run_import(
 ) -> None:
     """Import what is new in the inbox at ``inbox``, then bring the report history up to date."""
     try:
-        import_files(store, open_inbox(store.spark, inbox), options, feeds)
+        with temporary_folder(store.spark, "inbox") as scratch:
+            files = open_inbox(store.spark, inbox, is_pending(store, feeds), scratch)
+            import_files(store, files, options, feeds)
     finally:
         if history:
             export_reports(store, history, options)
@@ -90,6 +98,12 @@ def import_files(
     concurrently(store.spark, *lanes, partial(_set_aside_unknown, store, files))
 
 
+def is_pending(store: TableStore, feeds: Sequence[Feed] = FEEDS) -> Column:
+    """Whether a file belongs to one of ``feeds``, or to no feed, and isn't handled yet."""
+    route, sources = feed_name(), [*(feed.name for feed in feeds), UNKNOWN]
+    return first_true((store.is_unhandled(source), route == source) for source in sources)
+
+
 def export_reports(store: TableStore, history: ReportHistory, options: RunOptions) -> None:
     """Append the published reports that the JSON history lacks, and drop the expired ones.
 
@@ -111,7 +125,7 @@ def update_history(history: ReportHistory, new: DataFrame, options: RunOptions)
 def _import_feed(store: TableStore, files: DataFrame, feed: Feed, options: RunOptions) -> None:
     began = time.monotonic()
     with temporary_folder(store.spark, feed.name) as folder:
-        staged = stage_feed(_unhandled(files, store, feed.name), feed, folder)
+        staged = stage_feed(files.where(store.is_unhandled(feed.name)), feed, folder)
         outcomes = sorted(staged.outcomes().collect(), key=lambda outcome: outcome.delivery_id)
         for some in batched(outcomes, options.deliveries_per_pass):
             _import_deliveries(store, staged, some, options, began)
@@ -138,31 +152,27 @@ def _import_deliveries(
         partial(
             drafts.write_appends,
             tables.DISPOSITIONS,
-            reports.feed_dispositions(staged.files, judged),
+            reports.feed_dispositions(staged.files(), judged),
         ),
     )
     totals = counters(spark, changes, feed.counters, [delivery.id for delivery in accepted])
     finished = options.run_time + timedelta(seconds=time.monotonic() - began)
-    runs = judged.join(totals, "delivery_id", "left").withColumns(
+    runs = judged.join(totals.hint("merge"), "delivery_id", "left").withColumns(
         {
             "site_id": F.lit(options.site_id),
             "started_at": local_timestamp(options.run_time),
             "finished_at": local_timestamp(finished),
         }
     )
-    drafts.write_appends(tables.REPORTS, reports.feed_reports(runs, rejects))
+    drafts.write_appends(tables.REPORTS, reports.feed_reports(runs, rejects), gather=False)
     drafts.publish(feed.name)
     for o in outcomes:
         _LOG.info("delivery %d, %s: %s (%s)", o.delivery_id, o.file_name, o.status, o.verdict)
 
 
 def _set_aside_unknown(store: TableStore, files: DataFrame) -> None:
-    unknown = unknown_files(_unhandled(files, store, UNKNOWN))
+    unknown = unknown_files(files.where(store.is_unhandled(UNKNOWN)))
     ids = [row.delivery_id for row in unknown.select("delivery_id").distinct().collect()]
     if ids:
         folders = store.write(tables.DISPOSITIONS, reports.unknown_dispositions(unknown))
         store.publish(append={tables.DISPOSITIONS.name: folders}, handled={UNKNOWN: ids})
-
-
-def _unhandled(files: DataFrame, store: TableStore, source: str) -> DataFrame:
-    return files.where(~F.col("delivery_id").isin(store.handled(source)))

@@ -1,6 +1,6 @@
 """Splitting unpacked records into valid ones and a quarantine, without touching the shop."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,7 @@ QUARANTINE = Table(
         "message": "string",
     },
 )
+_ERROR_COLUMNS = ("error_field", "error_code", "raw_value")
 
 
 def valid_lines(feed: Feed) -> Table:
@@ -39,20 +40,21 @@ def number_records(lines: DataFrame) -> DataFrame:
     return in_order.numbered("record_no", start=FIRST_RECORD_NO)
 
 
-def quarantine_lines(store: TableStore, feeds: Iterable[tuple[Feed, DataFrame]]) -> None:
+def quarantine_lines(store: TableStore, lines: Mapping[Feed, DataFrame]) -> None:
     """Publish the rejects of all given feeds as ``QUARANTINE``, and their valid records apart."""
-
-    def write_valid(feed: Feed, checked: DataFrame) -> list[str]:
-        valid = validation.staged_rows(checked).select("line_id", "delivery_id", "raw.*")
-        return store.write(valid_lines(feed), valid)
-
-    def write_rejects(feed: Feed, checked: DataFrame) -> list[str]:
-        numbered = number_records(checked)
-        rejects = validation.rejects(numbered).withColumn("feed", F.lit(feed.name))
-        return store.write(QUARANTINE, rejects.select(QUARANTINE.columns))
-
-    checked = [(feed, validation.check_records(lines, feed)) for feed, lines in feeds]
-    writes = [partial(write, *pair) for write in (write_valid, write_rejects) for pair in checked]
-    written = concurrently(store.spark, *writes)
-    valid = {valid_lines(feed).name: folders for (feed, _), folders in zip(checked, written)}
-    store.publish({**valid, QUARANTINE.name: sum(written[len(checked) :], [])})
+    written = concurrently(store.spark, *(partial(_split, store, *item) for item in lines.items()))
+    valid = {valid_lines(feed).name: folders for feed, (folders, _) in zip(lines, written)}
+    quarantined = [folder for _, folders in written for folder in folders]
+    store.publish({**valid, QUARANTINE.name: quarantined})
+
+
+def _split(store: TableStore, feed: Feed, lines: DataFrame) -> tuple[list[str], list[str]]:
+    """Write one feed's valid and quarantined folders, checking each record only once."""
+    checked = validation.check_records(lines, feed)
+    checked = checked.select("line_id", "delivery_id", "raw.*", "failed_check", *_ERROR_COLUMNS)
+    judged = Table(valid_lines(feed).name, dict(checked.dtypes))
+    parts = store.write_parts(judged, checked, validation.is_valid())
+    numbered = number_records(store.read(judged, list(parts.values())))
+    rejects = validation.rejects(numbered).withColumn("feed", F.lit(feed.name))
+    valid = [parts["true"]] if "true" in parts else []
+    return valid, store.write(QUARANTINE, rejects.select(QUARANTINE.columns))

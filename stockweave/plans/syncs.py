@@ -95,13 +95,14 @@ def sync_lines(
     """
     create_missing_tables(store, feed.owned_tables)
     source = feed.lines.name
-    pending = lines.where(~F.col("delivery_id").isin(store.handled(source)))
-    ids, checked = accepted_deliveries(pending, feed)
+    pending = lines.where(store.is_unhandled(source))
     changes = []
-    for some in batched(ids, options.deliveries_per_pass):
-        drafts, deliveries = Drafts(store, some), [Delivery(d, complete) for d in some]
-        changes += draft_sync(drafts, feed, checked, deliveries, options)
-        drafts.publish(source)
+    with temporary_folder(store.spark, source) as scratch:
+        ids, checked = accepted_deliveries(pending, feed, scratch)
+        for some in batched(ids, options.deliveries_per_pass):
+            drafts, deliveries = Drafts(store, some), [Delivery(d, complete) for d in some]
+            changes += draft_sync(drafts, feed, checked, deliveries, options)
+            drafts.publish(source)
     return counters(store.spark, changes, feed.counters, ids)
 
 

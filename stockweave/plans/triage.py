@@ -21,7 +21,8 @@ def publish_dispositions(store: TableStore, files: DataFrame) -> None:
     def write_feed(feed: Feed) -> list[str]:
         with temporary_folder(store.spark, feed.name) as folder:
             staged = stage_feed(files, feed, folder)
-            return store.write(DISPOSITIONS, reports.feed_dispositions(staged.files, staged.outcomes()))
+            fates = reports.feed_dispositions(staged.files(), staged.outcomes())
+            return store.write(DISPOSITIONS, fates)
 
     written = concurrently(
         store.spark,

@@ -1,4 +1,4 @@
-"""Ready-made queries over a snapshot: a folder with one ``<table>.parquet`` per table.
+"""Ready-made queries over a snapshot: a table store, or a folder of ``<table>.parquet`` files.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that publish do so into a new store
 in the shared folder, so the snapshot itself is never changed.

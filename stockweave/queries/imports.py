@@ -10,6 +10,7 @@ from stockweave.analytics.inventory import catalog_rows
 from stockweave.feeds import FLAG_FEED, STOCK_FEED, WAREHOUSE_FEED, Feed
 from stockweave.plans.imports import run_import
 from stockweave.plans.maintenance import backup_of, initialize_tables
+from stockweave.plans.mirror import changes_between
 from stockweave.queries.snapshot import AS_OF, Snapshot
 from stockweave.sources.store import TableStore
 
@@ -30,6 +31,13 @@ def import_stock_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_rows(*map(store.read, (tables.PRODUCTS, tables.SKUS, tables.STOCK_ROWS)))
 
 
+def change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net changes that importing every warehouse feed makes: what a push would send."""
+    store = _imported(spark, data_dir, WAREHOUSE_FEED)
+    changes = changes_between(store.at(1), store, tables.WAREHOUSE_PRICES)
+    return changes.withColumn("changed_columns", F.array_join("changed_columns", ","))
+
+
 def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initialise the owned tables twice; the second run must find the backups and keep them."""
     store = Snapshot(spark, data_dir).store(*tables.OWNED_TABLES)

@@ -46,7 +46,7 @@ def row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected records of all feeds, with record number, field, reason and offending value."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store()
-    quarantine_lines(store, [(feed, snapshot.read(feed.lines)) for feed in FEEDS])
+    quarantine_lines(store, {feed: snapshot.read(feed.lines) for feed in FEEDS})
     return store.read(QUARANTINE)
 
 
@@ -125,7 +125,7 @@ def stock_feed_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted warehouse rows, loaded into an embedded database and read back from it."""
     database = embedded_database(spark)
-    load_staging(Snapshot(spark, data_dir).read(WAREHOUSE_LINES), database)
+    load_staging(Snapshot(spark, data_dir).lines(WAREHOUSE_FEED), database)
     return STAGING.conform(database.read(spark, STAGING.name, key="delivery_id"))
 
 

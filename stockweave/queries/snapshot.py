@@ -11,7 +11,6 @@ from stockweave.operators.backlog import Delivery, Replay
 from stockweave.operators.catalog_sync import Catalog, StockBacklog, sync_stock_rows
 from stockweave.operators.validation import check_records
 from stockweave.operators.verdicts import accepted_deliveries
-from stockweave.plans.maintenance import attach_tables
 from stockweave.plans.syncs import RunOptions, settle, sync_table
 from stockweave.session import spread
 from stockweave.sources.scratch import new_folder
@@ -23,17 +22,23 @@ AS_OF = RunOptions(run_time=datetime(2025, 2, 1))
 
 
 class Snapshot:
-    """The tables under ``data_dir``."""
+    """The tables under ``data_dir``: those published there, and any ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
+        self._published = TableStore(spark, self._data_dir)
 
     def path(self, table: Table) -> str:
         return f"{self._data_dir}/{table.name}.parquet"
 
+    def folders(self, table: Table) -> list[str]:
+        if table.name in self._published:
+            return self._published.folders(table.name)
+        return [self.path(table)]
+
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        return self._published.read(table, self.folders(table))
 
     def catalog(self) -> Catalog:
         return Catalog(*map(self.read, CATALOG_TABLES))
@@ -72,7 +77,7 @@ class Snapshot:
     def store(self, *attached: Table) -> TableStore:
         """A new store that starts out with the given tables."""
         store = TableStore(self.spark, new_folder(self.spark, "store"))
-        attach_tables(store, {table.name: self.path(table) for table in attached})
+        store.publish(replace={table.name: self.folders(table) for table in attached})
         return store
 
 

@@ -11,7 +11,7 @@ from stockweave.operators import catalog_sync
 from stockweave.operators.backlog import counters
 from stockweave.operators.validation import staged_entries
 from stockweave.plans.publishing import publish_replay
-from stockweave.plans.syncs import settle, sync_lines, sync_table
+from stockweave.plans.syncs import settle, sync_lines
 from stockweave.queries.snapshot import AS_OF, Snapshot
 
 
@@ -28,7 +28,7 @@ def sync_product_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store(tables.PRODUCT_FLAGS)
     replay = snapshot.table_sync(FLAG_FEED, complete=True)
-    return publish_replay(store, FLAG_FEED.lines.name, replay).select(
+    return publish_replay(store, FLAG_FEED.lines.name, replay, with_rows=True).select(
         "delivery_id",
         F.coalesce("after.id_1c", "before.id_1c").alias("id_1c"),
         F.col("step").alias("change_type"),

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     # One import compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# By default, Spark gives no task a smaller share of a file than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,13 +61,23 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     return [future.result() for future in futures]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a plan's size, from file sizes. Asking for it runs nothing."""
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Deal out a scan that would leave most cores idle; a larger one is left unshuffled.
+    """Deal out a scan so small that it would leave half the cores idle; others stay unshuffled.
 
     This pays before work that is heavy per row. Hashing ``by`` a unique column spares a sort.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    is_small = estimated_bytes(scan) <= _LEAST_SPLIT_BYTES * (cores // 2)
+    return scan.repartition(cores, *by) if is_small else scan
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

@@ -8,7 +8,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that a scan listed, without fetching them into Python one by one."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_strings).toDF(), spark).toDF("uri")
 
 
 class FileSystem:

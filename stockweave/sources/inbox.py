@@ -1,45 +1,63 @@
-"""The inbox as a table of files.
+"""The inbox as a table of XML documents.
 
-An inbox folder may hold files in three places::
+An inbox folder may hold files in these places::
 
-    <delivery_id>/warehouses.xml            a feed that is one document
-    <delivery_id>/<file_id>/warehouses.xml  one of several documents of a large feed
-    warehouses.xml                          a loose file, which a producer may overwrite
+    <delivery_id>/warehouses.xml                a feed that is one document
+    <delivery_id>/warehouses.xml/<file_id>.xml  one of several documents of a large feed
+    <delivery_id>/<file_id>/warehouses.xml      the same, but slower to list
+    warehouses.xml                              a loose file, which a producer may overwrite
 
 A loose file is a delivery of its own, whose id is its modification time in milliseconds. Spark
 skips names that start with ``_`` or ``.``, so producers upload under such a name and rename.
 """
 
 import re
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave.feeds import FEEDS, UNKNOWN
 from stockweave.functions.times import local_clock
-from stockweave.session import literal_frame
-from stockweave.sources.filesystem import FileSystem
-from stockweave.tables import FEED_FILES
+from stockweave.session import estimated_bytes, literal_frame
+from stockweave.sources.filesystem import FileSystem, input_files
+from stockweave.sources.xml_split import split_files
+from stockweave.tables import DOCUMENTS, FEED_FILES
+
+# A feed file is read in parts if it is more than one core's share of the inbox, within these limits.
+SMALL_FILE_BYTES = 8 * 2**20
+LARGE_FILE_BYTES = 128 * 2**20
 
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.xml"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FOUND_SCHEMA = "location string, modified_millis bigint, xml_bytes binary"
+_UNREAD_SCHEMA = "location string, modified_millis bigint, size bigint"
 _SCHEME_AND_HOST = "^[^:/]+:(?://[^/]*)?"
-_LAYOUT = r"^(?:([0-9]{1,18})/(?:([0-9]{1,18})/)?)?([^/]+)\z"
+_ID = "(-?[0-9]{1,19})"
+_LAYOUT = rf"^(?:{_ID}/(?:{_ID}/)?|(?=[^/]+\z))([^/]+)(?:/{_ID}\.xml)?\z"
+
 
+def open_inbox(
+    spark: SparkSession, location: str, wanted: Column | bool = True, scratch: str | None = None
+) -> DataFrame:
+    """The ``DOCUMENTS`` of a folder of XML files, or of a ``.parquet`` table they are packed in.
 
-def open_inbox(spark: SparkSession, location: str) -> DataFrame:
-    """The files of an inbox: a folder of XML files, or a ``.parquet`` table they are packed in."""
+    See :meth:`InboxFolder.read` for ``wanted`` and ``scratch``.
+    """
     if location.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(FEED_FILES.schema).parquet(location)
-    return InboxFolder(spark, location).read()
+        packed = spark.read.schema(FEED_FILES.schema).parquet(location)
+        return DOCUMENTS.conform(packed.where(F.lit(wanted)))
+    return InboxFolder(spark, location).read(wanted, scratch)
 
 
-def route(files: DataFrame) -> DataFrame:
-    """Keep the ``*.xml`` files and add the ``feed`` that each one's exact name stands for."""
+def feed_name() -> Column:
+    """The feed that a file's exact name stands for, or ``unknown``."""
     name = F.col("file_name")
-    feed = F.coalesce(*(F.when(name == f.file_name, f.name) for f in FEEDS), F.lit(UNKNOWN))
-    return files.where(name.endswith(".xml")).withColumn("feed", feed)
+    return F.coalesce(*(F.when(name == feed.file_name, feed.name) for feed in FEEDS), F.lit(UNKNOWN))
+
+
+def route(files: DataFrame) -> DataFrame:
+    """Keep the ``*.xml`` files and add each one's ``feed``."""
+    return files.where(F.col("file_name").endswith(".xml")).withColumn("feed", feed_name())
 
 
 def unknown_files(files: DataFrame) -> DataFrame:
@@ -48,7 +66,7 @@ def unknown_files(files: DataFrame) -> DataFrame:
 
 
 class InboxFolder:
-    """A folder of XML files, read as rows like those of ``FEED_FILES``.
+    """A folder of XML files. It is listed once, when it is first read.
 
     All columns but the content come from file metadata, so filters on them skip whole files.
     """
@@ -58,53 +76,81 @@ class InboxFolder:
         self._files = FileSystem(spark, folder)
         self._folder = self._files.qualified(folder)
 
-    def read(self) -> DataFrame:
-        """Every file that is there now, including the empty ones."""
-        return DataFrame.unionByName(*self._list())
+    def read(self, wanted: Column | bool = True, scratch: str | None = None) -> DataFrame:
+        """The ``DOCUMENTS`` of the files whose ids, name and time are ``wanted``.
+
+        Empty files are included. Large ones are cut into parts right away, under ``scratch``.
+        """
+        wanted, size = F.lit(wanted), F.col("size")
+        whole = _with_file_columns(self._found.where(size <= self._whole_file_limit)).where(wanted)
+        if not self._unread:
+            return DOCUMENTS.conform(whole)
+        unread = self._unread_files().where(wanted)
+        is_large_feed = (size > 0) & (feed_name() != UNKNOWN)
+        blank = unread.where(~is_large_feed).withColumn("xml_bytes", F.lit(b""))
+        documents = DOCUMENTS.conform(whole).union(DOCUMENTS.conform(blank))
+        large = unread.where(is_large_feed)
+        if paths := [f"{self._folder}/{row.location}" for row in large.select("location").collect()]:
+            parts = split_files(self._spark, paths, scratch)
+            parts = parts.withColumn("location", self._relative(F.col("uri")))
+            documents = documents.union(DOCUMENTS.conform(parts.join(large, "location")))
+        return documents
 
     def arrivals(self) -> DataFrame:
-        """A stream of the files as they arrive, without their content."""
+        """A stream of the ``delivery_id`` of each file that arrives."""
         reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         # Files keep their old times when a delivery is renamed into place, so age must not count.
         scan = reader.options(**_LISTING, maxFileAge="36500d").load(self._folder)
-        return _as_feed_files(self._located(scan)).drop("xml_bytes")
-
-    def read_arrived(self, arrived: DataFrame) -> DataFrame:
-        """The whole deliveries up to the newest that a batch of :meth:`arrivals` has a file of.
-
-        A batch may hold only part of a delivery, and it never has a row for an empty file.
-        """
-        found, empty = self._list()
-        seen = arrived.select("delivery_id").union(empty.select("delivery_id"))
-        (newest,) = seen.agg(F.max("delivery_id")).first()
-        return found.unionByName(empty).where(F.col("delivery_id") <= newest)
+        return _with_file_columns(self._located(scan)).select("delivery_id")
+
+    def newest_delivery(self, arrived: DataFrame) -> int | None:
+        """The newest delivery in a batch of :meth:`arrivals`, which never shows an empty file."""
+        empty = self._unread_files().where(F.col("size") == 0)
+        return arrived.union(empty.select("delivery_id")).agg(F.max("delivery_id")).first()[0]
+
+    @cached_property
+    def _scan(self) -> DataFrame:
+        return self._spark.read.format("binaryFile").options(**_LISTING).load(self._folder)
+
+    @cached_property
+    def _whole_file_limit(self) -> int:
+        share = estimated_bytes(self._scan) // self._spark.sparkContext.defaultParallelism
+        return min(max(share, SMALL_FILE_BYTES), LARGE_FILE_BYTES)
+
+    @cached_property
+    def _found(self) -> DataFrame:
+        return self._located(self._scan)
+
+    @cached_property
+    def _unread(self) -> list[dict]:
+        """The files that are too large for a row, and the empty ones, for which Spark gives none."""
+        listed = input_files(self._scan).select(self._relative(F.col("uri")).alias("location"))
+        unread = (
+            listed.unionByName(self._found.drop("xml_bytes"), allowMissingColumns=True)
+            .groupBy("location")
+            .agg(F.max("modified_millis"), F.coalesce(F.max("size"), F.lit(0)).alias("size"))
+            .where(~F.col("size").between(1, self._whole_file_limit))
+        )
+        return [
+            {
+                "location": location,
+                "modified_millis": millis or self._files.modified_millis(f"{self._folder}/{location}"),
+                "size": size,
+            }
+            for location, millis, size in unread.collect()
+        ]
 
-    def _list(self) -> tuple[DataFrame, DataFrame]:
-        scan = self._spark.read.format("binaryFile").options(**_LISTING).load(self._folder)
-        found = self._located(scan)
-        return _as_feed_files(found), _as_feed_files(self._empty_files(scan, found))
+    def _unread_files(self) -> DataFrame:
+        return _with_file_columns(literal_frame(self._spark, self._unread, _UNREAD_SCHEMA))
 
     def _located(self, scan: DataFrame) -> DataFrame:
         return scan.select(
             self._relative(F.col("_metadata.file_path")).alias("location"),
             F.unix_millis("_metadata.file_modification_time").alias("modified_millis"),
+            F.col("_metadata.file_size").alias("size"),
             F.col("content").alias("xml_bytes"),
         )
 
-    def _empty_files(self, scan: DataFrame, found: DataFrame) -> DataFrame:
-        """Files that Spark lists but gives no row for. One of them must fail its feed."""
-        uris = literal_frame(self._spark, [{"uri": u} for u in scan.inputFiles()], "uri string")
-        listed = uris.select(self._relative(F.col("uri")).alias("location"))
-        rows = [
-            {
-                "location": location,
-                "modified_millis": self._files.modified_millis(f"{self._folder}/{location}"),
-                "xml_bytes": b"",
-            }
-            for (location,) in listed.join(found, "location", "left_anti").collect()
-        ]
-        return literal_frame(self._spark, rows, _FOUND_SCHEMA)
-
     def _relative(self, uri: Column) -> Column:
         """A file's URI as a plain path below the inbox."""
         path = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
@@ -113,13 +159,18 @@ class InboxFolder:
         return F.substr(decoded, F.lit(len(inbox) + 2))
 
 
-def _as_feed_files(found: DataFrame) -> DataFrame:
-    delivery, file_id, name = (F.regexp_extract("location", _LAYOUT, group) for group in (1, 2, 3))
+def _with_file_columns(located: DataFrame) -> DataFrame:
+    """Keep the files whose ``location`` fits the layout, and add what it says about them."""
+
+    def number(group: int) -> Column:
+        return F.regexp_extract("location", _LAYOUT, group).try_cast("bigint")
+
     millis = F.col("modified_millis")
-    return found.where(F.col("location").rlike(_LAYOUT)).select(
-        F.coalesce(file_id.try_cast("bigint"), F.lit(0)).alias("file_id"),
-        F.coalesce(delivery.try_cast("bigint"), millis).alias("delivery_id"),
-        name.alias("file_name"),
-        local_clock(millis * 1000).alias("modified_at"),
-        "xml_bytes",
+    return located.where(F.col("location").rlike(_LAYOUT)).withColumns(
+        {
+            "file_id": F.coalesce(number(2), number(4), F.lit(0)),
+            "delivery_id": F.coalesce(number(1), millis),
+            "file_name": F.regexp_extract("location", _LAYOUT, 3),
+            "modified_at": local_clock(millis * 1000),
+        }
     )

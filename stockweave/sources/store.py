@@ -10,9 +10,11 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockweave.session import literal_frame
 from stockweave.sources.filesystem import FileSystem
@@ -51,6 +53,10 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
 
+    def at(self, version: int) -> "TableStore":
+        """The tables as they were published in an earlier version; version 0 has none."""
+        return TableStore(self.spark, self.root, version)
+
     def folders(self, name: str) -> list[str]:
         """The plain Parquet folders that make up a published table."""
         if name not in self:
@@ -61,6 +67,12 @@ class TableStore:
         """The deliveries of ``source`` whose outcome is published."""
         return list(self._manifest["handled"].get(source, []))
 
+    def is_unhandled(self, source: str) -> Column:
+        """Whether a row's ``delivery_id`` is still to be handled for ``source``."""
+        # As text, because ``isin`` makes several calls into the JVM for each of thousands of ids.
+        ids = ", ".join(map(str, self.handled(source)))
+        return F.expr(f"delivery_id NOT IN ({ids})" if ids else "true")
+
     def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
         """A published table, or just the given folders of it."""
         folders = self.folders(table.name) if folders is None else folders
@@ -72,6 +84,16 @@ class TableStore:
         """A table that runs append to; it has no rows before the first of them."""
         return self.read(table, None if table.name in self else [])
 
+    def read_labelled(self, table: Table, folders: Iterable[str]) -> Iterator[DataFrame]:
+        """Scans of some folders that add each row's ``folder``: one per write that made them."""
+        for written, group in groupby(sorted(folders), _written_folder):
+            reader, label = self.spark.read.schema(table.schema), F.lit(written)
+            paths = list(group)
+            if paths != [written]:
+                reader = reader.schema(f"{table.schema}, {_PART} string").option("basePath", written)
+                label = F.concat(F.lit(f"{written}/{_PART}="), _PART)
+            yield reader.parquet(*paths).withColumn("folder", label)
+
     def write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows to a new folder, unseen until it is published."""
         folder = self._new_folder(table)
@@ -81,7 +103,7 @@ class TableStore:
     def write_parts(self, table: Table, rows: DataFrame, part: Column) -> dict[str, str]:
         """Write one new folder per value of ``part``, so that each can be published on its own."""
         parent = self._new_folder(table)
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(parent)
+        rows.select(*table.columns, part.alias(_PART)).write.partitionBy(_PART).parquet(parent)
         folders = (f"{parent}/{name}" for name in self._files.names(parent))
         return {part_of(folder): folder for folder in folders if part_of(folder)}
 
@@ -109,11 +131,7 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Superseded and never published folders, for the storage's own expiry rules to remove."""
-        used = {
-            folder.rpartition("/")[0] if part_of(folder) else folder
-            for folders in self._manifest["tables"].values()
-            for folder in folders
-        }
+        used = set(map(_written_folder, chain(*self._manifest["tables"].values())))
         data = f"{self.root}/data"
         written = (
             f"{data}/{table}/{name}"
@@ -144,3 +162,8 @@ def part_of(folder: str) -> str | None:
     """The value that :meth:`TableStore.write_parts` wrote a folder for, if it did."""
     label, _, value = folder.rpartition("/")[2].partition("=")
     return value if label == _PART else None
+
+
+def _written_folder(folder: str) -> str:
+    """The folder of the write that made ``folder``: its parent if it is a part, else itself."""
+    return folder.rpartition("/")[0] if part_of(folder) else folder

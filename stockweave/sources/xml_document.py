@@ -1,4 +1,4 @@
-"""Reading one XML document inside a task, a chunk at a time.
+"""Reading one XML document inside a task.
 
 Spark's own XML reader can't be used for feeds: it returns the records of a cut file without an
 error, which under the delete flag would remove every row after the cut, and it matches attribute
@@ -7,14 +7,30 @@ names ignoring case.
 
 import codecs
 import re
-from collections.abc import Collection, Iterator
-from xml.etree.ElementTree import Element
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import suppress
+from xml.etree.ElementTree import Element, ParseError, fromstringlist
 from xml.parsers import expat
 
 _CHUNK_BYTES = 1 << 16
+# A document up to this size is built as a whole tree, which is twice as fast as streaming it.
+_TREE_BYTES = 1 << 23
 _DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?encoding\s*=\s*["']([A-Za-z][\w.-]*)["']""")
 
 
+def read_document(
+    content: memoryview, names: Collection[str]
+) -> tuple[str | None, Iterable[Element]]:
+    """A document's :func:`syntax_problem` and, only if it has none, its :func:`elements`."""
+    # The tree builder renames what has a namespace, and refuses a few documents that are sound.
+    if len(content) <= _TREE_BYTES and b"xmlns" not in bytes(content):
+        with suppress(ParseError, LookupError, ValueError):
+            root = fromstringlist(_chunks(content))
+            return None, [element for element in root.iter() if element.tag in names]
+    problem = syntax_problem(content)
+    return problem, () if problem else elements(content, names)
+
+
 def syntax_problem(content: memoryview) -> str | None:
     """Why ``content`` is not exactly one well-formed document, or None if it is."""
     parser = expat.ParserCreate()

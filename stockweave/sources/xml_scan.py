@@ -7,7 +7,7 @@ carried over to the result.
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import count, islice
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
@@ -26,8 +26,9 @@ from stockweave.sources import xml_document
 cloudpickle.register_pickle_by_value(xml_document)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RECORD_TAG = "line"
-_HEADER_TAGS = {"delete": "delete_flag", "Reset": "reset_flag", "info_update": "info_update_date"}
+RECORD_TAG = "line"
+HEADER_TAGS = {"delete": "delete_flag", "Reset": "reset_flag", "info_update": "info_update_date"}
+
 _HEADER_TYPE = "struct<problem:string,delete_flag:string,reset_flag:string,info_update_date:string>"
 _ROWS_PER_BATCH = 8192
 
@@ -119,17 +120,15 @@ def _contents(files: pa.RecordBatch) -> Iterator[memoryview]:
 
 def _file_rows(content: memoryview, read_record: RecordReader | None) -> Iterator[tuple]:
     """(record_no, record, header) for each record of one file, and then for the file itself."""
-    header = {"problem": xml_document.syntax_problem(content)}
-    if header["problem"] is None:
-        record_no = FIRST_RECORD_NO
-        tags = {*_HEADER_TAGS, _RECORD_TAG} if read_record else set(_HEADER_TAGS)
-        for element in xml_document.elements(content, tags):
-            if element.tag == _RECORD_TAG:
-                yield record_no, read_record(element), None
-                record_no += 1
-            else:
-                text = element.get("date") if element.tag == "info_update" else element.text
-                header.setdefault(_HEADER_TAGS[element.tag], text or "")
+    tags = {*HEADER_TAGS, RECORD_TAG} if read_record else set(HEADER_TAGS)
+    problem, elements = xml_document.read_document(content, tags)
+    header, numbers = {"problem": problem}, count(FIRST_RECORD_NO)
+    for element in elements:
+        if element.tag == RECORD_TAG:
+            yield next(numbers), read_record(element), None
+        else:
+            text = element.get("date") if element.tag == "info_update" else element.text
+            header.setdefault(HEADER_TAGS[element.tag], text or "")
     yield None, None, header
 
 

@@ -4,63 +4,76 @@ Every aggregate here is independent of arrival order, and no row is dropped for
 table always equals the batch result over the rows seen so far.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockweave import tables
-from stockweave.analytics.stock_history import PAIR, daily_movements, latest_levels
+from stockweave.analytics.stock_history import daily_movements, latest_levels
 from stockweave.feeds import STOCK_FEED, WAREHOUSE_FEED
 from stockweave.operators.validation import check_records, is_valid, row_misfit
 from stockweave.sources.store import TableStore
-from stockweave.streaming.upserts import CATCH_UP, Trigger, hash_part, progress_folder, start_upserts
+from stockweave.streaming.upserts import CATCH_UP, LiveTable, Trigger, progress_folder
 from stockweave.tables import Table
 
-LATEST_PRICES = Table(
-    "latest_prices",
-    {
-        "product_key": "string",
-        "delivery_id": "bigint",
-        "line_id": "bigint",
-        "price": tables.CATALOG_PRICE,
-        "total_quantity": tables.QUANTITY,
-        "records_seen": "bigint",
-    },
+LATEST_PRICES = LiveTable(
+    Table(
+        "latest_prices",
+        {
+            "product_key": "string",
+            "delivery_id": "bigint",
+            "line_id": "bigint",
+            "price": tables.CATALOG_PRICE,
+            "total_quantity": tables.QUANTITY,
+            "records_seen": "bigint",
+        },
+        key=("product_key",),
+    )
 )
-REJECT_SHARES = Table(
-    "reject_shares",
-    {
-        "delivery_id": "bigint",
-        "warehouse_key": "string",
-        "records_read": "bigint",
-        "rejected": "bigint",
-        "reject_share": "double",
-    },
+REJECT_SHARES = LiveTable(
+    Table(
+        "reject_shares",
+        {
+            "delivery_id": "bigint",
+            "warehouse_key": "string",
+            "records_read": "bigint",
+            "rejected": "bigint",
+            "reject_share": "double",
+        },
+        key=("delivery_id", "warehouse_key"),
+    )
 )
-STOCK_LEVELS = Table(
-    "stock_levels",
-    {
-        "sku_id": "bigint",
-        "stock_id": "bigint",
-        "quantity": tables.QUANTITY,
-        "last_log_id": "bigint",
-        "last_logged_at": "timestamp_ntz",
-    },
+STOCK_LEVELS = LiveTable(
+    Table(
+        "stock_levels",
+        {
+            "sku_id": "bigint",
+            "stock_id": "bigint",
+            "quantity": tables.QUANTITY,
+            "last_log_id": "bigint",
+            "last_logged_at": "timestamp_ntz",
+        },
+        key=("sku_id", "stock_id"),
+    )
 )
-DAILY_MOVEMENTS = Table(
-    "daily_movements",
-    {
-        "stock_id": "bigint",
-        "log_date": "date",
-        "entry_count": "bigint",
-        "inflow": "decimal(26,3)",
-        "outflow": "decimal(26,3)",
-    },
+DAILY_MOVEMENTS = LiveTable(
+    Table(
+        "daily_movements",
+        {
+            "stock_id": "bigint",
+            "log_date": "date",
+            "entry_count": "bigint",
+            "inflow": "decimal(26,3)",
+            "outflow": "decimal(26,3)",
+        },
+        key=("stock_id", "log_date"),
+    )
 )
 
-# A stored table's layout depends on this, so it must not change once one exists.
-_HASH_PARTS = 8
-
 
 def read_arrivals(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None
@@ -95,9 +108,8 @@ def follow_latest_prices(
         .writeStream.option("checkpointLocation", progress_folder(store, "quarantine"))
         .trigger(**trigger)
     )
-    keys = ["product_key"]
     return [
-        start_upserts(latest, store, LATEST_PRICES, keys, hash_part(keys, _HASH_PARTS), trigger),
+        LATEST_PRICES.follow(latest, store, trigger),
         unusable.start(quarantine, format="parquet"),
     ]
 
@@ -106,23 +118,21 @@ def follow_reject_shares(
     warehouse_lines: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP
 ) -> list[StreamingQuery]:
     """Keep the share of rejected records per delivery and warehouse in ``REJECT_SHARES``."""
-    keys = ["delivery_id", "warehouse_key"]
     shares = (
         check_records(warehouse_lines, WAREHOUSE_FEED)
         .fillna("", ["warehouse_key"])
-        .groupBy(keys)
+        .groupBy("delivery_id", "warehouse_key")
         .agg(F.count("*").alias("records_read"), F.count_if(~is_valid()).alias("rejected"))
         .withColumn("reject_share", F.col("rejected") / F.col("records_read"))
     )
-    return [start_upserts(shares, store, REJECT_SHARES, keys, F.col("delivery_id"), trigger)]
+    return [REJECT_SHARES.follow(shares, store, trigger)]
 
 
 def follow_stock_levels(
     log: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP
 ) -> list[StreamingQuery]:
     """Keep the last logged quantity of each SKU and warehouse in ``STOCK_LEVELS``."""
-    part = hash_part(PAIR, _HASH_PARTS)
-    return [start_upserts(latest_levels(log), store, STOCK_LEVELS, PAIR, part, trigger)]
+    return [STOCK_LEVELS.follow(latest_levels(log), store, trigger)]
 
 
 def follow_daily_movements(
@@ -132,5 +142,18 @@ def follow_daily_movements(
 
     A copy may come at any later time, so the id of every entry stays in the on-disk state.
     """
-    keys, part = ["stock_id", "log_date"], F.trunc("log_date", "quarter")
-    return [start_upserts(daily_movements(log), store, DAILY_MOVEMENTS, keys, part, trigger)]
+    entries = _thin_copies(log.select("log_id", "stock_id", "logged_at", "diff_count"))
+    return [DAILY_MOVEMENTS.follow(daily_movements(entries), store, trigger)]
+
+
+def _thin_copies(log: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together, before the shuffle.
+
+    On a stream, ``dropDuplicates`` doesn't do so itself, and sends all of them to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["log_id"], return_index=True)[1])
+
+    return log.mapInArrow(thin, log.schema)

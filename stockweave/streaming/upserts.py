@@ -1,13 +1,13 @@
 """Keeping a published table equal to the result of a streaming aggregation."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockweave.session import session_settings
-from stockweave.sources.scratch import materialize, temporary_folder
 from stockweave.sources.store import TableStore, part_of
 from stockweave.tables import Table
 
@@ -23,52 +23,72 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_VERSION = "store_version"
 
 
-def hash_part(keys: Sequence[str], parts: int) -> Column:
-    """Divide a table whose keys have no natural locality into ``parts`` equal folders."""
-    return F.pmod(F.hash(*keys), F.lit(parts))
+@dataclass(frozen=True)
+class LiveTable:
+    """A keyed ``table`` that takes frequent, small upserts.
 
+    Rewriting it would cost as much as the table, however small the batch. So an upsert only appends
+    its rows, stamped with the store's version, and :meth:`read` takes the newest row of each key.
+    Once there are ``folders_per_tier`` folders of one tier they merge into one of the next, so there
+    are few folders and a row is rewritten only a logarithmic number of times.
+    """
 
-def upsert(store: TableStore, table: Table, rows: DataFrame, keys: Sequence[str], part: Column) -> None:
-    """Publish ``table`` with ``rows`` in place of those that have the same keys.
+    table: Table
+    folders_per_tier: int = 8
 
-    The table is kept in one folder per value of ``part``, a function of the keys, and only the
-    folders that ``rows`` touch are rewritten. Doing it twice changes nothing more.
-    """
-    with temporary_folder(store.spark, "upsert") as scratch:
-        rows = materialize(rows.select(table.columns), scratch)
-        touched = {value for (value,) in rows.select(part.cast("string")).distinct().collect()}
-        folders = store.folders(table.name)
-        stale = [folder for folder in folders if part_of(folder) in touched]
-        merged = store.read(table, stale).join(rows, list(keys), "left_anti").unionByName(rows)
-        fresh = store.write_parts(table, merged, part)
-    store.publish(replace={table.name: [*sorted(set(folders) - set(stale)), *fresh.values()]})
-
-
-def start_upserts(
-    aggregated: DataFrame,
-    store: TableStore,
-    table: Table,
-    keys: Sequence[str],
-    part: Column,
-    trigger: Trigger = CATCH_UP,
-) -> StreamingQuery:
-    """Start a query that publishes the rows of ``aggregated`` that each batch changed.
-
-    Progress and state are saved next to the tables. A batch that is replayed after a crash carries
-    the same totals again, so nothing is counted twice.
-    """
-    if table.name not in store:
-        store.publish(replace={table.name: []})
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", progress_folder(store, table.name))
-        .foreachBatch(lambda changed, _: upsert(store, table, changed, keys, part))
-        .trigger(**trigger)
-    )
-    with session_settings(store.spark, _STATE_SETTINGS):
-        return writer.start()
+    @property
+    def name(self) -> str:
+        return self.table.name
+
+    def read(self, store: TableStore) -> DataFrame:
+        """The current rows."""
+        return self._newest(store, store.folders(self.name)).select(self.table.columns)
+
+    def upsert(self, store: TableStore, rows: DataFrame) -> None:
+        """Publish ``rows`` in place of those with the same keys. Doing it twice does no harm."""
+        stamped = rows.withColumn(_VERSION, F.lit(store.version).cast("bigint"))
+        folders = store.folders(self.name) + self._write(store, stamped, tier=0)
+        tier, full = 0, self.folders_per_tier
+        while [part_of(folder) for folder in folders[-full:]] == [str(tier)] * full:
+            tier += 1
+            folders[-full:] = self._write(store, self._newest(store, folders[-full:]), tier)
+        store.publish(replace={self.name: folders})
+
+    def follow(
+        self, aggregated: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP
+    ) -> StreamingQuery:
+        """Start a query that publishes the rows of ``aggregated`` that each batch changed.
+
+        Progress and state are saved next to the tables. A batch that is replayed after a crash
+        carries the same totals again, so nothing is counted twice.
+        """
+        if self.name not in store:
+            store.publish(replace={self.name: []})
+        writer = (
+            aggregated.writeStream.outputMode("update")
+            .option("checkpointLocation", progress_folder(store, self.name))
+            .foreachBatch(lambda changed, _: self.upsert(store, changed))
+            .trigger(**trigger)
+        )
+        with session_settings(store.spark, _STATE_SETTINGS):
+            return writer.start()
+
+    @property
+    def _stored(self) -> Table:
+        return Table(self.name, {**self.table.types, _VERSION: "bigint"})
+
+    def _write(self, store: TableStore, rows: DataFrame, tier: int) -> list[str]:
+        return list(store.write_parts(self._stored, rows, F.lit(tier)).values())
+
+    def _newest(self, store: TableStore, folders: Sequence[str]) -> DataFrame:
+        rows = store.read(self._stored, folders)
+        if len(folders) < 2:
+            return rows
+        newest = F.max(F.struct(_VERSION, *self.table.values)).alias("newest")
+        return rows.groupBy(*self.table.key).agg(newest).select(*self.table.key, "newest.*")
 
 
 def progress_folder(store: TableStore, name: str) -> str:

@@ -3,30 +3,35 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and its columns, as name and Spark SQL type in column order."""
+    """A table's name, its columns' Spark SQL types in order and, if it has one, its unique key."""
 
     name: str
     types: dict[str, str]
+    key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def values(self) -> list[str]:
+        """The columns outside the key."""
+        return [column for column in self.types if column not in self.key]
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly this table's columns, in order and with its types; null where ``rows`` has none."""
+        """Exactly this table's columns and types, in order; null where ``rows`` lacks one."""
         given = set(rows.columns)
-        return rows.select(
+        return rows.selectExpr(
             *(
-                (F.col(name) if name in given else F.lit(None)).cast(kind).alias(name)
+                f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}"
                 for name, kind in self.types.items()
             )
         )
@@ -39,7 +44,7 @@ QUANTITY_CHANGE = "decimal(16,3)"
 
 # Tables that the import owns.
 
-PRODUCT_FLAGS = Table("product_flags", {"id_1c": "string", "it_ya": "tinyint"})
+PRODUCT_FLAGS = Table("product_flags", {"id_1c": "string", "it_ya": "tinyint"}, key=("id_1c",))
 WAREHOUSE_PRICES = Table(
     "warehouse_prices",
     {
@@ -53,6 +58,7 @@ WAREHOUSE_PRICES = Table(
         "arch": "tinyint",
         "change_rrc_date": "date",
     },
+    key=("product_id_1c", "stock_id_1c"),
 )
 OWNED_TABLES = (PRODUCT_FLAGS, WAREHOUSE_PRICES)
 
@@ -70,6 +76,7 @@ PRODUCTS = Table(
         "max_price": CATALOG_PRICE,
         "quantity": QUANTITY,
     },
+    key=("product_id",),
 )
 SKUS = Table(
     "shop_product_skus",
@@ -82,11 +89,17 @@ SKUS = Table(
         "quantity": QUANTITY,
         "available": "tinyint",
     },
+    key=("sku_id",),
+)
+WAREHOUSES = Table(
+    "shop_stock",
+    {"stock_id": "bigint", "id_1c": "string", "stock_name": "string"},
+    key=("stock_id",),
 )
-WAREHOUSES = Table("shop_stock", {"stock_id": "bigint", "id_1c": "string", "stock_name": "string"})
 STOCK_ROWS = Table(
     "shop_product_stocks",
     {"sku_id": "bigint", "stock_id": "bigint", "product_id": "bigint", "quantity": QUANTITY},
+    key=("sku_id", "stock_id"),
 )
 STOCK_LOG = Table(
     "shop_product_stocks_log",
@@ -119,6 +132,10 @@ FEED_FILES = Table(
         "xml_bytes": "binary",
     },
 )
+# A document is a whole file or, where it has a ``part``, a self-contained share of a large one.
+DOCUMENTS = Table(
+    "feed_documents", {**FEED_FILES.types, "part": "struct<number:bigint,records_before:bigint>"}
+)
 _LINE = {"line_id": "bigint", "delivery_id": "bigint"}
 FLAG_LINES = Table("flag_lines", {**_LINE, "id_1c": "string", "it_ya": "string"})
 WAREHOUSE_LINES = Table(

@@ -73,10 +73,11 @@ def test_applying_the_proposals_makes_exactly_the_recoverable_records_valid(spar
 
 def test_valid_and_quarantined_records_add_up_to_the_input(spark, store, data_dir):
     snapshot = Snapshot(spark, data_dir)
-    quarantine_lines(store, [(feed, snapshot.read(feed.lines)) for feed in FEEDS])
+    quarantine_lines(store, {feed: snapshot.read(feed.lines) for feed in FEEDS})
     quarantined = set(tuples(store.read(QUARANTINE), "feed", "line_id"))
     for feed in FEEDS:
-        valid = [line for line in load(data_dir, feed.lines) if (feed.name, line["line_id"]) not in quarantined]
+        given = load(data_dir, feed.lines)
+        valid = [line for line in given if (feed.name, line["line_id"]) not in quarantined]
         assert_rows(store.read(valid_lines(feed)), valid)
 
 

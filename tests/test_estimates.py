@@ -1,7 +1,8 @@
 """Sketches stay within their stated error, and models beat their baselines on held-out weeks."""
 
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -110,6 +111,16 @@ def test_the_forecast_beats_the_recent_mean(spark, data_root):
     assert error < 0.8 * baseline
 
 
+def test_an_absurdly_dated_entry_hardly_moves_the_forecast(spark, data_root):
+    log = Snapshot(spark, data_root / "sf0.01").read(STOCK_LOG)
+    stray = {"log_id": -1, "stock_id": 1, "diff_count": Decimal(-1), "logged_at": datetime(1, 1, 1)}
+    plain, disturbed = (
+        stock_models.outflow_forecast(rows, CUTOFF).agg(F.sum("forecast")).first()[0]
+        for rows in (log, log.union(frame(spark, STOCK_LOG, stray)))
+    )
+    assert disturbed == pytest.approx(plain, rel=0.01)
+
+
 def test_every_pair_in_stock_gets_a_risk(spark, data_dir):
     risks = stock_log.stockout_risk_model(spark, data_dir)
     in_stock = f"""

@@ -205,12 +205,19 @@ def test_an_overwritten_loose_file_is_a_new_delivery(store, inbox):
 
 
 def test_an_inbox_lists_empty_files_with_their_local_time(spark, inbox):
-    for location, text in (("7/3/a b%20+.xml", "<a/>"), ("7/é.xml", ""), ("notes/x.xml", "<a/>")):
+    for location, text in {
+        "7/3/a b%20+.xml": "<a/>",
+        "7/é.xml": "",
+        "-8/many.xml/5.xml": "<b/>",
+        "notes/x.xml": "<a/>",
+        "notes/1.xml": "<a/>",
+    }.items():
         os.utime(drop(inbox, location, text), (60, 60))
     local = datetime(1970, 1, 1, 3, 1)
     assert tuples(open_inbox(spark, str(inbox))) == [
-        (0, 7, "é.xml", local, b""),
-        (3, 7, "a b%20+.xml", local, b"<a/>"),
+        (0, 7, "é.xml", local, b"", None),
+        (3, 7, "a b%20+.xml", local, b"<a/>", None),
+        (5, -8, "many.xml", local, b"<b/>", None),
     ]
 
 
@@ -264,6 +271,13 @@ def test_command_line(spark, inbox, tmp_path, capsys):
     published = spark.read.parquet(*capsys.readouterr().out.splitlines())
     assert tuples(published, "id_1c", "it_ya") == [("a", 1)]
 
+    cli.main(["query", "--tables", root])
+    assert "inventory_valuation" in capsys.readouterr().out
+    cli.main(["query", "--tables", root, "init_tables", "--output", str(tmp_path / "answer")])
+    answer = spark.read.parquet(str(tmp_path / "answer")).where("table_name = 'product_flags'")
+    assert tuples(answer, "outcome", "table_rows", "backup_rows")[0] == ("backed_up", 0, 1)
+    assert tuples(TableStore(spark, root).read(tables.PRODUCT_FLAGS)) == [("a", 1)]
+
     texts = [path.read_text(encoding="utf-8") for path in (tmp_path / "reports").glob("*/part-*")]
     (report,) = [report for text in texts if text for report in json.loads(text)]
     assert "да" in "".join(texts)

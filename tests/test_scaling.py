@@ -48,6 +48,22 @@ def test_no_slice_holds_much_of_a_hot_group(skewed):
     assert max(sizes.values()) < 2_000
 
 
+def test_the_many_copies_of_one_row_never_reach_the_shuffle(spark, skewed):
+    copies = skewed.where("id = 7").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(15_000))))
+    groups = OrderedGroups(skewed.union(copies.drop("n")), ["key"], ["time", "id"], min_slice_rows=100)
+    assert groups._sliced().count() == 30_000
+    position = F.row_number().over(Window.partitionBy("key").orderBy("time", "id"))
+    assert tuples(groups.numbered("position")) == tuples(skewed.withColumn("position", position))
+
+
+def test_the_plan_stays_small_with_a_slice_count_fit_for_a_cluster(spark, skewed):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        groups = OrderedGroups(skewed, ["key"], ["time", "id"], min_slice_rows=2)
+    numbered = groups.numbered("position")
+    assert len(final_plan(numbered)) < 100_000
+    assert tuples(numbered.where("key = 0"), "position", "id") == [(n + 1, 3 * n) for n in range(10_000)]
+
+
 def test_a_lookup_splits_the_partition_of_a_hot_key(spark, skewed):
     summary = skewed.groupBy("key").agg(F.max("id").alias("last"))
     tiny_partitions = {

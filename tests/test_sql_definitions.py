@@ -3,15 +3,13 @@
 import pytest
 
 from stockweave.operators import ordered
-from stockweave.queries import catalog, fields, files, records, runs, sql, stock_log, syncs
+from stockweave.queries import sql
+from stockweave.queries.registry import QUERIES
 from tests.helpers import assert_matches_sql
 
-MODULES = (catalog, fields, files, records, runs, stock_log, syncs)
-
 
 @pytest.mark.parametrize("name", sql.defined_queries())
 def test_query_matches_its_definition(spark, data_dir, name, monkeypatch):
     # Small slices, so that even these tables have their large groups cut.
     monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 5)
-    (query,) = [getattr(module, name) for module in MODULES if hasattr(module, name)]
-    assert_matches_sql(query(spark, data_dir), data_dir, sql.definition(name))
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql.definition(name))

@@ -7,9 +7,10 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stockweave import tables
-from stockweave.sources.store import TableStore
+from stockweave import cli, tables
+from stockweave.sources.store import TableStore, part_of
 from stockweave.streaming import records
+from stockweave.streaming.upserts import LiveTable
 from tests.helpers import frame, tuples
 
 
@@ -37,7 +38,7 @@ def test_a_late_record_counts_but_replaces_nothing(spark, arrive, tmp_path):
     follow = partial(records.follow_latest_prices, quarantine=quarantine)
     arrive(follow, tables.STOCK_LINES, (5, 2, "P ", "20"), (6, 2, "p", "1e20"))
     store = arrive(follow, tables.STOCK_LINES, (9, 1, "p", "10"), (7, 3, "p", "n/a"))
-    assert tuples(store.read(records.LATEST_PRICES)) == [("p", 2, 5, 20, 0, 2)]
+    assert tuples(records.LATEST_PRICES.read(store)) == [("p", 2, 5, 20, 0, 2)]
     unusable = tuples(spark.read.parquet(quarantine), "line_id", "price", "problem")
     assert unusable == [(6, "1e20", "overflow"), (7, "n/a", "invalid_decimal")]
 
@@ -45,14 +46,14 @@ def test_a_late_record_counts_but_replaces_nothing(spark, arrive, tmp_path):
 def test_a_late_entry_does_not_replace_a_newer_level(arrive):
     arrive(records.follow_stock_levels, tables.STOCK_LOG, entry(1, 6, 7, 1))
     store = arrive(records.follow_stock_levels, tables.STOCK_LOG, entry(2, 1, 3, 1))
-    assert tuples(store.read(records.STOCK_LEVELS), "quantity", "last_log_id") == [(7, 1)]
+    assert tuples(records.STOCK_LEVELS.read(store), "quantity", "last_log_id") == [(7, 1)]
 
 
 def test_copies_count_once_and_untouched_days_are_not_rewritten(arrive):
     follow, name = records.follow_daily_movements, records.DAILY_MOVEMENTS.name
     before = arrive(follow, tables.STOCK_LOG, entry(1, 12, 0, 5)).folders(name)
     store = arrive(follow, tables.STOCK_LOG, entry(1, 12, 0, 5), entry(2, 1, 0, -3))
-    assert tuples(store.read(records.DAILY_MOVEMENTS)) == [
+    assert tuples(records.DAILY_MOVEMENTS.read(store)) == [
         (2, date(2024, 1, 1), 1, 0, 3),
         (2, date(2024, 12, 1), 1, 5, 0),
     ]
@@ -71,4 +72,26 @@ def test_a_batch_replayed_after_a_crash_is_not_counted_twice(arrive):
     with pytest.raises(StreamingQueryException):
         arrive(follow, tables.WAREHOUSE_LINES, valid, opening=DyingAfterPublishing)
     store = arrive(follow, tables.WAREHOUSE_LINES, (2, 1, "p", "w "), (3, 1, "p"))
-    assert tuples(store.read(records.REJECT_SHARES)) == [(1, "", 1, 1, 1.0), (1, "w", 2, 1, 0.5)]
+    assert tuples(records.REJECT_SHARES.read(store)) == [(1, "", 1, 1, 1.0), (1, "w", 2, 1, 0.5)]
+
+
+def test_unpacked_records_from_the_command_line(spark, store, tmp_path):
+    source = str(tmp_path / "lines")
+    valid = (1, 1, "p", "W", "1", None, None, None, "true", "true")
+    frame(spark, tables.WAREHOUSE_LINES, valid, (2, 1, "q", "w")).write.parquet(source)
+    cli.main(["follow", "--tables", store.root, "reject_shares", source, "--every", "0"])
+    cli.main(["sync-lines", "--tables", store.root, "warehouses", source, "--complete"])
+    store = TableStore(spark, store.root)
+    assert tuples(records.REJECT_SHARES.read(store)) == [(1, "w", 2, 1, 0.5)]
+    assert tuples(store.read(tables.WAREHOUSE_PRICES), "stock_id_1c", "price") == [("W", 1)]
+
+
+def test_folders_merge_in_tiers_and_the_newest_row_wins(spark, store):
+    live, expected = LiveTable(tables.WAREHOUSES, folders_per_tier=2), {}
+    store.publish(replace={live.name: []})
+    for batch, name in enumerate(["z", None, "a", "m", "b"]):
+        rows = {key: (key, None, name) for key in (0, batch % 3 + 1)}
+        live.upsert(store, frame(spark, tables.WAREHOUSES, *rows.values()))
+        expected |= rows
+        assert tuples(live.read(store)) == sorted(expected.values())
+    assert [part_of(folder) for folder in store.folders(live.name)] == ["2", "0"]

@@ -111,6 +111,23 @@ def test_stock_import(spark, data_dir):
     assert_rows(imports.import_stock_prices(spark, data_dir), expected)
 
 
+def test_net_changes_of_an_import(spark, data_dir):
+    table = tables.WAREHOUSE_PRICES
+    old, new = (
+        {(row["product_id_1c"], row["stock_id_1c"]): row for row in Shop(data_dir, batches)[table]}
+        for batches in ([], inbox_batches(data_dir))
+    )
+    expected = [
+        {**rows[key], "change_type": kind, "changed_columns": None}
+        for kind, rows, others in (("insert", new, old), ("delete", old, new))
+        for key in rows.keys() - others.keys()
+    ]
+    for key in old.keys() & new.keys():
+        if changed := ",".join(name for name in table.values if old[key][name] != new[key][name]):
+            expected.append({**new[key], "change_type": "update", "changed_columns": changed})
+    assert_rows(imports.change_detection(spark, data_dir), expected)
+
+
 def test_initialising_twice_keeps_the_first_backup(spark, data_dir):
     assert tuples(imports.init_tables(spark, data_dir)) == [
         (run_no, table.name, outcome, 0, len(load(data_dir, table)))
