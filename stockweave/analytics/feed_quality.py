@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockweave.feeds import WAREHOUSE_FEED, Feed
+from stockweave.feeds import ENTRY_QUANTITY, WAREHOUSE_FEED, Feed
 from stockweave.functions.conditions import first_true, where_computed
 from stockweave.functions.fields import ExternalId, Field
 from stockweave.functions.text import fold_id, is_blank, is_missing
-from stockweave.operators.validation import check_records, staged_rows
+from stockweave.operators.validation import check_records, is_complete_entry, staged_rows
 
 _CLASSES = ("null", "empty", "blank", "good", "bad")
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -51,18 +51,19 @@ def total_mismatches(checked: DataFrame) -> DataFrame:
     """The valid stock records whose stated total isn't the sum of their entries."""
     total_type = "decimal(25,3)"
     entry_sum = F.aggregate(
-        "entries",
+        "counted",
         F.lit(0).cast(total_type),
-        lambda total, entry: (total + entry.quantity).cast(total_type),
+        lambda total, entry: (total + ENTRY_QUANTITY.value(entry.quantity)).cast(total_type),
     )
     return (
         staged_rows(checked)
+        .withColumn("counted", F.filter("entries", is_complete_entry))
         .select(
             "line_id",
             "delivery_id",
             "product_id_1c",
             "total_quantity",
-            F.size("entries").cast("bigint").alias("entry_count"),
+            F.size("counted").cast("bigint").alias("entry_count"),
             entry_sum.alias("entry_sum"),
         )
         .withColumn("difference", F.col("total_quantity") - F.col("entry_sum"))
@@ -90,6 +91,7 @@ def key_counts(warehouse_lines: DataFrame) -> DataFrame:
             F.hll_sketch_agg("pair", _SKETCH_BITS).alias("pairs"),
         )
     )
+    # This window sees one row per delivery.
     so_far = F.hll_union_agg("pairs").over(Window.orderBy("delivery_id"))
     return sketches.select(
         "delivery_id",

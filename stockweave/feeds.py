@@ -61,6 +61,7 @@ class Feed:
 PRODUCT_ID = ExternalId("product_id_1c", key="product_key")
 WAREHOUSE_ID = ExternalId("stock_id_1c", key="warehouse_key")
 ENTRY_QUANTITY = Number("quantity", tables.QUANTITY)
+ENTRY_FIELDS = (WAREHOUSE_ID, ENTRY_QUANTITY)
 
 FLAG_FEED = Feed(
     name="flags",

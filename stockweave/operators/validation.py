@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.feeds import ENTRY_QUANTITY, PRODUCT_ID, WAREHOUSE_ID, Feed
+from stockweave.feeds import ENTRY_FIELDS, ENTRY_QUANTITY, PRODUCT_ID, WAREHOUSE_ID, Feed
 from stockweave.functions import fields
 from stockweave.functions.conditions import first_true, where_computed
 from stockweave.functions.text import fold_id, is_missing
@@ -40,7 +40,7 @@ def check_records(records: DataFrame, feed: Feed) -> DataFrame:
       ``error_field``, ``error_code`` and ``raw_value``; all four are null for a valid record;
     - every field, typed; only ids mean anything in a rejected record;
     - the folded key of every id, and the untouched text in ``raw``;
-    - for the nested feed, the staged ``entries``.
+    - for the nested feed, the raw ``entries`` up to its first error, for :func:`staged_entries`.
     """
     for columns in _check_columns(feed):
         records = records.withColumns(columns)
@@ -78,13 +78,28 @@ def staged_rows(checked: DataFrame) -> DataFrame:
 
 
 def staged_entries(checked: DataFrame) -> DataFrame:
-    """One row per staged entry of the nested feed, next to its record's product and position."""
-    entries = checked.drop("price", "total_quantity", "raw")
-    # An outer generator and a filter: the plain one makes Spark compute the list twice.
+    """One typed row per staged entry of the nested feed, next to its record's product and position."""
+    entries = records_and_entries(checked).where(F.col("entry_no") > 0)
+    return entries.drop("price", "total_quantity", "raw")
+
+
+def records_and_entries(checked: DataFrame) -> DataFrame:
+    """Each nested record as ``entry_no`` 0, and then again next to each of its staged entries.
+
+    Entries are typed here, as rows, because expressions over a list are not compiled.
+    """
+    entry, record_first = F.col("entry"), F.concat(F.array(F.lit(None)), "entries")
+    # The outer generator, because the plain one makes Spark compute the list twice.
     return (
-        entries.select("*", F.inline_outer("entries"))
-        .where(F.col("entry_no").isNotNull())
-        .withColumn(WAREHOUSE_ID.key, fold_id(WAREHOUSE_ID.name))
+        checked.select("*", F.posexplode_outer(record_first).alias("entry_no", "entry"))
+        .where((F.col("entry_no") == 0) | is_complete_entry(entry))
+        .withColumns(
+            {
+                WAREHOUSE_ID.name: entry.stock_id_1c,
+                WAREHOUSE_ID.key: fold_id(entry.stock_id_1c),
+                ENTRY_QUANTITY.name: ENTRY_QUANTITY.value(entry.quantity),
+            }
+        )
         .drop("entries")
     )
 
@@ -103,9 +118,9 @@ def parsed_records(checked: DataFrame, feed: Feed) -> DataFrame:
     return checked.withColumns({name: F.when(is_valid(), F.col(name)) for name in feed.values})
 
 
-def row_misfit(feed: Feed) -> Column:
-    """The first reason why a valid record's own fields can't be stored, or null."""
-    return F.coalesce(*(field.misfit(F.col(field.name)) for field in feed.fields))
+def first_misfit(chosen: Iterable[fields.Field]) -> Column:
+    """The first reason why some typed fields of a staged row or entry can't be stored, or null."""
+    return F.coalesce(*(field.misfit(F.col(field.name)) for field in chosen))
 
 
 def misfits(checked: DataFrame, feed: Feed) -> DataFrame:
@@ -113,35 +128,30 @@ def misfits(checked: DataFrame, feed: Feed) -> DataFrame:
 
     Adds ``entry_no`` (0 for the record's own fields), ``field_name``, ``problem``, ``raw_value``.
     """
+    entry_no = F.col("entry_no") if feed.nested else F.lit(0)
 
-    def finding(field: fields.Field, entry_no: Column, problem: Column, raw: Column) -> Column:
-        found = F.struct(
+    def finding(field: fields.Field, is_staged: Column, texts: str) -> Column:
+        return F.struct(
             entry_no.alias("entry_no"),
             F.lit(field.name).alias("field_name"),
-            problem.alias("problem"),
-            raw.alias("raw_value"),
-        )
-        return F.when(problem.isNotNull(), found)
-
-    def own(field: fields.Field) -> Column:
-        staged = is_valid()
-        if feed.nested and field == PRODUCT_ID:
-            staged |= F.size("entries") > 0
-        problem = field.misfit(F.col(field.name))
-        return F.when(staged, finding(field, F.lit(0), problem, F.col("raw")[field.name]))
-
-    def of_entry(entry: Column) -> Column:
-        too_long = WAREHOUSE_ID.misfit(entry.stock_id_1c)
-        overflow = ENTRY_QUANTITY.misfit(entry.quantity)
-        return F.array(
-            finding(WAREHOUSE_ID, entry.entry_no, too_long, entry.stock_id_1c),
-            finding(ENTRY_QUANTITY, entry.entry_no, overflow, entry.raw_quantity),
+            F.when(is_staged, field.misfit(F.col(field.name))).alias("problem"),
+            F.col(texts)[field.name].alias("raw_value"),
         )
 
-    findings = F.array(*map(own, feed.fields))
+    staged, findings = dict.fromkeys(feed.fields, is_valid()), []
     if feed.nested:
-        findings = F.concat(findings, F.flatten(F.transform("entries", of_entry)))
-    return checked.drop("raw_value").select("*", F.inline(F.array_compact(findings)))
+        stages_entries = F.exists("entries", is_complete_entry)
+        checked = records_and_entries(checked.withColumn("stages_entries", stages_entries))
+        staged[PRODUCT_ID] |= F.col("stages_entries")
+        findings = [finding(field, entry_no > 0, "entry") for field in ENTRY_FIELDS]
+    findings += [finding(field, (entry_no == 0) & staged[field], "raw") for field in feed.fields]
+    any_problem = F.coalesce(*(found.problem for found in findings)).isNotNull()
+    return (
+        checked.withColumn("finding", F.explode(F.when(any_problem, F.array(*findings))))
+        .where(F.col("finding.problem").isNotNull())
+        .drop("entry_no", "raw_value")
+        .select("*", "finding.*")
+    )
 
 
 @cache
@@ -186,22 +196,12 @@ def _entry_columns(check_number: int) -> list[dict[str, Column]]:
     def is_bad(entry: Column) -> Column:
         return ENTRY_QUANTITY.error(entry.quantity).isNotNull() & is_complete_entry(entry)
 
-    def stage(entry: Column, index: Column) -> Column:
-        staged = F.struct(
-            (index + 1).alias("entry_no"),
-            entry.stock_id_1c.alias("stock_id_1c"),
-            ENTRY_QUANTITY.value(entry.quantity).alias("quantity"),
-            entry.quantity.alias("raw_quantity"),
-        )
-        return F.when(is_complete_entry(entry), staged)
-
     stocks, good = F.coalesce("stocks", F.array()), F.col("good_entries")
     first_bad = F.array_position(F.array_append(F.transform(stocks, is_bad), True), True)
-    staged = F.slice(stocks, 1, F.when(is_valid(), good).otherwise(0))
     return [
         {"good_entries": first_bad.cast("int") - 1},
         {
-            "entries": F.array_compact(F.transform(staged, stage)),
+            "entries": F.slice(stocks, 1, F.when(is_valid(), good).otherwise(0)),
             "bad_quantity": F.get(stocks, good).quantity,
             "failed_check": F.coalesce("failed_check", F.when(good < F.size(stocks), check_number)),
         },

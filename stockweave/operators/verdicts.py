@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.feeds import ENTRY_QUANTITY, PRODUCT_ID, WAREHOUSE_ID, Feed
-from stockweave.functions.text import fold_id
-from stockweave.operators.validation import check_records, is_valid, row_misfit
+from stockweave.feeds import ENTRY_FIELDS, PRODUCT_ID, Feed
+from stockweave.operators.validation import check_records, first_misfit, is_valid, records_and_entries
 from stockweave.sources.scratch import materialize
 from stockweave.sources.xml_scan import flag_is_on
 
@@ -127,19 +126,11 @@ def _items(checked: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     Rejected records have null keys; they collapse to one row per task before the shuffle.
     """
     warehouse_key = F.col("warehouse_key") if "warehouse_key" in feed.keys else F.lit("")
-    is_entry, misfit = F.lit(False), row_misfit(feed)
+    is_entry, misfit = F.lit(False), first_misfit(feed.fields)
     if feed.nested:
-        record_then_entries = F.concat(F.array(F.lit(None)), "entries")
-        checked = checked.withColumn("entry", F.explode_outer(record_then_entries))
-        entry = F.col("entry")
-        entry_misfit = F.coalesce(
-            PRODUCT_ID.misfit(F.col(PRODUCT_ID.name)),
-            WAREHOUSE_ID.misfit(entry.stock_id_1c),
-            ENTRY_QUANTITY.misfit(entry.quantity),
-        )
-        is_entry = entry.isNotNull()
-        warehouse_key = F.when(is_entry, fold_id(entry.stock_id_1c)).otherwise("")
-        misfit = F.when(is_entry, entry_misfit).otherwise(misfit)
+        checked, is_entry = records_and_entries(checked), F.col("entry_no") > 0
+        warehouse_key = F.when(is_entry, F.col("warehouse_key")).otherwise("")
+        misfit = F.when(is_entry, first_misfit([PRODUCT_ID, *ENTRY_FIELDS])).otherwise(misfit)
     staged = is_entry | is_valid()
     return checked.select(
         "delivery_id",

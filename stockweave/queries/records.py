@@ -92,8 +92,7 @@ def rejected_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each field of the warehouse feed is, looked at on its own."""
-    lines = Snapshot(spark, data_dir).read(WAREHOUSE_LINES)
-    return feed_quality.field_profile(lines, WAREHOUSE_FEED)
+    return feed_quality.field_profile(Snapshot(spark, data_dir).lines(WAREHOUSE_FEED), WAREHOUSE_FEED)
 
 
 def feed_key_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ def feed_key_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated price distribution per delivery and warehouse."""
-    return feed_quality.price_quantiles(Snapshot(spark, data_dir).read(WAREHOUSE_LINES))
+    return feed_quality.price_quantiles(Snapshot(spark, data_dir).lines(WAREHOUSE_FEED))
 
 
 def total_quantity_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

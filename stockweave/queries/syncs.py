@@ -44,6 +44,7 @@ def sync_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     rows_before = store.read(tables.WAREHOUSE_PRICES).count()
     done = sync_lines(store, WAREHOUSE_FEED, snapshot.lines(WAREHOUSE_FEED), AS_OF, complete=True)
     inserted, updated, deleted = map(F.col, tables.TABLE_COUNTERS)
+    # This window sees one row per delivery.
     rows_after = rows_before + F.sum(inserted - deleted).over(Window.orderBy("delivery_id"))
     unchanged = (rows_after - inserted - updated).alias("unchanged")
     return done.select(

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockweave import tables
 from stockweave.analytics.stock_history import daily_movements, latest_levels
 from stockweave.feeds import STOCK_FEED, WAREHOUSE_FEED
-from stockweave.operators.validation import check_records, is_valid, row_misfit
+from stockweave.operators.validation import check_records, first_misfit, is_valid
 from stockweave.sources.store import TableStore
 from stockweave.streaming.upserts import CATCH_UP, LiveTable, Trigger, progress_folder
 from stockweave.tables import Table
@@ -93,7 +93,7 @@ def follow_latest_prices(
     Records are judged one by one, without waiting for their delivery. Those that are rejected or
     don't fit go, untouched and with the ``problem``, to the Parquet folder ``quarantine``.
     """
-    problem = F.when(is_valid(), row_misfit(STOCK_FEED)).otherwise(F.col("error_code"))
+    problem = F.when(is_valid(), first_misfit(STOCK_FEED.fields)).otherwise(F.col("error_code"))
     checked = check_records(stock_lines, STOCK_FEED).withColumn("problem", problem)
     newest = F.max(F.struct("delivery_id", "line_id", "price", "total_quantity"))
     latest = (

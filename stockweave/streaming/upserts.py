@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockweave.session import session_settings
+from stockweave.session import is_single_machine, session_settings, shuffle_tasks
 from stockweave.sources.store import TableStore, part_of
 from stockweave.tables import Table
 
@@ -73,7 +73,7 @@ class LiveTable:
             .foreachBatch(lambda changed, _: self.upsert(store, changed))
             .trigger(**trigger)
         )
-        with session_settings(store.spark, _STATE_SETTINGS):
+        with session_settings(store.spark, _state_settings(store.spark)):
             return writer.start()
 
     @property
@@ -93,3 +93,11 @@ class LiveTable:
 
 def progress_folder(store: TableStore, name: str) -> str:
     return f"{store.root}/progress/{name}"
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every batch commits every state partition, so one machine keeps no more than it has cores."""
+    partitions = shuffle_tasks(spark)
+    if is_single_machine(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
