@@ -1,5 +1,6 @@
 """Judging an inbox without importing it: no table of the shop is read or changed."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from stockweave.feeds import FEEDS, Feed
 from stockweave.operators import reports
-from stockweave.plans.imports import stage_feed
+from stockweave.operators.validation import is_valid
+from stockweave.operators.verdicts import ACCEPTED
+from stockweave.plans.imports import StagedFeed, stage_feed
 from stockweave.session import concurrently
 from stockweave.sources.inbox import unknown_files
 from stockweave.sources.scratch import temporary_folder
@@ -18,27 +21,54 @@ from stockweave.tables import DISPOSITIONS
 def publish_dispositions(store: TableStore, files: DataFrame) -> None:
     """Publish what an import would do with each XML file."""
 
-    def write_feed(feed: Feed) -> list[str]:
-        with temporary_folder(store.spark, feed.name) as folder:
-            staged = stage_feed(files, feed, folder)
-            fates = reports.feed_dispositions(staged.files(), staged.outcomes())
-            return store.write(DISPOSITIONS, fates)
+    def fates(staged: StagedFeed) -> DataFrame:
+        return reports.feed_dispositions(staged.files(), staged.outcomes())
 
-    written = concurrently(
-        store.spark,
-        *(partial(write_feed, feed) for feed in FEEDS),
-        partial(store.write, DISPOSITIONS, reports.unknown_dispositions(unknown_files(files))),
-    )
-    store.publish(replace={DISPOSITIONS.name: sum(written, [])})
+    unknown = reports.unknown_dispositions(unknown_files(files))
+    with temporary_folder(store.spark, "triage") as scratch:
+        written = store.write(DISPOSITIONS, _per_feed(files, fates, scratch).unionByName(unknown))
+    store.publish(replace={DISPOSITIONS.name: written})
 
 
-def arrival_reports(files: DataFrame, folder: str | None = None) -> DataFrame:
+def arrival_reports(files: DataFrame, scratch: str | None = None) -> DataFrame:
     """One report per feed, without counters, dated by when its last file arrived."""
 
-    def report(feed: Feed) -> DataFrame:
-        staged = stage_feed(files, feed, folder)
+    def report(staged: StagedFeed) -> DataFrame:
         times = dict.fromkeys(("started_at", "finished_at"), F.col("modified_at"))
         return reports.feed_reports(staged.outcomes().withColumns(times), staged.rejects())
 
-    per_feed = concurrently(files.sparkSession, *(partial(report, feed) for feed in FEEDS))
+    return _per_feed(files, report, scratch)
+
+
+def withheld_feeds(files: DataFrame, scratch: str | None = None) -> DataFrame:
+    """The feeds that would change nothing, and whether each ``claims_complete``.
+
+    Applying such a feed would have wiped out whatever it lacks. An empty one is easy to overlook,
+    because its report may still say ``success``.
+    """
+    return (
+        _per_feed(files, StagedFeed.outcomes, scratch)
+        .where(F.col("verdict") != ACCEPTED)
+        .select("delivery_id", "file_name", "verdict", "status", F.col("complete").alias("claims_complete"))
+    )
+
+
+def file_counts(files: DataFrame, scratch: str | None = None) -> DataFrame:
+    """The valid and rejected records of each file that has any, to find a feed's faulty files."""
+
+    def counts(staged: StagedFeed) -> DataFrame:
+        return staged.records.groupBy("file_id", "delivery_id", "file_name").agg(
+            F.count_if(is_valid()).alias("products_parsed"), F.count_if(~is_valid()).alias("rejected")
+        )
+
+    return _per_feed(files, counts, scratch)
+
+
+def _per_feed(files: DataFrame, rows_of: Callable[[StagedFeed], DataFrame], scratch: str | None) -> DataFrame:
+    """Stage the kinds of feed side by side under ``scratch``, and put their rows in one table."""
+
+    def rows(feed: Feed) -> DataFrame:
+        return rows_of(stage_feed(files, feed, scratch))
+
+    per_feed = concurrently(files.sparkSession, *(partial(rows, feed) for feed in FEEDS))
     return reduce(DataFrame.unionByName, per_feed)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockweave.analytics import inbox_audit
 from stockweave.feeds import STOCK_FEED, WAREHOUSE_FEED, Feed
-from stockweave.plans.triage import arrival_reports, publish_dispositions
+from stockweave.plans import triage
 from stockweave.queries.snapshot import Snapshot
 from stockweave.sources import xml_scan
 from stockweave.sources.inbox import route
@@ -52,13 +52,13 @@ def file_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each XML file is consumed, kept for inspection or set aside as unknown."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store()
-    publish_dispositions(store, snapshot.read(FEED_FILES))
+    triage.publish_dispositions(store, snapshot.read(FEED_FILES))
     return store.read(DISPOSITIONS)
 
 
 def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feed's report would say: status, export date, counts, and first and fatal error."""
-    return arrival_reports(_files(spark, data_dir)).select(
+    return triage.arrival_reports(_files(spark, data_dir)).select(
         "delivery_id",
         "file_name",
         "status",
@@ -70,6 +70,16 @@ def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def parsed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid and rejected records of each feed file."""
+    return triage.file_counts(_files(spark, data_dir))
+
+
+def empty_feed_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The empty and failed feeds, which change nothing even if their delete or Reset flag is on."""
+    return triage.withheld_feeds(_files(spark, data_dir))
+
+
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each delivery really carries, and whether the import reads them."""
     return inbox_audit.field_drift(_files(spark, data_dir))

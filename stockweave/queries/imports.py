@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockweave import tables
 from stockweave.analytics.inventory import catalog_rows
 from stockweave.feeds import FLAG_FEED, STOCK_FEED, WAREHOUSE_FEED, Feed
+from stockweave.plans.audit import feed_totals
 from stockweave.plans.imports import run_import
 from stockweave.plans.maintenance import backup_of, initialize_tables
 from stockweave.plans.mirror import changes_between
@@ -38,6 +39,11 @@ def change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.withColumn("changed_columns", F.array_join("changed_columns", ","))
 
 
+def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and price total of the warehouse table as published after each warehouse feed."""
+    return feed_totals(_imported(spark, data_dir, WAREHOUSE_FEED))
+
+
 def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initialise the owned tables twice; the second run must find the backups and keep them."""
     store = Snapshot(spark, data_dir).store(*tables.OWNED_TABLES)

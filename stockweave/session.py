@@ -13,12 +13,16 @@ from pyspark.sql.types import StructType
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A plan is described anew after each of its stages.
+    "spark.sql.ui.explainMode": "simple",
     # Split a hot join partition even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every Column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One import compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without its number in its name, a stage that recurs in another plan isn't compiled again.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 # By default, Spark gives no task a smaller share of a file than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20

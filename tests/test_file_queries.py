@@ -94,6 +94,26 @@ def test_dispositions(spark, data_dir):
     assert_rows(files.file_disposition(spark, data_dir), expected)
 
 
+def test_counts_per_file(spark, data_dir):
+    expected = []
+    for batch in inbox_batches(data_dir):
+        rejected = Counter(reject["file_id"] for reject in batch.rejects)
+        for file in batch.files:
+            if read := len(list(xml_records(file, batch.feed))):
+                bad = rejected[file["file_id"]]
+                expected.append({**file, "products_parsed": read - bad, "rejected": bad})
+    assert_rows(files.parsed_counts(spark, data_dir), expected)
+
+
+def test_withheld_feeds(spark, data_dir):
+    expected = [
+        {**batch.report(), "verdict": batch.verdict, "claims_complete": batch.complete}
+        for batch in inbox_batches(data_dir)
+        if batch.verdict != "accepted"
+    ]
+    assert_rows(files.empty_feed_guard(spark, data_dir), expected)
+
+
 def test_reports(spark, data_dir):
     def export_date(batch):
         roots = (parse_xml(file["xml_bytes"]) for file in batch.files)

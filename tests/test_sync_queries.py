@@ -128,6 +128,17 @@ def test_net_changes_of_an_import(spark, data_dir):
     assert_rows(imports.change_detection(spark, data_dir), expected)
 
 
+def test_every_feed_of_a_backlog_gets_its_own_snapshot(spark, data_dir):
+    shop, expected = Shop(data_dir), []
+    for batch in inbox_batches(data_dir):
+        if batch.feed is WAREHOUSE_FEED:
+            shop.apply(batch)
+            prices = [row["price"] for row in shop[tables.WAREHOUSE_PRICES]]
+            state = {"table_rows": len(prices), "table_total": sum(prices)}
+            expected.append({**batch.report(), "applied": batch.verdict == "accepted", **state})
+    assert_rows(imports.snapshot_publish(spark, data_dir), expected)
+
+
 def test_initialising_twice_keeps_the_first_backup(spark, data_dir):
     assert tuples(imports.init_tables(spark, data_dir)) == [
         (run_no, table.name, outcome, 0, len(load(data_dir, table)))
