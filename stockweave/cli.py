@@ -7,19 +7,23 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockweave import tables
 from stockweave.feeds import FEEDS
 from stockweave.functions.times import LOCAL_ZONE
-from stockweave.plans import maintenance, mirror
+from stockweave.plans import maintenance, mirror, triage
 from stockweave.plans.cleanup import merge_duplicates
 from stockweave.plans.imports import run_import
 from stockweave.plans.syncs import RunOptions, sync_lines
+from stockweave.plans.unpack import publish_lines
 from stockweave.queries.registry import QUERIES
 from stockweave.session import build_session
 from stockweave.sources.database import Database
+from stockweave.sources.inbox import open_inbox
 from stockweave.sources.report_files import ReportHistory
+from stockweave.sources.scratch import temporary_folder
 from stockweave.sources.store import TableStore
 from stockweave.streaming import records
 from stockweave.streaming.inbox import watch_inbox
@@ -71,6 +75,18 @@ def _watch(store: TableStore, arguments: argparse.Namespace) -> None:
     watch_inbox(store, arguments.inbox, options, history, _trigger(arguments)).awaitTermination()
 
 
+def _faults(store: TableStore, arguments: argparse.Namespace) -> None:
+    """find the files and records that make an inbox's feeds fail, without importing"""
+    with temporary_folder(store.spark, "faults") as scratch:
+        _deliver(triage.fatal_faults(_chosen_files(store, arguments, scratch), scratch), arguments)
+
+
+def _unpack(store: TableStore, arguments: argparse.Namespace) -> None:
+    """publish an inbox's raw records as tables, for dry runs and profiles"""
+    with temporary_folder(store.spark, "unpack") as scratch:
+        publish_lines(store, _chosen_files(store, arguments, scratch))
+
+
 def _sync_lines(store: TableStore, arguments: argparse.Namespace) -> None:
     """apply a feed's records that were unpacked into Parquet elsewhere"""
     (feed,) = [feed for feed in FEEDS if feed.name == arguments.feed]
@@ -104,11 +120,7 @@ def _query(store: TableStore, arguments: argparse.Namespace) -> None:
         for name, query in sorted(QUERIES.items()):
             print(f"{name:32}{query.__doc__}")
         return
-    result = QUERIES[arguments.name](store.spark, store.root)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=False)
+    _deliver(QUERIES[arguments.name](store.spark, store.root), arguments)
 
 
 def _trim_log(store: TableStore, arguments: argparse.Namespace) -> None:
@@ -134,6 +146,18 @@ def _folders(store: TableStore, arguments: argparse.Namespace) -> None:
         print(folder)
 
 
+def _chosen_files(store: TableStore, arguments: argparse.Namespace, scratch: str) -> DataFrame:
+    wanted = F.col("delivery_id").isin(arguments.delivery) if arguments.delivery else True
+    return open_inbox(store.spark, arguments.inbox, wanted, scratch)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=False)
+
+
 def _run_time(arguments: argparse.Namespace) -> datetime:
     return arguments.run_time or datetime.now(LOCAL_ZONE)
 
@@ -200,7 +224,12 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", nargs="?", choices=sorted(QUERIES), metavar="name")
-    query.add_argument("--output", help="a new Parquet folder; without it, show the first rows")
+    faults = command("faults", _faults)
+    for reader in (faults, command("unpack", _unpack)):
+        reader.add_argument("--inbox", required=True, help="where the XML files are")
+        reader.add_argument("--delivery", type=int, action="append", help="default: all")
+    for answer in (query, faults):
+        answer.add_argument("--output", help="a new Parquet folder; without it, show the first rows")
 
     for timed in (batch, watch, unpacked, push, command("trim-log", _trim_log)):
         timed.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time; default now")

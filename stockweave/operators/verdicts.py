@@ -104,6 +104,29 @@ def duplicate_keys(checked: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def fatal_keys(checked: DataFrame, feed: Feed) -> DataFrame:
+    """The staged keys of XML records that fail their feed, each with its ``fault`` and first place."""
+    misfit, occurrences = F.col("misfit"), F.col("occurrences")
+    # Of a key's records, the first one that misfits is named, or else the first.
+    place = F.min(F.struct(~misfit, "file_id", "record_no"))
+    return (
+        _items(checked, feed, "file_id", "record_no")
+        .where(F.col("product_key").isNotNull())
+        .groupBy(_ITEM_KEY)
+        .agg(F.count("*").alias("occurrences"), F.max(misfit).alias("misfit"), place.alias("place"))
+        .where(misfit | (occurrences > 1))
+        .select(
+            "delivery_id",
+            F.when(misfit, MISFIT).otherwise(DUPLICATE_KEY).alias("fault"),
+            "place.file_id",
+            "place.record_no",
+            "product_key",
+            "warehouse_key",
+            occurrences,
+        )
+    )
+
+
 def accepted_deliveries(
     lines: DataFrame, feed: Feed, scratch: str | None = None
 ) -> tuple[list[int], DataFrame]:

@@ -31,7 +31,7 @@ from stockweave.sources.inbox import feed_name, open_inbox, unknown_files
 from stockweave.sources.report_files import ReportHistory
 from stockweave.sources.scratch import materialize, temporary_folder
 from stockweave.sources.store import TableStore
-from stockweave.sources.xml_scan import scan_feed
+from stockweave.sources.xml_scan import scan_inbox
 
 _LOG = logging.getLogger(__name__)
 _OUTCOME_SCHEMA = (
@@ -60,10 +60,7 @@ class StagedFeed:
 
 def stage_feed(files: DataFrame, feed: Feed, folder: str | None = None) -> StagedFeed:
     """Parse and check the files, or parts of files, that have the feed's name."""
-    documents = tables.DOCUMENTS.conform(files).where(F.col("file_name") == feed.file_name)
-    record_no = F.col("record_no") + F.coalesce("part.records_before", F.lit(0))
-    scanned = scan_feed(documents, feed).withColumn("record_no", record_no)
-    staged = materialize(validation.check_records(scanned, feed).drop("raw"), folder)
+    staged = materialize(validation.check_records(scan_inbox(files, feed), feed).drop("raw"), folder)
     is_record = F.col("record_no").isNotNull()
     return StagedFeed(feed, staged.where(~is_record), staged.where(is_record))
 

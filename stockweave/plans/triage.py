@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockweave.feeds import FEEDS, Feed
 from stockweave.operators import reports
 from stockweave.operators.validation import is_valid
-from stockweave.operators.verdicts import ACCEPTED
+from stockweave.operators.verdicts import ACCEPTED, MALFORMED, fatal_keys
 from stockweave.plans.imports import StagedFeed, stage_feed
 from stockweave.session import concurrently
 from stockweave.sources.inbox import unknown_files
@@ -53,6 +53,23 @@ def withheld_feeds(files: DataFrame, scratch: str | None = None) -> DataFrame:
     )
 
 
+def fatal_faults(files: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Everything that must be put right before the failing feeds can be imported, and where it is.
+
+    There is one row per ill-formed document, with its ``problem``, and one per key that misfits or
+    repeats. A report tells only the kind of its feed's first fault.
+    """
+
+    def faults(staged: StagedFeed) -> DataFrame:
+        ill_formed = staged.documents.where(F.col("header.problem").isNotNull()).select(
+            "delivery_id", F.lit(MALFORMED).alias("fault"), "file_id", "header.problem"
+        )
+        found = fatal_keys(staged.records, staged.feed).unionByName(ill_formed, allowMissingColumns=True)
+        return found.select(F.lit(staged.feed.file_name).alias("file_name"), "*")
+
+    return _per_feed(files, faults, scratch)
+
+
 def file_counts(files: DataFrame, scratch: str | None = None) -> DataFrame:
     """The valid and rejected records of each file that has any, to find a feed's faulty files."""
 

@@ -80,6 +80,11 @@ def empty_feed_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.withheld_feeds(_files(spark, data_dir))
 
 
+def fatal_feed_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ill-formed files, misfits and repeated keys that fail feeds, by file and record."""
+    return triage.fatal_faults(_files(spark, data_dir))
+
+
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each delivery really carries, and whether the import reads them."""
     return inbox_audit.field_drift(_files(spark, data_dir))

@@ -21,6 +21,7 @@ from stockweave.feeds import FIRST_RECORD_NO, Feed
 from stockweave.functions.text import strip
 from stockweave.session import spread
 from stockweave.sources import xml_document
+from stockweave.tables import DOCUMENTS
 
 # Tasks receive this code with the plan, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(xml_document)
@@ -47,6 +48,13 @@ def scan_feed(files: DataFrame, feed: Feed) -> DataFrame:
     return scanned.select("*", "record.*").drop("record")
 
 
+def scan_inbox(files: DataFrame, feed: Feed) -> DataFrame:
+    """:func:`scan_feed` over those of an inbox's files, whole or in parts, that have the feed's name."""
+    documents = DOCUMENTS.conform(files).where(F.col("file_name") == feed.file_name)
+    record_no = F.col("record_no") + F.coalesce("part.records_before", F.lit(0))
+    return scan_feed(documents, feed).withColumn("record_no", record_no)
+
+
 def scan_records(files: DataFrame, feed: Feed) -> DataFrame:
     """The numbered, unchecked records of the well-formed files."""
     return scan_feed(files, feed).where(F.col("header").isNull()).drop("header")

@@ -72,6 +72,11 @@ def key_of(row):
     return tuple(fold(row[name]) for name in ("id_1c", "product_id_1c", "stock_id_1c") if name in row)
 
 
+def is_misfit(row):
+    numbers = [row[name] for name in ("price", "total_quantity", "quantity") if name in row]
+    return None in numbers or any(len(part) > 36 for part in key_of(row))
+
+
 @dataclass
 class Batch:
     """One delivery of one feed."""
@@ -84,6 +89,7 @@ class Batch:
     rows: list = field(default_factory=list)
     entries: list = field(default_factory=list)
     rejects: list = field(default_factory=list)
+    origins: list = field(default_factory=list)
 
     def add(self, record):
         row = {}
@@ -95,20 +101,21 @@ class Batch:
                 if entry and entry["stock_id_1c"] and entry["quantity"]:
                     typed = {**entry, "quantity": read_number(entry["quantity"], 3)}
                     self.entries.append({"product_id_1c": row["product_id_1c"], **typed})
+                    self.origins.append((self.entries[-1], record))
         except ValueError:
             self.rejects.append({**record, "delivery_id": self.delivery_id, "error_field": name})
         else:
             self.rows.append(row)
+            self.origins.append((row, record))
 
     @property
     def verdict(self):
         staged = self.rows + self.entries
-        numbers = [r[n] for r in staged for n in ("price", "total_quantity", "quantity") if n in r]
         if self.malformed:
             return "malformed"
         if not self.rows:
             return "empty"
-        if None in numbers or any(len(part) > 36 for row in staged for part in key_of(row)):
+        if any(map(is_misfit, staged)):
             return "misfit"
         return "accepted" if len(set(map(key_of, staged))) == len(staged) else "duplicate_key"
 

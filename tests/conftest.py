@@ -26,6 +26,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "2m",
+            # One test loses executors far more often than a cluster would put up with.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -113,8 +113,10 @@ def test_trimming_and_matching_agree_on_white_space(spark):
 def test_instants_are_local_unless_they_have_an_offset(spark):
     readable = ["2025-01-31", "2024-03-10T02:30", "2025-01-31 09:05:07.25Z", "1969-12-31T23:59-00:30"]
     readable += ["2025-01-31T09:05:07.1234569+23:59"]
+    readable += [f"2024-03-10T02:30:00{offset}" for offset in ("+03:00", "-00:30", "+23:59")]
     expected = {text: times.epoch_micros(datetime.fromisoformat(text)) for text in readable}
     expected |= dict.fromkeys([None, "", "unknown", "2025-02-30T00:00", "2025-01-31Z"])
+    expected["2025-02-30T00:00:00+03:00"] = None
     assert evaluate(spark, times.instant_micros, list(expected)) == expected
 
 

@@ -1,11 +1,13 @@
 """The queries on XML files agree with reading each document whole."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 from stockweave.feeds import FEEDS, STOCK_FEED, WAREHOUSE_FEED
+from stockweave.plans.unpack import publish_lines
 from stockweave.queries import files
+from stockweave.queries.snapshot import Snapshot
 from stockweave.tables import FEED_FILES
-from tests.brute_force import inbox_batches, parse_xml, says_true, xml_records
+from tests.brute_force import inbox_batches, is_misfit, key_of, parse_xml, says_true, xml_records
 from tests.helpers import assert_rows, load
 
 FEED_NAMES = {feed.file_name for feed in FEEDS}
@@ -114,6 +116,32 @@ def test_withheld_feeds(spark, data_dir):
     assert_rows(files.empty_feed_guard(spark, data_dir), expected)
 
 
+def test_fatal_faults(spark, data_dir):
+    faults, expected = files.fatal_feed_faults(spark, data_dir).drop("problem"), []
+    for batch in inbox_batches(data_dir):
+        blank, staged = dict.fromkeys(faults.columns) | batch.report(), defaultdict(list)
+        for file in batch.files:
+            if parse_xml(file["xml_bytes"]) is None:
+                expected.append({**blank, **file, "fault": "malformed"})
+        for row, record in batch.origins:
+            staged[key_of(row)].append((not is_misfit(row), record["file_id"], record["record_no"]))
+        for key, places in staged.items():
+            fits, file_id, record_no = min(places)
+            if not fits or len(places) > 1:
+                found = {"fault": "duplicate_key" if fits else "misfit", "occurrences": len(places)}
+                found |= dict(zip(("product_key", "warehouse_key"), (*key, "")))
+                expected.append({**blank, **found, "file_id": file_id, "record_no": record_no})
+    assert_rows(faults, expected)
+
+
+def test_unpacked_records_are_numbered_through_the_sound_deliveries(spark, store, data_dir):
+    publish_lines(store, Snapshot(spark, data_dir).read(FEED_FILES))
+    for feed in FEEDS:
+        sound = [batch for batch in inbox_batches(data_dir) if batch.feed is feed and not batch.malformed]
+        lines = [{**file, **line} for b in sound for file in b.files for line in xml_records(file, feed)]
+        assert_rows(store.read(feed.lines), [{**line, "line_id": n} for n, line in enumerate(lines, 1)])
+
+
 def test_reports(spark, data_dir):
     def export_date(batch):
         roots = (parse_xml(file["xml_bytes"]) for file in batch.files)

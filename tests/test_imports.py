@@ -252,6 +252,18 @@ def test_a_watcher_that_lost_its_progress_imports_nothing_twice(spark, store, in
     assert statuses(store) == [(1, "success", None), (2, "success", None), (3, "failed", "malformed")]
 
 
+def test_a_dry_run_from_the_command_line_changes_no_table(spark, store, inbox, capsys):
+    drop(inbox, "1/prod_dop.xml", flags(twice="true", TWICE="false"))
+    drop(inbox, "2/prod_dop.xml", flags(again="true", AGAIN="false"))
+    chosen = ["--tables", store.root, "--inbox", str(inbox), "--delivery", "1"]
+    cli.main(["unpack", *chosen])
+    for command in (["faults", *chosen], ["query", "--tables", store.root, "duplicate_key_check"]):
+        cli.main(command)
+        shown = capsys.readouterr().out
+        assert "twice" in shown and "again" not in shown
+    assert tables.PRODUCT_FLAGS.name not in TableStore(spark, store.root)
+
+
 def test_command_line(spark, inbox, tmp_path, capsys):
     root, reports, given = (str(tmp_path / name) for name in ("tables", "reports", "given"))
     importing = ["import", "--tables", root, "--inbox", str(inbox), "--reports", reports]

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 from pyspark.sql import Window
@@ -13,10 +14,11 @@ from stockweave.operators.joins import lookup
 from stockweave.operators.near_match import one_edit_apart
 from stockweave.operators.ordered import OrderedGroups
 from stockweave.operators.validation import check_records, staged_entries
-from stockweave.queries import records, runs, stock_log, syncs
+from stockweave.queries import imports, records, runs, stock_log, syncs
 from stockweave.session import literal_frame, session_settings
-from stockweave.tables import STOCK_LINES
-from tests.helpers import final_plan, frame, tuples
+from stockweave.tables import STOCK_LINES, STOCK_ROWS
+from tests.brute_force import Shop, inbox_batches
+from tests.helpers import assert_rows, final_plan, frame, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -117,6 +119,22 @@ def test_a_record_with_very_many_entries_is_staged_whole(spark):
     assert tuples(staged.agg(F.sum("quantity"), F.max("entry_no"))) == [(100_000, 100_000)]
 
 
+def test_an_import_survives_losing_all_shuffle_output_again_and_again(spark, data_root):
+    data_dir, status = str(data_root / "sf0.001"), spark.sparkContext.statusTracker()
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(imports.import_stock_prices, spark, data_dir)
+        struck = set()
+        while not wait([run], timeout=0.05).done:
+            if fresh := set(status.getActiveJobsIds()) - struck:
+                # This is what Spark does when an executor dies.
+                outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+                struck |= fresh
+    assert len(struck) > 3
+    stock_rows = run.result().where("kind = 'stock'").select(STOCK_ROWS.columns)
+    assert_rows(stock_rows, Shop(data_dir, inbox_batches(data_dir))[STOCK_ROWS])
+
+
 def test_a_whole_backlog_is_one_join_in_the_jvm(spark, data_root):
     plan = final_plan(syncs.snapshot_sync(spark, data_root / "sf0.001"))
     assert plan.count("Join") == 1
