@@ -39,7 +39,7 @@ def price_history(ids: Sequence[int], checked: DataFrame) -> DataFrame:
 
 def stock_delta(ids: Sequence[int], checked: DataFrame) -> DataFrame:
     """The quantities that appeared, changed or disappeared since the stock export before."""
-    quantities = by_delivery(staged_entries(checked), _KEYS, F.col("quantity"), "quantities")
+    quantities = by_delivery(staged_entries(checked), ids, _KEYS, F.col("quantity"), "quantities")
     old = staged_in("quantities", "previous_delivery")
     new = staged_in("quantities", "delivery_id")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")

@@ -52,11 +52,13 @@ def product_offers(catalog: Catalog, flags: DataFrame, prices: DataFrame) -> Dat
     )
     stock = (
         catalog.stock_rows.where(F.col("quantity") > 0)
+        .groupBy("product_id", "stock_id")
+        .agg(F.sum("quantity").alias("quantity"))
         .join(catalog.warehouses, "stock_id", "left_semi")
         .groupBy("product_id")
         .agg(
-            F.sum("quantity").alias("on_hand"),
-            F.count_distinct("stock_id").alias("warehouses_in_stock"),
+            F.sum("quantity").cast("decimal(25,3)").alias("on_hand"),
+            F.count("*").alias("warehouses_in_stock"),
         )
     )
     products = catalog.products.select("product_id", "price", fold_id("id_1c").alias("product_key"))

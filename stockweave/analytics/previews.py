@@ -26,7 +26,7 @@ _VALUES = [name for name in WAREHOUSE_PRICES.columns if name in WAREHOUSE_FEED.v
 def warehouse_changes(ids: Sequence[int], checked: DataFrame, prices: DataFrame) -> DataFrame:
     """Each row that a delivery would insert, update or miss, and the columns that differ."""
     row = F.struct(*_IDS, *_VALUES)
-    updates = by_delivery(staged_rows(checked), _KEYS, row, "staged")
+    updates = by_delivery(staged_rows(checked), ids, _KEYS, row, "staged")
     paired = _with_keys(prices).select(*_KEYS, row.alias("old")).join(updates, _KEYS, "full")
     old, new = F.col("old"), F.col("new")
     changed = F.concat_ws(",", *(F.when(differs(old[c], new[c]), c) for c in _VALUES))

@@ -129,8 +129,10 @@ def duration_model(reports: DataFrame) -> DataFrame:
     residual = seconds - F.col("base_seconds") - F.col("seconds_per_record") * records
     return (
         lookup(runs, lines, ["file_name"], "inner")
-        .groupBy(lines.columns)
+        # Grouping by the join key itself would pin each feed's runs to one task.
+        .groupBy(F.struct(lines.columns).alias("line"))
         .agg(F.sqrt(F.avg(residual * residual)).alias("rmse_seconds"))
+        .select("line.*", "rmse_seconds")
     )
 
 

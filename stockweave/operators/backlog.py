@@ -6,7 +6,7 @@ the deliveries are gathered per key and joined to the table once, and every row
 them on its own. A key's list is short, because an accepted delivery names a key at most once.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence, Sized
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -45,8 +45,15 @@ class Step:
     only_if_complete: bool = False
 
 
-def by_delivery(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """One row per key, where ``name`` maps each delivery that stages the key to its ``value``."""
+def by_delivery(
+    rows: DataFrame, deliveries: Sized, keys: Iterable[str], value: Column, name: str
+) -> DataFrame:
+    """One row per key, where ``name`` maps each delivery that stages the key to its ``value``.
+
+    ``rows`` come from the accepted ``deliveries``. A single one needs no gathering.
+    """
+    if len(deliveries) == 1:
+        return rows.select(*keys, F.create_map("delivery_id", value).alias(name))
     pairs = F.collect_list(F.struct("delivery_id", value))
     return rows.groupBy(*keys).agg(F.map_from_entries(pairs).alias(name))
 

@@ -85,8 +85,8 @@ class StockBacklog:
         listing = F.struct("price", "total_quantity")
         return cls(
             deliveries,
-            by_delivery(staged_rows(checked), _PRODUCT, listing, "listings"),
-            by_delivery(staged_entries(checked), _ENTRY, F.col("quantity"), "quantities"),
+            by_delivery(staged_rows(checked), deliveries, _PRODUCT, listing, "listings"),
+            by_delivery(staged_entries(checked), deliveries, _ENTRY, F.col("quantity"), "quantities"),
         )
 
 

@@ -30,10 +30,12 @@ def keyed_sync(
     A complete delivery deletes the rows it doesn't stage. Each side is shuffled once.
     """
     keys = {f"folded_{name}": fold_id(name) for name in ids}
-    updates = by_delivery(staged.withColumns(keys), keys, F.struct(*ids, *values), "staged")
+    updates = by_delivery(staged.withColumns(keys), deliveries, keys, F.struct(*ids, *values), "staged")
     # A table loaded from elsewhere may spell one key in several ways. All of those rows follow
     # the feed, but once they are deleted, a returning key must be inserted only once.
-    spelling = F.row_number().over(Window.partitionBy(*keys).orderBy(*ids))
+    spelling = F.lit(1)
+    if any(delivery.complete for delivery in deliveries[:-1]):
+        spelling = F.row_number().over(Window.partitionBy(*keys).orderBy(*ids))
     current = stored.withColumns(keys).select(
         *keys, F.struct(*table.columns).alias("stored"), spelling.alias("spelling")
     )

@@ -1,5 +1,6 @@
 """Applying a whole backlog at once gives what applying it step by step gives."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import cache
 
@@ -7,7 +8,9 @@ import pytest
 
 from stockweave import tables
 from stockweave.feeds import FLAG_FEED, STOCK_FEED, WAREHOUSE_FEED
+from stockweave.plans.syncs import sync_lines
 from stockweave.queries import imports, steps, syncs
+from stockweave.queries.snapshot import AS_OF, Snapshot
 from tests.brute_force import Shop, inbox_batches, line_batches
 from tests.helpers import assert_rows, load, tuples
 
@@ -53,6 +56,17 @@ def test_synced_table(spark, data_dir, query, feed, complete, table):
     assert_rows(query(spark, data_dir), synced(data_dir, feed, complete)[table])
 
 
+@pytest.mark.parametrize(
+    "feed, table", [(FLAG_FEED, tables.PRODUCT_FLAGS), (STOCK_FEED, tables.STOCK_ROWS)]
+)
+def test_one_delivery_at_a_time_gives_the_same(spark, data_dir, feed, table):
+    snapshot, expected = Snapshot(spark, data_dir), synced(data_dir, feed, complete=True)
+    store, options = snapshot.store(*tables.SHOP_TABLES), replace(AS_OF, deliveries_per_pass=1)
+    done = sync_lines(store, feed, snapshot.read(feed.lines), options, complete=True)
+    assert_rows(done, counter_rows(expected))
+    assert_rows(store.read(table), expected[table])
+
+
 def test_synced_catalog(spark, data_dir):
     expected = catalog_rows(synced(data_dir, STOCK_FEED, complete=True))
     assert_rows(syncs.stock_price_sync(spark, data_dir), expected)
