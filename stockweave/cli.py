@@ -20,15 +20,16 @@ from stockweave.plans.syncs import RunOptions, sync_lines
 from stockweave.plans.unpack import publish_lines
 from stockweave.queries.registry import QUERIES
 from stockweave.session import build_session
-from stockweave.sources.database import Database
+from stockweave.sources.database import Database, IncompleteLoad
 from stockweave.sources.inbox import open_inbox
 from stockweave.sources.report_files import ReportHistory
 from stockweave.sources.scratch import temporary_folder
-from stockweave.sources.store import TableStore
+from stockweave.sources.store import MissingTable, StaleStore, TableStore
 from stockweave.streaming import records
 from stockweave.streaming.inbox import watch_inbox
 from stockweave.streaming.upserts import CATCH_UP, Trigger
 
+_LOG = logging.getLogger("stockweave")
 _RUN_RECORDS = (tables.REPORTS, tables.REJECTS, tables.DISPOSITIONS, tables.STOCK_CHANGES)
 # For each table that follows a stream, the rows that it reads and the job that starts it.
 _STREAMS = {
@@ -43,9 +44,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A feed that fails is reported, and is no reason for a non-zero exit."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("stockweave").setLevel(logging.INFO)
+    _LOG.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    arguments.command(TableStore(spark, arguments.tables), arguments)
+    try:
+        arguments.command(TableStore(spark, arguments.tables), arguments)
+    except (MissingTable, StaleStore, IncompleteLoad, mirror.NeverExtracted) as problem:
+        _LOG.error("%s", problem)
+        return 1
     return 0
 
 
@@ -155,7 +160,7 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show(truncate=False)
+        result.show(truncate=60)
 
 
 def _run_time(arguments: argparse.Namespace) -> datetime:
@@ -182,7 +187,7 @@ def _history(store: TableStore, arguments: argparse.Namespace) -> ReportHistory
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockweave", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -20,6 +20,15 @@ def first_true(cases: Iterable[tuple[object, Column]]) -> Column:
     return chosen
 
 
+def computed_once(value: Column) -> Column:
+    """A value for ``withColumn`` whose expression Spark won't copy into the columns that use it.
+
+    Over a chain of columns that each use the one before several times, such copies make planning
+    take exponential time. The optimizer can't see through a generator, here of exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute and that no file format could skip by.
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockweave.functions.conditions import where_computed
+from stockweave.functions.conditions import computed_once, where_computed
 from stockweave.session import shuffle_tasks
 
 # No slice needs to be smaller than this, however many tasks there are.
@@ -130,11 +130,12 @@ class OrderedGroups:
         fraction = min(1.0, slices * _PROBES_PER_SLICE / total)
         stride = max(1, round(total * fraction / slices))
         rest = self._rows.drop(*self._group, *self._order).columns if self._copies else []
+        position = F.row_number().over(Window.partitionBy(self._group).orderBy(self._order))
         cut = F.when(F.col("position") % stride == 0, F.struct(*self._order, *rest))
         cuts = (
             self._rows.select(*self._group, *self._order, *rest)
             .sample(fraction, seed=0)
-            .withColumn("position", F.count("*").over(_earlier(self._group, self._order)) + 1)
+            .withColumn("position", position)
             .groupBy(self._group)
             .agg(F.sort_array(F.collect_set(cut)).alias("cut_rows"))
             .where(F.size("cut_rows") > 0)
@@ -145,13 +146,17 @@ class OrderedGroups:
         return spark.createDataFrame(frozen, cuts.schema), max(map(len, frozen["cut_rows"]))
 
     def _sliced(self, only_cut: bool = False) -> DataFrame:
-        """Add ``slice``: how many cuts precede the row, or -1 in an uncut group."""
+        """Add ``slice``: how many cuts precede the row, by binary search; -1 in an uncut group."""
         place = F.struct(*self._order)
         places = F.transform("cut_rows", lambda row: F.struct([row[c].alias(c) for c in self._order]))
         cuts = self._cuts.select(*self._group, places.alias("cuts"))
         rows = self._rows.join(F.broadcast(cuts), self._group, "inner" if only_cut else "left")
-        rank = _count_below(F.col("cuts"), place, self._most_cuts)
-        rows = rows.withColumn("slice", F.when(F.col("cuts").isNull(), -1).otherwise(rank))
+        found = F.when(F.col("cuts").isNull(), -1).otherwise(0)
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            further = found + (1 << bit)
+            passed = F.get("cuts", further - 1) < place
+            rows = rows.withColumn("slice", computed_once(F.when(passed, further).otherwise(found)))
+            found = F.col("slice")
         if not self._copies:
             return rows.drop("cuts")
         # No cut divides the copies of one row, but a row with a slice's worth of them is always a
@@ -161,16 +166,6 @@ class OrderedGroups:
         return between.drop("cuts").unionByName(at_cuts.select(*self._group, "slice", "row.*"))
 
 
-def _count_below(ascending: Column, value: Column, most: int) -> Column:
-    """How many of an array's at ``most`` elements are less than ``value``, by binary search."""
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
-
-    steps = [1 << bit for bit in reversed(range(most.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
 def _earlier(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 

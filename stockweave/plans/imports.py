@@ -144,13 +144,9 @@ def _import_deliveries(
     rejects = staged.rejects().where(F.col("delivery_id").isin(with_rejects))
     changes, _, _ = concurrently(
         spark,
-        partial(draft_sync, drafts, feed, staged.records, accepted, options),
-        partial(drafts.write_appends, tables.REJECTS, rejects),
-        partial(
-            drafts.write_appends,
-            tables.DISPOSITIONS,
-            reports.feed_dispositions(staged.files(), judged),
-        ),
+        lambda: draft_sync(drafts, feed, staged.records, accepted, options),
+        lambda: drafts.write_appends(tables.REJECTS, rejects),
+        lambda: drafts.write_appends(tables.DISPOSITIONS, reports.feed_dispositions(staged.files(), judged)),
     )
     totals = counters(spark, changes, feed.counters, [delivery.id for delivery in accepted])
     finished = options.run_time + timedelta(seconds=time.monotonic() - began)

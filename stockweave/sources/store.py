@@ -23,6 +23,9 @@ from stockweave.tables import Table
 # The folders that make up each of some tables, by table name.
 Folders = Mapping[str, Sequence[str]]
 
+# A manifest lists this many of a source's newest deliveries. All older ones count as handled.
+REMEMBERED_DELIVERIES = 1000
+
 _PART = "part"
 
 
@@ -64,14 +67,15 @@ class TableStore:
         return list(self._manifest["tables"][name])
 
     def handled(self, source: str) -> list[int]:
-        """The deliveries of ``source`` whose outcome is published."""
+        """The newest deliveries of ``source`` whose outcome is published, in order."""
         return list(self._manifest["handled"].get(source, []))
 
     def is_unhandled(self, source: str) -> Column:
         """Whether a row's ``delivery_id`` is still to be handled for ``source``."""
-        # As text, because ``isin`` makes several calls into the JVM for each of thousands of ids.
-        ids = ", ".join(map(str, self.handled(source)))
-        return F.expr(f"delivery_id NOT IN ({ids})" if ids else "true")
+        ids = self.handled(source)
+        # As text, because ``isin`` makes several calls into the JVM for each id.
+        unlisted = F.expr(f"delivery_id NOT IN ({', '.join(map(str, ids))})" if ids else "true")
+        return unlisted if len(ids) < REMEMBERED_DELIVERIES else unlisted & (F.col("delivery_id") > ids[0])
 
     def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
         """A published table, or just the given folders of it."""
@@ -121,7 +125,8 @@ class TableStore:
             for name, folders in (append or {}).items():
                 manifest["tables"].setdefault(name, []).extend(folders)
             for source, deliveries in (handled or {}).items():
-                manifest["handled"].setdefault(source, []).extend(deliveries)
+                ids = sorted({*self.handled(source), *deliveries})
+                manifest["handled"][source] = ids[-REMEMBERED_DELIVERIES:]
             try:
                 self._files.create_text(self._manifest_path(self.version + 1), json.dumps(manifest))
             except FileExistsError as taken:

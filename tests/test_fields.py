@@ -1,7 +1,9 @@
 """What feed text means. The malformed values here are made up for the tests."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +13,12 @@ from stockweave.functions.fields import Boolean, ExternalId, Number, OptionalDat
 from stockweave.functions.text import WHITE_SPACE, fold_id, is_blank, strip
 from stockweave.operators.validation import check_fields
 from stockweave.session import literal_frame, session_settings
+from tests import brute_force
 from tests.helpers import dicts
 
 PRICE = Number("text", "decimal(15,2)")
+TYPOS = [*"0123569+-.:,eETZtdf \t\n\xa0٣", ""]
+TIMES = ["2024-02-29", "2024-10-31T23:59:59", "1582-10-10 00:00:00.5Z", "2025-01-31T09:05:00+03:00"]
 
 
 def texts(spark, values):
@@ -31,6 +36,27 @@ def read(spark, field, values):
     return {value: row["text_error"] or row["text"] for value, row in zip(values, results)}
 
 
+def garbled(samples, count=20_000):
+    """Distinct texts that are up to three typing errors away from one of the samples."""
+    chance, found = random.Random(0), set()
+    for text in chance.choices(samples, k=count):
+        for _ in range(chance.randint(0, 3)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(TYPOS) + text[at + chance.randrange(2) :]
+        found.add(text)
+    return sorted(found - {""})
+
+
+def outcomes(reader, values, failure):
+    def outcome(text):
+        try:
+            return reader(text)
+        except ValueError:
+            return failure
+
+    return {text: outcome(text) for text in values}
+
+
 @pytest.fixture(autouse=True, params=["true", "false"])
 def ansi_mode(request, spark):
     with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
@@ -93,6 +119,25 @@ def test_dates_that_a_plain_cast_would_take_are_rejected(spark):
     assert read(spark, OptionalDate("text"), values) == dict.fromkeys(values, "invalid_date")
 
 
+@pytest.mark.parametrize(
+    "field, reader, samples, code",
+    [
+        (PRICE, partial(brute_force.read_number, scale=2), ["1.005", "-25e-3", "9" * 13], "invalid_decimal"),
+        (OptionalDate("text"), brute_force.read_date, TIMES, "invalid_date"),
+        (Boolean("text"), brute_force.read_boolean, ["true", "False"], "invalid_boolean"),
+    ],
+)
+def test_garbled_values_are_read_as_the_standard_library_reads_them(spark, field, reader, samples, code):
+    values = garbled(samples)
+    assert read(spark, field, values) == outcomes(reader, values, code)
+
+
+def test_garbled_instants_are_read_as_the_standard_library_reads_them(spark):
+    values = garbled(TIMES)
+    expected = outcomes(lambda text: times.epoch_micros(brute_force.read_time(text)), values, None)
+    assert evaluate(spark, times.instant_micros, values) == expected
+
+
 def test_only_trailing_spaces_and_case_are_folded(spark):
     expected = {"AbC  ": "abc", " a": " a", "a\t": "a\t", "АРТ": "арт", "É": "é", None: None}
     assert evaluate(spark, fold_id, list(expected)) == expected

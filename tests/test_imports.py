@@ -176,6 +176,7 @@ def test_an_outage_of_one_feed_leaves_it_for_the_next_run(store, inbox):
     with pytest.raises(MissingTable):
         run_import(store, str(inbox), RUN)
     assert (store.handled("flags"), store.handled("stock")) == ([1], [])
+    assert cli.main(["trim-log", "--tables", store.root]) == 1
 
 
 def test_a_crash_before_publishing_shows_nothing_and_a_restart_finishes(spark, shop, inbox):

@@ -7,7 +7,7 @@ import pytest
 from stockweave.plans import maintenance
 from stockweave.session import session_settings
 from stockweave.sources import scratch
-from stockweave.sources.store import MissingTable, StaleStore, TableStore, part_of
+from stockweave.sources.store import REMEMBERED_DELIVERIES, MissingTable, StaleStore, TableStore, part_of
 from stockweave.tables import PRODUCT_FLAGS, STOCK_LOG, WAREHOUSE_PRICES
 from tests.helpers import frame, publish, tuples
 
@@ -38,6 +38,18 @@ def test_the_newest_version_is_found(store):
         assert reopened(store).handled("flags") == list(range(1, version + 1))
 
 
+def test_a_late_delivery_is_due_until_it_is_older_than_all_remembered_ones(spark, store):
+    def due():
+        deliveries = spark.range(REMEMBERED_DELIVERIES + 11).toDF("delivery_id")
+        return [row[0] for row in tuples(deliveries.where(store.is_unhandled("flags")))]
+
+    store.publish(handled={"flags": [0, 2]})
+    assert due()[:2] == [1, 3]
+    store.publish(handled={"flags": set(range(3, REMEMBERED_DELIVERIES + 10)) - {500}})
+    assert len(store.handled("flags")) == REMEMBERED_DELIVERIES
+    assert due() == [500, REMEMBERED_DELIVERIES + 10]
+
+
 def test_a_second_writer_cannot_overwrite_the_first(store):
     rival = reopened(store)
     publish(store, PRODUCT_FLAGS, ("a", 1))
