@@ -14,8 +14,10 @@ from stockweave.functions.conditions import first_true
 from stockweave.functions.text import cast_stripped, is_blank, is_missing, padded
 from stockweave.functions.times import is_iso_time, written_date
 
+# The width of an external id column, which is that of a UUID.
 MAX_ID_LENGTH = 36
 
+# The codes with which a record is rejected.
 MISSING_VALUE = "missing_value"
 INVALID_BOOLEAN = "invalid_boolean"
 INVALID_DECIMAL = "invalid_decimal"

@@ -27,6 +27,7 @@ from stockweave.tables import DOCUMENTS
 cloudpickle.register_pickle_by_value(xml_document)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The tag of a feed's records, and each header tag with the column that it fills.
 RECORD_TAG = "line"
 HEADER_TAGS = {"delete": "delete_flag", "Reset": "reset_flag", "info_update": "info_update_date"}
 

@@ -165,6 +165,7 @@ STOCK_LINES = Table(
 
 # What a run leaves behind besides the synced tables.
 
+# The counters in the report of a flat feed, and in that of the stock feed.
 TABLE_COUNTERS = ("db_inserted", "db_updated", "db_deleted")
 CATALOG_COUNTERS = (
     "products_updated",
