@@ -89,9 +89,10 @@ def test_dispositions(spark, data_dir):
         if file["file_name"].endswith(".xml") and file["file_name"] not in FEED_NAMES
     ]
     for batch in inbox_batches(data_dir):
+        consumed = batch.status == "success"
         for file in batch.files:
             kept_as = f"failed/{file['file_name'][:-4]}_{file['modified_at']:%Y%m%d_%H%M%S}.xml"
-            fate = ("consumed", None) if batch.status == "success" else ("failed", kept_as)
+            fate = ("consumed", None) if consumed else ("failed", kept_as)
             expected.append({**file, "disposition": fate[0], "destination": fate[1]})
     assert_rows(files.file_disposition(spark, data_dir), expected)
 
