@@ -83,11 +83,11 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         nodes, first, ends = np.unique(np.r_[left, right], return_index=True, return_inverse=True)
         by_rank = np.argsort(np.r_[left_rank, right_rank][first], kind="stable")
         nodes = nodes[by_rank]
-        roots = _lowest_connected(len(nodes), np.argsort(by_rank)[ends].reshape(2, -1))
+        roots = lowest_connected(len(nodes), np.argsort(by_rank)[ends].reshape(2, -1))
         yield pa.record_batch({"node": nodes, "representative": nodes[roots]})
 
 
-def _lowest_connected(size: int, ends: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, ends: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to ``size`` - 1, the lowest node that the edges connect it to."""
     roots = np.arange(size)
     while (ends[0] != ends[1]).any():
