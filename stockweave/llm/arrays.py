@@ -79,6 +79,10 @@ class Ragged:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return Ragged(lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths))
 
+    @staticmethod
+    def of_matrix(matrix: np.ndarray) -> "Ragged":
+        return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @staticmethod
     def concatenate(parts: list["Ragged"]) -> "Ragged":
         lengths = np.concatenate([part.lengths for part in parts])

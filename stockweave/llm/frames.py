@@ -7,7 +7,6 @@ from stockweave.session import session_settings
 from stockweave.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
-IDENTITY_TYPE = "struct<id: bigint, variant: bigint>"
 
 _LAST_ID = 2**63 - 1
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from stockweave.llm.byte_bpe import ByteBpe, encode_documents
 from stockweave.llm.decontamination import find_contamination, flag_contamination
+from stockweave.llm.embedding_dedup import embedding_groups
 from stockweave.llm.language_id import fit_languages, identify_languages
 from stockweave.llm.licenses import scan_licenses
+from stockweave.llm.lm_scoring import score_documents
+from stockweave.llm.minhash import Resemblance
+from stockweave.llm.minhash_dedup import near_duplicate_groups
 from stockweave.llm.sharding import build_table, write_shards
+from stockweave.llm.substring_dedup import find_repeats, remaining_bytes, with_spans
 from stockweave.llm.token_counts import count_tokens
 from stockweave.llm.vocabulary import tokenizer_file
 from stockweave.session import spread
@@ -27,6 +32,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under models that haven't seen the seventh that is ``held_out``."""
+    return score_documents(_documents(spark, data_dir), ~_held_out(folds=7)).select(
+        "doc_id",
+        _held_out(folds=7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it overflows a context of 512 tokens."""
     counted = count_tokens(_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
@@ -53,6 +72,11 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", _held_out(folds=4).alias("held_out"), "lang_pred", "score")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group, at a cosine of 0.95 or more."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds 80 % of the five-word shingles of some benchmark item."""
     documents = _documents(spark, data_dir)
@@ -60,6 +84,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contamination(documents, matches).select("doc_id", "contaminated", "n_items", "containment")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, at a Jaccard similarity of 0.8 or more between four-word shingles."""
+    resemblance = Resemblance(shingle_words=4, threshold=0.8)
+    return near_duplicate_groups(_documents(spark, data_dir), resemblance).drop("identity")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes from before, and a digest of what is left."""
+    documents = _documents(spark, data_dir)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+    return with_spans(documents, find_repeats(documents, min_length=100)).select(
+        "doc_id",
+        _byte_count(),
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2(remaining_bytes("text", "spans"), 256).alias("kept_sha256"),
+    )
+
+
 def shard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as 64 shards in the shared folder, and list what each shard then holds."""
     table = build_table([f"shard-{number:05}" for number in range(SHARDS)])
