@@ -196,15 +196,19 @@ class _Search:
         behind = _padded(contexts.values[::-1], len(contexts.values) - anchor, lead, most_lead + 1)
         behind = _SortedRows(behind, np.argsort(behind.view(f"S{most_lead + 1}")[:, 0]), lead)
 
-        earliest_first = np.lexsort((place["start"] + lead, place["variant"], place["id"]))
+        at_anchor = place["start"] + lead
+        sort_keys = at_anchor, place["variant"], place["id"]
+        earliest_first = np.lexsort(sort_keys)
+        # Copies of one row in several shards bring the same place several times.
+        places = Ragged(earliest_first, run_offsets(*(key[earliest_first] for key in sort_keys))).owners()
         least, most = self.window - ahead.reach[earliest_first], behind.reach[earliest_first]
         nearest, farthest = np.full(len(lead), most_lead), np.full(len(lead), -1)
         for before in range(most_lead + 1):
-            rows = earliest_first[(least <= before) & (before <= most)]
+            has_window = (least <= before) & (before <= most)
+            rows = earliest_first[has_window]
             windows = behind.classes(before, rows) << 32 | ahead.classes(self.window - before, rows)
-            later = rows[_has_occurred(windows)]
+            later = rows[_occurs_earlier(windows, places[has_window])]
             nearest[later], farthest[later] = np.minimum(nearest[later], before), before
-        at_anchor = place["start"] + lead
         spans = place | {"start": at_anchor - farthest, "end": at_anchor - nearest + self.window}
         return pa.table(spans).filter(farthest >= 0)
 
@@ -286,10 +290,12 @@ def _padded(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: in
     return rows * (np.arange(width, dtype=np.int16) < lengths.astype(np.int16)[:, None])
 
 
-def _has_occurred(values: np.ndarray) -> np.ndarray:
-    """Whether each value equals an earlier one. Arrow numbers values as they first appear."""
+def _occurs_earlier(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each value is also at a lower one of the sorted ``places``."""
+    # Arrow numbers values in the order in which they first appear.
     numbers = pa.array(values).dictionary_encode().indices.to_numpy()
-    return np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
+    is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+    return places > places[is_first][numbers]
 
 
 def _repeats_by_bytes(contexts: DataFrame, window: int) -> DataFrame:
