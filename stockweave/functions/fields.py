@@ -26,6 +26,8 @@ INVALID_DATE = "invalid_date"
 _NUMBER = padded(r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?")
 # Zero with any exponent, or an exponent so low that the cast would stall or give up on it.
 _VANISHING = r"^[^1-9eE]++[eE]|[eE]-0*+\d{6}"
+# An exponent so high that the cast would stall on it or throw.
+_BOUNDLESS = r"[eE]\+?+0*+\d{6}"
 
 
 @dataclass(frozen=True)
@@ -96,10 +98,11 @@ class Number(Field):
         return {MISSING_VALUE: raw.isNull(), INVALID_DECIMAL: ~raw.rlike(_NUMBER)}
 
     def value(self, raw: Column) -> Column:
-        zero = (raw.contains("e") | raw.contains("E")) & raw.rlike(_VANISHING)
+        has_exponent = raw.contains("e") | raw.contains("E")
+        zero = has_exponent & raw.rlike(_VANISHING)
         if self.missing_is_zero:
             zero = is_missing(raw) | zero
-        number = cast_stripped(raw, self.decimal_type)
+        number = F.when(~(has_exponent & raw.rlike(_BOUNDLESS)), cast_stripped(raw, self.decimal_type))
         return F.when(zero, F.lit(0).cast(self.decimal_type)).otherwise(number)
 
     def misfit(self, value: Column) -> Column:

@@ -84,7 +84,7 @@ def test_numbers_are_read_exactly_and_rounded_away_from_zero(spark):
 
 
 def test_a_number_that_overflows_is_null_but_no_error(spark):
-    values = ["9999999999999.995", "1e13", "-1e400", "1e99999999999"]
+    values = ["9999999999999.995", "1e13", "-1e400", "1e99999999999", "1e2147483647", "5E+02147483646"]
     assert read(spark, PRICE, values) == dict.fromkeys(values)
 
 
