@@ -125,7 +125,7 @@ def database_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted warehouse rows, loaded into an embedded database and read back from it."""
     database = embedded_database(spark)
     load_staging(Snapshot(spark, data_dir).lines(WAREHOUSE_FEED), database)
-    return STAGING.conform(database.read(spark, STAGING.name, key="delivery_id"))
+    return STAGING.conform(database.read(spark, STAGING.name, key="product_id_1c"))
 
 
 def _parsed(snapshot: Snapshot, feed: Feed) -> DataFrame:
