@@ -1,24 +1,24 @@
 """Predictions from the stock log. Both learn only from entries before a cutoff date."""
 
-from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.analytics.stock_history import ORDER, PAIR, daily_movements, level_entries
+from stockweave.operators.joins import lookup
 from stockweave.sources.scratch import materialize
 
 HORIZON_DAYS = 28
 # A day this long before the cutoff counts half as much as the last one.
 _HALF_LIFE_DAYS = 180
-# Days before this one weigh under a millionth, and are lumped together with it.
-_OLDEST_DAY = -20 * _HALF_LIFE_DAYS
-# The oldest outflow, up to this share, doesn't start the history; it may just be misdated.
-_STRAY_SHARE = 0.001
+# The slope is halved if the days of the history deviate from their middle by just this much.
+_TREND_RIDGE_DAYS = 20
+# However steep the trend, it stays above this share of the mean.
+_TREND_FLOOR = 0.1
 _RISK_FEATURES = ("log_quantity", "log_outflow", "log_recent_outflow", "log_entries", "out_share", "short")
 
 
@@ -29,18 +29,25 @@ def outflow_forecast(log: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS)
     rhythm are learned from the total of all warehouses, and each warehouse's share of that total
     from its own history since it opened.
     """
-    day = F.greatest(F.datediff("log_date", F.lit(cutoff)), F.lit(_OLDEST_DAY))
+    day = F.datediff("log_date", F.lit(cutoff))
     daily = materialize(daily_movements(log).select("stock_id", "log_date", "outflow"))
-    past = daily.where(day < 0).withColumn("outflow", F.col("outflow").cast("double"))
-    totals = past.groupBy(day.alias("day")).agg(F.sum("outflow").alias("outflow")).collect()
-    expected, weighted_since = _network_outflow(totals, horizon)
+    past = daily.where(day < 0).select("stock_id", day.alias("day"), F.col("outflow").cast("double"))
+    weighted = F.sum(F.col("outflow") * _recency()).alias("weighted")
+    # This window sees one row per calendar day.
+    newest_first = Window.orderBy(F.desc("day"))
+    network = past.groupBy("day").agg(weighted).withColumns(
+        {
+            "days_covered": F.lag("day", default=0).over(newest_first) - F.col("day"),
+            "weighted_since": F.sum("weighted").over(newest_first),
+        }
+    )
+    expected = _expected_outflow(network, horizon)
 
-    weighted = F.sum(F.col("outflow") * F.pow(0.5, -day / _HALF_LIFE_DAYS))
-    share = F.try_divide(weighted, F.element_at(F.lit(weighted_since), F.min(day)))
+    opened = past.groupBy("stock_id").agg(weighted, F.min("day").alias("day"))
     forecast = F.round(F.coalesce("share", F.lit(0.0)) * F.col("expected"), 4)
     return (
-        past.groupBy("stock_id")
-        .agg(share.alias("share"))
+        lookup(opened, network.select("day", "weighted_since"), ["day"])
+        .select("stock_id", F.try_divide("weighted", "weighted_since").alias("share"))
         .select("*", F.posexplode(F.lit(expected)).alias("day", "expected"))
         .withColumn("log_date", F.date_add(F.lit(cutoff), "day"))
         .join(daily.where(day >= 0), ["stock_id", "log_date"], "left")
@@ -64,28 +71,30 @@ def stockout_risk(
     return examples.where(F.col("period") == 0).select(*PAIR, "quantity", "ran_out", risk.alias("risk"))
 
 
-def _network_outflow(totals: Sequence[Row], horizon: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fit trend times weekday factor to one total per past ``day``, counted back from the cutoff.
+def _recency() -> Column:
+    return F.pow(0.5, -F.col("day") / _HALF_LIFE_DAYS)
+
+
+def _expected_outflow(network: DataFrame, horizon: int) -> np.ndarray:
+    """The total to expect on each coming day: a ridge-regularised trend times a weekday factor.
 
-    Returns the totals to expect over the horizon, and for each past day, oldest first, the
-    recency-weighted outflow from that day on.
+    Both are fitted to every past ``day`` with entries, from one row of sums per weekday. Such a day
+    also stands for the days without entries that follow it.
     """
-    days = np.arange(min((row.day for row in totals), default=-1), 0)
-    outflow = np.zeros(len(days))
-    for row in totals:
-        outflow[row.day] = row.outflow
-    weights = 0.5 ** (-days / _HALF_LIFE_DAYS)
-    weighted_since = np.cumsum((outflow * weights)[::-1])[::-1].copy()
-    trading = np.cumsum(outflow) >= _STRAY_SHARE * outflow.sum()
-    days, outflow, weights = days[trading], outflow[trading], weights[trading]
+    day, weight = F.col("day").cast("double"), _recency() * F.col("days_covered")
+    terms = weight, weight * day, weight * day * day, F.col("weighted"), F.col("weighted") * day
+    sums = np.zeros((7, len(terms)))
+    for weekday, *values in network.groupBy(F.pmod("day", 7)).agg(*map(F.sum, terms)).collect():
+        sums[weekday] = values
+    if not sums[:, 3].any():
+        return np.zeros(horizon)
+    _, middle, square, mean, product = sums.sum(axis=0) / sums[:, 0].sum()
+    slope = (product - middle * mean) / (square - middle**2 + _TREND_RIDGE_DAYS**2)
     ahead = np.arange(horizon)
-    expected = np.full(horizon, np.average(outflow, weights=weights))
-    # A history shorter than the horizon supports nothing but its mean.
-    if len(days) >= max(horizon, 14) and expected[0] > 0:
-        weekday_mean = np.bincount(days % 7, outflow * weights) / np.bincount(days % 7, weights)
-        trend = np.polyval(np.polyfit(days, outflow, 1, w=np.sqrt(weights)), ahead)
-        expected = np.maximum(trend, 0) * weekday_mean[ahead % 7] / weekday_mean.mean()
-    return expected, weighted_since
+    trend = np.maximum(mean + slope * (ahead - middle), _TREND_FLOOR * mean)
+    # One more average day for each weekday keeps a short history's rhythm near even.
+    rhythm = sums[:, 3] + mean
+    return trend * rhythm[ahead % 7] / rhythm.mean()
 
 
 def _risk_examples(log: DataFrame, cutoff: date, horizon: int, periods: int) -> DataFrame:
