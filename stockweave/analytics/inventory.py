@@ -72,15 +72,16 @@ def product_offers(catalog: Catalog, flags: DataFrame, prices: DataFrame) -> Dat
 
 def valuation(catalog: Catalog) -> DataFrame:
     """Each warehouse's positive stock at current SKU prices, as an exact control total."""
+    # Other rows add nothing, but still put their warehouse on the list.
+    held = F.when(F.col("quantity") > 0, F.col("quantity"))
     totals = (
-        catalog.stock_rows.where(F.col("quantity") > 0)
-        .join(catalog.skus.select("sku_id", "price"), "sku_id", "left")
+        catalog.stock_rows.join(catalog.skus.select("sku_id", "price"), "sku_id", "left")
         .groupBy("stock_id")
         .agg(
-            F.count("*").alias("stock_rows"),
-            F.sum("quantity").alias("on_hand"),
-            F.sum(F.col("quantity") * F.col("price")).alias("stock_value"),
-            F.count_if(F.col("price").isNull()).alias("unpriced_rows"),
+            F.count(held).alias("stock_rows"),
+            F.sum(held).alias("on_hand"),
+            F.sum(held * F.col("price")).alias("stock_value"),
+            F.count(F.when(F.col("price").isNull(), held)).alias("unpriced_rows"),
         )
     )
     names = catalog.warehouses.select("stock_id", "stock_name")
