@@ -4,7 +4,9 @@ Rows with the same ``report_id`` are copies and count once. Reports are cut down
 columns in question before copies are removed, so their long error lists are never shuffled.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.functions.conditions import where_computed
@@ -20,11 +22,14 @@ _SHOP_FEED = ["site_id", "file_name"]
 _ORDER = ["finished", "report_id"]
 # However steady a series has been, a change by this factor is still ordinary.
 _LEAST_SPREAD = 1.5
+# With this many other runs, a shop's own profile counts as much as that of all shops.
+_TRUSTED_RUNS = 5
 
 
 def daily_health(reports: DataFrame) -> DataFrame:
     """Outcomes, records, rejects and the longest run, per local day and feed."""
-    status, row_errors = F.col("status"), F.coalesce(F.array_size("row_errors.line_no"), F.lit(0))
+    status = F.col("status")
+    row_errors = F.coalesce(F.array_size("row_errors.line_no"), "rejected", F.lit(0))
     return (
         _timed(reports.withColumn("row_error_count", row_errors))
         .select(
@@ -91,16 +96,14 @@ def stale_imports(reports: DataFrame) -> DataFrame:
     )
 
 
-def error_patterns(reports: DataFrame) -> DataFrame:
-    """Row errors grouped by their message with numbers masked and white space evened out."""
+def error_patterns(row_errors: DataFrame) -> DataFrame:
+    """Rows of ``ROW_ERRORS`` grouped by their message with numbers masked and white space evened out."""
     masked = F.regexp_replace("message", "[0-9]+", "#")
     pattern = F.trim(F.regexp_replace(masked, f"[{WHITE_SPACE}]+", " ")).alias("error_pattern")
-    messages = F.posexplode("row_errors.message").alias("position", "message")
     return (
-        reports.select("report_id", *_SHOP_FEED, messages)
-        .where(F.col("message").isNotNull())
+        row_errors.where(F.col("message").isNotNull())
         .groupBy(*_SHOP_FEED, "report_id", pattern)
-        .agg(F.count_distinct("position").alias("errors"))
+        .agg(F.count_distinct(F.struct("file_id", "position")).alias("errors"))
         .groupBy("file_name", "error_pattern")
         .agg(
             F.sum("errors").alias("error_count"),
@@ -136,14 +139,15 @@ def duration_model(reports: DataFrame) -> DataFrame:
     )
 
 
-def suspicious_runs(reports: DataFrame, min_runs: int = 10, threshold: float = 1.0) -> DataFrame:
-    """The applied runs whose records, deletions or resets are unusual for their shop and feed.
+def suspicious_runs(reports: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """The runs whose records, deletions or resets are unusual for their shop and feed.
 
-    A signal's usual range runs from its 10th to its 90th percentile. ``score`` is how far a value
-    lies beyond one end, on a log scale, in units of that end's distance from the median; the two
-    sides differ because shops mix full exports with small ones. One row is given per run and signal
-    that scores above ``threshold``. Removals are judged among the runs that removed anything, and
-    only when they are high. A series with fewer than ``min_runs`` values has no profile yet.
+    Every run that didn't fail is judged, on the logarithm of one plus each count, so zeros count too.
+    A signal's usual range runs from its 10th to its 90th percentile; the fewer runs a shop has, the
+    nearer that range is to the feed's over all shops. ``score`` is how far a value lies beyond one end,
+    in units of that end's distance from the median; the two sides differ because shops mix full
+    exports with small ones. One row is given per run and signal that scores above ``threshold``.
+    Removals are suspicious only when they are high.
     """
     metrics = F.col("metrics")
     signals = F.create_map(
@@ -151,32 +155,36 @@ def suspicious_runs(reports: DataFrame, min_runs: int = 10, threshold: float = 1
         *(F.lit("deletions"), F.coalesce(metrics.db_deleted, metrics.stocks_deleted)),
         *(F.lit("resets"), metrics.products_reset),
     )
-    series, observed = [*_SHOP_FEED, "signal"], F.col("observed")
+    series, pool = [*_SHOP_FEED, "signal"], ["file_name", "signal"]
     values = (
-        reports.where(was_applied())
+        reports.where(F.col("status") != FAILED)
         .select("report_id", *_SHOP_FEED, F.explode(signals).alias("signal", "observed"))
-        .where(observed > 0)
+        .where(F.col("observed").isNotNull())
         .distinct()
     )
-    profiles = (
-        values.groupBy(series)
-        .agg(F.count("*").alias("runs"), F.percentile_approx(observed, [0.1, 0.5, 0.9]).alias("usual"))
-        .where(F.col("runs") >= min_runs)
-    )
+    level = F.log1p(F.greatest("observed", F.lit(0)))
+    percentiles = F.percentile_approx(level, [0.1, 0.5, 0.9])
+    own = values.groupBy(series).agg((F.count("*") - 1).alias("other_runs"), percentiles.alias("own"))
+    trust = 1 - 1 / (1 + F.pow(F.col("other_runs") / _TRUSTED_RUNS, 2))
+    usual = F.zip_with("own", "pooled", lambda shop, all_shops: trust * shop + (1 - trust) * all_shops)
+    profiles = lookup(own, values.groupBy(pool).agg(percentiles.alias("pooled")), pool)
+
+    def spread(end: Column) -> Column:
+        """Small counts vary by more than a fixed factor, much as Poisson counts do."""
+        return F.greatest(F.abs(end - typical), math.log(_LEAST_SPREAD) + 2 * F.exp(-end / 2))
+
     low, typical, high = (F.get("usual", index) for index in range(3))
-    above = F.log(observed / high) / F.log(F.greatest(high / typical, F.lit(_LEAST_SPREAD)))
-    below = F.log(low / observed) / F.log(F.greatest(typical / low, F.lit(_LEAST_SPREAD)))
-    score = F.greatest(above, F.when(F.col("signal") == "records", below))
+    below = F.when(F.col("signal") == "records", (low - level) / spread(low))
+    score = F.greatest((level - high) / spread(high), below)
+    counts = {"usual_low": low, "typical": typical, "usual_high": high}
     return (
-        lookup(values, profiles, series, "inner")
+        lookup(values, profiles.select(*series, usual.alias("usual")), series, "inner")
         .where(score > threshold)
         .select(
             "report_id",
             *series,
-            observed,
-            low.alias("usual_low"),
-            typical.alias("typical"),
-            high.alias("usual_high"),
+            "observed",
+            *(F.round(F.expm1(value)).try_cast("bigint").alias(name) for name, value in counts.items()),
             score.alias("score"),
         )
     )

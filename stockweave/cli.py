@@ -15,11 +15,12 @@ from stockweave.feeds import FEEDS
 from stockweave.functions.times import LOCAL_ZONE
 from stockweave.plans import maintenance, mirror, triage
 from stockweave.plans.cleanup import merge_duplicates
-from stockweave.plans.imports import run_import
+from stockweave.plans.imports import import_new_entries, run_import
 from stockweave.plans.syncs import RunOptions, sync_lines
 from stockweave.plans.unpack import publish_lines
 from stockweave.queries.registry import QUERIES
-from stockweave.session import build_session
+from stockweave.queries.snapshot import RUN_TIME_SETTING
+from stockweave.session import build_session, session_settings
 from stockweave.sources.database import Database, IncompleteLoad
 from stockweave.sources.inbox import open_inbox
 from stockweave.sources.report_files import ReportHistory
@@ -64,14 +65,18 @@ def _init(store: TableStore, arguments: argparse.Namespace) -> None:
 
 
 def _attach(store: TableStore, arguments: argparse.Namespace) -> None:
-    """publish existing Parquet data as one of the shop's tables"""
+    """publish existing Parquet data as one of the shop's tables, or as its archive of reports"""
     maintenance.attach_tables(store, {arguments.name: arguments.location})
 
 
 def _import(store: TableStore, arguments: argparse.Namespace) -> None:
     """import the deliveries that are new in an inbox"""
-    feeds = [feed for feed in FEEDS if not arguments.feed or feed.name in arguments.feed]
-    run_import(store, arguments.inbox, _options(arguments), feeds, _history(store, arguments))
+    options, history = _options(arguments), _history(store, arguments)
+    if arguments.new_only:
+        import_new_entries(store, arguments.inbox, options, history)
+    else:
+        feeds = [feed for feed in FEEDS if not arguments.feed or feed.name in arguments.feed]
+        run_import(store, arguments.inbox, options, feeds, history)
 
 
 def _watch(store: TableStore, arguments: argparse.Namespace) -> None:
@@ -125,7 +130,8 @@ def _query(store: TableStore, arguments: argparse.Namespace) -> None:
         for name, query in sorted(QUERIES.items()):
             print(f"{name:32}{query.__doc__}")
         return
-    _deliver(QUERIES[arguments.name](store.spark, store.root), arguments)
+    with session_settings(store.spark, {RUN_TIME_SETTING: _run_time(arguments).isoformat()}):
+        _deliver(QUERIES[arguments.name](store.spark, store.root), arguments)
 
 
 def _trim_log(store: TableStore, arguments: argparse.Namespace) -> None:
@@ -153,7 +159,7 @@ def _folders(store: TableStore, arguments: argparse.Namespace) -> None:
 
 def _chosen_files(store: TableStore, arguments: argparse.Namespace, scratch: str) -> DataFrame:
     wanted = F.col("delivery_id").isin(arguments.delivery) if arguments.delivery else True
-    return open_inbox(store.spark, arguments.inbox, wanted, scratch)
+    return open_inbox(store.spark, arguments.inbox).read(wanted, scratch)
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
@@ -199,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--backup", action="store_true", help="keep existing ones as backups first")
 
     attach = command("attach", _attach)
-    attach.add_argument("name", choices=[table.name for table in tables.SHOP_TABLES])
+    attach.add_argument("name", choices=[table.name for table in (*tables.SHOP_TABLES, tables.REPORT_ARCHIVE)])
     attach.add_argument("location")
 
     batch, watch = command("import", _import), command("watch", _watch)
@@ -208,7 +214,9 @@ def _parser() -> argparse.ArgumentParser:
         importer.add_argument("--reports", help="the folder of the JSON report history")
         importer.add_argument("--site-id", type=int, help="the shop to name in reports")
         importer.add_argument("--log-changes", action="store_true", help="audit stock changes")
-    batch.add_argument("--feed", action="append", choices=[feed.name for feed in FEEDS])
+    scope = batch.add_mutually_exclusive_group()
+    scope.add_argument("--feed", action="append", choices=[feed.name for feed in FEEDS])
+    scope.add_argument("--new-only", action="store_true", help="don't look into finished delivery folders")
 
     unpacked = command("sync-lines", _sync_lines)
     unpacked.add_argument("feed", choices=[feed.name for feed in FEEDS])
@@ -236,7 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     for answer in (query, faults):
         answer.add_argument("--output", help="a new Parquet folder; without it, show the first rows")
 
-    for timed in (batch, watch, unpacked, push, command("trim-log", _trim_log)):
+    for timed in (batch, watch, unpacked, push, query, command("trim-log", _trim_log)):
         timed.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time; default now")
 
     command("merge-duplicates", _merge_duplicates)

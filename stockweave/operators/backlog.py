@@ -13,7 +13,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockweave.functions.conditions import differs, first_true
+from stockweave.functions.conditions import differs, first_true, where_computed
 from stockweave.session import literal_frame
 from stockweave.tables import Table
 
@@ -45,6 +45,11 @@ class Step:
     only_if_complete: bool = False
 
 
+def any_complete(deliveries: Iterable[Delivery]) -> bool:
+    """Whether the deliveries can change rows that they don't mention."""
+    return any(delivery.complete for delivery in deliveries)
+
+
 def by_delivery(
     rows: DataFrame, deliveries: Sized, keys: Iterable[str], value: Column, name: str
 ) -> DataFrame:
@@ -73,7 +78,8 @@ class Replay:
     """A table's rows going through the ``steps`` of each delivery, in ascending order of id.
 
     A row's state is a struct of the columns that can change, or null while the row doesn't exist.
-    It starts as ``initial``; the table's other columns are read from ``rows``.
+    It starts as ``initial``; the table's other columns are read from ``rows``. Only a complete
+    delivery can change the rows for which ``is_mentioned`` is false.
     """
 
     table: Table
@@ -81,11 +87,12 @@ class Replay:
     initial: Column
     steps: Sequence[Step]
     deliveries: Sequence[Delivery]
+    is_mentioned: Column | bool = True
 
     def final(self) -> DataFrame:
         """The table after the last delivery."""
-        surviving = F.array_compact(F.array(_latest(F.col("history"))))
-        return self.histories.withColumn("after", F.explode(surviving)).select(self._row("after"))
+        rows = self.histories.withColumn("after", _latest(F.col("history")))
+        return where_computed(rows, F.isnotnull("after")).select(self._row("after"))
 
     def changes(self) -> DataFrame:
         """One row per real change.
@@ -94,29 +101,15 @@ class Replay:
         whole row ``before`` and ``after``; a row that doesn't exist is null.
         """
         changed = self._entries().where(F.col("step").isNotNull())
-        return changed.select(self._change(with_rows=True))
+        return changed.select(self._change)
 
-    def versions(self, with_rows: bool = False) -> DataFrame:
-        """Every version of every row once, so that all snapshots cost about one table to write.
+    def changed_versions(self) -> DataFrame:
+        """The :meth:`changes`, and with a null ``step`` the initial state of each stored row they change.
 
-        A version is in the table from the delivery ``since`` on, and is gone with the delivery
-        ``until`` (null if it lasts). ``change`` is the row of :meth:`changes` that made it, but has
-        ``before`` and ``after`` only ``with_rows``. Rows with a null ``since`` are in no snapshot
-        and only witness a change, such as a deletion.
+        The state ``after`` is gone with the delivery ``until``, which is null if it lasts.
         """
-        since, until = F.coalesce("delivery_id", F.lit(self.deliveries[0].id)), F.col("until")
-        is_change = F.col("step").isNotNull()
-        visible = F.col("after").isNotNull() & differs(since, until)
-        return (
-            self._entries()
-            .where(visible | is_change)
-            .select(
-                *self._row("after"),
-                F.when(is_change, F.struct(self._change(with_rows))).alias("change"),
-                F.when(visible, since).alias("since"),
-                until,
-            )
-        )
+        entries = self._entries().where(F.isnotnull("step") | F.isnotnull("after"))
+        return entries.select(*self._change, "until")
 
     @cached_property
     def state_columns(self) -> list[str]:
@@ -126,8 +119,32 @@ class Replay:
     @cached_property
     def histories(self) -> DataFrame:
         """Every row with its ``history``: its initial state, then one entry per real change."""
+        return self._with_history(self.rows)
+
+    def _with_history(self, rows: DataFrame) -> DataFrame:
         state = ",".join(f"{name}:{self.table.types[name]}" for name in self.state_columns)
         entry_type = f"struct<delivery_id:bigint,step:string,after:struct<{state}>>"
+        start = F.array(F.struct(F.lit(None), F.lit(None), self.initial).cast(entry_type))
+        if len(self.deliveries) == 1:
+            return self._projected(rows, start, entry_type)
+        return self._folded(rows, start, entry_type)
+
+    def _projected(self, rows: DataFrame, start: Column, entry_type: str) -> DataFrame:
+        """One delivery as one projection per step, all of which Spark compiles."""
+        (delivery,) = self.deliveries
+        delivery_id = F.lit(delivery.id).cast("bigint")
+        row, history = self.initial, [start]
+        for step in self.steps:
+            if delivery.complete or not step.only_if_complete:
+                result = F.when(step.applies(row, delivery_id), step.result(row, delivery_id))
+                rows, after = rows.withColumn(step.name, result.otherwise(row)), F.col(step.name)
+                entry = F.struct(delivery_id, F.lit(step.name), after).cast(entry_type)
+                history.append(F.when(differs(row, after), F.array(entry)).otherwise(F.array()))
+                row = after
+        return rows.withColumn("history", F.concat(*history))
+
+    def _folded(self, rows: DataFrame, start: Column, entry_type: str) -> DataFrame:
+        """A backlog as a loop: unrolled, it would make a method too long for the JVM to optimise."""
         turns = [
             F.struct(F.lit(delivery.id).cast("bigint"), F.lit(number))
             for delivery in self.deliveries
@@ -144,17 +161,15 @@ class Replay:
                 outcomes.append((F.array_append(history, entry), acts & differs(row, after)))
             return first_true(outcomes).otherwise(history)
 
-        history = F.aggregate(
-            F.array(*turns).cast("array<struct<delivery_id:bigint,step:int>>"),
-            F.array(F.struct(F.lit(None), F.lit(None), self.initial)).cast(f"array<{entry_type}>"),
-            take_turn,
-        )
-        return self.rows.withColumn("history", history)
+        schedule = F.array(*turns).cast("array<struct<delivery_id:bigint,step:int>>")
+        return rows.withColumn("history", F.aggregate(schedule, start, take_turn))
 
     def _entries(self) -> DataFrame:
-        """One row per history entry, with the state ``before`` it and the next one's delivery."""
-        position = F.col("position")
-        entries = self.histories.select("*", F.posexplode_outer("history").alias("position", "entry"))
+        """Each history entry of the rows that change, with the state ``before`` and the next delivery."""
+        # The filter also lets Spark turn outer joins into inner ones, which can broadcast a delivery.
+        rows = self.rows if any_complete(self.deliveries) else self.rows.where(F.lit(self.is_mentioned))
+        position, eventful = F.col("position"), F.when(F.size("history") > 1, F.col("history"))
+        entries = self._with_history(rows).select("*", F.posexplode(eventful).alias("position", "entry"))
         return entries.select(
             "*",
             "entry.*",
@@ -162,7 +177,8 @@ class Replay:
             F.get("history", position + 1).delivery_id.alias("until"),
         )
 
-    def _change(self, with_rows: bool) -> list[Column]:
+    @cached_property
+    def _change(self) -> list[Column]:
         def of_step(attribute: str) -> Column:
             values = ((getattr(step, attribute), F.col("step") == step.name) for step in self.steps)
             return first_true(values).alias(attribute)
@@ -171,7 +187,7 @@ class Replay:
             return F.when(F.isnotnull(state), F.struct(self._row(state))).alias(state)
 
         counted = map(of_step, ("counter", "weight"))
-        rows = map(whole_row, ("before", "after") if with_rows else ())
+        rows = map(whole_row, ("before", "after"))
         return [F.col("delivery_id"), F.col("step"), *counted, *rows]
 
     def _row(self, state: str) -> list[str]:

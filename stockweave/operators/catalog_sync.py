@@ -11,7 +11,7 @@ The sync never changes an id or a link, so the three tables can be worked out in
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,7 @@ from stockweave.operators.backlog import (
     Delivery,
     Replay,
     Step,
+    any_complete,
     by_delivery,
     staged_in,
     state_before,
@@ -70,6 +71,20 @@ class Catalog:
     def warehouse_keys(self) -> DataFrame:
         return self.warehouses.select("stock_id", fold_id("id_1c").alias("warehouse_key"))
 
+    def within_reach(self, backlog: "StockBacklog") -> "Catalog":
+        """The catalog without the SKUs and stock rows that the backlog can't change.
+
+        Its syncs have the same changes, and the rows left out pass through none of their joins.
+        """
+        if any_complete(backlog.deliveries):
+            return self
+        named = backlog.listings.select(_PRODUCT).union(backlog.quantities.select(_PRODUCT)).distinct()
+        skus = self.skus.join(named, fold_id("id_1c") == F.col("product_key"), "left_semi")
+        listed = self.product_keys().join(backlog.listings, _PRODUCT, "left_semi")
+        owned = self.stock_rows.join(listed, "product_id", "left_semi")
+        fed = self.stock_rows.join(skus, "sku_id", "left_semi").join(listed, "product_id", "left_anti")
+        return replace(self, skus=skus, stock_rows=owned.unionByName(fed))
+
 
 @dataclass(frozen=True)
 class StockBacklog:
@@ -111,7 +126,7 @@ def sync_products(catalog: Catalog, backlog: StockBacklog) -> Replay:
     )
     rows = _with_listings(catalog.products, backlog)
     initial = F.struct(*_PRODUCT_PRICES, "quantity")
-    return Replay(tables.PRODUCTS, rows, initial, steps, backlog.deliveries)
+    return Replay(tables.PRODUCTS, rows, initial, steps, backlog.deliveries, F.isnotnull("listings"))
 
 
 def sync_skus(catalog: Catalog, backlog: StockBacklog) -> Replay:
@@ -140,7 +155,7 @@ def sync_skus(catalog: Catalog, backlog: StockBacklog) -> Replay:
     parents = _owners(catalog, backlog).drop("product_key")
     rows = _with_listings(catalog.skus, backlog).join(parents, "product_id", "left")
     initial = F.struct(*_SKU_PRICES, "quantity", "available")
-    return Replay(tables.SKUS, rows, initial, steps, backlog.deliveries)
+    return Replay(tables.SKUS, rows, initial, steps, backlog.deliveries, F.isnotnull("listings"))
 
 
 def sync_stock_rows(catalog: Catalog, backlog: StockBacklog) -> Replay:

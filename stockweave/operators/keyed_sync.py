@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockweave.functions.conditions import differs
 from stockweave.functions.text import fold_id
-from stockweave.operators.backlog import Delivery, Replay, RowRule, Step, by_delivery, staged_in
+from stockweave.operators.backlog import Delivery, Replay, RowRule, Step, any_complete, by_delivery, staged_in
 from stockweave.tables import Table
 
 UPDATE = "update"
@@ -34,7 +34,7 @@ def keyed_sync(
     # A table loaded from elsewhere may spell one key in several ways. All of those rows follow
     # the feed, but once they are deleted, a returning key must be inserted only once.
     spelling = F.lit(1)
-    if any(delivery.complete for delivery in deliveries[:-1]):
+    if any_complete(deliveries[:-1]):
         spelling = F.row_number().over(Window.partitionBy(*keys).orderBy(*ids))
     current = stored.withColumns(keys).select(
         *keys, F.struct(*table.columns).alias("stored"), spelling.alias("spelling")
@@ -65,7 +65,7 @@ def keyed_sync(
         Step(DELETE, is_left_out, counter="db_deleted", only_if_complete=True),
     )
     rows = current.join(updates, list(keys), "full")
-    return Replay(table, rows, F.col("stored"), steps, deliveries)
+    return Replay(table, rows, F.col("stored"), steps, deliveries, is_mentioned=F.isnotnull("staged"))
 
 
 def table_diff(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:

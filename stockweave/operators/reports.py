@@ -2,55 +2,67 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockweave.feeds import FEEDS, UNKNOWN
+from stockweave.functions.conditions import first_true
 from stockweave.functions.times import epoch_micros, file_stamp, instant_micros, report_time
 from stockweave.operators import verdicts
-from stockweave.tables import CATALOG_COUNTERS, DISPOSITIONS, REPORTS, TABLE_COUNTERS
+from stockweave.tables import CATALOG_COUNTERS, DISPOSITIONS, REPORT_KEY, REPORTS, ROW_ERRORS, TABLE_COUNTERS
 
 HISTORY_WINDOW = timedelta(hours=24)
 
-# A report is one row, so it quotes only the first rejects. It counts all of them, and the
-# rejects table, published together with it, holds every one.
-QUOTED_REJECTS = 1000
-
 _FATAL_MESSAGES = {
     verdicts.MISFIT: "a staged id is too long, or a staged number overflows its column",
     verdicts.DUPLICATE_KEY: "the feed stages a key more than once",
 }
 
 
-def feed_reports(outcomes: DataFrame, rejects: DataFrame, quoted: int = QUOTED_REJECTS) -> DataFrame:
-    """One report per judged delivery of a feed.
+def feed_reports(outcomes: DataFrame) -> DataFrame:
+    """One report per judged delivery of a feed; :func:`rejected_row_errors` gives its row errors.
 
     ``outcomes`` comes from :func:`verdicts.judge_feeds`, plus the local ``started_at`` and
-    ``finished_at`` and, where they are known, ``site_id`` and the counters of the sync.
+    ``finished_at`` and, where they are known, ``site_id``, a ``traceback`` and the sync's counters.
     """
-    position = F.row_number().over(Window.partitionBy("delivery_id").orderBy("file_id", "record_no"))
-    error = F.struct(F.col("record_no").alias("line_no"), "message").alias("error")
-    row_errors = (
-        rejects.withColumn("position", position)
-        .where(F.col("position") <= quoted)
-        .groupBy("delivery_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", error))).error.alias("row_errors"))
+    known = set(outcomes.columns)
+    traceback, *counters = (
+        name if name in known else "NULL" for name in ("traceback", *TABLE_COUNTERS, *CATALOG_COUNTERS)
     )
     verdict = F.col("verdict")
     cause = F.coalesce("problem", *(F.when(verdict == v, m) for v, m in _FATAL_MESSAGES.items()))
-    fatal_error = F.struct(verdict, cause, F.lit(None))
-    counters = (c if c in outcomes.columns else F.lit(None) for c in TABLE_COUNTERS + CATALOG_COUNTERS)
-    reports = outcomes.join(row_errors.hint("merge"), "delivery_id", "left").withColumns(
+    reports = outcomes.withColumns(
         {
             "started_at": report_time(F.col("started_at")),
             "finished_at": report_time(F.col("finished_at")),
-            "metrics": F.struct(*counters),
-            "row_errors": F.when(F.col("rejected") > 0, F.col("row_errors")).otherwise(F.array()),
-            "fatal_error": F.when(F.col("status") == verdicts.FAILED, fatal_error),
+            "metrics": F.expr(f"struct({', '.join(counters)})"),
+            "fatal_error": F.when(F.col("status") == verdicts.FAILED, F.struct(verdict, cause, F.expr(traceback))),
         }
     )
     return REPORTS.conform(reports)
 
 
+def rejected_row_errors(reports: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The ``ROW_ERRORS`` of an import's reports: one row for each of their feeds' ``rejects``."""
+    file_name = first_true((feed.file_name, F.col("feed") == feed.name) for feed in FEEDS)
+    numbers = dict.fromkeys(("position", "line_no"), F.col("record_no"))
+    keys = reports.where(F.col("rejected") > 0).select(*REPORT_KEY)
+    errors = rejects.withColumns({"file_name": file_name, **numbers})
+    return ROW_ERRORS.conform(errors.join(keys, ["delivery_id", "file_name"]))
+
+
+def listed_row_errors(reports: DataFrame) -> DataFrame:
+    """The ``ROW_ERRORS`` that reports from elsewhere carry as a list."""
+    errors = reports.select(*REPORT_KEY, F.posexplode("row_errors").alias("position", "error"))
+    return ROW_ERRORS.conform(errors.select("*", "error.*"))
+
+
+def with_report_ids(reports: DataFrame) -> DataFrame:
+    """Give an import's reports what archived ones have: an id, here a negative one, and a shop, here 0."""
+    report_id = F.xxhash64(*REPORT_KEY, "status").bitwiseOR(F.lit(-(2**63)))
+    return reports.withColumns({"report_id": report_id, "site_id": F.coalesce("site_id", F.lit(0))})
+
+
 def was_applied() -> Column:
     """Whether a report's feed reached the tables."""
     return (F.col("status") != verdicts.FAILED) & (F.col("products_parsed") > 0)
@@ -91,21 +103,25 @@ def run_summary(reports: DataFrame) -> DataFrame:
     )
 
 
-def feed_dispositions(files: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Files share their feed's fate: consumed on success, and otherwise kept for inspection."""
-    failed = F.col("status") != verdicts.SUCCESS
-    stem = F.regexp_replace("file_name", r"\.xml\z", "")
-    kept_as = F.format_string("failed/%s_%s.xml", stem, file_stamp(F.col("modified_at")))
-    return (
-        files.join(outcomes.select("delivery_id", "status"), "delivery_id")
-        .withColumn("disposition", F.when(failed, "failed").otherwise("consumed"))
-        .withColumn("destination", F.when(failed, kept_as))
-        .select(DISPOSITIONS.columns)
-    )
+def feed_dispositions(files: DataFrame, succeeded: Column) -> DataFrame:
+    """Files share their feed's fate: consumed if it ``succeeded``, and otherwise kept for inspection."""
+    fate = F.when(succeeded, "consumed").otherwise("failed")
+    destination = F.when(~succeeded, _inspection_path())
+    return DISPOSITIONS.conform(files.withColumns({"disposition": fate, "destination": destination}))
 
 
-def unknown_dispositions(files: DataFrame) -> DataFrame:
-    """XML files that belong to no feed are set aside under their own name, unread."""
-    return files.withColumns(
-        {"disposition": F.lit("unknown"), "destination": F.concat(F.lit("unknown/"), "file_name")}
-    ).select(DISPOSITIONS.columns)
+def stray_dispositions(files: DataFrame) -> DataFrame:
+    """What becomes of routed files that no import reads.
+
+    Those of no feed are set aside under their own name. The others came after their feed was
+    published, and are kept for inspection.
+    """
+    is_unknown = F.col("feed") == UNKNOWN
+    fate = F.when(is_unknown, "unknown").otherwise("failed")
+    destination = F.when(is_unknown, F.concat(F.lit("unknown/"), "file_name")).otherwise(_inspection_path())
+    return DISPOSITIONS.conform(files.withColumns({"disposition": fate, "destination": destination}))
+
+
+def _inspection_path() -> Column:
+    stem = F.regexp_replace("file_name", r"\.xml\z", "")
+    return F.format_string("failed/%s.xml", F.concat_ws("_", stem, file_stamp(F.col("modified_at"))))

@@ -59,19 +59,24 @@ def judge_deliveries(checked: DataFrame, feed: Feed) -> DataFrame:
 def judge_feeds(documents: DataFrame, checked: DataFrame, feed: Feed) -> DataFrame:
     """One row per delivery of XML files: :func:`judge_deliveries` plus what the files tell.
 
-    ``documents`` have one ``header`` each, and a header counts from the first that has it. One
-    ill-formed document makes the whole feed ``malformed``, since the others are only a share of it.
+    ``documents`` have one ``header`` each, and a header counts from the first well-formed file that
+    has it. One ill-formed file makes the whole feed ``malformed``, as the others are only a share of it.
     """
 
-    def first(text: Column) -> Column:
-        return F.min_by(text, F.when(text.isNotNull(), F.struct("file_id", "part.number")))
+    def first(text: str, order: str, condition: str = "true") -> Column:
+        return F.expr(f"min_by({text}, {order}) FILTER (WHERE ({text}) IS NOT NULL AND {condition})")
 
-    header = F.col("header")
-    feeds = documents.groupBy("delivery_id").agg(
+    headers = "problem", feed.flag, "info_update_date"
+    files = documents.groupBy("delivery_id", "file_id", "location").agg(
+        *(first(f"header.{name}", "coalesce(part.number, 0)").alias(name) for name in headers),
+        F.max("modified_at").alias("modified_at"),
+    )
+    order, sound = "(file_id, location)", "problem IS NULL"
+    feeds = files.groupBy("delivery_id").agg(
         F.lit(feed.file_name).alias("file_name"),
-        first(F.expr("'file ' || file_id || ': ' || header.problem")).alias("problem"),
-        flag_is_on(first(header[feed.flag])).alias("complete"),
-        F.nullif(first(header.info_update_date), F.lit("")).alias("info_update_date"),
+        first("'file ' || coalesce(location, string(file_id)) || ': ' || problem", order).alias("problem"),
+        flag_is_on(first(feed.flag, order, sound)).alias("complete"),
+        F.nullif(first("info_update_date", order, sound), F.lit("")).alias("info_update_date"),
         F.max("modified_at").alias("modified_at"),
     )
     malformed = F.col("problem").isNotNull()

@@ -7,7 +7,9 @@ stop anywhere and be started again. Only one summary row per delivery leaves the
 
 import logging
 import time
-from collections.abc import Sequence
+import traceback
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -18,25 +20,26 @@ from pyspark.sql import functions as F
 
 from stockweave import tables
 from stockweave.feeds import FEEDS, UNKNOWN, Feed
-from stockweave.functions.conditions import first_true
 from stockweave.functions.times import local_timestamp
 from stockweave.operators import reports, validation
-from stockweave.operators.backlog import Delivery, counters
-from stockweave.operators.verdicts import ACCEPTED, judge_feeds
+from stockweave.operators.backlog import Delivery
+from stockweave.operators.verdicts import ACCEPTED, FAILED, SUCCESS, judge_feeds
 from stockweave.plans.maintenance import create_missing_tables
 from stockweave.plans.publishing import Drafts
-from stockweave.plans.syncs import RunOptions, draft_sync
+from stockweave.plans.syncs import RunOptions, find_changes, report_counters
 from stockweave.session import concurrently, literal_frame
-from stockweave.sources.inbox import feed_name, open_inbox, unknown_files
+from stockweave.sources.inbox import InboxFolder, PackedInbox, delivery_of, open_inbox
 from stockweave.sources.report_files import ReportHistory
 from stockweave.sources.scratch import materialize, temporary_folder
 from stockweave.sources.store import TableStore
-from stockweave.sources.xml_scan import scan_inbox
+from stockweave.sources.xml_scan import numbered_by_file, scan_inbox
 
 _LOG = logging.getLogger(__name__)
+# The ledger's name for delivery folders all of whose files were dealt with.
+_FINISHED_FOLDERS = "inbox_folders"
 _OUTCOME_SCHEMA = (
     "delivery_id bigint, file_name string, verdict string, status string, problem string, "
-    "info_update_date string, products_parsed bigint, rejected bigint"
+    "traceback string, info_update_date string, products_parsed bigint, rejected bigint, site_id bigint"
 )
 
 
@@ -55,7 +58,8 @@ class StagedFeed:
         return judge_feeds(self.documents, self.records, self.feed)
 
     def rejects(self) -> DataFrame:
-        return validation.rejects(self.records).withColumn("feed", F.lit(self.feed.name))
+        records = numbered_by_file(self.records, self.documents)
+        return validation.rejects(records).withColumn("feed", F.lit(self.feed.name))
 
 
 def stage_feed(files: DataFrame, feed: Feed, folder: str | None = None) -> StagedFeed:
@@ -72,33 +76,34 @@ def run_import(
     feeds: Sequence[Feed] = FEEDS,
     history: ReportHistory | None = None,
 ) -> None:
-    """Import what is new in the inbox at ``inbox``, then bring the report history up to date."""
-    try:
-        with temporary_folder(store.spark, "inbox") as scratch:
-            files = open_inbox(store.spark, inbox, is_pending(store, feeds), scratch)
-            import_files(store, files, options, feeds)
-    finally:
-        if history:
-            export_reports(store, history, options)
+    """Import every unhandled feed in the inbox at ``inbox``, then bring the report history up to date.
+
+    Every other XML file that is new, be it of no feed or a late part of a handled one, is set aside.
+    The kinds of feed share no table, so they run side by side. Bad content only fails its own feed.
+    Any other error, such as a missing table, is reported with its traceback, leaves that kind's feeds
+    for the next run, and is raised once the other kinds are done.
+    """
+    _import_inbox(store, open_inbox(store.spark, inbox), options, feeds, history)
 
 
-def import_files(
-    store: TableStore, files: DataFrame, options: RunOptions, feeds: Sequence[Feed] = FEEDS
+def import_new_entries(
+    store: TableStore,
+    folder: str,
+    options: RunOptions,
+    history: ReportHistory | None = None,
+    touched: Collection[str] = (),
 ) -> None:
-    """Import every unhandled feed among ``files``, and set aside the files of no feed.
+    """:func:`run_import` without a look into the delivery folders that an earlier call finished.
 
-    The kinds of feed share no table, so they run side by side. Bad content only fails its own
-    feed. An outage, such as a missing table, leaves that kind's feeds for the next run and is
-    raised once the other kinds are done.
+    So its cost doesn't grow with the files that were ever delivered. Of a late file in such a folder
+    it learns only if the folder's name is among ``touched``.
     """
-    lanes = [partial(_import_feed, store, files, feed, options) for feed in feeds]
-    concurrently(store.spark, *lanes, partial(_set_aside_unknown, store, files))
-
-
-def is_pending(store: TableStore, feeds: Sequence[Feed] = FEEDS) -> Column:
-    """Whether a file belongs to one of ``feeds``, or to no feed, and isn't handled yet."""
-    route, sources = feed_name(), [*(feed.name for feed in feeds), UNKNOWN]
-    return first_true((store.is_unhandled(source), route == source) for source in sources)
+    ids = {entry: delivery_of(entry) for entry in InboxFolder(store.spark, folder).entries()}
+    unfinished = set(store.unhandled(_FINISHED_FOLDERS, set(ids.values()) - {None}))
+    entries = [entry for entry, d in ids.items() if d is None or d in unfinished or entry in touched]
+    _import_inbox(store, InboxFolder(store.spark, folder, entries), options, FEEDS, history)
+    if unfinished:
+        store.publish(handled={_FINISHED_FOLDERS: unfinished})
 
 
 def export_reports(store: TableStore, history: ReportHistory, options: RunOptions) -> None:
@@ -107,65 +112,132 @@ def export_reports(store: TableStore, history: ReportHistory, options: RunOption
     Comparing with the history also catches up on reports of a run that stopped before this step.
     With nothing to append, the history is left alone.
     """
+    key = F.struct(*tables.REPORT_KEY, "status").alias("key")
     published = reports.recent_reports(store.read_or_empty(tables.REPORTS), options.run_time)
-    earlier = history.load()
-    new = published.join(earlier, ["delivery_id", "file_name", "finished_at"], "left_anti")
+    new = published.select("*", key).join(history.load().select(key), "key", "left_anti").drop("key")
     if not new.isEmpty():
-        update_history(history, new, options)
+        row_errors = reports.rejected_row_errors(new, store.read_or_empty(tables.REJECTS))
+        update_history(history, new, row_errors, options)
 
 
-def update_history(history: ReportHistory, new: DataFrame, options: RunOptions) -> None:
-    """Append reports to the history and keep its last 24 hours. Copies stay copies."""
-    history.save(reports.recent_reports(history.load().unionByName(new), options.run_time))
-
-
-def _import_feed(store: TableStore, files: DataFrame, feed: Feed, options: RunOptions) -> None:
-    began = time.monotonic()
-    with temporary_folder(store.spark, feed.name) as folder:
-        staged = stage_feed(files.where(store.is_unhandled(feed.name)), feed, folder)
-        outcomes = sorted(staged.outcomes().collect(), key=lambda outcome: outcome.delivery_id)
-        for some in batched(outcomes, options.deliveries_per_pass):
-            _import_deliveries(store, staged, some, options, began)
+def update_history(history: ReportHistory, new: DataFrame, row_errors: DataFrame, options: RunOptions) -> None:
+    """Append reports and their row errors to the history, and keep its last 24 hours. Copies stay copies."""
+    history.save(
+        reports.recent_reports(history.load().unionByName(new), options.run_time),
+        reports.recent_reports(history.separate_row_errors().unionByName(row_errors), options.run_time),
+    )
 
 
-def _import_deliveries(
+def _import_inbox(
     store: TableStore,
-    staged: StagedFeed,
-    outcomes: Sequence[Row],
+    inbox: InboxFolder | PackedInbox,
     options: RunOptions,
-    began: float,
+    feeds: Sequence[Feed],
+    history: ReportHistory | None,
 ) -> None:
-    spark, feed = store.spark, staged.feed
-    create_missing_tables(store, feed.owned_tables)
-    drafts = Drafts(store, [outcome.delivery_id for outcome in outcomes])
-    judged = literal_frame(spark, [outcome.asDict() for outcome in outcomes], _OUTCOME_SCHEMA)
-    accepted = [Delivery(o.delivery_id, o.complete) for o in outcomes if o.verdict == ACCEPTED]
-    with_rejects = [outcome.delivery_id for outcome in outcomes if outcome.rejected]
-    rejects = staged.rejects().where(F.col("delivery_id").isin(with_rejects))
-    changes, _, _ = concurrently(
-        spark,
-        lambda: draft_sync(drafts, feed, staged.records, accepted, options),
-        lambda: drafts.write_appends(tables.REJECTS, rejects),
-        lambda: drafts.write_appends(tables.DISPOSITIONS, reports.feed_dispositions(staged.files(), judged)),
-    )
-    totals = counters(spark, changes, feed.counters, [delivery.id for delivery in accepted])
-    finished = options.run_time + timedelta(seconds=time.monotonic() - began)
-    runs = judged.join(totals.hint("merge"), "delivery_id", "left").withColumns(
-        {
-            "site_id": F.lit(options.site_id),
-            "started_at": local_timestamp(options.run_time),
-            "finished_at": local_timestamp(finished),
-        }
+    try:
+        present = inbox.deliveries()
+        pending = {feed: store.unhandled(feed.name, present.get(feed.name, [])) for feed in FEEDS}
+        due = {feed: pending[feed] for feed in feeds if pending[feed]}
+        lanes = [partial(_FeedRun(store, feed, options).run, inbox, ids) for feed, ids in due.items()]
+        if UNKNOWN in present or sum(map(len, present.values())) > sum(map(len, pending.values())):
+            lanes.append(lambda: _set_aside(store, inbox.files().where(~_belongs_to(pending))))
+        concurrently(store.spark, *lanes)
+    finally:
+        if history:
+            export_reports(store, history, options)
+
+
+def _belongs_to(deliveries: Mapping[Feed, Sequence[int]]) -> Column:
+    # As text, because ``isin`` makes several calls into the JVM for each id.
+    cases = (
+        f"file_name = '{feed.file_name}' AND delivery_id IN ({', '.join(map(str, ids))})"
+        for feed, ids in deliveries.items()
+        if ids
     )
-    drafts.write_appends(tables.REPORTS, reports.feed_reports(runs, rejects), gather=False)
-    drafts.publish(feed.name)
-    for o in outcomes:
-        _LOG.info("delivery %d, %s: %s (%s)", o.delivery_id, o.file_name, o.status, o.verdict)
-
-
-def _set_aside_unknown(store: TableStore, files: DataFrame) -> None:
-    unknown = unknown_files(files.where(store.is_unhandled(UNKNOWN)))
-    ids = [row.delivery_id for row in unknown.select("delivery_id").distinct().collect()]
-    if ids:
-        folders = store.write(tables.DISPOSITIONS, reports.unknown_dispositions(unknown))
-        store.publish(append={tables.DISPOSITIONS.name: folders}, handled={UNKNOWN: ids})
+    return F.expr(" OR ".join(cases) or "false")
+
+
+def _set_aside(store: TableStore, files: DataFrame) -> None:
+    """Publish a disposition for each of ``files`` that has none yet."""
+    key = F.struct("delivery_id", "file_id", "file_name", "location").alias("key")
+    settled = store.read_or_empty(tables.DISPOSITIONS).select(key)
+    strays = files.select("*", key).join(settled, "key", "left_anti")
+    if not strays.isEmpty():
+        folders = store.write(tables.DISPOSITIONS, reports.stray_dispositions(strays))
+        store.publish(append={tables.DISPOSITIONS.name: folders})
+
+
+class _FeedRun:
+    """One run over the pending deliveries of one kind of feed."""
+
+    def __init__(self, store: TableStore, feed: Feed, options: RunOptions):
+        self._store = store
+        self._feed = feed
+        self._options = options
+        self._began = time.monotonic()
+
+    def run(self, inbox: InboxFolder | PackedInbox, ids: Sequence[int]) -> None:
+        with temporary_folder(self._store.spark, self._feed.name) as scratch:
+            with self._reporting_errors(ids):
+                staged = stage_feed(inbox.read(_belongs_to({self._feed: ids}), scratch), self._feed, scratch)
+                outcomes = sorted(staged.outcomes().collect(), key=lambda outcome: outcome.delivery_id)
+            for some in batched(outcomes, self._options.deliveries_per_pass):
+                drafts = Drafts(self._store, [o.delivery_id for o in some], self._options.bucket_bytes)
+                with self._reporting_errors(drafts.ids):
+                    self._draft(drafts, staged, some, scratch)
+                drafts.publish(self._feed.name)
+                for o in some:
+                    _LOG.info("delivery %d, %s: %s (%s)", o.delivery_id, o.file_name, o.status, o.verdict)
+
+    def _draft(self, drafts: Drafts, staged: StagedFeed, outcomes: Sequence[Row], scratch: str) -> None:
+        spark, feed, delivery_id = self._store.spark, self._feed, F.col("delivery_id")
+        create_missing_tables(self._store, feed.owned_tables)
+
+        def tables_and_reports() -> None:
+            accepted = [Delivery(o.delivery_id, o.complete) for o in outcomes if o.verdict == ACCEPTED]
+            changes = find_changes(drafts, feed, staged.records, accepted, self._options, scratch)
+            counters = {delivery.id: report_counters(feed, changes, delivery.id) for delivery in accepted}
+            runs = [o.asDict() | counters.get(o.delivery_id, {}) for o in outcomes]
+            concurrently(
+                spark,
+                *(partial(drafts.write_snapshots, table) for table in changes),
+                lambda: drafts.write_appends(tables.REPORTS, self._reports(runs), gather=False),
+            )
+
+        def rejects() -> None:
+            ids = [o.delivery_id for o in outcomes if o.rejected]
+            drafts.write_appends(tables.REJECTS, staged.rejects().where(delivery_id.isin(ids)) if ids else None)
+
+        def dispositions() -> None:
+            files = staged.files().where(delivery_id.isin(drafts.ids))
+            succeeded = delivery_id.isin([o.delivery_id for o in outcomes if o.status == SUCCESS])
+            drafts.write_appends(tables.DISPOSITIONS, reports.feed_dispositions(files, succeeded))
+
+        concurrently(spark, tables_and_reports, rejects, dispositions)
+
+    def _reports(self, runs: Iterable[dict]) -> DataFrame:
+        started = self._options.run_time
+        finished = started + timedelta(seconds=time.monotonic() - self._began)
+        schema = ", ".join([_OUTCOME_SCHEMA, *(f"{name} bigint" for name in self._feed.counters)])
+        rows = literal_frame(self._store.spark, [run | {"site_id": self._options.site_id} for run in runs], schema)
+        times = {"started_at": local_timestamp(started), "finished_at": local_timestamp(finished)}
+        return reports.feed_reports(rows.withColumns(times))
+
+    @contextmanager
+    def _reporting_errors(self, ids: Iterable[int]) -> Iterator[None]:
+        """If the block raises, publish a failed report for each delivery but leave it unhandled."""
+        try:
+            yield
+        except Exception as error:
+            failure = {
+                "file_name": self._feed.file_name,
+                "status": FAILED,
+                "verdict": type(error).__name__,
+                "problem": str(error),
+                "traceback": traceback.format_exc(),
+                "products_parsed": 0,
+            }
+            failed = self._reports(failure | {"delivery_id": delivery_id} for delivery_id in ids)
+            self._store.publish(append={tables.REPORTS.name: self._store.write(tables.REPORTS, failed)})
+            raise

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from stockweave import tables
 from stockweave.feeds import Feed
 from stockweave.functions.times import LOCAL_ZONE
-from stockweave.operators.backlog import Delivery, Replay, counters
+from stockweave.operators.backlog import Delivery, Replay, any_complete
 from stockweave.operators.catalog_sync import CATALOG_SYNCS, Catalog, StockBacklog, stock_changes
 from stockweave.operators.keyed_sync import keyed_sync
+from stockweave.operators.ordered import OrderedGroups
 from stockweave.operators.validation import staged_rows
 from stockweave.operators.verdicts import accepted_deliveries
 from stockweave.plans.maintenance import create_missing_tables, trimmed_log_folders
-from stockweave.plans.publishing import Drafts
-from stockweave.session import concurrently
+from stockweave.plans.publishing import Drafts, TableChanges
+from stockweave.session import concurrently, literal_frame
+from stockweave.sources.buckets import BUCKET_BYTES, BucketedTable
 from stockweave.sources.scratch import materialize, temporary_folder
 from stockweave.sources.store import TableStore
 
@@ -29,14 +31,16 @@ class RunOptions:
     """How a run goes about its work.
 
     ``run_time`` dates reports and log entries and sets the retention cutoffs. With
-    ``log_changes``, a stock sync also appends audit entries to ``tables.STOCK_CHANGES``. A backlog
-    longer than ``deliveries_per_pass`` is worked off in several passes over the tables.
+    ``log_changes``, a stock sync adds an entry for each changed quantity to the stock log and, by
+    delivery, to ``tables.STOCK_CHANGES``. A backlog longer than ``deliveries_per_pass`` is worked off
+    in several passes. A table that is rewritten whole is divided into buckets of ``bucket_bytes``.
     """
 
     run_time: datetime = field(default_factory=partial(datetime.now, LOCAL_ZONE))
     site_id: int | None = None
     log_changes: bool = False
     deliveries_per_pass: int = 8
+    bucket_bytes: int = BUCKET_BYTES
 
 
 def sync_table(
@@ -61,24 +65,29 @@ def settle(backlog: StockBacklog, folder: str | None = None) -> StockBacklog:
     return replace(backlog, listings=listings, quantities=quantities)
 
 
-def draft_sync(
+def find_changes(
     drafts: Drafts,
     feed: Feed,
     checked: DataFrame,
     deliveries: Sequence[Delivery],
     options: RunOptions,
-) -> list[DataFrame]:
-    """Draft every table that the accepted ``deliveries`` change, and return each one's changes."""
+    scratch: str,
+) -> list[TableChanges]:
+    """Work out under ``scratch`` what the accepted ``deliveries`` change in each table they sync.
+
+    The stock feed's log is drafted right away; the other tables are for ``Drafts.write_snapshots``.
+    """
     if not deliveries:
         return []
     store = drafts.store
     checked = checked.where(F.col("delivery_id").isin([delivery.id for delivery in deliveries]))
     if feed.target:
-        replay = sync_table(feed, store.read(feed.target), checked, deliveries)
-        return [drafts.write_snapshots(replay)]
+        stored = BucketedTable(store, feed.target)
+        rows = stored.rows if any_complete(deliveries) else stored.read_around(staged_rows(checked))
+        return [TableChanges(stored, sync_table(feed, rows, checked, deliveries), scratch)]
     changes, log = concurrently(
         store.spark,
-        partial(_draft_catalog, drafts, StockBacklog.of(checked, deliveries), options),
+        partial(_catalog_changes, drafts, StockBacklog.of(checked, deliveries), options, scratch),
         partial(trimmed_log_folders, store, options.run_time),
     )
     # The cutoff is the same for the whole run, so the later deliveries find nothing left to trim.
@@ -86,6 +95,10 @@ def draft_sync(
     return changes
 
 
+def report_counters(feed: Feed, changes: Sequence[TableChanges], delivery_id: int) -> dict[str, int]:
+    return {name: sum(table.counts[delivery_id, name] for table in changes) for name in feed.counters}
+
+
 def sync_lines(
     store: TableStore, feed: Feed, lines: DataFrame, options: RunOptions, *, complete: bool
 ) -> DataFrame:
@@ -94,27 +107,42 @@ def sync_lines(
     Deliveries that an earlier call applied are skipped. Returns each applied one's counters.
     """
     create_missing_tables(store, feed.owned_tables)
-    source = feed.lines.name
-    pending = lines.where(store.is_unhandled(source))
-    changes = []
-    with temporary_folder(store.spark, source) as scratch:
-        ids, checked = accepted_deliveries(pending, feed, scratch)
+    spark, source, applied = store.spark, feed.lines.name, []
+    handled = literal_frame(spark, [{"delivery_id": d} for d in store.handled(source)], "delivery_id bigint")
+    with temporary_folder(spark, source) as scratch:
+        ids, checked = accepted_deliveries(lines.join(handled, "delivery_id", "left_anti"), feed, scratch)
         for some in batched(ids, options.deliveries_per_pass):
-            drafts, deliveries = Drafts(store, some), [Delivery(d, complete) for d in some]
-            changes += draft_sync(drafts, feed, checked, deliveries, options)
+            drafts, deliveries = Drafts(store, some, options.bucket_bytes), [Delivery(d, complete) for d in some]
+            changes = find_changes(drafts, feed, checked, deliveries, options, scratch)
+            concurrently(spark, *(partial(drafts.write_snapshots, table) for table in changes))
             drafts.publish(source)
-    return counters(store.spark, changes, feed.counters, ids)
+            applied += [{"delivery_id": d, **report_counters(feed, changes, d)} for d in some]
+    return literal_frame(spark, applied, ", ".join(f"{name} bigint" for name in ("delivery_id", *feed.counters)))
 
 
-def _draft_catalog(drafts: Drafts, backlog: StockBacklog, options: RunOptions) -> list[DataFrame]:
-    spark, catalog = drafts.store.spark, read_catalog(drafts.store)
-    with temporary_folder(spark, "backlog") as folder:
-        backlog = settle(backlog, folder)
-        if options.log_changes:
-            entries = stock_changes(catalog, backlog, options.run_time)
-            drafts.write_appends(tables.STOCK_CHANGES, entries)
+def _catalog_changes(
+    drafts: Drafts, backlog: StockBacklog, options: RunOptions, scratch: str
+) -> list[TableChanges]:
+    store = drafts.store
+    # A single delivery isn't gathered, so its staged records serve as they are.
+    backlog = settle(backlog, scratch) if len(backlog.deliveries) > 1 else backlog
+    catalog = read_catalog(store)
+    if options.log_changes:
+        _draft_log_entries(drafts, stock_changes(catalog, backlog, options.run_time))
+    reachable = catalog.within_reach(backlog)
+
+    def changes(sync: Callable[[Catalog, StockBacklog], Replay]) -> TableChanges:
+        replay = sync(reachable, backlog)
+        return TableChanges(BucketedTable(store, replay.table), replay, scratch)
 
-        def write(sync: Callable[[Catalog, StockBacklog], Replay]) -> DataFrame:
-            return drafts.write_snapshots(sync(catalog, backlog))
+    return concurrently(store.spark, *(partial(changes, sync) for sync in CATALOG_SYNCS))
 
-        return concurrently(spark, *(partial(write, sync) for sync in CATALOG_SYNCS))
+
+def _draft_log_entries(drafts: Drafts, entries: DataFrame) -> None:
+    """Record entries by delivery, and add them to the stock log under the ids after its last."""
+    store = drafts.store
+    written = store.read(tables.STOCK_CHANGES, list(drafts.write_appends(tables.STOCK_CHANGES, entries)))
+    last_id = store.read(tables.STOCK_LOG).agg(F.max("log_id")).first()[0] or 0
+    in_order = OrderedGroups(written, ["entry_type"], ["delivery_id", "product_id", "stock_id"], copies=False)
+    numbered = in_order.numbered("position").withColumn("log_id", F.col("position").cast("bigint") + last_id)
+    drafts.write_appends(tables.STOCK_LOG, numbered, label="delivery_")

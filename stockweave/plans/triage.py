@@ -9,35 +9,37 @@ from pyspark.sql import functions as F
 from stockweave.feeds import FEEDS, Feed
 from stockweave.operators import reports
 from stockweave.operators.validation import is_valid
-from stockweave.operators.verdicts import ACCEPTED, MALFORMED, fatal_keys
+from stockweave.operators.verdicts import ACCEPTED, MALFORMED, SUCCESS, fatal_keys
 from stockweave.plans.imports import StagedFeed, stage_feed
 from stockweave.session import concurrently
 from stockweave.sources.inbox import unknown_files
 from stockweave.sources.scratch import temporary_folder
 from stockweave.sources.store import TableStore
-from stockweave.tables import DISPOSITIONS
+from stockweave.sources.xml_scan import numbered_by_file
+from stockweave.tables import DISPOSITIONS, REJECTS
 
 
 def publish_dispositions(store: TableStore, files: DataFrame) -> None:
     """Publish what an import would do with each XML file."""
 
     def fates(staged: StagedFeed) -> DataFrame:
-        return reports.feed_dispositions(staged.files(), staged.outcomes())
+        judged = staged.files().join(staged.outcomes().select("delivery_id", "status"), "delivery_id")
+        return reports.feed_dispositions(judged, F.col("status") == SUCCESS)
 
-    unknown = reports.unknown_dispositions(unknown_files(files))
+    unknown = reports.stray_dispositions(unknown_files(files))
     with temporary_folder(store.spark, "triage") as scratch:
         written = store.write(DISPOSITIONS, _per_feed(files, fates, scratch).unionByName(unknown))
     store.publish(replace={DISPOSITIONS.name: written})
 
 
-def arrival_reports(files: DataFrame, scratch: str | None = None) -> DataFrame:
-    """One report per feed, without counters, dated by when its last file arrived."""
-
-    def report(staged: StagedFeed) -> DataFrame:
-        times = dict.fromkeys(("started_at", "finished_at"), F.col("modified_at"))
-        return reports.feed_reports(staged.outcomes().withColumns(times), staged.rejects())
-
-    return _per_feed(files, report, scratch)
+def arrival_reports(files: DataFrame, scratch: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """One report per feed, without counters and dated by its last file, and all their row errors."""
+    staged = _staged_feeds(files, scratch)
+    times = dict.fromkeys(("started_at", "finished_at"), F.col("modified_at"))
+    outcomes = reduce(DataFrame.unionByName, map(StagedFeed.outcomes, staged))
+    rejects = reduce(DataFrame.union, (feed.rejects().select(REJECTS.columns) for feed in staged))
+    arrived = reports.feed_reports(outcomes.withColumns(times))
+    return arrived, reports.rejected_row_errors(arrived, rejects)
 
 
 def withheld_feeds(files: DataFrame, scratch: str | None = None) -> DataFrame:
@@ -64,7 +66,8 @@ def fatal_faults(files: DataFrame, scratch: str | None = None) -> DataFrame:
         ill_formed = staged.documents.where(F.col("header.problem").isNotNull()).select(
             "delivery_id", F.lit(MALFORMED).alias("fault"), "file_id", "header.problem"
         )
-        found = fatal_keys(staged.records, staged.feed).unionByName(ill_formed, allowMissingColumns=True)
+        records = numbered_by_file(staged.records, staged.documents)
+        found = fatal_keys(records, staged.feed).unionByName(ill_formed, allowMissingColumns=True)
         return found.select(F.lit(staged.feed.file_name).alias("file_name"), "*")
 
     return _per_feed(files, faults, scratch)
@@ -82,10 +85,9 @@ def file_counts(files: DataFrame, scratch: str | None = None) -> DataFrame:
 
 
 def _per_feed(files: DataFrame, rows_of: Callable[[StagedFeed], DataFrame], scratch: str | None) -> DataFrame:
-    """Stage the kinds of feed side by side under ``scratch``, and put their rows in one table."""
+    return reduce(DataFrame.unionByName, map(rows_of, _staged_feeds(files, scratch)))
 
-    def rows(feed: Feed) -> DataFrame:
-        return rows_of(stage_feed(files, feed, scratch))
 
-    per_feed = concurrently(files.sparkSession, *(partial(rows, feed) for feed in FEEDS))
-    return reduce(DataFrame.unionByName, per_feed)
+def _staged_feeds(files: DataFrame, scratch: str | None) -> list[StagedFeed]:
+    """Stage the kinds of feed side by side under ``scratch``."""
+    return concurrently(files.sparkSession, *(partial(stage_feed, files, feed, scratch) for feed in FEEDS))

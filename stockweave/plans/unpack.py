@@ -13,7 +13,7 @@ from stockweave.sources.scratch import materialize, temporary_folder
 from stockweave.sources.store import TableStore
 from stockweave.sources.xml_scan import scan_inbox
 
-_FILE = ["delivery_id", "file_id"]
+_DOCUMENT = ["delivery_id", "file_id", "part_no"]
 
 
 def publish_lines(store: TableStore, files: DataFrame) -> None:
@@ -32,12 +32,13 @@ def unpacked_lines(files: DataFrame, feed: Feed, scratch: str | None = None) ->
 
     A delivery with an ill-formed file gives no records: the rest would pass for the whole export.
     """
-    scanned = materialize(scan_inbox(files, feed), scratch)
+    part_no = F.coalesce("part.number", F.lit(0))
+    scanned = materialize(scan_inbox(files, feed).withColumn("part_no", part_no), scratch)
     broken = scanned.where(F.col("header.problem").isNotNull()).select("delivery_id").distinct()
-    sizes = scanned.groupBy("file_name", *_FILE).agg(F.count("record_no").alias("records"))
+    sizes = scanned.groupBy("file_name", *_DOCUMENT).agg(F.count("record_no").alias("records"))
     sound = materialize(sizes.join(broken, "delivery_id", "left_anti"), scratch)
-    in_order = OrderedGroups(sound, ["file_name"], _FILE, copies=False)
-    offsets = in_order.preceding(sums={"offset": F.col("records")}).select(*_FILE, "offset")
+    in_order = OrderedGroups(sound, ["file_name"], _DOCUMENT, copies=False)
+    offsets = in_order.preceding(sums={"offset": F.col("records")}).select(*_DOCUMENT, "offset")
     line_id = F.coalesce("offset", F.lit(0)) + F.col("record_no") - FIRST_RECORD_NO + 1
-    records = lookup(scanned.where(F.col("record_no").isNotNull()), offsets, _FILE, "inner")
+    records = lookup(scanned.where(F.col("record_no").isNotNull()), offsets, _DOCUMENT, "inner")
     return feed.lines.conform(records.withColumn("line_id", line_id))

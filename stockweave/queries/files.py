@@ -53,19 +53,22 @@ def file_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store()
     triage.publish_dispositions(store, snapshot.read(FEED_FILES))
-    return store.read(DISPOSITIONS)
+    return store.read(DISPOSITIONS).drop("location")
 
 
 def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feed's report would say: status, export date, counts, and first and fatal error."""
-    return triage.arrival_reports(_files(spark, data_dir)).select(
+    reports, row_errors = triage.arrival_reports(_files(spark, data_dir))
+    first = F.min(F.struct("file_id", "line_no")).line_no.alias("first_rejected_record")
+    feed = ["delivery_id", "file_name"]
+    return reports.join(row_errors.groupBy(feed).agg(first), feed, "left").select(
         "delivery_id",
         "file_name",
         "status",
         "info_update_date",
         "products_parsed",
         "rejected",
-        F.get("row_errors", 0).line_no.alias("first_rejected_record"),
+        "first_rejected_record",
         "fatal_error.error_type",
     )
 

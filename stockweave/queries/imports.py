@@ -12,7 +12,7 @@ from stockweave.plans.audit import feed_totals
 from stockweave.plans.imports import run_import
 from stockweave.plans.maintenance import backup_of, initialize_tables
 from stockweave.plans.mirror import changes_between
-from stockweave.queries.snapshot import AS_OF, Snapshot
+from stockweave.queries.snapshot import Snapshot, as_of
 from stockweave.sources.store import TableStore
 
 
@@ -68,5 +68,5 @@ def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def _imported(spark: SparkSession, data_dir: str, feed: Feed) -> TableStore:
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store(*tables.SHOP_TABLES)
-    run_import(store, snapshot.path(tables.FEED_FILES), AS_OF, feeds=[feed])
+    run_import(store, snapshot.path(tables.FEED_FILES), as_of(spark), feeds=[feed])
     return store

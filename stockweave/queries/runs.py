@@ -1,17 +1,20 @@
-"""Questions about the run reports gathered from many shops."""
+"""Questions about run reports: those gathered from many shops, and those of the store's own imports."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.analytics import run_history
 from stockweave.functions.times import instant_micros, local_clock, report_time
-from stockweave.operators.reports import recent_reports
-from stockweave.queries.snapshot import AS_OF, Snapshot
-from stockweave.tables import REPORT_ARCHIVE
+from stockweave.operators.reports import listed_row_errors, recent_reports, rejected_row_errors, with_report_ids
+from stockweave.queries.snapshot import Snapshot, as_of
+from stockweave.sources.store import MissingTable
+from stockweave.tables import REJECTS, REPORT_ARCHIVE, REPORTS
 
 
 def report_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that a history keeps: those of the last 24 hours."""
-    kept = recent_reports(_reports(spark, data_dir), AS_OF.run_time)
+    kept = recent_reports(_reports(spark, data_dir), as_of(spark).run_time)
     return kept.select("report_id", "site_id", "file_name", "status", "finished_at", "products_parsed")
 
 
@@ -41,7 +44,11 @@ def stale_feed_imports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of row error, and how widespread each is."""
-    return run_history.error_patterns(_reports(spark, data_dir))
+    snapshot, reports = Snapshot(spark, data_dir), _reports(spark, data_dir)
+    row_errors = listed_row_errors(reports)
+    if REJECTS in snapshot:
+        row_errors = row_errors.union(rejected_row_errors(reports, snapshot.read(REJECTS)))
+    return run_history.error_patterns(row_errors)
 
 
 def import_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +62,9 @@ def suspicious_import_detection(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Snapshot(spark, data_dir).read(REPORT_ARCHIVE)
+    snapshot = Snapshot(spark, data_dir)
+    sources = (REPORT_ARCHIVE, REPORTS.conform), (REPORTS, with_report_ids)
+    found = [complete(snapshot.read(table)) for table, complete in sources if table in snapshot]
+    if not found:
+        raise MissingTable(f"{data_dir} has neither {REPORT_ARCHIVE.name} nor {REPORTS.name}")
+    return reduce(DataFrame.union, found)

@@ -7,20 +7,29 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.feeds import FEEDS, STOCK_FEED, Feed
+from stockweave.functions.times import as_local
 from stockweave.operators.backlog import Delivery, Replay
 from stockweave.operators.catalog_sync import Catalog, StockBacklog, sync_stock_rows
 from stockweave.operators.validation import check_records
 from stockweave.operators.verdicts import accepted_deliveries
 from stockweave.plans.syncs import RunOptions, settle, sync_table
 from stockweave.session import spread
+from stockweave.sources.filesystem import FileSystem
 from stockweave.sources.scratch import new_folder
 from stockweave.sources.store import TableStore
 from stockweave.tables import CATALOG_TABLES, Table
 
-# Queries run as of a fixed moment, so that they give the same answer whenever they are asked.
+# Unless this session setting names another ISO time, queries run as of a fixed moment, so that they
+# give the same answer whenever they are asked.
+RUN_TIME_SETTING = "stockweave.runTime"
 AS_OF = RunOptions(run_time=datetime(2025, 2, 1))
 
 
+def as_of(spark: SparkSession) -> RunOptions:
+    chosen = spark.conf.get(RUN_TIME_SETTING, None)
+    return RunOptions(as_local(datetime.fromisoformat(chosen))) if chosen else AS_OF
+
+
 class Snapshot:
     """The tables under ``data_dir``: those published there, and any ``<table>.parquet``."""
 
@@ -29,6 +38,9 @@ class Snapshot:
         self._data_dir = str(data_dir).rstrip("/")
         self._published = TableStore(spark, self._data_dir)
 
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self._published or FileSystem(self.spark, self._data_dir).exists(self.path(table))
+
     def path(self, table: Table) -> str:
         return f"{self._data_dir}/{table.name}.parquet"
 

@@ -1,22 +1,19 @@
 """Questions about the stock log."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.analytics import stock_history, stock_models
 from stockweave.plans.maintenance import trim_stock_log
-from stockweave.queries.snapshot import AS_OF, Snapshot
+from stockweave.queries.snapshot import Snapshot, as_of
 from stockweave.tables import STOCK_LOG, STOCK_ROWS
 
-# Models are shown against the last four weeks, which they don't get to learn from.
-_CUTOFF = AS_OF.run_time.date() - timedelta(days=stock_models.HORIZON_DAYS)
-
 
 def stock_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as published after trimming it to one calendar year."""
     store = Snapshot(spark, data_dir).store(STOCK_LOG)
-    trim_stock_log(store, AS_OF.run_time)
+    trim_stock_log(store, as_of(spark).run_time)
     return store.read(STOCK_LOG)
 
 
@@ -53,12 +50,17 @@ def busiest_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_outflow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of each warehouse's daily outflow, forecast and actual."""
-    return stock_models.outflow_forecast(_log(spark, data_dir), _CUTOFF)
+    return stock_models.outflow_forecast(_log(spark, data_dir), _cutoff(spark))
 
 
 def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that a SKU runs out in a warehouse within four weeks, and whether it did."""
-    return stock_models.stockout_risk(_log(spark, data_dir), _CUTOFF)
+    return stock_models.stockout_risk(_log(spark, data_dir), _cutoff(spark))
+
+
+def _cutoff(spark: SparkSession) -> date:
+    """Models are shown against the last four weeks, which they don't get to learn from."""
+    return as_of(spark).run_time.date() - timedelta(days=stock_models.HORIZON_DAYS)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

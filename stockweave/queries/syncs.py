@@ -12,14 +12,14 @@ from stockweave.operators.backlog import counters
 from stockweave.operators.validation import staged_entries
 from stockweave.plans.publishing import publish_replay
 from stockweave.plans.syncs import settle, sync_lines
-from stockweave.queries.snapshot import AS_OF, Snapshot
+from stockweave.queries.snapshot import Snapshot, as_of
 
 
 def first_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse price table built from nothing out of a backlog of deliveries."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store()
-    sync_lines(store, WAREHOUSE_FEED, snapshot.lines(WAREHOUSE_FEED), AS_OF, complete=False)
+    sync_lines(store, WAREHOUSE_FEED, snapshot.lines(WAREHOUSE_FEED), as_of(spark), complete=False)
     return store.read(tables.WAREHOUSE_PRICES)
 
 
@@ -28,7 +28,7 @@ def sync_product_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store(tables.PRODUCT_FLAGS)
     replay = snapshot.table_sync(FLAG_FEED, complete=True)
-    return publish_replay(store, FLAG_FEED.lines.name, replay, with_rows=True).select(
+    return publish_replay(store, FLAG_FEED.lines.name, replay).select(
         "delivery_id",
         F.coalesce("after.id_1c", "before.id_1c").alias("id_1c"),
         F.col("step").alias("change_type"),
@@ -42,7 +42,7 @@ def sync_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store(tables.WAREHOUSE_PRICES)
     rows_before = store.read(tables.WAREHOUSE_PRICES).count()
-    done = sync_lines(store, WAREHOUSE_FEED, snapshot.lines(WAREHOUSE_FEED), AS_OF, complete=True)
+    done = sync_lines(store, WAREHOUSE_FEED, snapshot.lines(WAREHOUSE_FEED), as_of(spark), complete=True)
     inserted, updated, deleted = map(F.col, tables.TABLE_COUNTERS)
     # This window sees one row per delivery.
     rows_after = rows_before + F.sum(inserted - deleted).over(Window.orderBy("delivery_id"))
@@ -104,7 +104,7 @@ def stock_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store()
     backlog = settle(snapshot.backlog(complete=False))
-    entries = catalog_sync.stock_changes(snapshot.catalog(), backlog, AS_OF.run_time)
+    entries = catalog_sync.stock_changes(snapshot.catalog(), backlog, as_of(spark).run_time)
     store.publish(append={tables.STOCK_CHANGES.name: store.write(tables.STOCK_CHANGES, entries)})
     return store.read(tables.STOCK_CHANGES)
 

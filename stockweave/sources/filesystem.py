@@ -4,9 +4,10 @@ They go through Hadoop's file system layer, so they reach every location that Sp
 with the same credentials.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,11 @@ def input_files(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(uris, as_strings).toDF(), spark).toDF("uri")
 
 
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which would take some characters in it for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The file system that holds ``location``."""
 
@@ -33,6 +39,12 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_empty_file(self, path: str) -> bool:
+        if not self.exists(path):
+            return False
+        status = self._fs.getFileStatus(self._path(path))
+        return status.isFile() and status.getLen() == 0
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's direct children; none if it doesn't exist."""
         if not self.exists(folder):
@@ -47,20 +59,19 @@ class FileSystem:
         return self._fs.getFileStatus(self._path(path)).getModificationTime()
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, or give it new content."""
+        with closing(self._fs.create(self._path(path), True)) as stream:
+            stream.write(text.encode())
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all. Never replaces one."""
         draft = self._path(f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             self._fs.delete(draft, False)
             raise FileExistsError(path)

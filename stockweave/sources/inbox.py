@@ -1,6 +1,6 @@
 """The inbox as a table of XML documents.
 
-An inbox folder may hold files in these places::
+An inbox folder is laid out like this::
 
     <delivery_id>/warehouses.xml                a feed that is one document
     <delivery_id>/warehouses.xml/<file_id>.xml  one of several documents of a large feed
@@ -9,10 +9,16 @@ An inbox folder may hold files in these places::
 
 A loose file is a delivery of its own, whose id is its modification time in milliseconds. Spark
 skips names that start with ``_`` or ``.``, so producers upload under such a name and rename.
+
+No other XML file is passed over, since a complete export that lacked a part would delete that part's
+rows. Anywhere within a delivery, a file belongs to the first ``*.xml`` name on its path, whatever it
+is called itself, and comes after the numbered ones. A file in a folder that is no delivery goes by its
+whole path, and so belongs to no feed.
 """
 
 import re
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +26,7 @@ from pyspark.sql import functions as F
 from stockweave.feeds import FEEDS, UNKNOWN
 from stockweave.functions.times import local_clock
 from stockweave.session import estimated_bytes, literal_frame
-from stockweave.sources.filesystem import FileSystem, input_files
+from stockweave.sources.filesystem import FileSystem, input_files, literal_path
 from stockweave.sources.xml_split import split_files
 from stockweave.tables import DOCUMENTS, FEED_FILES
 
@@ -28,31 +34,25 @@ from stockweave.tables import DOCUMENTS, FEED_FILES
 SMALL_FILE_BYTES = 8 * 2**20
 LARGE_FILE_BYTES = 128 * 2**20
 
-_LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.xml"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _UNREAD_SCHEMA = "location string, modified_millis bigint, size bigint"
 _SCHEME_AND_HOST = "^[^:/]+:(?://[^/]*)?"
 _ID = "(-?[0-9]{1,19})"
-_LAYOUT = rf"^(?:{_ID}/(?:{_ID}/)?|(?=[^/]+\z))([^/]+)(?:/{_ID}\.xml)?\z"
-
+_LAYOUT = rf"^(?:[^/]+/(?:{_ID}/)?)?[^/]+\.xml(?:/{_ID}\.xml)?\z"
+_XML_NAME = r"(?:^|/)([^/]*\.xml)(?:/|\z)"
+_FIRST_UNNUMBERED_FILE = 2**62
 
-def open_inbox(
-    spark: SparkSession, location: str, wanted: Column | bool = True, scratch: str | None = None
-) -> DataFrame:
-    """The ``DOCUMENTS`` of a folder of XML files, or of a ``.parquet`` table they are packed in.
 
-    See :meth:`InboxFolder.read` for ``wanted`` and ``scratch``.
-    """
-    if location.rstrip("/").endswith(".parquet"):
-        packed = spark.read.schema(FEED_FILES.schema).parquet(location)
-        return DOCUMENTS.conform(packed.where(F.lit(wanted)))
-    return InboxFolder(spark, location).read(wanted, scratch)
+def open_inbox(spark: SparkSession, location: str) -> "PackedInbox | InboxFolder":
+    """A folder of XML files, or a ``.parquet`` table that they are packed in."""
+    kind = PackedInbox if location.rstrip("/").endswith(".parquet") else InboxFolder
+    return kind(spark, location)
 
 
 def feed_name() -> Column:
     """The feed that a file's exact name stands for, or ``unknown``."""
-    name = F.col("file_name")
-    return F.coalesce(*(F.when(name == feed.file_name, feed.name) for feed in FEEDS), F.lit(UNKNOWN))
+    cases = " ".join(f"WHEN '{feed.file_name}' THEN '{feed.name}'" for feed in FEEDS)
+    return F.expr(f"CASE file_name {cases} ELSE '{UNKNOWN}' END")
 
 
 def route(files: DataFrame) -> DataFrame:
@@ -65,27 +65,64 @@ def unknown_files(files: DataFrame) -> DataFrame:
     return route(files).where(F.col("feed") == UNKNOWN)
 
 
+def delivery_of(entry: str) -> int | None:
+    """The delivery that a name at the top of an inbox folder stands for, if any."""
+    return int(entry) if re.fullmatch(_ID, entry) and abs(int(entry)) < 2**63 else None
+
+
+class PackedInbox:
+    """A table of ``FEED_FILES``, with the methods of :class:`InboxFolder`."""
+
+    def __init__(self, spark: SparkSession, table: str):
+        self._documents = DOCUMENTS.conform(spark.read.schema(FEED_FILES.schema).parquet(table))
+
+    def deliveries(self) -> dict[str, list[int]]:
+        return dict(self.files().groupBy("feed").agg(_feed_deliveries()).collect())
+
+    def files(self) -> DataFrame:
+        return route(self._documents.drop("xml_bytes", "part"))
+
+    def read(self, wanted: Column | bool = True, scratch: str | None = None) -> DataFrame:
+        return self._documents.where(F.lit(wanted))
+
+
 class InboxFolder:
-    """A folder of XML files. It is listed once, when it is first read.
+    """A folder of XML files, or just some ``entries`` at its top. It is listed once, when first used.
 
     All columns but the content come from file metadata, so filters on them skip whole files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, entries: Sequence[str] = ("",)):
         self._spark = spark
         self._files = FileSystem(spark, folder)
         self._folder = self._files.qualified(folder)
+        self._paths = [literal_path(f"{self._folder}/{entry}") for entry in entries]
+
+    def entries(self) -> list[str]:
+        """The names at the top of the folder, which takes no listing of what is below them."""
+        return [name for name in self._files.names(self._folder) if not name.startswith(("_", "."))]
+
+    def deliveries(self) -> dict[str, list[int]]:
+        """The deliveries of each feed that has files. Files of no feed show as a bare ``unknown``."""
+        return {row.feed: row.deliveries for row in self._survey}
+
+    def files(self) -> DataFrame:
+        """Every XML file with its ``feed``, unread. Spark tells neither size nor time of an empty one."""
+        known = self._sightings.groupBy("location").agg(
+            F.max("modified_millis").alias("modified_millis"), F.max("size").alias("size")
+        )
+        return route(_with_file_columns(known))
 
     def read(self, wanted: Column | bool = True, scratch: str | None = None) -> DataFrame:
-        """The ``DOCUMENTS`` of the files whose ids, name and time are ``wanted``.
+        """The ``DOCUMENTS`` of the files whose ids and name are ``wanted``.
 
         Empty files are included. Large ones are cut into parts right away, under ``scratch``.
         """
         wanted, size = F.lit(wanted), F.col("size")
         whole = _with_file_columns(self._found.where(size <= self._whole_file_limit)).where(wanted)
-        if not self._unread:
+        if not any(row.unread for row in self._survey):
             return DOCUMENTS.conform(whole)
-        unread = self._unread_files().where(wanted)
+        unread = self._unread_files(wanted)
         is_large_feed = (size > 0) & (feed_name() != UNKNOWN)
         blank = unread.where(~is_large_feed).withColumn("xml_bytes", F.lit(b""))
         documents = DOCUMENTS.conform(whole).union(DOCUMENTS.conform(blank))
@@ -97,20 +134,15 @@ class InboxFolder:
         return documents
 
     def arrivals(self) -> DataFrame:
-        """A stream of the ``delivery_id`` of each file that arrives."""
+        """A stream of the top ``entry`` of each file that arrives, unless it is empty or overwritten."""
         reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         # Files keep their old times when a delivery is renamed into place, so age must not count.
-        scan = reader.options(**_LISTING, maxFileAge="36500d").load(self._folder)
-        return _with_file_columns(self._located(scan)).select("delivery_id")
-
-    def newest_delivery(self, arrived: DataFrame) -> int | None:
-        """The newest delivery in a batch of :meth:`arrivals`, which never shows an empty file."""
-        empty = self._unread_files().where(F.col("size") == 0)
-        return arrived.union(empty.select("delivery_id")).agg(F.max("delivery_id")).first()[0]
+        scan = reader.load(literal_path(self._folder), recursiveFileLookup=True, maxFileAge="36500d")
+        return self._located(scan).select(F.substring_index("location", "/", 1).alias("entry"))
 
     @cached_property
     def _scan(self) -> DataFrame:
-        return self._spark.read.format("binaryFile").options(**_LISTING).load(self._folder)
+        return self._spark.read.load(self._paths, "binaryFile", recursiveFileLookup=True)
 
     @cached_property
     def _whole_file_limit(self) -> int:
@@ -122,26 +154,36 @@ class InboxFolder:
         return self._located(self._scan)
 
     @cached_property
-    def _unread(self) -> list[dict]:
-        """The files that are too large for a row, and the empty ones, for which Spark gives none."""
-        listed = input_files(self._scan).select(self._relative(F.col("uri")).alias("location"))
-        unread = (
-            listed.unionByName(self._found.drop("xml_bytes"), allowMissingColumns=True)
-            .groupBy("location")
-            .agg(F.max("modified_millis"), F.coalesce(F.max("size"), F.lit(0)).alias("size"))
-            .where(~F.col("size").between(1, self._whole_file_limit))
-        )
-        return [
+    def _sightings(self) -> DataFrame:
+        """A row without a ``size`` for each listed file, and one with it for each that isn't empty."""
+        location = self._relative(F.col("uri"))
+        # An empty loose feed needs its time all the same, as that is its id.
+        millis = F.lit(None).cast("bigint")
+        for feed in FEEDS:
+            if self._files.is_empty_file(path := f"{self._folder}/{feed.file_name}"):
+                millis = F.when(location == feed.file_name, self._files.modified_millis(path)).otherwise(millis)
+        listed = input_files(self._scan).select(location.alias("location"), millis.alias("modified_millis"))
+        return listed.unionByName(self._found.drop("xml_bytes"), allowMissingColumns=True)
+
+    @cached_property
+    def _survey(self) -> list:
+        """Per feed, its ``deliveries`` and how many files are ``unread``: empty, or too large for a row."""
+        unread = F.expr(f"count_if(size IS NULL) - count_if(size <= {self._whole_file_limit}) AS unread")
+        feeds = route(_with_file_columns(self._sightings)).groupBy("feed")
+        return feeds.agg(_feed_deliveries(), unread).collect()
+
+    def _unread_files(self, wanted: Column) -> DataFrame:
+        size = F.coalesce("size", F.lit(0))
+        unread = self.files().where(wanted & ~size.between(1, self._whole_file_limit))
+        rows = [
             {
                 "location": location,
                 "modified_millis": millis or self._files.modified_millis(f"{self._folder}/{location}"),
-                "size": size,
+                "size": length,
             }
-            for location, millis, size in unread.collect()
+            for location, millis, length in unread.select("location", "modified_millis", size).collect()
         ]
-
-    def _unread_files(self) -> DataFrame:
-        return _with_file_columns(literal_frame(self._spark, self._unread, _UNREAD_SCHEMA))
+        return _with_file_columns(literal_frame(self._spark, rows, _UNREAD_SCHEMA))
 
     def _located(self, scan: DataFrame) -> DataFrame:
         return scan.select(
@@ -159,18 +201,29 @@ class InboxFolder:
         return F.substr(decoded, F.lit(len(inbox) + 2))
 
 
+def _feed_deliveries() -> Column:
+    return F.expr(f"collect_set(delivery_id) FILTER (WHERE feed != '{UNKNOWN}') AS deliveries")
+
+
 def _with_file_columns(located: DataFrame) -> DataFrame:
-    """Keep the files whose ``location`` fits the layout, and add what it says about them."""
-
-    def number(group: int) -> Column:
-        return F.regexp_extract("location", _LAYOUT, group).try_cast("bigint")
-
-    millis = F.col("modified_millis")
-    return located.where(F.col("location").rlike(_LAYOUT)).withColumns(
-        {
-            "file_id": F.coalesce(number(2), number(4), F.lit(0)),
-            "delivery_id": F.coalesce(number(1), millis),
-            "file_name": F.regexp_extract("location", _LAYOUT, 3),
-            "modified_at": local_clock(millis * 1000),
-        }
-    )
+    """Keep the files that have an XML name on their path, and add what their ``location`` says."""
+    return located.where(F.col("location").rlike(_XML_NAME)).withColumns(_file_columns())
+
+
+@cache
+def _file_columns() -> dict[str, Column]:
+    location, millis = F.col("location"), F.col("modified_millis")
+
+    def number(pattern: str, group: int = 1) -> Column:
+        return F.regexp_extract(location, pattern, group).try_cast("bigint")
+
+    folder_id, xml_name = number(f"^{_ID}/"), F.regexp_extract(location, _XML_NAME, 1)
+    unnumbered = F.pmod(F.xxhash64(location), F.lit(_FIRST_UNNUMBERED_FILE)) + _FIRST_UNNUMBERED_FILE
+    numbered = F.coalesce(number(_LAYOUT), number(_LAYOUT, 2), F.lit(0))
+    path_to_name = F.regexp_extract(location, r"(?s)^(.*?\.xml)(?:/|\z)", 1)
+    return {
+        "file_id": F.when(location.rlike(_LAYOUT), numbered).otherwise(unnumbered),
+        "delivery_id": F.coalesce(folder_id, millis),
+        "file_name": F.when(folder_id.isNotNull(), xml_name).otherwise(path_to_name),
+        "modified_at": local_clock(millis * 1000),
+    }

@@ -3,6 +3,10 @@
 Parquet has no transactions, so a job writes new folders that nobody reads yet and then adds one
 numbered JSON manifest that lists the folders of every table. Readers follow the newest manifest.
 A job that dies before its manifest has changed nothing, and published files are never touched.
+
+Manifests also keep the ledger of handled deliveries. Each carries on the open page of the one before.
+A full page stays behind in the manifest that filled it, and later ones point there, so the ledger is
+complete while a manifest stays small.
 """
 
 import bisect
@@ -10,7 +14,7 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +27,10 @@ from stockweave.tables import Table
 # The folders that make up each of some tables, by table name.
 Folders = Mapping[str, Sequence[str]]
 
-# A manifest lists this many of a source's newest deliveries. All older ones count as handled.
-REMEMBERED_DELIVERIES = 1000
+LEDGER_PAGE_SIZE = 1000
 
 _PART = "part"
+_PUBLICATION_SCHEMA = "tables map<string, array<string>>, added map<string, array<bigint>>"
 
 
 class MissingTable(LookupError):
@@ -49,9 +53,9 @@ class TableStore:
         self._lock = threading.Lock()
         self.root = self._files.qualified(root)
         self.version = self._newest_version() if version is None else version
-        self._manifest = {"tables": {}, "handled": {}}
+        self._manifest = {"tables": {}, "handled": {}, "full_pages": {}}
         if self.version:
-            self._manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
+            self._manifest |= self._read_manifest(self.version)
 
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
@@ -67,15 +71,28 @@ class TableStore:
         return list(self._manifest["tables"][name])
 
     def handled(self, source: str) -> list[int]:
-        """The newest deliveries of ``source`` whose outcome is published, in order."""
-        return list(self._manifest["handled"].get(source, []))
+        """All deliveries of ``source`` whose outcome is published, in order."""
+        return sorted(set(chain(*self._ledger_pages(source, lambda lowest, highest: True))))
+
+    def unhandled(self, source: str, deliveries: Iterable[int]) -> list[int]:
+        """Those of some deliveries that ``source`` has yet to handle, in order."""
+        asked = sorted(deliveries)
+
+        def spans_some(lowest: int, highest: int) -> bool:
+            return bisect.bisect_left(asked, lowest) < bisect.bisect_right(asked, highest)
+
+        pending = set(asked)
+        for page in self._ledger_pages(source, spans_some):
+            pending.difference_update(page)
+        return sorted(pending)
 
-    def is_unhandled(self, source: str) -> Column:
-        """Whether a row's ``delivery_id`` is still to be handled for ``source``."""
-        ids = self.handled(source)
-        # As text, because ``isin`` makes several calls into the JVM for each id.
-        unlisted = F.expr(f"delivery_id NOT IN ({', '.join(map(str, ids))})" if ids else "true")
-        return unlisted if len(ids) < REMEMBERED_DELIVERIES else unlisted & (F.col("delivery_id") > ids[0])
+    def publications(self) -> DataFrame:
+        """Each handled ``source`` and ``delivery_id``, with the folders of all ``tables`` right after it."""
+        reader = self.spark.read.schema(_PUBLICATION_SCHEMA)
+        manifests = reader.json([f"{self.root}/manifests"] if self.version else [])
+        visible = manifests.where(F.col("_metadata.file_name") <= _manifest_name(self.version))
+        added = visible.select("tables", F.explode("added").alias("source", "ids"))
+        return added.select("source", F.explode("ids").alias("delivery_id"), "tables")
 
     def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
         """A published table, or just the given folders of it."""
@@ -124,9 +141,13 @@ class TableStore:
                 manifest["tables"][name] = list(folders)
             for name, folders in (append or {}).items():
                 manifest["tables"].setdefault(name, []).extend(folders)
-            for source, deliveries in (handled or {}).items():
-                ids = sorted({*self.handled(source), *deliveries})
-                manifest["handled"][source] = ids[-REMEMBERED_DELIVERIES:]
+            manifest["added"] = {source: sorted(ids) for source, ids in (handled or {}).items()}
+            for source, deliveries in manifest["added"].items():
+                page = manifest["handled"].get(source, [])
+                if len(page) >= LEDGER_PAGE_SIZE:
+                    manifest["full_pages"].setdefault(source, []).append([self.version, page[0], page[-1]])
+                    page = []
+                manifest["handled"][source] = sorted({*page, *deliveries})
             try:
                 self._files.create_text(self._manifest_path(self.version + 1), json.dumps(manifest))
             except FileExistsError as taken:
@@ -148,8 +169,18 @@ class TableStore:
     def _new_folder(self, table: Table) -> str:
         return f"{self.root}/data/{table.name}/{uuid.uuid4().hex}"
 
+    def _ledger_pages(self, source: str, is_wanted: Callable[[int, int], bool]) -> Iterator[list[int]]:
+        """The open page, and the full ones that are wanted for their lowest and highest id."""
+        yield self._manifest["handled"].get(source, [])
+        for version, lowest, highest in self._manifest["full_pages"].get(source, []):
+            if is_wanted(lowest, highest):
+                yield self._read_manifest(version)["handled"][source]
+
+    def _read_manifest(self, version: int) -> dict:
+        return json.loads(self._files.read_text(self._manifest_path(version)))
+
     def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/manifests/{version:010d}.json"
+        return f"{self.root}/manifests/{_manifest_name(version)}"
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so the newest is found without listing them all."""
@@ -169,6 +200,10 @@ def part_of(folder: str) -> str | None:
     return value if label == _PART else None
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _written_folder(folder: str) -> str:
     """The folder of the write that made ``folder``: its parent if it is a part, else itself."""
     return folder.rpartition("/")[0] if part_of(folder) else folder

@@ -19,7 +19,7 @@ _DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?encoding\s*=\s*["']([A-Za-z][
 
 
 def read_document(
-    content: memoryview, names: Collection[str]
+    content: memoryview, names: Collection[str], lines_before: int = 0
 ) -> tuple[str | None, Iterable[Element]]:
     """A document's :func:`syntax_problem` and, only if it has none, its :func:`elements`."""
     # The tree builder renames what has a namespace, and refuses a few documents that are sound.
@@ -27,18 +27,25 @@ def read_document(
         with suppress(ParseError, LookupError, ValueError):
             root = fromstringlist(_chunks(content))
             return None, [element for element in root.iter() if element.tag in names]
-    problem = syntax_problem(content)
+    problem = syntax_problem(content, lines_before)
     return problem, () if problem else elements(content, names)
 
 
-def syntax_problem(content: memoryview) -> str | None:
-    """Why ``content`` is not exactly one well-formed document, or None if it is."""
+def syntax_problem(content: memoryview, lines_before: int = 0) -> str | None:
+    """Why ``content`` is not exactly one well-formed document, or None if it is.
+
+    For a part of a file, ``lines_before`` makes the line of the problem that of the file.
+    """
     parser = expat.ParserCreate()
     try:
         for chunk in _chunks(content):
             parser.Parse(chunk)
         parser.Parse(b"", True)
-    except (expat.ExpatError, LookupError, ValueError) as problem:
+    except expat.ExpatError as problem:
+        return f"{expat.ErrorString(problem.code)}: line {lines_before + problem.lineno}"
+    except UnicodeDecodeError:
+        return "the document is not in its declared encoding"
+    except (LookupError, ValueError) as problem:
         return str(problem)
     return None
 

@@ -7,18 +7,19 @@ carried over to the result.
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import count, islice
+from itertools import islice
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockweave.feeds import FIRST_RECORD_NO, Feed
 from stockweave.functions.text import strip
+from stockweave.operators.joins import lookup
 from stockweave.session import spread
 from stockweave.sources import xml_document
 from stockweave.tables import DOCUMENTS
@@ -31,7 +32,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RECORD_TAG = "line"
 HEADER_TAGS = {"delete": "delete_flag", "Reset": "reset_flag", "info_update": "info_update_date"}
 
-_HEADER_TYPE = "struct<problem:string,delete_flag:string,reset_flag:string,info_update_date:string>"
+_HEADER_TYPE = (
+    "struct<problem:string,records:bigint,delete_flag:string,reset_flag:string,info_update_date:string>"
+)
 _ROWS_PER_BATCH = 8192
 
 RecordReader = Callable[[Element], object]
@@ -50,10 +53,23 @@ def scan_feed(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def scan_inbox(files: DataFrame, feed: Feed) -> DataFrame:
-    """:func:`scan_feed` over those of an inbox's files, whole or in parts, that have the feed's name."""
-    documents = DOCUMENTS.conform(files).where(F.col("file_name") == feed.file_name)
-    record_no = F.col("record_no") + F.coalesce("part.records_before", F.lit(0))
-    return scan_feed(documents, feed).withColumn("record_no", record_no)
+    """:func:`scan_feed` over those of an inbox's files, whole or in parts, that have the feed's name.
+
+    Each part numbers its records anew; see :func:`numbered_by_file`.
+    """
+    return scan_feed(DOCUMENTS.conform(files).where(F.col("file_name") == feed.file_name), feed)
+
+
+def numbered_by_file(records: DataFrame, documents: DataFrame) -> DataFrame:
+    """Let ``record_no`` run on through the parts of a file, given the header rows of the same scan."""
+    file, part_no = ["delivery_id", "file_id", "location"], F.col("part.number")
+    earlier = Window.partitionBy(file).orderBy(part_no).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = documents.where(part_no.isNotNull()).select(
+        F.struct(*file, part_no).alias("document"), F.sum("header.records").over(earlier).alias("offset")
+    )
+    placed = lookup(records.withColumn("document", F.struct(*file, part_no)), offsets, ["document"])
+    record_no = F.col("record_no") + F.coalesce("offset", F.lit(0))
+    return placed.withColumn("record_no", record_no).drop("document", "offset")
 
 
 def scan_records(files: DataFrame, feed: Feed) -> DataFrame:
@@ -104,10 +120,11 @@ def _scan_batches(
     batches: Iterator[pa.RecordBatch], read_record: RecordReader | None, added: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for files in batches:
+        parts = files["part"].to_pylist() if "part" in files.column_names else [None] * len(files)
         rows = (
             (position, *row)
-            for position, content in enumerate(_contents(files))
-            for row in _file_rows(content, read_record)
+            for position, (content, part) in enumerate(zip(_contents(files), parts))
+            for row in _file_rows(content, read_record, part["lines_before"] if part else 0)
         )
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             positions, *columns = zip(*chunk)
@@ -127,14 +144,15 @@ def _contents(files: pa.RecordBatch) -> Iterator[memoryview]:
     return (memoryview(content.as_buffer()) for content in files.column("xml_bytes"))
 
 
-def _file_rows(content: memoryview, read_record: RecordReader | None) -> Iterator[tuple]:
+def _file_rows(content: memoryview, read_record: RecordReader | None, lines_before: int) -> Iterator[tuple]:
     """(record_no, record, header) for each record of one file, and then for the file itself."""
     tags = {*HEADER_TAGS, RECORD_TAG} if read_record else set(HEADER_TAGS)
-    problem, elements = xml_document.read_document(content, tags)
-    header, numbers = {"problem": problem}, count(FIRST_RECORD_NO)
+    problem, elements = xml_document.read_document(content, tags, lines_before)
+    header = {"problem": problem, "records": 0}
     for element in elements:
         if element.tag == RECORD_TAG:
-            yield next(numbers), read_record(element), None
+            yield FIRST_RECORD_NO + header["records"], read_record(element), None
+            header["records"] += 1
         else:
             text = element.get("date") if element.tag == "info_update" else element.text
             header.setdefault(HEADER_TAGS[element.tag], text or "")

@@ -133,8 +133,10 @@ FEED_FILES = Table(
     },
 )
 # A document is a whole file or, where it has a ``part``, a self-contained share of a large one.
+# ``location`` is the file's path in an inbox folder.
 DOCUMENTS = Table(
-    "feed_documents", {**FEED_FILES.types, "part": "struct<number:bigint,records_before:bigint>"}
+    "feed_documents",
+    {**FEED_FILES.types, "part": "struct<number:bigint,lines_before:bigint>", "location": "string"},
 )
 _LINE = {"line_id": "bigint", "delivery_id": "bigint"}
 FLAG_LINES = Table("flag_lines", {**_LINE, "id_1c": "string", "it_ya": "string"})
@@ -193,9 +195,18 @@ REPORT_ARCHIVE = Table(
         "fatal_error": "struct<error_type:string,message:string,traceback:string>",
     },
 )
+# A feed may have any number of row errors, so an import gives each a row of its own, in REJECTS and
+# in a history's ROW_ERRORS. Its report counts them in ``rejected`` and leaves ``row_errors`` null.
 REPORTS = Table(
     "feed_reports", {**REPORT_ARCHIVE.types, "delivery_id": "bigint", "rejected": "bigint"}
 )
+# The columns by which a row error names its report.
+REPORT_KEY = ("report_id", "site_id", "delivery_id", "file_name", "finished_at")
+ROW_ERRORS = Table(
+    "row_errors",
+    {name: REPORTS.types[name] for name in REPORT_KEY}
+    | {"file_id": "bigint", "position": "bigint", "line_no": "bigint", "message": "string"},
+)
 REJECTS = Table(
     "feed_rejects",
     {
@@ -217,6 +228,7 @@ DISPOSITIONS = Table(
         "file_name": "string",
         "disposition": "string",
         "destination": "string",
+        "location": "string",
     },
 )
 STOCK_CHANGES = Table(

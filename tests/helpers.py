@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from stockweave import tables
 from stockweave.session import literal_frame
+from tests.result_schemas import RESULT_SCHEMAS
 
 SNAPSHOT_TABLES = (
     *tables.SHOP_TABLES,
@@ -48,8 +49,24 @@ def run_sql(data_dir, sql):
     return _database(data_dir).sql(sql).to_arrow_table()
 
 
-def assert_rows(actual, expected):
-    """``actual`` has exactly the ``expected`` dicts, copies included, in the columns it has."""
+def result_of(query, spark, data_dir):
+    """Run a ready-made query, and check the names and types of its columns."""
+    result = query(spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_SCHEMAS[query.__name__]
+    return result
+
+
+def assert_query(query, spark, data_dir, expected):
+    """A ready-made query gives its promised columns of the ``expected`` dicts, which may have more."""
+    result = result_of(query, spark, data_dir)
+    assert_rows(result, expected, result.columns)
+
+
+def assert_rows(actual, expected, columns=None):
+    """``actual`` has exactly the ``expected`` dicts, copies included, or exactly some ``columns`` of them."""
+    expected = list(expected)
+    for names in [columns] if columns else expected:
+        assert set(actual.columns) == set(names)
 
     def bag(rows):
         return Counter(tuple(_comparable(row[name]) for name in actual.columns) for row in rows)

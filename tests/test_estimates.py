@@ -1,7 +1,7 @@
 """Sketches stay within their stated error, and models beat their baselines on held-out weeks."""
 
 from bisect import bisect_left, bisect_right
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
 import pandas as pd
@@ -121,6 +121,17 @@ def test_an_absurdly_dated_entry_hardly_moves_the_forecast(spark, data_root):
     assert disturbed == pytest.approx(plain, rel=0.01)
 
 
+@pytest.mark.parametrize("days", [7, 27, 28, 400])
+def test_a_steady_outflow_is_forecast_alike_from_any_length_of_history(spark, days):
+    noon = datetime.combine(CUTOFF, time(12))
+    sales = [
+        {"log_id": day, "stock_id": 1, "diff_count": Decimal(-10), "logged_at": noon - timedelta(day)}
+        for day in range(1, days + 1)
+    ]
+    forecast = stock_models.outflow_forecast(frame(spark, STOCK_LOG, *sales), CUTOFF)
+    assert forecast.agg(F.sum("forecast")).first()[0] == pytest.approx(280, rel=1e-3)
+
+
 def test_every_pair_in_stock_gets_a_risk(spark, data_dir):
     risks = stock_log.stockout_risk_model(spark, data_dir)
     in_stock = f"""
@@ -144,20 +155,28 @@ def test_the_risk_ranks_better_than_the_quantity_alone(spark, data_root):
 def test_entries_from_the_cutoff_on_change_no_prediction(spark, data_root, model, outcome):
     log = Snapshot(spark, data_root / "sf0.01").read(STOCK_LOG)
     blind = model(log.where(F.col("logged_at").cast("date") < CUTOFF), CUTOFF)
-    assert_rows(model(log, CUTOFF).drop(outcome), dicts(blind))
+    assert_rows(model(log, CUTOFF).drop(outcome), dicts(blind.drop(outcome)))
 
 
-def test_unusual_runs_stand_out_among_full_and_partial_exports(spark):
-    def run(report_id, records, deleted, site_id=1):
-        counts = {"products_parsed": records, "metrics": {"db_deleted": deleted}}
-        return {"report_id": report_id, "site_id": site_id, "file_name": "f", "status": "success", **counts}
+def run(report_id, records, deleted, site_id=1):
+    counts = {"products_parsed": records, "metrics": {"db_deleted": deleted}}
+    return {"report_id": report_id, "site_id": site_id, "file_name": "f", "status": "success", **counts}
+
 
+def test_unusual_runs_stand_out_among_full_and_partial_exports(spark):
     usual = [run(n, 10_000 + n, 50 + n) if n % 3 else run(n, 1_000 + 40 * n, 0) for n in range(60)]
-    tripled, wiping, new_shop = run(100, 30_000, 60), run(101, 10_000, 9_000), run(102, 5, 9_000, 2)
+    tripled, wiping, new_shop = run(100, 30_000, 60), run(101, 10_000, 9_000), run(102, 9_000, 70, 2)
     reports = frame(spark, REPORT_ARCHIVE, *usual, tripled, *[wiping] * 30, new_shop)
     assert tuples(suspicious_runs(reports), "report_id", "signal") == [(100, "records"), (101, "deletions")]
 
 
+def test_a_first_mass_deletion_an_empty_export_and_a_wipe_at_a_new_shop_are_flagged(spark):
+    steady = [run(n, 10_000 + n, 0) for n in range(60)]
+    odd = run(100, 10_000, 9_000), run(101, 0, None), run(102, 5, 9_000, site_id=2), run(103, 10_000, 3)
+    flagged = tuples(suspicious_runs(frame(spark, REPORT_ARCHIVE, *steady, *odd)), "report_id", "signal")
+    assert flagged == [(100, "deletions"), (101, "records"), (102, "deletions"), (102, "records")]
+
+
 def test_only_a_few_real_runs_are_suspicious(spark, data_root):
     data_dir = data_root / "sf0.1"
     flagged = runs.suspicious_import_detection(spark, data_dir).select("report_id").distinct()

@@ -8,7 +8,7 @@ from stockweave.queries import files
 from stockweave.queries.snapshot import Snapshot
 from stockweave.tables import FEED_FILES
 from tests.brute_force import inbox_batches, is_misfit, key_of, parse_xml, says_true, xml_records
-from tests.helpers import assert_rows, load
+from tests.helpers import assert_query, assert_rows, load
 
 FEED_NAMES = {feed.file_name for feed in FEEDS}
 READ_FIELDS = {
@@ -35,7 +35,7 @@ def test_integrity(spark, data_dir):
         {**file, "well_formed": parse_xml(file["xml_bytes"]) is not None}
         for file in load(data_dir, FEED_FILES)
     ]
-    assert_rows(checked.drop("problem"), expected)
+    assert_rows(checked.drop("problem"), expected, ["file_id", "delivery_id", "file_name", "well_formed"])
     assert all(bool(row.problem) != row.well_formed for row in checked.collect())
 
 
@@ -49,11 +49,11 @@ def test_headers(spark, data_dir):
         }
         for file, root in documents(data_dir)
     ]
-    assert_rows(files.feed_headers(spark, data_dir), expected)
+    assert_query(files.feed_headers, spark, data_dir, expected)
 
 
 def test_flat_records(spark, data_dir):
-    assert_rows(files.xml_record_scan(spark, data_dir), records(data_dir, WAREHOUSE_FEED))
+    assert_query(files.xml_record_scan, spark, data_dir, records(data_dir, WAREHOUSE_FEED))
 
 
 def test_nested_records(spark, data_dir):
@@ -63,7 +63,7 @@ def test_nested_records(spark, data_dir):
         for record in records(data_dir, STOCK_FEED)
         for entry_no, entry in list(enumerate(record["stocks"], 1)) or no_entry
     ]
-    assert_rows(files.xml_nested_scan(spark, data_dir), expected)
+    assert_query(files.xml_nested_scan, spark, data_dir, expected)
 
 
 def test_field_drift(spark, data_dir):
@@ -79,7 +79,7 @@ def test_field_drift(spark, data_dir):
         | {"record_count": count, "expected": name in READ_FIELDS[file_name].split()}
         for (delivery_id, file_name, name), count in seen.items()
     ]
-    assert_rows(files.feed_field_drift(spark, data_dir), expected)
+    assert_query(files.feed_field_drift, spark, data_dir, expected)
 
 
 def test_dispositions(spark, data_dir):
@@ -94,7 +94,7 @@ def test_dispositions(spark, data_dir):
             kept_as = f"failed/{file['file_name'][:-4]}_{file['modified_at']:%Y%m%d_%H%M%S}.xml"
             fate = ("consumed", None) if consumed else ("failed", kept_as)
             expected.append({**file, "disposition": fate[0], "destination": fate[1]})
-    assert_rows(files.file_disposition(spark, data_dir), expected)
+    assert_query(files.file_disposition, spark, data_dir, expected)
 
 
 def test_counts_per_file(spark, data_dir):
@@ -105,7 +105,7 @@ def test_counts_per_file(spark, data_dir):
             if read := len(list(xml_records(file, batch.feed))):
                 bad = rejected[file["file_id"]]
                 expected.append({**file, "products_parsed": read - bad, "rejected": bad})
-    assert_rows(files.parsed_counts(spark, data_dir), expected)
+    assert_query(files.parsed_counts, spark, data_dir, expected)
 
 
 def test_withheld_feeds(spark, data_dir):
@@ -114,7 +114,7 @@ def test_withheld_feeds(spark, data_dir):
         for batch in inbox_batches(data_dir)
         if batch.verdict != "accepted"
     ]
-    assert_rows(files.empty_feed_guard(spark, data_dir), expected)
+    assert_query(files.empty_feed_guard, spark, data_dir, expected)
 
 
 def test_fatal_faults(spark, data_dir):
@@ -132,7 +132,8 @@ def test_fatal_faults(spark, data_dir):
                 found = {"fault": "duplicate_key" if fits else "misfit", "occurrences": len(places)}
                 found |= dict(zip(("product_key", "warehouse_key"), (*key, "")))
                 expected.append({**blank, **found, "file_id": file_id, "record_no": record_no})
-    assert_rows(faults, expected)
+    place = ["file_name", "delivery_id", "file_id", "record_no"]
+    assert_rows(faults, expected, [*place, "fault", "product_key", "warehouse_key", "occurrences"])
 
 
 def test_unpacked_records_are_numbered_through_the_sound_deliveries(spark, store, data_dir):
@@ -140,7 +141,8 @@ def test_unpacked_records_are_numbered_through_the_sound_deliveries(spark, store
     for feed in FEEDS:
         sound = [batch for batch in inbox_batches(data_dir) if batch.feed is feed and not batch.malformed]
         lines = [{**file, **line} for b in sound for file in b.files for line in xml_records(file, feed)]
-        assert_rows(store.read(feed.lines), [{**line, "line_id": n} for n, line in enumerate(lines, 1)])
+        numbered = [{**line, "line_id": n} for n, line in enumerate(lines, 1)]
+        assert_rows(store.read(feed.lines), numbered, feed.lines.columns)
 
 
 def test_reports(spark, data_dir):
@@ -158,4 +160,4 @@ def test_reports(spark, data_dir):
         }
         for batch in inbox_batches(data_dir)
     ]
-    assert_rows(files.import_report(spark, data_dir), expected)
+    assert_query(files.import_report, spark, data_dir, expected)

@@ -10,8 +10,10 @@ import pytest
 
 from stockweave import cli, tables
 from stockweave.feeds import FLAG_FEED, STOCK_FEED, WAREHOUSE_FEED
-from stockweave.plans.imports import run_import
+from stockweave.plans.imports import import_new_entries, run_import
 from stockweave.plans.syncs import RunOptions
+from stockweave.queries.stock_log import product_stock_card
+from stockweave.session import session_settings
 from stockweave.sources.inbox import open_inbox
 from stockweave.sources.report_files import ReportHistory
 from stockweave.sources.store import MissingTable, TableStore
@@ -79,8 +81,8 @@ def test_a_rejected_record_counts_as_missing_and_spellings_survive(store, inbox)
     assert (report["info_update_date"], report["started_at"]) == ("today", "2025-02-01T00:00:00+03:00")
     assert [report["metrics"][name] for name in tables.TABLE_COUNTERS] == [1, 1, 2]
     message = "Record 8: 'it_ya' is neither true nor false, got 'yes'"
-    assert report["row_errors"] == [{"line_no": 8, "message": message}]
-    assert tuples(store.read(tables.REJECTS), "record_no", "error_code") == [(8, "invalid_boolean")]
+    rejects = tuples(store.read(tables.REJECTS), "record_no", "error_code", "message")
+    assert (report["rejected"], rejects) == (1, [(8, "invalid_boolean", message)])
 
 
 def test_prices_are_compared_after_rounding_and_unfed_columns_are_kept(store, inbox):
@@ -126,7 +128,9 @@ def test_stock_feed(shop, inbox, reset, products, skus, more_stock, counters):
     assert tuples(shop.read(tables.STOCK_ROWS)) == stock
     names = (f"metrics.{name}" for name in tables.CATALOG_COUNTERS)
     assert tuples(shop.read(tables.REPORTS), *names) == [counters]
-    assert tuples(shop.read(tables.STOCK_LOG), "log_id") == [(2,)]
+    assert tuples(shop.read(tables.STOCK_LOG), "log_id") == [(2,), (3,), (4,)]
+    card = tuples(product_stock_card(shop.spark, shop.root), "log_id", "product_id", "running_change")
+    assert card == [(3, 1, 3), (4, 3, 1)]
     changes = tuples(shop.read(tables.STOCK_CHANGES), "sku_id", "stock_name", "diff_count")
     assert changes == [(10, "Main", 3), (30, "North", 1)]
 
@@ -162,21 +166,113 @@ def test_a_bad_feed_changes_nothing_and_stops_no_other(store, inbox):
     ]
 
 
-def test_a_report_quotes_the_first_rejects_and_the_table_holds_all(store, inbox):
-    drop(inbox, "1/prod_dop.xml", flags(**{f"p{number}": "maybe" for number in range(1200)}))
-    run_import(store, str(inbox), RUN, [FLAG_FEED])
-    (report,) = dicts(store.read(tables.REPORTS))
-    assert [error["line_no"] for error in report["row_errors"]] == list(range(6, 1006))
-    assert report["rejected"] == store.read(tables.REJECTS).count() == 1200
+def test_the_history_gives_back_every_row_error_from_bounded_files(spark, store, inbox, tmp_path):
+    folder = tmp_path / "reports"
+    history = ReportHistory(spark, str(folder))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}):
+        for delivery_id, size in ((1, 5000), (2, 1)):
+            drop(inbox, f"{delivery_id}/prod_dop.xml", flags(**{f"p{n}": "maybe" for n in range(size)}))
+            run_import(store, str(inbox), RUN, [FLAG_FEED], history)
+
+    assert tuples(history.load(), "delivery_id", "rejected") == [(1, 5000), (2, 1)]
+    expected = [*((1, line_no) for line_no in range(6, 5006)), (2, 6)]
+    assert tuples(history.row_errors(), "delivery_id", "line_no") == expected
+    current = json.loads((folder / "current.json").read_text())
+    sizes = [len(json.loads((folder / name).read_text())) for name in current["row_errors"]]
+    assert sum(sizes) == 5001 and max(sizes) <= 2000
+
+
+def test_every_xml_file_gets_one_disposition_and_no_part_is_passed_over(store, inbox):
+    publish(store, tables.PRODUCT_FLAGS, *((name, 1) for name in "abcde"))
+    drop(inbox, "2/prod_dop.xml/1.xml", flags(delete=True, a="true", b="true"))
+    drop(inbox, "2/prod_dop.xml/part-2.xml", flags(c="true"))
+    drop(inbox, "2/prod_dop.xml/more/REST.XML", flags(d="true"))
+    drop(inbox, "2025-01-31/prod_dop.xml", flags(delete=True, x="true"))
+    run_import(store, str(inbox), RUN)
+    drop(inbox, "2/prod_dop.xml/3.xml", flags(y="true"))
+    drop(inbox, "2/late.xml", "")
+    for _ in range(2):
+        run_import(store, str(inbox), RUN)
 
+    assert tuples(store.read(tables.PRODUCT_FLAGS)) == [(name, 1) for name in "abcd"]
+    assert tuples(store.read(tables.DISPOSITIONS), "location", "disposition") == [
+        ("2/late.xml", "unknown"),
+        ("2/prod_dop.xml/1.xml", "consumed"),
+        ("2/prod_dop.xml/3.xml", "failed"),
+        ("2/prod_dop.xml/more/REST.XML", "consumed"),
+        ("2/prod_dop.xml/part-2.xml", "consumed"),
+        ("2025-01-31/prod_dop.xml", "unknown"),
+    ]
 
-def test_an_outage_of_one_feed_leaves_it_for_the_next_run(store, inbox):
+
+def test_a_low_id_is_imported_after_many_higher_ones(store, inbox):
+    for first in range(10**12, 10**12 + 1500, 500):
+        store.publish(handled={"flags": range(first, first + 500)})
+    drop(inbox, "105/prod_dop.xml", flags(a="true"))
+    drop(inbox, f"{10**12}/prod_dop.xml", flags(b="true"))
+    run_import(store, str(inbox), RUN)
+    assert tuples(store.read(tables.PRODUCT_FLAGS)) == [("a", 1)]
+
+
+def test_finished_delivery_folders_are_listed_only_if_they_are_touched(store, inbox):
+    drop(inbox, "1/prod_dop.xml", flags(a="true"))
+    import_new_entries(store, str(inbox), RUN)
+    drop(inbox, "1/late.xml", "<a/>")
+    version = store.version
+    import_new_entries(store, str(inbox), RUN)
+    assert store.version == version
+    drop(inbox, "odd [name].xml", "<a/>")
+    import_new_entries(store, str(inbox), RUN, touched=["1"])
+    locations = tuples(store.read(tables.DISPOSITIONS), "location")
+    assert locations == [("1/late.xml",), ("1/prod_dop.xml",), ("odd [name].xml",)]
+
+
+def test_an_extreme_number_fails_only_its_own_feed(shop, inbox):
+    for delivery_id, sound in enumerate(("<price>100", "<total_quantity>8", 'Quantity="5'), 1):
+        export = STOCK_EXPORT.format(reset=False).replace(sound, f"{sound}e2147483647")
+        drop(inbox, f"{delivery_id}/stock_prices.xml", export)
+    drop(inbox, "4/stock_prices.xml", STOCK_EXPORT.format(reset=False))
+    run_import(shop, str(inbox), RUN)
+    assert statuses(shop) == [*((n, "failed", "misfit") for n in (1, 2, 3)), (4, "completed_with_errors", None)]
+
+
+def test_a_partial_delivery_reads_and_rewrites_only_what_it_touches(spark, store, inbox, monkeypatch):
+    def imported(delivery_id, **values):
+        drop(inbox, f"{delivery_id}/prod_dop.xml", flags(**values))
+        read.clear()
+        run_import(store, str(inbox), replace(RUN, bucket_bytes=1000), [FLAG_FEED])
+        return set(store.folders(tables.PRODUCT_FLAGS.name))
+
+    def reading(table, folders=None, real=store.read):
+        if table is tables.PRODUCT_FLAGS:
+            read.update(store.folders(table.name) if folders is None else folders)
+        return real(table, folders)
+
+    read = set()
+    monkeypatch.setattr(store, "read", reading)
+    full = imported(1, **{f"p{number}": "true" for number in range(500)})
+    unused = store.unused_folders()
+    assert len(full) > 3 and spark.read.parquet(*full).columns == tables.PRODUCT_FLAGS.columns
+    assert imported(2, p7="true", P8="true") == full and store.unused_folders() == unused
+    replaced = full - imported(3, P7="false")
+    assert len(replaced) == 1 and read == replaced
+    imported(4, new="true", p9="false")
+    expected = {f"p{number}": int(number not in (7, 9)) for number in range(500)} | {"new": 1}
+    assert tuples(store.read(tables.PRODUCT_FLAGS)) == sorted(expected.items())
+
+
+def test_an_unexpected_error_is_reported_and_leaves_its_feed_for_the_next_run(store, inbox, request):
     drop(inbox, "1/stock_prices.xml", STOCK_EXPORT.format(reset=True))
     drop(inbox, "1/prod_dop.xml", flags(a="true"))
     with pytest.raises(MissingTable):
         run_import(store, str(inbox), RUN)
     assert (store.handled("flags"), store.handled("stock")) == ([1], [])
     assert cli.main(["trim-log", "--tables", store.root]) == 1
+    ((error,),) = tuples(store.read(tables.REPORTS).where("status = 'failed'"), "fatal_error")
+    assert error["error_type"] == "MissingTable" and error["traceback"].startswith("Traceback")
+
+    run_import(request.getfixturevalue("shop"), str(inbox), RUN)
+    assert store.handled("stock") == [1]
 
 
 def test_a_crash_before_publishing_shows_nothing_and_a_restart_finishes(spark, shop, inbox):
@@ -211,14 +307,18 @@ def test_an_inbox_lists_empty_files_with_their_local_time(spark, inbox):
         "7/é.xml": "",
         "-8/many.xml/5.xml": "<b/>",
         "notes/x.xml": "<a/>",
-        "notes/1.xml": "<a/>",
+        "notes/readme.txt": "no XML",
+        "prod_dop.xml": "",
     }.items():
         os.utime(drop(inbox, location, text), (60, 60))
     local = datetime(1970, 1, 1, 3, 1)
-    assert tuples(open_inbox(spark, str(inbox))) == [
-        (0, 7, "é.xml", local, b"", None),
-        (3, 7, "a b%20+.xml", local, b"<a/>", None),
-        (5, -8, "many.xml", local, b"<b/>", None),
+    files = open_inbox(spark, str(inbox)).read()
+    assert tuples(files, "delivery_id", "file_id", "file_name", "modified_at", "xml_bytes") == [
+        (-8, 5, "many.xml", local, b"<b/>"),
+        (7, 0, "é.xml", local, b""),
+        (7, 3, "a b%20+.xml", local, b"<a/>"),
+        (60_000, 0, "notes/x.xml", local, b"<a/>"),
+        (60_000, 0, "prod_dop.xml", local, b""),
     ]
 
 
@@ -253,6 +353,29 @@ def test_a_watcher_that_lost_its_progress_imports_nothing_twice(spark, store, in
     assert statuses(store) == [(1, "success", None), (2, "success", None), (3, "failed", "malformed")]
 
 
+def test_a_watcher_picks_up_an_overwritten_loose_file(store, inbox):
+    for seconds, export in ((1_000, flags(a="true")), (2_000, flags(a="false"))):
+        os.utime(drop(inbox, "prod_dop.xml", export), (seconds, seconds))
+        watch_inbox(store, str(inbox), lambda: RUN).awaitTermination()
+    assert tuples(store.read(tables.PRODUCT_FLAGS)) == [("a", 0)]
+
+
+def test_run_analytics_see_the_reports_of_an_import(store, inbox, tmp_path):
+    def answer(name, run_time, *columns):
+        output = str(tmp_path / f"{name}-{run_time[:10]}")
+        assert cli.main(["query", "--tables", store.root, name, "--run-time", run_time, "--output", output]) == 0
+        return tuples(store.spark.read.parquet(output), *columns)
+
+    assert cli.main(["query", "--tables", store.root, "import_health_daily"]) == 1
+    for delivery_id in (1, 2):
+        drop(inbox, f"{delivery_id}/prod_dop.xml", flags(a="true", b="1", c="2"))
+    cli.main(["import", "--tables", store.root, "--inbox", str(inbox), "--run-time", "2020-05-05T12:00"])
+    health = answer("import_health_daily", "2020-05-06", "run_date", "runs", "row_error_count")
+    assert health == [(date(2020, 5, 5), 2, 4)]
+    assert answer("row_error_patterns", "2020-05-06", "error_count", "report_count") == [(4, 2)]
+    assert [len(answer("report_retention", day)) for day in ("2020-05-06", "2020-05-07")] == [2, 0]
+
+
 def test_a_dry_run_from_the_command_line_changes_no_table(spark, store, inbox, capsys):
     drop(inbox, "1/prod_dop.xml", flags(twice="true", TWICE="false"))
     drop(inbox, "2/prod_dop.xml", flags(again="true", AGAIN="false"))
@@ -291,8 +414,9 @@ def test_command_line(spark, inbox, tmp_path, capsys):
     assert tuples(answer, "outcome", "table_rows", "backup_rows")[0] == ("backed_up", 0, 1)
     assert tuples(TableStore(spark, root).read(tables.PRODUCT_FLAGS)) == [("a", 1)]
 
-    texts = [path.read_text(encoding="utf-8") for path in (tmp_path / "reports").glob("*/part-*")]
-    (report,) = [report for text in texts if text for report in json.loads(text)]
-    assert "да" in "".join(texts)
+    current = json.loads((tmp_path / "reports" / "current.json").read_text())
+    texts = {kind: (tmp_path / "reports" / name).read_text("utf-8") for kind, (name,) in current.items()}
+    (report,) = json.loads(texts["reports"])
+    assert "да" in texts["row_errors"]
     assert (report["site_id"], report["fatal_error"]) == (4, None)
     assert report["started_at"] == "2025-02-01T00:00:00+03:00"

@@ -1,5 +1,7 @@
 """JSON report files. The corrupt ones are made up for the tests."""
 
+import json
+
 from stockweave.queries.snapshot import Snapshot
 from stockweave.sources.report_files import ReportHistory, read_reports, write_reports
 from stockweave.tables import REPORT_ARCHIVE
@@ -26,7 +28,17 @@ def test_a_half_written_generation_is_not_the_history(spark, tmp_path):
     history = ReportHistory(spark, str(tmp_path))
     assert history.load().isEmpty()
     history.save(frame(spark, REPORT_ARCHIVE, (1,)))
-    write_reports(frame(spark, REPORT_ARCHIVE, (2,)), str(tmp_path / "0000000002"))
+    write_reports(frame(spark, REPORT_ARCHIVE, (2,)), str(tmp_path / "0000000002" / "reports"))
     assert tuples(history.load(), "report_id") == [(1,)]
     history.save(frame(spark, REPORT_ARCHIVE, (3,)))
     assert tuples(history.load(), "report_id") == [(3,)]
+
+
+def test_a_history_in_the_older_field_names_loads_in_full(spark, tmp_path):
+    error = {"type": "ValueError", "message": "no", "traceback": "Traceback"}
+    old = {"file": "prod_dop.xml", "metrics": {"db_deleted": 2}, "row_errors": [{"line": 7, "message": "bad"}]}
+    (tmp_path / "report.json").write_text(json.dumps([old | {"error": error}]))
+    history = ReportHistory(spark, str(tmp_path))
+    loaded = tuples(history.load(), "file_name", "metrics.db_deleted", "fatal_error.*")
+    assert loaded == [("prod_dop.xml", 2, *error.values())]
+    assert tuples(history.row_errors(), "file_name", "line_no", "message") == [("prod_dop.xml", 7, "bad")]

@@ -1,6 +1,7 @@
 """The operators that are built for hot keys give exact results, and really divide the work."""
 
 import random
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
 
@@ -8,13 +9,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stockweave.feeds import STOCK_FEED
+from stockweave.feeds import STOCK_FEED, WAREHOUSE_FEED
+from stockweave.operators.backlog import Delivery
 from stockweave.operators.components import connected_components
 from stockweave.operators.joins import lookup
 from stockweave.operators.near_match import one_edit_apart
 from stockweave.operators.ordered import OrderedGroups
 from stockweave.operators.validation import check_records, staged_entries
+from stockweave.plans.syncs import sync_table
 from stockweave.queries import imports, records, runs, stock_log, syncs
+from stockweave.queries.snapshot import Snapshot
 from stockweave.session import literal_frame, session_settings
 from stockweave.tables import STOCK_LINES, STOCK_ROWS
 from tests.brute_force import Shop, inbox_batches
@@ -142,6 +146,17 @@ def test_a_whole_backlog_is_one_join_in_the_jvm(spark, data_root):
     assert "PushedFilters: [In(delivery_id" in plan
 
 
+@pytest.mark.parametrize("complete", [True, False])
+def test_a_single_delivery_is_synced_in_generated_code(spark, data_root, complete):
+    snapshot = Snapshot(spark, data_root / "sf0.001")
+    (first, *_), checked = snapshot.accepted(WAREHOUSE_FEED)
+    staged, stored = checked.where(F.col("delivery_id") == first), snapshot.read(WAREHOUSE_FEED.target)
+    plan = final_plan(sync_table(WAREHOUSE_FEED, stored, staged, [Delivery(first, complete)]).changed_versions())
+    steps = [line for line in plan.splitlines() if re.search("Project|Generate|Join", line)]
+    assert steps and all(re.search(r"\*\(\d+\)", line) for line in steps) and "lambdafunction" not in plan
+    assert ("FullOuter" in plan) == complete
+
+
 def test_scans_leave_out_the_long_texts(spark, data_root):
     data_dir = data_root / "sf0.001"
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):

@@ -1,13 +1,14 @@
 """Publishing, backups and log retention."""
 
 from datetime import datetime
+from itertools import batched
 
 import pytest
 
 from stockweave.plans import maintenance
 from stockweave.session import session_settings
 from stockweave.sources import scratch
-from stockweave.sources.store import REMEMBERED_DELIVERIES, MissingTable, StaleStore, TableStore, part_of
+from stockweave.sources.store import LEDGER_PAGE_SIZE, MissingTable, StaleStore, TableStore, part_of
 from stockweave.tables import PRODUCT_FLAGS, STOCK_LOG, WAREHOUSE_PRICES
 from tests.helpers import frame, publish, tuples
 
@@ -38,16 +39,17 @@ def test_the_newest_version_is_found(store):
         assert reopened(store).handled("flags") == list(range(1, version + 1))
 
 
-def test_a_late_delivery_is_due_until_it_is_older_than_all_remembered_ones(spark, store):
-    def due():
-        deliveries = spark.range(REMEMBERED_DELIVERIES + 11).toDF("delivery_id")
-        return [row[0] for row in tuples(deliveries.where(store.is_unhandled("flags")))]
+def test_the_ledger_forgets_nothing_while_a_manifest_stays_small(store, tmp_path):
+    many = list(range(10**12, 10**12 + 20 * LEDGER_PAGE_SIZE, 2))
+    store.publish(handled={"flags": [104], "stock": [105]})
+    for some in batched(many, 300):
+        store.publish(handled={"flags": some})
 
-    store.publish(handled={"flags": [0, 2]})
-    assert due()[:2] == [1, 3]
-    store.publish(handled={"flags": set(range(3, REMEMBERED_DELIVERIES + 10)) - {500}})
-    assert len(store.handled("flags")) == REMEMBERED_DELIVERIES
-    assert due() == [500, REMEMBERED_DELIVERIES + 10]
+    asked = [104, 105, many[0], many[0] + 1, many[5000], many[-1], many[-1] + 1]
+    assert reopened(store).unhandled("flags", asked) == [105, many[0] + 1, many[-1] + 1]
+    assert reopened(store).handled("flags") == [104, *many]
+    assert tuples(store.at(1).publications(), "source", "delivery_id") == [("flags", 104), ("stock", 105)]
+    assert max(path.stat().st_size for path in tmp_path.glob("store/manifests/*")) < 25 * LEDGER_PAGE_SIZE
 
 
 def test_a_second_writer_cannot_overwrite_the_first(store):

@@ -12,7 +12,7 @@ from stockweave.plans.syncs import sync_lines
 from stockweave.queries import imports, steps, syncs
 from stockweave.queries.snapshot import AS_OF, Snapshot
 from tests.brute_force import Shop, inbox_batches, line_batches
-from tests.helpers import assert_rows, load, tuples
+from tests.helpers import assert_query, assert_rows, load, tuples
 
 
 @cache
@@ -34,13 +34,13 @@ def test_flag_changes(spark, data_dir):
     events = synced(data_dir, FLAG_FEED, complete=True).events
     kinds = {"insert": "db_inserted", "update": "db_updated", "delete": "db_deleted"}
     expected = [{**row, "change_type": kind} for kind, name in kinds.items() for row in events[name]]
-    assert_rows(syncs.sync_product_flags(spark, data_dir), expected)
+    assert_query(syncs.sync_product_flags, spark, data_dir, expected)
 
 
 def test_warehouse_counters(spark, data_dir):
     rows = counter_rows(synced(data_dir, WAREHOUSE_FEED, complete=True))
     expected = [{**row, "unchanged": row.get("matched", 0) - row["db_updated"]} for row in rows]
-    assert_rows(syncs.sync_warehouses(spark, data_dir), expected)
+    assert_query(syncs.sync_warehouses, spark, data_dir, expected)
 
 
 @pytest.mark.parametrize(
@@ -53,23 +53,23 @@ def test_warehouse_counters(spark, data_dir):
     ],
 )
 def test_synced_table(spark, data_dir, query, feed, complete, table):
-    assert_rows(query(spark, data_dir), synced(data_dir, feed, complete)[table])
+    assert_query(query, spark, data_dir, synced(data_dir, feed, complete)[table])
 
 
-@pytest.mark.parametrize(
-    "feed, table", [(FLAG_FEED, tables.PRODUCT_FLAGS), (STOCK_FEED, tables.STOCK_ROWS)]
-)
-def test_one_delivery_at_a_time_gives_the_same(spark, data_dir, feed, table):
-    snapshot, expected = Snapshot(spark, data_dir), synced(data_dir, feed, complete=True)
-    store, options = snapshot.store(*tables.SHOP_TABLES), replace(AS_OF, deliveries_per_pass=1)
-    done = sync_lines(store, feed, snapshot.read(feed.lines), options, complete=True)
-    assert_rows(done, counter_rows(expected))
-    assert_rows(store.read(table), expected[table])
+@pytest.mark.parametrize("feed, complete", [(FLAG_FEED, True), (STOCK_FEED, True), (STOCK_FEED, False)])
+def test_one_delivery_at_a_time_into_small_buckets_gives_the_same(spark, data_dir, feed, complete):
+    snapshot, expected = Snapshot(spark, data_dir), synced(data_dir, feed, complete)
+    store = snapshot.store(*tables.SHOP_TABLES)
+    options = replace(AS_OF, deliveries_per_pass=1, bucket_bytes=10_000)
+    done = sync_lines(store, feed, snapshot.read(feed.lines), options, complete=complete)
+    assert_rows(done, counter_rows(expected), ["delivery_id", *feed.counters])
+    for table in feed.owned_tables or (tables.PRODUCTS, tables.SKUS, tables.STOCK_ROWS):
+        assert_rows(store.read(table), expected[table], table.columns)
 
 
 def test_synced_catalog(spark, data_dir):
     expected = catalog_rows(synced(data_dir, STOCK_FEED, complete=True))
-    assert_rows(syncs.stock_price_sync(spark, data_dir), expected)
+    assert_query(syncs.stock_price_sync, spark, data_dir, expected)
 
 
 @pytest.mark.parametrize(
@@ -91,12 +91,12 @@ def test_synced_catalog(spark, data_dir):
     ],
 )
 def test_rows_changed_by_one_step(spark, data_dir, query, feed, event):
-    assert_rows(query(spark, data_dir), synced(data_dir, feed, complete=True).events[event])
+    assert_query(query, spark, data_dir, synced(data_dir, feed, complete=True).events[event])
 
 
 def test_catalog_counters(spark, data_dir):
     expected = counter_rows(synced(data_dir, STOCK_FEED, complete=True))
-    assert_rows(syncs.stock_sync_metrics(spark, data_dir), expected)
+    assert_query(syncs.stock_sync_metrics, spark, data_dir, expected)
 
 
 def test_stock_change_log(spark, data_dir):
@@ -106,7 +106,7 @@ def test_stock_change_log(spark, data_dir):
         | {"diff_count": row["new_count"] - row["old_count"], "logged_at": datetime(2025, 2, 1)}
         for row in synced(data_dir, STOCK_FEED, complete=False).events["logged"]
     ]
-    assert_rows(syncs.stock_change_log(spark, data_dir), expected)
+    assert_query(syncs.stock_change_log, spark, data_dir, expected)
 
 
 @pytest.mark.parametrize(
@@ -117,12 +117,12 @@ def test_stock_change_log(spark, data_dir):
     ],
 )
 def test_flat_import(spark, data_dir, query, table):
-    assert_rows(query(spark, data_dir), Shop(data_dir, inbox_batches(data_dir))[table])
+    assert_query(query, spark, data_dir, Shop(data_dir, inbox_batches(data_dir))[table])
 
 
 def test_stock_import(spark, data_dir):
     expected = catalog_rows(Shop(data_dir, inbox_batches(data_dir)))
-    assert_rows(imports.import_stock_prices(spark, data_dir), expected)
+    assert_query(imports.import_stock_prices, spark, data_dir, expected)
 
 
 def test_net_changes_of_an_import(spark, data_dir):
@@ -139,7 +139,7 @@ def test_net_changes_of_an_import(spark, data_dir):
     for key in old.keys() & new.keys():
         if changed := ",".join(name for name in table.values if old[key][name] != new[key][name]):
             expected.append({**new[key], "change_type": "update", "changed_columns": changed})
-    assert_rows(imports.change_detection(spark, data_dir), expected)
+    assert_query(imports.change_detection, spark, data_dir, expected)
 
 
 def test_every_feed_of_a_backlog_gets_its_own_snapshot(spark, data_dir):
@@ -150,7 +150,7 @@ def test_every_feed_of_a_backlog_gets_its_own_snapshot(spark, data_dir):
             prices = [row["price"] for row in shop[tables.WAREHOUSE_PRICES]]
             state = {"table_rows": len(prices), "table_total": sum(prices)}
             expected.append({**batch.report(), "applied": batch.verdict == "accepted", **state})
-    assert_rows(imports.snapshot_publish(spark, data_dir), expected)
+    assert_query(imports.snapshot_publish, spark, data_dir, expected)
 
 
 def test_initialising_twice_keeps_the_first_backup(spark, data_dir):

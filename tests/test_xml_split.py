@@ -13,6 +13,7 @@ from stockweave.plans.imports import run_import
 from stockweave.plans.syncs import RunOptions
 from stockweave.session import session_settings
 from stockweave.sources import inbox
+from stockweave.sources.store import TableStore
 from stockweave.sources.xml_document import elements, syntax_problem
 from stockweave.sources.xml_split import split_files
 from tests.helpers import dicts, tuples
@@ -28,19 +29,19 @@ SNIPPETS = [
     "<?note <line> <line> <line/> ?>",
     " --> ?> &amp; ",
 ]
-FAULTS = [b"&", b"<line>", b"</lines>", b"<!--", b"\x01", b"</data><data>", b"<line"]
+FAULTS = [b"&", b"<line>", b"</lines>", b"<!--", b"\x01", b"\0", b"</data><data>", b"<line"]
 
 
 def document(chance):
     def content(depth):
         items = chance.choices(SNIPPETS, [8, 8, 1, 1, 1, 1, 1, 1, 1], k=chance.randint(1, 10))
         for _ in range(depth):
-            items.insert(chance.randrange(len(items)), f'<lines n=">">{content(depth - 1)}</lines>')
+            items.insert(chance.randrange(len(items)), f'<lines\n n=">">{content(depth - 1)}</lines>')
         return "".join(items)
 
     encoding = chance.choice(["utf-8", "utf-8-sig", "windows-1251"])
     declaration = f'<?xml version="1.0" encoding="{encoding.removesuffix("-sig")}"?>'
-    return f"{declaration}<!-- <line/> --><data>{content(2)}</data>\n".encode(encoding)
+    return f"{declaration}<!-- <line/> <!DOCTYPE a> --><data>{content(2)}</data>\n".encode(encoding)
 
 
 def damaged(chance, content):
@@ -48,11 +49,11 @@ def damaged(chance, content):
     return content[:at] + chance.choice([b"", chance.choice(FAULTS) + content[at:]])
 
 
-def wanted_elements(content):
-    """The records and headers of a document, or None if it is ill-formed."""
-    if syntax_problem(memoryview(content)):
-        return None
-    return [tostring(element) for element in elements(memoryview(content), {"line", "delete"})]
+def outcome(*parts):
+    """The first problem of some (content, lines before it), or else all their records and headers."""
+    problems = (syntax_problem(memoryview(content), lines_before) for content, lines_before in parts)
+    found = (element for content, _ in parts for element in elements(memoryview(content), {"line", "delete"}))
+    return next(filter(None, problems), None) or list(map(tostring, found))
 
 
 @pytest.fixture
@@ -78,7 +79,7 @@ def test_parts_hold_exactly_the_elements_of_the_whole(spark, tmp_path, tiny_piec
         b'<!DOCTYPE a [<!ENTITY e "<line/><line/><line/>">]><a>&e;' + b"<line/>&e;" * 9 + b"</a>",
         "<a><line/><line/></a>".encode("utf-16"),
     ]
-    contents = sound + special + [damaged(chance, content) for content in sound]
+    contents = sound + special + [damaged(chance, content) for content in sound * 3]
     paths = [tmp_path / f"{number}.xml" for number in range(len(contents))]
     for path, content in zip(paths, contents):
         path.write_bytes(content)
@@ -87,15 +88,30 @@ def test_parts_hold_exactly_the_elements_of_the_whole(spark, tmp_path, tiny_piec
     for row in dicts(split_files(spark, map(str, paths)).orderBy("part.number")):
         parts[row["uri"].rpartition("/")[2]].append(row)
     for path, content in zip(paths, contents):
-        found = [wanted_elements(row["xml_bytes"]) for row in parts[path.name]]
-        assert found and (None if None in found else sum(found, [])) == wanted_elements(content)
-        if content in sound:
-            assert len(found) > 2
-            records = [sum(text.startswith(b"<line") for text in texts) for texts in found]
-            assert [row["part"] for row in parts[path.name]] == [
-                {"number": number, "records_before": sum(records[:number])}
-                for number in range(len(found))
-            ]
+        found = [(row["xml_bytes"], row["part"]["lines_before"]) for row in parts[path.name]]
+        assert found and outcome(*found) == outcome((content, 0))
+        assert len(found) > 2 or content.replace(b"\0", b"") not in sound
+
+
+def test_reports_and_rejects_are_the_same_read_whole_or_in_parts(spark, tmp_path, tiny_pieces, monkeypatch):
+    records = [f'<line id_1c="p{number}" it_ya="{number != 50 or 0}"/>' for number in range(60)]
+    foreign = '<other xmlns="urn:other"><line/><line/><line/><line/><line/></other><line xmlns="urn:other"/>'
+    export = "\n".join(['<data\n><info_update date="today"/>', foreign, *records, "</data>"])
+    for delivery_id, text in enumerate([export, export.replace('"p40"', '"p40'), export[:-200]]):
+        (tmp_path / "inbox" / str(delivery_id)).mkdir(parents=True)
+        (tmp_path / "inbox" / str(delivery_id) / "prod_dop.xml").write_text(text)
+
+    def imported(limit):
+        monkeypatch.setattr(inbox, "LARGE_FILE_BYTES", limit)
+        store = TableStore(spark, str(tmp_path / f"store-{limit}"))
+        run_import(store, str(tmp_path / "inbox"), RunOptions(datetime(2025, 2, 1)), [FLAG_FEED])
+        reports = store.read(tables.REPORTS).drop("finished_at").orderBy("delivery_id")
+        return dicts(reports), dicts(store.read(tables.REJECTS))
+
+    reports, rejects = imported(limit=1000)
+    assert (reports, rejects) == imported(limit=10**6)
+    assert [reject["record_no"] for reject in rejects] == [56]
+    assert reports[1]["fatal_error"]["message"].endswith("line 44")
 
 
 def test_a_large_file_is_imported_as_one_feed(store, tmp_path, tiny_pieces, monkeypatch):
