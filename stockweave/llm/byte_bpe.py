@@ -6,6 +6,7 @@ row are looked up in a hash table. Rows leave as they finish. Nothing is shuffle
 """
 
 import heapq
+from array import array
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -61,7 +62,11 @@ def decode_documents(encoded: DataFrame, bpe: "ByteBpe") -> DataFrame:
 
 
 class ByteBpe:
-    """The tokenizer of a ``.tiktoken`` rank file; a token's id is its rank."""
+    """The tokenizer of a ``.tiktoken`` rank file; a token's id is its rank.
+
+    Which characters the pattern takes for letters and digits goes by the Unicode version of the
+    installed ``regex`` module.
+    """
 
     def __init__(self, rank_file: str | Path, pattern: str = SPLIT_PATTERN):
         ranks = read_ranks(rank_file)
@@ -154,22 +159,24 @@ def _expand(layout: Ragged, table: Ragged) -> Ragged:
 def _merge_long_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The same merges from a heap, as the time for a matrix row is the square of its width."""
     size = len(piece)
-    end_of = dict(zip(range(size), range(1, size + 1)))
-    start_before = list(range(-1, size))
-    offers: list[tuple[int, int, int, int]] = []
-
-    def offer(middle: int) -> None:
-        if 0 < middle < size:
-            start, end = start_before[middle], end_of[middle]
-            if (rank := ranks.get(piece[start:end])) is not None:
-                heapq.heappush(offers, (rank, start, middle, end))
-
-    for middle in range(size):
-        offer(middle)
+    # Where the token that starts at each byte ends, or 0, and where the one that ends there starts.
+    end_of, start_before = array("q", range(1, size + 1)), array("q", range(-1, size))
+
+    def offer(start: int) -> int | None:
+        """The rank and the start, as one number, of the pair that begins at ``start``, if it merges."""
+        if start < 0 or not 0 < end_of[start] < size:
+            return None
+        rank = ranks.get(piece[start : end_of[end_of[start]]])
+        return None if rank is None else rank * size + start
+
+    offers = sorted(found for found in map(offer, range(size)) if found is not None)
     while offers:
-        _, start, middle, end = heapq.heappop(offers)
-        if end_of.get(start) == middle and end_of.get(middle) == end:
-            end_of[start], start_before[end] = end_of.pop(middle), start
-            offer(start)
-            offer(end)
-    return [ranks[piece[start:end]] for start, end in end_of.items()]
+        best = heapq.heappop(offers)
+        if best == offer(start := best % size):
+            middle = end_of[start]
+            end_of[start], end_of[middle] = end_of[middle], 0
+            start_before[end_of[start]] = start
+            for found in (offer(start_before[start]), offer(start)):
+                if found is not None:
+                    heapq.heappush(offers, found)
+    return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]

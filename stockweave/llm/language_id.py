@@ -3,7 +3,8 @@
 Each language has its own probabilities for the vocabulary's pieces, fitted by expectation
 maximisation as in Kudo, "Subword Regularization" (ACL 2018). The likelihood of a text is the sum
 over all its segmentations, from the forward algorithm. No piece holds a space after its first byte,
-so that sum is a product over words, and each distinct word of a batch is scored once.
+so that sum is a product over words, and each distinct word of a batch is scored once. In text without
+spaces, a new word starts every 4,096 bytes.
 """
 
 from collections.abc import Iterator
@@ -31,6 +32,8 @@ MAX_LANGUAGES = 256
 _SMOOTHING = 0.97, 0.02, 0.01
 _BATCH_BYTES = 2**24
 _LATTICE_CELLS = 2**17
+_WORD_BYTES = 4096
+_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ def fit_languages(
     of the text; copies of a text count once.
     """
     trie = PieceTrie(piece for piece in read_ranks(rank_file) if piece and b" " not in piece[1:])
-    usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     sizes = usable.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
     sizes = sorted(sizes.limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
@@ -84,7 +87,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents, unchanged, whose language the model names with at least ``min_score``."""
+    """The documents, unchanged, whose language the model names with at least ``min_score``.
+
+    A model that has learned no language can't judge, and rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(_LETTER))
     score = text_function(lambda texts: _predict(model, texts).field("score"), "double", _BATCH_BYTES)
     # An undetermined text scores 0 and goes even if no confidence is asked for.
     return documents.where(score(F.make_valid_utf8("text")) >= max(min_score, 1 / MAX_LANGUAGES))
@@ -101,7 +109,12 @@ def _sample(usable: DataFrame, languages: list[str], distinct_texts: list[int],
 
 
 def _words(texts: Ragged) -> tuple[pa.Array, Ragged]:
-    return distinct_segments(texts, np.flatnonzero(texts.values == ord(" ")))
+    starts_word = np.append(texts.values == ord(" "), True)
+    starts_word[texts.offsets] = True
+    edges = np.flatnonzero(starts_word)
+    for long in np.flatnonzero(np.diff(edges) > _WORD_BYTES):
+        starts_word[edges[long] : edges[long + 1] : _WORD_BYTES] = True
+    return distinct_segments(texts, np.flatnonzero(starts_word))
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -143,7 +156,7 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
 
 
 def _predict(model: LanguageModel, texts: Ragged) -> pa.StructArray:
-    has_letter = pc.match_substring_regex(texts.to_bytes().view(pa.string()), r"\pL").to_numpy(False)
+    has_letter = pc.match_substring_regex(texts.to_bytes().view(pa.string()), _LETTER).to_numpy(False)
     best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages and has_letter.any():
         joint = (_log_likelihoods(model, texts) + model.log_priors[:, None])[:, has_letter]

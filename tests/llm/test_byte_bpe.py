@@ -2,6 +2,7 @@ import base64
 import hashlib
 import random
 import sys
+import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -43,9 +44,10 @@ def test_jumbles_and_long_pieces_encode_as_in_the_library(bpe, expected_ids):
     assert encoded(bpe, texts) == list(map(expected_ids, texts))
 
 
-def test_every_character_splits_as_in_the_library(bpe, expected_ids):
-    codes = [*range(0xD800), *range(0xE000, 0x34000), sys.maxunicode]
-    texts = [f"{chr(code)}'s" for code in codes]
+def test_every_assigned_character_splits_as_in_the_library(bpe, expected_ids):
+    # Regular expression engines of different ages disagree on the newest characters.
+    characters = map(chr, range(sys.maxunicode + 1))
+    texts = [f"{c}'s" for c in characters if unicodedata.category(c) not in ("Cn", "Co", "Cs")]
     assert [text for text, ids in zip(texts, encoded(bpe, texts)) if ids != expected_ids(text)] == []
 
 

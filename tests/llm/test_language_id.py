@@ -61,9 +61,10 @@ def test_unseen_texts_are_identified(spark, model):
     texts = [prose(1000 + seed, 6, SYLLABLES[lang]) for seed, lang in enumerate(truth)]
     # Its start is in another language than the bulk of it.
     texts.append(f"{prose(1, 500, SYLLABLES['aa'])} {prose(2, 200_000, SYLLABLES['bb'])}")
+    texts.append(prose(3, 200_000, SYLLABLES["aa"]).replace(" ", ""))
     found = tuples(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred")
     assert model.languages == ["aa", "bb", "cc"]
-    assert found == list(enumerate([*truth, "bb"]))
+    assert found == list(enumerate([*truth, "bb", "aa"]))
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
@@ -83,6 +84,7 @@ def test_a_model_without_examples_determines_nothing(spark):
     nothing = documents(spark, []).withColumn("lang", F.lit("aa"))
     model = fit_languages(nothing, tokenizer_file(MULTILINGUAL_RANKS))
     assert tuples(identify_languages(documents(spark, ["text"]), model), "lang_pred", "score") == [("und", 0)]
+    assert tuples(keep_identified(documents(spark, ["text", "1", None]), model), "text") == [("text",)]
     assert identify_languages(nothing, model).collect() == []
 
 

@@ -20,7 +20,7 @@ def words_in(text):
 def brute_force(text, templates, phrases, threshold):
     """Every block against every template, and every place against every phrase."""
     words, notices = [], []
-    for block in map(words_in, re.split(f"\n[{NOT_WORD}]*\n", text or "")):
+    for block in map(words_in, re.split(f"\n[{NOT_WORD}]*\n", lowered(text))):
         present = set(pairwise(block))
         for label, wording in ((label, wording) for label in templates for wording in templates[label]):
             tokens = set(pairwise(words_in(wording)))
