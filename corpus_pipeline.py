@@ -24,7 +24,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop texts that are null, have no letter, or fit none of the labelled languages by half.
 
     A document's own ``lang`` only trains the model, so a missing or wrong one doesn't drop it. If no
-    document has a ``lang``, no language is known and all go.
+    document has a ``lang``, all with a letter stay.
     """
     return keep_identified(docs, fit_languages(docs, tokenizer_file(MULTILINGUAL_RANKS)), min_score=0.5)
 
