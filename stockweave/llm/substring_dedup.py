@@ -42,18 +42,18 @@ from stockweave.operators.joins import lookup
 from stockweave.session import shuffle_tasks
 from stockweave.sources.scratch import temporary_folder
 
-_BUCKET_SUFFIXES = 2**17
+_BUCKET_SUFFIXES = 2**16
 _CUT_BYTES = 2**22
 # A place is a document's identity and a byte offset in it; places sort from earliest to latest.
 _PLACE = "id", "variant", "start"
-_SPAN_FIELDS = "id: bigint, variant: bigint, start: bigint, end: bigint"
+_SPAN_TYPE = "struct<id: bigint, variant: bigint, start: bigint, end: bigint>"
 _SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 _SHARD_SCHEMA = f"""
-    text binary, pieces binary, suffixes binary, n_suffixes bigint, anchors {COUNTS_TYPE},
-    repeats array<struct<{_SPAN_FIELDS}>>
+    text binary, pieces binary, suffixes binary, anchors {COUNTS_TYPE}, repeats array<{_SPAN_TYPE}>
 """
 _CONTEXT_SCHEMA = """
-    id bigint, variant bigint, start bigint, lead int, bytes binary, bucket int, block bigint, rank int
+    id bigint, variant bigint, start bigint, lead int, bytes binary,
+    anchor int, is_hot boolean, block bigint, rank int
 """
 _PIECE = np.dtype([("id", "i8"), ("variant", "i8"), ("start", "i8"), ("offset", "i8")])
 # Where an anchor is, how far before it its first window starts, and how many bytes its windows cover.
@@ -76,19 +76,14 @@ def find_repeats(
     search = _Search(min_length, shard_bytes, hot_anchor)
     texts = documents.where(F.octet_length("text") >= min_length).select(identity().alias("identity"), "text")
     with temporary_folder(spark, "repeats") as scratch:
-        shards = save_blocks(texts.select("identity.*", "text").mapInArrow(search.index, _SHARD_SCHEMA), scratch)
-        totals = settle(Tally(shards, "anchors").answers(), scratch)
-        suffixes = shards.agg(F.sum("n_suffixes")).first()[0] or 0
-        buckets = max(suffixes // _BUCKET_SUFFIXES, 4 * shuffle_tasks(spark))
-
-        answered = shards.drop("repeats").groupBy("block").cogroup(totals.groupBy("block"))
-        usual = answered.applyInArrow(lambda a, b: search.contexts(a, b, buckets, False), _CONTEXT_SCHEMA)
-        hot = answered.applyInArrow(lambda a, b: search.contexts(a, b, buckets, True), _CONTEXT_SCHEMA)
-        merged = usual.groupBy("bucket").applyInArrow(lambda rows: search.merge(rows), f"struct<{_SPAN_FIELDS}>")
-        repeats = shards.select(F.inline("repeats")).union(merged).union(_repeats_by_bytes(hot, min_length))
-        per_document = repeats.groupBy("id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("all"))
+        within_shards, contexts = _search_shards(texts.select("identity.*", "text"), search, scratch)
+        buckets = max(contexts.count() // _BUCKET_SUFFIXES, 4 * shuffle_tasks(spark))
+        bucketed = contexts.where(~F.col("is_hot")).withColumn("anchor", F.pmod("anchor", F.lit(buckets)))
+        merged = bucketed.groupBy("anchor").applyInArrow(lambda rows: search.merge(rows), _SPAN_TYPE)
+        repeats = within_shards.union(merged).union(_repeats_by_bytes(contexts.where("is_hot"), min_length))
+        found = repeats.groupBy("id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("all"))
         spans = F.arrow_udf(_join_spans, _SPANS_TYPE)("all")
-        return settle(per_document.select(F.struct("id", "variant").alias("identity"), spans.alias("spans")))
+        return settle(found.select(F.struct("id", "variant").alias("identity"), spans.alias("spans")))
 
 
 def with_spans(documents: DataFrame, repeats: DataFrame, column: str = "spans") -> DataFrame:
@@ -121,6 +116,16 @@ def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     return cut.where((F.size(spans) == 0) | (F.col("text") != "")).drop(spans)
 
 
+def _search_shards(texts: DataFrame, search: "_Search", folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the repeats within shards and the contexts of shared anchors; the shards themselves go."""
+    with temporary_folder(texts.sparkSession, "shards") as scratch:
+        shards = save_blocks(texts.mapInArrow(search.index, _SHARD_SCHEMA), scratch)
+        totals = settle(Tally(shards, "anchors").answers(), scratch)
+        answered = shards.drop("repeats", "anchors").groupBy("block").cogroup(totals.groupBy("block"))
+        contexts = answered.applyInArrow(lambda shard, own: search.contexts(shard, own), _CONTEXT_SCHEMA)
+        return settle(shards.select(F.inline("repeats")), folder), settle(contexts, folder)
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps that run inside tasks."""
@@ -154,22 +159,20 @@ class _Search:
                         "text": [compress(text)],
                         "pieces": [compress(pieces)],
                         "suffixes": [compress(suffixes)],
-                        "n_suffixes": [len(suffixes)],
                         "anchors": counts_cell(*anchors),
                         "repeats": pa.ListArray.from_arrays([0, len(spans)], spans.to_struct_array()),
                     }
                 )
 
-    def contexts(self, shard: pa.Table, answers: pa.Table, buckets: int, hot: bool) -> pa.Table:
-        """In suffix order, the bytes around the hot or the usual anchors that other shards have too."""
-        anchors, own_counts = read_counts(shard["anchors"][0])
-        totals = read_answers(answers, "anchors")
-        is_wanted = (totals > own_counts) & ((totals > self.hot_anchor) == hot)
-        text, suffixes = np.zeros(0, np.uint8), np.zeros(0, _SUFFIX)
-        if is_wanted.any():
-            text, suffixes = decompress(shard["text"][0]), decompress(shard["suffixes"][0], _SUFFIX)
+    def contexts(self, shard: pa.Table, answers: pa.Table) -> pa.Table:
+        """The bytes around the anchors that other shards have too, each with its suffix's ``rank``."""
+        text, suffixes = decompress(shard["text"][0]), decompress(shard["suffixes"][0], _SUFFIX)
         fingerprints = self._fingerprints(text, suffixes)
-        rank = np.flatnonzero(is_wanted[np.searchsorted(anchors, fingerprints)])
+        _, anchor, own_counts = np.unique(fingerprints, return_inverse=True, return_counts=True)
+        totals = read_answers(answers, "anchors")
+        rank = np.flatnonzero((totals > own_counts)[anchor])
+        # In the order of the text, contexts overlap their neighbours and compress to a fraction.
+        rank = rank[np.argsort(suffixes["position"][rank])]
         lead, length = suffixes["lead"][rank], suffixes["length"][rank]
         start = suffixes["position"][rank] - lead
         return pa.table(
@@ -177,7 +180,8 @@ class _Search:
                 **_places(decompress(shard["pieces"][0], _PIECE), start),
                 "lead": lead.astype(np.int32),
                 "bytes": Ragged(text[ranges(start, length)], offsets_of(length)).to_bytes(),
-                "bucket": (fingerprints[rank] % buckets).astype(np.int32),
+                "anchor": fingerprints[rank].astype(np.int32),
+                "is_hot": totals[anchor[rank]] > self.hot_anchor,
                 "block": pa.repeat(shard["block"][0], len(rank)),
                 "rank": rank.astype(np.int32),
             }
