@@ -31,7 +31,7 @@ _STEP_BYTES = 2**22
 
 
 def crowded_nodes(nodes: DataFrame) -> DataFrame:
-    """The nodes that aren't alone in all their ``buckets``, with just the shared ones and a ``centrality``."""
+    """The nodes that share some of their ``buckets``, with just those and a ``centrality``."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
     shared = lookup(members, sizes, ["bucket"], "inner").groupBy("node")
@@ -43,7 +43,8 @@ def followers(crowded: DataFrame) -> DataFrame:
     """Each ``node`` with its ``leader``, unless it is the most central of its buckets itself."""
     members = crowded.select("node", "centrality", F.explode("buckets").alias("bucket"))
     best = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("best"))
-    led = lookup(members, best, ["bucket"], "inner").groupBy("node").agg(F.max("best")["node"].alias("leader"))
+    offers = lookup(members, best, ["bucket"], "inner")
+    led = offers.groupBy("node").agg(F.max("best")["node"].alias("leader"))
     return led.where(F.col("node") != F.col("leader"))
 
 
@@ -68,7 +69,8 @@ def tile_seats(crowded: DataFrame, close_followers: DataFrame, tile_weight: int,
     draw = F.xxhash64("node")
     own = F.when(is_apart, other_slices + F.pmod(draw, main_slices)).otherwise(F.pmod(draw, other_slices))
     partners = F.when(is_apart, other_slices).otherwise(other_slices + main_slices)
-    paired = seated.select("*", own.alias("slice"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
+    partner = F.explode(F.sequence(F.lit(0), partners - 1))
+    paired = seated.select("*", own.alias("slice"), partner.alias("partner"))
     tile = {"low_slice": F.least("slice", "partner"), "high_slice": F.greatest("slice", "partner")}
     return paired.withColumns(tile).select(*SEAT)
 

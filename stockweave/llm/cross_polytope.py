@@ -46,7 +46,8 @@ class CrossPolytope:
         (best, best_value), (second, second_value) = nearest
         home = best.sum(axis=1, keepdims=True)
         least_certain = np.argsort(best_value - second_value, axis=1, kind="stable")[:, : self.probes - 1]
-        return np.hstack([home, home + np.take_along_axis(second - best, least_certain, axis=1)]).view(np.int64)
+        nearby = home + np.take_along_axis(second - best, least_certain, axis=1)
+        return np.hstack([home, nearby]).view(np.int64)
 
 
 def tune(vectors: int, dimensions: int, threshold: float, miss_rate: float, probes: int) -> CrossPolytope:

@@ -91,7 +91,8 @@ def _sketch_index(items: DataFrame, threshold: float) -> DataFrame:
     """One row per sketch value, with the ``votes`` and the ``overlap`` that its item needs."""
     size = F.size("shingles")
     partition_bound = F.pow(F.lit(2), F.ceil(F.log2(size)))
-    samples = F.least(size, partition_bound - _needed(partition_bound, threshold) + _SPARE_SAMPLES).cast("int")
+    may_lack = partition_bound - _needed(partition_bound, threshold)
+    samples = F.least(size, may_lack + _SPARE_SAMPLES).cast("int")
     hashes = F.array_sort(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
     overlap = _needed(size, threshold)
     return items.select(

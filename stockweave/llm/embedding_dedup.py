@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.llm.arrays import Ragged, balanced_slices, offsets_of
-from stockweave.llm.buckets import crowded_nodes, followers, map_tiles, name_components, tile_pairs, tile_seats
+from stockweave.llm.buckets import (
+    crowded_nodes,
+    followers,
+    map_tiles,
+    name_components,
+    tile_pairs,
+    tile_seats,
+)
 from stockweave.llm.cross_polytope import CrossPolytope, tune
 from stockweave.llm.frames import settle
 from stockweave.operators.components import lowest_connected

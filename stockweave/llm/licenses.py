@@ -111,7 +111,8 @@ class _Catalog:
         places = [np.zeros(0, np.int64)]
         for number, phrase in enumerate(self._phrases):
             start = np.flatnonzero(words.values == phrase[0])
-            start = start[start + len(phrase) <= words.offsets[np.searchsorted(words.offsets, start, "right")]]
+            text_end = words.offsets[np.searchsorted(words.offsets, start, "right")]
+            start = start[start + len(phrase) <= text_end]
             for step, word in enumerate(phrase):
                 start = start[words.values[start + step] == word]
             places.append(start << 32 | number)

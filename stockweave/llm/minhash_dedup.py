@@ -33,7 +33,9 @@ from stockweave.sources.scratch import temporary_folder
 _BATCH_BYTES = 2**20
 # What a node weighs in a tile beside its text; this bounds the pairs among short texts.
 _NODE_BYTES = 4096
-_PROFILE_TYPE = "struct<n_shingles: bigint, fingerprint: binary, buckets: array<bigint>, sketch: array<bigint>>"
+_PROFILE_TYPE = """struct<
+    n_shingles: bigint, fingerprint: binary, buckets: array<bigint>, sketch: array<bigint>
+>"""
 
 
 def near_duplicate_groups(
@@ -50,8 +52,8 @@ def near_duplicate_groups(
     profile = text_function(partial(_profile, resemblance), _PROFILE_TYPE, _BATCH_BYTES)
     texts = documents.select(identity().alias("identity"), "doc_id", "text")
     with temporary_folder(documents.sparkSession, "near-duplicates") as scratch:
-        profiled = texts.select("identity", "doc_id", F.octet_length("text").alias("bytes"), profile("text").alias("p"))
-        profiles = settle(profiled.select("*", "p.*").drop("p"), scratch)
+        profiled = texts.withColumns({"bytes": F.octet_length("text"), "profile": profile("text")})
+        profiles = settle(profiled.select("identity", "doc_id", "bytes", "profile.*"), scratch)
         nodes = settle(_distinct_sets(profiles), scratch)
         crowded = settle(crowded_nodes(nodes.drop("fingerprint", "first_id")), scratch)
         links = _links(texts, crowded, resemblance, tile_bytes, scratch)
@@ -60,7 +62,8 @@ def near_duplicate_groups(
         joined = profiles.join(named.select("fingerprint", "component_id"), "fingerprint", "left")
         component_id = F.coalesce("component_id", "doc_id")
         kept = component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-        return settle(joined.select("identity", "doc_id", "n_shingles", component_id.alias("component_id"), kept))
+        groups = joined.select("identity", "doc_id", "n_shingles", component_id.alias("component_id"), kept)
+        return settle(groups)
 
 
 def drop_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
@@ -110,7 +113,8 @@ def _links(
 ) -> DataFrame:
     """Enough confirmed links between nodes to connect all that any links would."""
     wanted = broadcast_if_small(crowded.select("identity", "node"))
-    node_texts = settle(texts.join(wanted, "identity").select("node", "text").dropDuplicates(["node"]), scratch)
+    fetched = texts.join(wanted, "identity").select("node", "text")
+    node_texts = settle(fetched.dropDuplicates(["node"]), scratch)
     sketches = crowded.select("node", "buckets", "sketch")
 
     close = settle(_close_followers(followers(crowded), sketches, node_texts, resemblance), scratch)

@@ -137,5 +137,5 @@ def _byte_count() -> Column:
 
 
 def _held_out(folds: int) -> Column:
-    """Whether a document is in the one fold of ``folds`` that models don't learn from; not if its id is null."""
+    """Whether a document is in the fold that models don't learn from; not if its id is null."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

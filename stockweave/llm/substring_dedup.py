@@ -218,13 +218,15 @@ class _Search:
 
     def _shards(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each shard's text and pieces, earliest first. The pieces of a long document overlap."""
-        texts, ids, variants = Ragged.of_bytes(batch["text"]), batch["id"].to_numpy(), batch["variant"].to_numpy()
+        texts = Ragged.of_bytes(batch["text"])
+        ids, variants = batch["id"].to_numpy(), batch["variant"].to_numpy()
         rows = np.lexsort((variants, ids))
         rows = rows[run_offsets(ids[rows], variants[rows])[:-1]]
         stride = self.shard_bytes - self.window + 1
         counts = (texts.lengths[rows] - self.window) // stride + 1
         rows, starts = np.repeat(rows, counts), stride * ranges(0, counts)
-        sources, lengths = texts.offsets[rows] + starts, np.minimum(texts.lengths[rows] - starts, self.shard_bytes)
+        sources = texts.offsets[rows] + starts
+        lengths = np.minimum(texts.lengths[rows] - starts, self.shard_bytes)
         for part in balanced_slices(offsets_of(lengths), self.shard_bytes):
             columns = ids[rows[part]], variants[rows[part]], starts[part], offsets_of(lengths[part])[:-1]
             text = np.concatenate([texts.values[at : at + n] for at, n in zip(sources[part], lengths[part])])
@@ -265,7 +267,8 @@ class _Search:
         return (least & MAX_TEXT_BYTES).view(np.int64)
 
     def _fingerprints(self, text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-        return hash_spans(text, suffixes["position"].astype(np.int64), np.full(len(suffixes), self.anchor_bytes))
+        starts = suffixes["position"].astype(np.int64)
+        return hash_spans(text, starts, np.full(len(starts), self.anchor_bytes))
 
 
 class _SortedRows:
@@ -286,7 +289,8 @@ class _SortedRows:
 
 def _places(pieces: np.ndarray, positions: np.ndarray) -> dict[str, np.ndarray]:
     piece = pieces[np.searchsorted(pieces["offset"], positions, "right") - 1]
-    return {"id": piece["id"], "variant": piece["variant"], "start": piece["start"] + positions - piece["offset"]}
+    start = piece["start"] + positions - piece["offset"]
+    return {"id": piece["id"], "variant": piece["variant"], "start": start}
 
 
 def _padded(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:

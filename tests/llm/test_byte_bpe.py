@@ -54,7 +54,8 @@ def test_every_assigned_character_splits_as_in_the_library(bpe, expected_ids):
 def test_another_pattern_and_a_token_that_no_merge_leads_to(tmp_path):
     tokens = [*(bytes([byte]) for byte in range(256)), b"a b", b" b", b"xyz"]
     path = tmp_path / "small.tiktoken"
-    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    lines = (b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    path.write_bytes(b"".join(lines))
     texts = ["a b a b", "xyz", "xyzxyz"]
     assert encoded(ByteBpe(path, ".+"), texts) == list(map(library(path, ".+").encode_ordinary, texts))
 
@@ -65,7 +66,8 @@ def test_odd_rows_survive_a_round_trip(spark, bpe, expected_ids):
     results = decode_documents(encode_documents(rows, bpe), bpe).collect()
     assert len(results) == len(texts)
     for row in results:
-        assert (row.ids, row.decoded, row.node) == (expected_ids(row.text or ""), (row.text or "").encode(), "mine")
+        text = row.text or ""
+        assert (row.ids, row.decoded, row.node) == (expected_ids(text), text.encode(), "mine")
 
 
 def test_unknown_ids_and_empty_table(spark, bpe, expected_ids):

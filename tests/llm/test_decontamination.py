@@ -22,7 +22,8 @@ def brute_force(texts, items):
         words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
         return set(zip(*(words[skip:] for skip in range(width or min(5, len(words))))))
 
-    wanted = [(item, own, len(next(iter(own)))) for item, text in enumerate(items) if (own := shingles(text, 0))]
+    sets = (shingles(text, 0) for text in items)
+    wanted = [(item, own, len(next(iter(own)))) for item, own in enumerate(sets) if own]
     for number, text in enumerate(texts):
         present = {width: shingles(text, width) for width in {width for _, _, width in wanted}}
         for item, own, width in wanted:
@@ -35,7 +36,7 @@ def test_matches_equal_brute_force(spark, monkeypatch, may_broadcast):
     draw = random.Random(0)
     passages = [prose(size, size) for size in (5, 6, 9, 14, 19, 20, 21, 36, 37, 70, 300)]
     items = [*passages, "Zorp, quux!", None, "", "?!", "ha " * 40]
-    texts = [*ODD_TEXTS, "a ZORP quux b", "zorp and quux", "ha ha ha ha ha", prose(9, 100_000) + " " + items[3]]
+    texts = [*ODD_TEXTS, "a ZORP quux b", "zorp and quux", "ha " * 5, f"{prose(9, 100_000)} {items[3]}"]
     for seed in range(1000, 1250):
         words = edited(draw.choice(passages), seed, draw.randint(0, 2)).split()
         quoted = " ".join(words[draw.randint(0, len(words) // 4) :])

@@ -16,7 +16,11 @@ from tests.helpers import tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, read_rows, with_clashes
 
 # Invented languages. The first two have the same letters and differ only in their order.
-SYLLABLES = {"aa": ("the", "ing", "er", "on"), "bb": ("eth", "gin", "re", "no"), "cc": ("по", "ра", "ск", "ть")}
+SYLLABLES = {
+    "aa": ("the", "ing", "er", "on"),
+    "bb": ("eth", "gin", "re", "no"),
+    "cc": ("по", "ра", "ск", "ть"),
+}
 PIECES = [*(bytes([byte]) for byte in range(256)), b"ab", b"ba", b"aba", b"bbbb", b" a", b"aaab"]
 
 

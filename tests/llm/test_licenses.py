@@ -25,7 +25,8 @@ def brute_force(text, templates, phrases, threshold):
         for label, wording in ((label, wording) for label in templates for wording in templates[label]):
             tokens = set(pairwise(words_in(wording)))
             if (share := len(tokens & present) / len(tokens)) >= threshold:
-                notices.append({"label": label, "first_word": len(words), "n_words": len(block), "containment": share})
+                place = {"first_word": len(words), "n_words": len(block)}
+                notices.append({"label": label, **place, "containment": share})
         words += block
     mentions = [
         {"label": label, "word": start}
@@ -48,8 +49,9 @@ def test_the_filters_lose_no_match(spark, threshold):
     gaps = [" "] * 40 + ["\n", ", ", "\n\n", "\r\n *\r\n"]
     texts = [*ODD_TEXTS, *(jumble(draw.randint(0, 70), gaps) for _ in range(200))]
     rows = with_clashes(documents(spark, texts), "n_words", "notices")
-    found = by_id(scan_licenses(rows, templates, phrases, threshold).select("doc_id", "n_words", "mentions", "notices"))
-    assert found == {doc_id: brute_force(text, templates, phrases, threshold) for doc_id, text in enumerate(texts)}
+    scanned = scan_licenses(rows, templates, phrases, threshold)
+    found = by_id(scanned.select("doc_id", "n_words", "mentions", "notices"))
+    assert found == dict(enumerate(brute_force(text, templates, phrases, threshold) for text in texts))
 
 
 def test_reworded_and_wrapped_notices_are_found_anywhere(spark):

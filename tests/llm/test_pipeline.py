@@ -11,7 +11,7 @@ from tests.helpers import tuples
 from tests.llm.corpus import edited, prose, with_clashes
 
 SCHEMA = pa.schema(
-    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    {"doc_id": pa.int64(), **dict.fromkeys(("text", "lang", "source"), pa.string()), "n_chars": pa.int64()}
 )
 ORIGINAL, PASSAGE, ITEM = prose(1, 200), prose(2, 60), prose(3, 30)
 TEXTS = {
@@ -52,7 +52,7 @@ def test_each_stage_takes_out_its_own_cases(spark, folder):
         assert docs.dtypes == before.dtypes
         remaining.append([doc_id for (doc_id,) in tuples(docs, "doc_id")])
     assert remaining == [[None, 1, 2, 3, 4, 4, 5, 6], [None, 1, 4, 5, 6], [None, 1, 4, 5, 6], [None, 1, 4, 5]]
-    assert tuples(docs, "doc_id", "text", "n_chars") == [(doc_id, text, len(text)) for doc_id, text in SURVIVORS]
+    assert tuples(docs, "doc_id", "text", "n_chars") == [(*row, len(row[1])) for row in SURVIVORS]
 
 
 def test_the_tokens_decode_to_the_cleaned_corpus(spark, folder):

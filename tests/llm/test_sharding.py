@@ -30,7 +30,8 @@ def test_a_further_shard_moves_little_more_than_its_own_share():
 
 
 @pytest.mark.parametrize(
-    "shards, slots", [([], 7), (["a", "a"], 7), ([""], 7), ({"a": 0}, 7), (["a"], 9), (NAMES, 7), (["a"], 2**31 - 1)]
+    "shards, slots",
+    [([], 7), (["a", "a"], 7), ([""], 7), ({"a": 0}, 7), (["a"], 9), (NAMES, 7), (["a"], 2**31 - 1)],
 )
 def test_impossible_tables_are_refused(shards, slots):
     with pytest.raises(ValueError):

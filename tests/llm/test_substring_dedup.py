@@ -13,7 +13,8 @@ from stockweave.llm.suffix_array import common_prefixes, merge_runs, suffix_arra
 from tests.helpers import tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, read_rows, with_clashes
 
-repetitive_bytes = st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"a" * 30]), max_size=90).map(b"".join)
+fragments = st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"a" * 30])
+repetitive_bytes = st.lists(fragments, max_size=90).map(b"".join)
 
 
 def brute_force_spans(texts, length):
@@ -52,7 +53,7 @@ def tangled_texts():
     draw, original, passage = random.Random(1), prose(1, 120), prose(2, 25)
     texts = [*ODD_TEXTS, *ODD_TEXTS, original, original, original * 3, "ab" * 400, "\0" * 300]
     texts += [edited(original, seed, seed % 9) for seed in range(15)]
-    texts += [f"{prose(seed, seed % 30)} {passage[seed % 7 :]} {prose(-seed - 1, 9)}" for seed in range(100, 140)]
+    texts += [f"{prose(n, n % 30)} {passage[n % 7 :]} {prose(-n - 1, 9)}" for n in range(100, 140)]
     texts += ["".join(draw.choices(["a", "\0", "a" * 9, "b" * 20], k=150)) for _ in range(15)]
     # Only the end of one text and the start of the next would make up the passage.
     texts += [prose(7, 30) + original[:60], original[60:120] + prose(8, 30)]
