@@ -205,7 +205,8 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--backup", action="store_true", help="keep existing ones as backups first")
 
     attach = command("attach", _attach)
-    attach.add_argument("name", choices=[table.name for table in (*tables.SHOP_TABLES, tables.REPORT_ARCHIVE)])
+    attachable = *tables.SHOP_TABLES, tables.REPORT_ARCHIVE
+    attach.add_argument("name", choices=[table.name for table in attachable])
     attach.add_argument("location")
 
     batch, watch = command("import", _import), command("watch", _watch)

@@ -31,12 +31,13 @@ def feed_reports(outcomes: DataFrame) -> DataFrame:
     )
     verdict = F.col("verdict")
     cause = F.coalesce("problem", *(F.when(verdict == v, m) for v, m in _FATAL_MESSAGES.items()))
+    fatal_error = F.struct(verdict, cause, F.expr(traceback))
     reports = outcomes.withColumns(
         {
             "started_at": report_time(F.col("started_at")),
             "finished_at": report_time(F.col("finished_at")),
             "metrics": F.expr(f"struct({', '.join(counters)})"),
-            "fatal_error": F.when(F.col("status") == verdicts.FAILED, F.struct(verdict, cause, F.expr(traceback))),
+            "fatal_error": F.when(F.col("status") == verdicts.FAILED, fatal_error),
         }
     )
     return REPORTS.conform(reports)

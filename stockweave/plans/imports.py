@@ -120,7 +120,9 @@ def export_reports(store: TableStore, history: ReportHistory, options: RunOption
         update_history(history, new, row_errors, options)
 
 
-def update_history(history: ReportHistory, new: DataFrame, row_errors: DataFrame, options: RunOptions) -> None:
+def update_history(
+    history: ReportHistory, new: DataFrame, row_errors: DataFrame, options: RunOptions
+) -> None:
     """Append reports and their row errors to the history, and keep its last 24 hours. Copies stay copies."""
     history.save(
         reports.recent_reports(history.load().unionByName(new), options.run_time),
@@ -207,7 +209,8 @@ class _FeedRun:
 
         def rejects() -> None:
             ids = [o.delivery_id for o in outcomes if o.rejected]
-            drafts.write_appends(tables.REJECTS, staged.rejects().where(delivery_id.isin(ids)) if ids else None)
+            rows = staged.rejects().where(delivery_id.isin(ids)) if ids else None
+            drafts.write_appends(tables.REJECTS, rows)
 
         def dispositions() -> None:
             files = staged.files().where(delivery_id.isin(drafts.ids))
@@ -220,7 +223,8 @@ class _FeedRun:
         started = self._options.run_time
         finished = started + timedelta(seconds=time.monotonic() - self._began)
         schema = ", ".join([_OUTCOME_SCHEMA, *(f"{name} bigint" for name in self._feed.counters)])
-        rows = literal_frame(self._store.spark, [run | {"site_id": self._options.site_id} for run in runs], schema)
+        site = {"site_id": self._options.site_id}
+        rows = literal_frame(self._store.spark, [run | site for run in runs], schema)
         times = {"started_at": local_timestamp(started), "finished_at": local_timestamp(finished)}
         return reports.feed_reports(rows.withColumns(times))
 

@@ -112,12 +112,14 @@ def sync_lines(
     with temporary_folder(spark, source) as scratch:
         ids, checked = accepted_deliveries(lines.join(handled, "delivery_id", "left_anti"), feed, scratch)
         for some in batched(ids, options.deliveries_per_pass):
-            drafts, deliveries = Drafts(store, some, options.bucket_bytes), [Delivery(d, complete) for d in some]
+            drafts = Drafts(store, some, options.bucket_bytes)
+            deliveries = [Delivery(d, complete) for d in some]
             changes = find_changes(drafts, feed, checked, deliveries, options, scratch)
             concurrently(spark, *(partial(drafts.write_snapshots, table) for table in changes))
             drafts.publish(source)
             applied += [{"delivery_id": d, **report_counters(feed, changes, d)} for d in some]
-    return literal_frame(spark, applied, ", ".join(f"{name} bigint" for name in ("delivery_id", *feed.counters)))
+    schema = ", ".join(f"{name} bigint" for name in ("delivery_id", *feed.counters))
+    return literal_frame(spark, applied, schema)
 
 
 def _catalog_changes(

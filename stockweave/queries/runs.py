@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.analytics import run_history
 from stockweave.functions.times import instant_micros, local_clock, report_time
-from stockweave.operators.reports import listed_row_errors, recent_reports, rejected_row_errors, with_report_ids
+from stockweave.operators.reports import (
+    listed_row_errors,
+    recent_reports,
+    rejected_row_errors,
+    with_report_ids,
+)
 from stockweave.queries.snapshot import Snapshot, as_of
 from stockweave.sources.store import MissingTable
 from stockweave.tables import REJECTS, REPORT_ARCHIVE, REPORTS

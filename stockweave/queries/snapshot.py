@@ -39,7 +39,8 @@ class Snapshot:
         self._published = TableStore(spark, self._data_dir)
 
     def __contains__(self, table: Table) -> bool:
-        return table.name in self._published or FileSystem(self.spark, self._data_dir).exists(self.path(table))
+        files = FileSystem(self.spark, self._data_dir)
+        return table.name in self._published or files.exists(self.path(table))
 
     def path(self, table: Table) -> str:
         return f"{self._data_dir}/{table.name}.parquet"

@@ -56,7 +56,8 @@ class BucketedTable:
         """The buckets in which the given keys are or would be."""
         if self.buckets == 1:
             return self.rows
-        return self.read({row[0] for row in keys.select(bucket_of(self.table, self.buckets)).distinct().collect()})
+        touched = keys.select(bucket_of(self.table, self.buckets)).distinct().collect()
+        return self.read({bucket for (bucket,) in touched})
 
     def folders_outside(self, buckets: Collection[int]) -> list[str]:
         return [folder for folder, bucket in self._bucket.items() if bucket not in buckets]

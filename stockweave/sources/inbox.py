@@ -161,7 +161,8 @@ class InboxFolder:
         millis = F.lit(None).cast("bigint")
         for feed in FEEDS:
             if self._files.is_empty_file(path := f"{self._folder}/{feed.file_name}"):
-                millis = F.when(location == feed.file_name, self._files.modified_millis(path)).otherwise(millis)
+                modified = self._files.modified_millis(path)
+                millis = F.when(location == feed.file_name, modified).otherwise(millis)
         listed = input_files(self._scan).select(location.alias("location"), millis.alias("modified_millis"))
         return listed.unionByName(self._found.drop("xml_bytes"), allowMissingColumns=True)
 

@@ -36,7 +36,8 @@ def test_a_half_written_generation_is_not_the_history(spark, tmp_path):
 
 def test_a_history_in_the_older_field_names_loads_in_full(spark, tmp_path):
     error = {"type": "ValueError", "message": "no", "traceback": "Traceback"}
-    old = {"file": "prod_dop.xml", "metrics": {"db_deleted": 2}, "row_errors": [{"line": 7, "message": "bad"}]}
+    row_errors = [{"line": 7, "message": "bad"}]
+    old = {"file": "prod_dop.xml", "metrics": {"db_deleted": 2}, "row_errors": row_errors}
     (tmp_path / "report.json").write_text(json.dumps([old | {"error": error}]))
     history = ReportHistory(spark, str(tmp_path))
     loaded = tuples(history.load(), "file_name", "metrics.db_deleted", "fatal_error.*")

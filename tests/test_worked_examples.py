@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockweave import tables
+from stockweave.operators.verdicts import WITH_ERRORS
 from stockweave.queries import catalog, files, records, runs, stock_log, syncs
 from tests.helpers import SNAPSHOT_TABLES, frame, tuples
 
@@ -36,6 +37,7 @@ def report(report_id, status, started, finished, records=None, exported=None, er
 
 JAN_5, JAN_9 = date(2024, 1, 5), date(2024, 1, 9)
 LAST_SECOND, YEAR_AGO, APRIL = datetime(2024, 1, 31, 23, 59, 59), datetime(2024, 2, 1), datetime(2024, 4, 1)
+ERRORS = ["Row 6:  bad", "Row 77: bad", None]
 SNAPSHOT = {
     tables.WAREHOUSE_PRICES.name: [
         stored_price("a", "w1", 10, JAN_9),
@@ -75,9 +77,9 @@ SNAPSHOT = {
     ],
     tables.REPORT_ARCHIVE.name: [
         report(1, "success", "2025-01-30T23:59:50", "2025-01-30T21:00Z", 100, "2025-01-30T10:00"),
-        *[report(2, "failed", None, "2025-01-31T00:00:01", errors=["Row 6:  bad", "Row 77: bad", None], fatal="Cut")] * 2,
+        *[report(2, "failed", None, "2025-01-31T00:00:01", errors=ERRORS, fatal="Cut")] * 2,
         report(3, "failed", "2025-01-31T09:00", "2025-01-31T00:00:01"),
-        report(4, "completed_with_errors", "2025-01-31T00:01", "2025-01-31T00:01:30", 300, "2025-01-30T06:00Z"),
+        report(4, WITH_ERRORS, "2025-01-31T00:01", "2025-01-31T00:01:30", 300, "2025-01-30T06:00Z"),
         report(5, "success", None, "yesterday", 5, errors=[" Row 8: bad"]),
     ],
     tables.FEED_FILES.name: [
