@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.llm.arrays import Ragged, SetFamily, balanced_slices, offsets_of, ranges, run_offsets
@@ -57,15 +57,20 @@ def tile_seats(crowded: DataFrame, close_followers: DataFrame, tile_weight: int,
     labelled = crowded.join(close_followers, "node", "left")
     labelled = labelled.select("node", F.coalesce("leader", "node").alias("label"), "weight", "buckets")
     members = settle(labelled, scratch).withColumn("bucket", F.explode("buckets")).drop("buckets")
-    labels = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
+    load = F.struct(F.sum("weight").alias("weight"), F.count("*").alias("nodes"), "label")
+    labels = members.groupBy("bucket", "label").agg(load.alias("load"))
     mixed = labels.groupBy("bucket").agg(
-        F.sum("weight").alias("total"), F.max(F.struct("weight", "label")).alias("main")
+        F.sum("load.weight").alias("total"), F.sum("load.nodes").alias("nodes"), F.max("load").alias("main")
     )
-    seated = lookup(members, mixed.where(F.col("total") > F.col("main.weight")), ["bucket"], "inner")
+    total, main = F.col("total"), F.col("main")
+    seated = lookup(members, mixed.where(total > main.weight), ["bucket"], "inner")
 
-    apart = F.when(F.col("total") > tile_weight, F.col("main.weight")).otherwise(0)
-    main_slices, other_slices = F.ceil(apart / tile_weight), F.ceil((F.col("total") - apart) / tile_weight)
-    is_apart = (apart > 0) & (F.col("label") == F.col("main.label"))
+    def slices(weight: Column, nodes: Column, if_light: int) -> Column:
+        return F.when(total > tile_weight, F.least(F.ceil(weight / tile_weight), nodes)).otherwise(if_light)
+
+    main_slices = slices(main.weight, main.nodes, if_light=0)
+    other_slices = slices(total - main.weight, F.col("nodes") - main.nodes, if_light=1)
+    is_apart = (main_slices > 0) & (F.col("label") == main.label)
     draw = F.xxhash64("node")
     own = F.when(is_apart, other_slices + F.pmod(draw, main_slices)).otherwise(F.pmod(draw, other_slices))
     partners = F.when(is_apart, other_slices).otherwise(other_slices + main_slices)

@@ -1,6 +1,6 @@
 """Cross-polytope hashing (Andoni et al., "Practical and Optimal LSH for Angular Distance", 2015).
 
-One hash rotates a unit vector, by three rounds of sign flips and fast Hadamard transforms, and names
+One hash rotates a unit vector, by three passes of sign flips and fast Hadamard transforms, and names
 the signed axis nearest to it. A table's bucket joins several such hashes. A vector also probes the
 buckets in which one of its least certain hashes is replaced by the second nearest axis.
 """
@@ -12,11 +12,12 @@ import numpy as np
 
 from stockweave.llm.arrays import mix
 
-_ROUNDS = 3
+_PASSES = 3
 # Shorter vectors are padded, so that a hash always has at least 128 values.
 _LEAST_WIDTH = 64
 _BUCKETS_PER_VECTOR = 1024
 _TRIAL_PAIRS = 4000
+_TRIAL_VALUES = 2**23
 _STEP_VALUES = 2**17
 
 
@@ -57,13 +58,14 @@ def tune(vectors: int, dimensions: int, threshold: float, miss_rate: float, prob
     """
     hashes = math.ceil(math.log(_BUCKETS_PER_VECTOR * max(vectors, 1), 2 * _width(dimensions)))
     single = CrossPolytope(1, hashes, probes)
-    first, aside = np.random.default_rng(0).standard_normal((2, _TRIAL_PAIRS, max(dimensions, 2)), np.float32)
+    pairs = min(_TRIAL_PAIRS, _TRIAL_VALUES // dimensions + 1)
+    first, aside = np.random.default_rng(0).standard_normal((2, pairs, max(dimensions, 2)), np.float32)
     first /= np.linalg.norm(first, axis=1, keepdims=True)
     aside -= first * (aside * first).sum(axis=1, keepdims=True)
     aside /= np.linalg.norm(aside, axis=1, keepdims=True)
     second = threshold * first + math.sqrt(1 - threshold**2) * aside
     found = (single.buckets(first)[:, :, None] == single.buckets(second)[:, None, :]).any(axis=(1, 2)).sum()
-    missed = 1 - (found + 1) / (_TRIAL_PAIRS + 2)
+    missed = 1 - (found + 1) / (pairs + 2)
     return replace(single, tables=math.ceil(math.log(miss_rate) / math.log(missed)))
 
 
@@ -86,7 +88,7 @@ def _rotate(vectors: np.ndarray, width: int, seeds: np.ndarray) -> np.ndarray:
     """Each vector under the rotation of each seed, indexed by vector, seed and axis."""
     rotated = np.zeros((width, len(seeds), len(vectors)), np.float32)
     rotated[: vectors.shape[1]] = vectors.T[:, None, :]
-    draws = mix(mix(np.arange(_ROUNDS * width))[:, None] ^ seeds).reshape(_ROUNDS, width, -1, 1)
+    draws = mix(mix(np.arange(_PASSES * width))[:, None] ^ seeds).reshape(_PASSES, width, -1, 1)
     for signs in np.where(draws & 1, np.float32(1), np.float32(-1)):
         rotated = hadamard_transform(rotated * signs)
     return np.ascontiguousarray(rotated.T)

@@ -45,8 +45,9 @@ def embedding_groups(
     """For each row of (``vec_id``, ``embedding``): ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows link if their cosine, in double precision, is at least ``threshold``. No link is false, and
-    a pair at the threshold is overlooked with a chance of about ``miss_rate``. ``component_id`` is the
-    least id that a chain of links leads to, and ``kept`` tells whether that is the row's own.
+    a pair of the commonest length at the threshold is overlooked with a chance of about ``miss_rate``.
+    ``component_id`` is the least id that a chain of links leads to, and ``kept`` tells whether that is
+    the row's own.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and
     neither do vectors of different lengths. Repeated rows link with each other. Rows with null ids take
@@ -59,7 +60,7 @@ def embedding_groups(
         rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
         rows = rows.withColumn("fingerprint", _fingerprint(F.col("vector")))
         nodes = settle(_distinct_vectors(rows), scratch)
-        size, dimensions = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
+        size, dimensions = nodes.agg(F.count("*"), F.mode(F.size("vector"), deterministic=True)).first()
         hasher = tune(size, dimensions or 1, threshold, miss_rate, probes)
         probe = F.arrow_udf(lambda vectors: _buckets(hasher, vectors), "array<bigint>")
         # Hashing costs far more than reading, so a scan's few tasks aren't enough.

@@ -81,7 +81,7 @@ def find_repeats(
         bucketed = contexts.where(~F.col("is_hot")).withColumn("anchor", F.pmod("anchor", F.lit(buckets)))
         merged = bucketed.groupBy("anchor").applyInArrow(lambda rows: search.merge(rows), _SPAN_TYPE)
         repeats = within_shards.union(merged).union(_repeats_by_bytes(contexts.where("is_hot"), min_length))
-        found = repeats.groupBy("id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("all"))
+        found = repeats.groupBy("id", "variant").agg(F.collect_set(F.struct("start", "end")).alias("all"))
         spans = F.arrow_udf(_join_spans, _SPANS_TYPE)("all")
         return settle(found.select(F.struct("id", "variant").alias("identity"), spans.alias("spans")))
 
