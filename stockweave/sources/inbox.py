@@ -104,7 +104,7 @@ class InboxFolder:
 
     def deliveries(self) -> dict[str, list[int]]:
         """The deliveries of each feed that has files. Files of no feed show as a bare ``unknown``."""
-        return {row.feed: row.deliveries for row in self._survey}
+        return {row.feed: row.deliveries for row in self._census}
 
     def files(self) -> DataFrame:
         """Every XML file with its ``feed``, unread. Spark tells neither size nor time of an empty one."""
@@ -120,7 +120,7 @@ class InboxFolder:
         """
         wanted, size = F.lit(wanted), F.col("size")
         whole = _with_file_columns(self._found.where(size <= self._whole_file_limit)).where(wanted)
-        if not any(row.unread for row in self._survey):
+        if not any(row.unread for row in self._census):
             return DOCUMENTS.conform(whole)
         unread = self._unread_files(wanted)
         is_large_feed = (size > 0) & (feed_name() != UNKNOWN)
@@ -167,7 +167,7 @@ class InboxFolder:
         return listed.unionByName(self._found.drop("xml_bytes"), allowMissingColumns=True)
 
     @cached_property
-    def _survey(self) -> list:
+    def _census(self) -> list:
         """Per feed, its ``deliveries`` and how many files are ``unread``: empty, or too large for a row."""
         unread = F.expr(f"count_if(size IS NULL) - count_if(size <= {self._whole_file_limit}) AS unread")
         feeds = route(_with_file_columns(self._sightings)).groupBy("feed")
@@ -221,10 +221,9 @@ def _file_columns() -> dict[str, Column]:
     folder_id, xml_name = number(f"^{_ID}/"), F.regexp_extract(location, _XML_NAME, 1)
     unnumbered = F.pmod(F.xxhash64(location), F.lit(_FIRST_UNNUMBERED_FILE)) + _FIRST_UNNUMBERED_FILE
     numbered = F.coalesce(number(_LAYOUT), number(_LAYOUT, 2), F.lit(0))
-    path_to_name = F.regexp_extract(location, r"(?s)^(.*?\.xml)(?:/|\z)", 1)
     return {
         "file_id": F.when(location.rlike(_LAYOUT), numbered).otherwise(unnumbered),
         "delivery_id": F.coalesce(folder_id, millis),
-        "file_name": F.when(folder_id.isNotNull(), xml_name).otherwise(path_to_name),
+        "file_name": F.when(folder_id.isNotNull(), xml_name).otherwise(location),
         "modified_at": local_clock(millis * 1000),
     }

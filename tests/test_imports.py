@@ -310,6 +310,7 @@ def test_an_inbox_lists_empty_files_with_their_local_time(spark, inbox):
         "notes/x.xml": "<a/>",
         "notes/readme.txt": "no XML",
         "prod_dop.xml": "",
+        "warehouses.xml/1.xml": "<c/>",
     }.items():
         os.utime(drop(inbox, location, text), (60, 60))
     local = datetime(1970, 1, 1, 3, 1)
@@ -320,6 +321,7 @@ def test_an_inbox_lists_empty_files_with_their_local_time(spark, inbox):
         (7, 3, "a b%20+.xml", local, b"<a/>"),
         (60_000, 0, "notes/x.xml", local, b"<a/>"),
         (60_000, 0, "prod_dop.xml", local, b""),
+        (60_000, 0, "warehouses.xml/1.xml", local, b"<c/>"),
     ]
 
 

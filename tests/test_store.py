@@ -95,6 +95,9 @@ def test_a_later_trim_rewrites_only_the_month_of_the_cutoff(store):
     maintenance.trim_stock_log(store, datetime(2025, 2, 10))
     assert [part_of(folder) for folder in before & set(store.folders(STOCK_LOG.name))] == ["202403"]
     assert tuples(store.read(STOCK_LOG), "log_id") == [(3,), (4,), (5,)]
+    before = set(store.folders(STOCK_LOG.name))
+    maintenance.trim_stock_log(store, datetime(2025, 2, 20))
+    assert set(store.folders(STOCK_LOG.name)) == before
 
 
 def test_scratch_goes_to_the_shared_folder_and_only_its_own_folder_is_removed(spark):

@@ -95,3 +95,9 @@ def test_folders_merge_in_tiers_and_the_newest_row_wins(spark, store):
         expected |= rows
         assert tuples(live.read(store)) == sorted(expected.values())
     assert [part_of(folder) for folder in store.folders(live.name)] == ["2", "0"]
+
+
+def test_the_copies_of_a_hot_entry_are_thinned_before_the_shuffle(spark):
+    log = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS log_id")
+    thinned = records._thin_copies(log)
+    assert thinned.where("log_id = 0").count() < 10 and thinned.distinct().count() == 60_001
