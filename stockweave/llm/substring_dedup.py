@@ -3,8 +3,8 @@
 A window is a string of ``min_length`` bytes within one document. It is a repeat if it also starts
 earlier in the corpus (Lee et al., "Deduplicating Training Data Makes Language Models Better", 2022).
 
-1. The corpus is cut into shards of two megabytes. A shard's suffix array and common prefixes give the
-   repeats within it, and leave one occurrence of each of its distinct windows.
+1. The corpus is cut into shards small enough to be sorted in a processor's cache. A shard's suffix array
+   and common prefixes give the repeats within it, and leave one occurrence of each distinct window.
 2. Each window has an anchor, its substring of least hash, so equal windows have the same anchor at
    the same offset. A shard keeps from its suffix array just the suffixes that start at anchors, and a
    tally tells it which of those anchors occur in other shards too.
@@ -61,7 +61,7 @@ _SUFFIX = np.dtype([("position", "i4"), ("lead", "i2"), ("length", "i2")])
 
 
 def find_repeats(
-    documents: DataFrame, min_length: int = 100, shard_bytes: int = MAX_TEXT_BYTES, hot_anchor: int = 2**16
+    documents: DataFrame, min_length: int = 100, shard_bytes: int = 2**19, hot_anchor: int = 2**16
 ) -> DataFrame:
     """The ``identity`` of each document that has repeats, with their ``spans``.
 
