@@ -4,17 +4,21 @@ Jaccard similarity can't see a short item in a long text, so the search is for c
 share of an item's shingles that a document has. As in Zhu et al., "LSH Ensemble" (VLDB 2016), the
 indexed sets, here the items, are partitioned by size, and each partition's MinHash sketches are tuned
 to its upper bound. An item's sketch is its k least shingle hashes. A document's sketch is its least
-hashes up to the largest that any item kept, so it grows with the document. A pair is a candidate if
-the sketches share enough values, and is then verified on the shingles themselves.
+hashes up to the largest kept in any partition whose items it is long enough to contain, so it grows
+with the document. A pair is a candidate if the sketches share enough values, and is then verified on
+the shingles themselves.
 
 A partition's k exceeds the number of shingles that any of its items may lack and still reach the
 threshold, so the search misses nothing.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.llm.frames import broadcast_if_small, identity, join_by_identity, settle
+from stockweave.functions.conditions import computed_once
+from stockweave.llm.frames import broadcast_if_small, identity, join_by_identity, screened, settle
 from stockweave.sources.scratch import temporary_folder
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -39,7 +43,7 @@ def find_contamination(
     with temporary_folder(documents.sparkSession, "contamination") as scratch:
         items = settle(_shingled_items(benchmark, shingle_words), scratch)
         index = settle(_sketch_index(items, threshold), scratch)
-        candidates = settle(_candidates(texts, index), scratch)
+        candidates = settle(_candidates(_document_sketches(texts, index), index), scratch)
         return settle(_verified(texts, candidates, items, threshold))
 
 
@@ -98,42 +102,48 @@ def _sketch_index(items: DataFrame, threshold: float) -> DataFrame:
     return items.select(
         "item",
         "width",
+        partition_bound.alias("partition"),
         overlap.alias("overlap"),
         (samples - (size - overlap)).alias("votes"),
         F.explode(F.slice(hashes, 1, samples)).alias("hash"),
     )
 
 
-def _candidates(texts: DataFrame, index: DataFrame) -> DataFrame:
-    """The pairs of document and item whose sketches agree in enough values."""
-    # One row for each shingle width, of which there are at most shingle_words.
-    cutoffs = index.groupBy("width").agg(F.max("hash")).collect() or [(1, -(2**63))]
-    sketches = [
-        F.struct(F.lit(width).alias("width"), F.lit(cutoff).cast("bigint").alias("cutoff"))
-        for width, cutoff in cutoffs
-    ]
+def _document_sketches(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """One row per ``hash`` in a document's sketch, with the document's ``size`` in shingles."""
+    # Sizes double from one partition to the next, so there are a few dozen at most.
+    partitions = index.groupBy("width", "partition").agg(F.min("overlap"), F.max("hash")).collect()
+    cutoffs = defaultdict(list)
+    for width, _, overlap, largest in partitions:
+        cutoffs[width].append(F.when(F.size("words") - width + 1 >= overlap, largest))
+    no_cutoff = F.lit(None).cast("bigint")
+    by_width = (
+        F.struct(F.lit(width).alias("width"), F.array_max(F.array(no_cutoff, *each)).alias("cutoff"))
+        for width, each in (cutoffs or {1: []}).items()
+    )
     width = F.col("width")
     # Spark would compute the words once per shingle if they shared a projection with the explode.
-    worded = texts.select("identity", _words().alias("words"))
-    starts = worded.select("*", F.inline(F.array(*sketches)))
-    starts = starts.select("*", F.explode(_shingle_starts(width)).alias("start"))
-    sampled = starts.select(
+    worded = texts.select("identity", _words().alias("words")).select("*", F.inline(F.array(*by_width)))
+    starts = worded.select("*", F.explode(_shingle_starts(width)).alias("start"))
+    return starts.select(
         "identity",
         "cutoff",
         (F.size("words") - width + 1).alias("size"),
-        F.xxhash64(_shingle(F.col("start"), width)).alias("hash"),
+        computed_once(F.xxhash64(_shingle(F.col("start"), width))).alias("hash"),
     ).where(F.col("hash") <= F.col("cutoff"))
 
-    hits = sampled.join(broadcast_if_small(index), "hash").where(F.col("size") >= F.col("overlap"))
+
+def _candidates(sketches: DataFrame, index: DataFrame) -> DataFrame:
+    """The pairs of document and item whose sketches agree in enough values."""
+    hits = screened(sketches, index, "hash").join(index, "hash").where(F.col("size") >= F.col("overlap"))
     tally = hits.groupBy("identity", "item", "width", "votes").agg(F.count_distinct("hash").alias("hits"))
     return tally.where(F.col("hits") >= F.col("votes")).select("identity", "item", "width")
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     """Bring the items to their candidate documents, so that no text is moved more than once."""
-    item_bytes = F.octet_length(F.concat_ws("", "shingles")) + 16 * F.size("shingles") + 64
     wanted = candidates.join(items.drop("width"), "item")
-    pairs = texts.join(broadcast_if_small(wanted, item_bytes), "identity").withColumn("words", _words())
+    pairs = screened(texts, candidates, "identity").join(wanted, "identity").withColumn("words", _words())
     overlaps = pairs.groupBy("identity", "doc_id", "item", "item_id").agg(
         F.max(F.size(F.array_intersect(_shingles(), "shingles"))).alias("overlap"),
         F.max(F.size("shingles")).alias("size"),

@@ -8,6 +8,8 @@ from stockweave.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 
+# Bounds the bitmap of ``screened``, which is broadcast: this many words of 64 bits.
+_BITMAP_WORDS = 2**20
 _LAST_ID = 2**63 - 1
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -48,3 +50,15 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 64) -> DataFr
     """Mark a written table for broadcast if its rows measure small; otherwise joins shuffle it."""
     size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
+def screened(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``table``, and a few more, without a shuffle of ``rows``.
+
+    The keys are folded into a bitmap of bounded size, which lets more rows pass as ``table`` grows.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = table.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
+    is_set = (word == F.col("bitmap_word")) & (F.col("bitmap_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

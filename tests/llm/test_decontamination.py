@@ -31,8 +31,8 @@ def brute_force(texts, items):
                 yield number, item, len(own & present[width]) / len(own)
 
 
-@pytest.mark.parametrize("may_broadcast", [True, False])
-def test_matches_equal_brute_force(spark, monkeypatch, may_broadcast):
+@pytest.mark.parametrize("bitmap_words", [2**20, 1])
+def test_matches_equal_brute_force_however_full_the_bitmap_is(spark, monkeypatch, bitmap_words):
     draw = random.Random(0)
     passages = [prose(size, size) for size in (5, 6, 9, 14, 19, 20, 21, 36, 37, 70, 300)]
     items = [*passages, "Zorp, quux!", None, "", "?!", "ha " * 40]
@@ -44,14 +44,16 @@ def test_matches_equal_brute_force(spark, monkeypatch, may_broadcast):
     # All its shingles are there, though far apart.
     texts.append(f"{passages[-1][:1000]} {prose(5000, 900)} {passages[-1][900:]}")
 
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", frames.BROADCAST_BYTES if may_broadcast else -1)
+    monkeypatch.setattr(frames, "_BITMAP_WORDS", bitmap_words)
     rows = with_clashes(documents(spark, texts), "item", "words", "width")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         matches = find_contamination(rows, with_clashes(benchmark(spark, items), "doc_id", "shingles"))
     assert tuples(matches, "doc_id", "item_id", "containment") == list(brute_force(texts, items))
 
 
-def test_flags_and_drops_follow_rows_whatever_their_ids(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_flags_and_drops_follow_rows_whatever_their_ids(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     item, clean = prose(1, 20), prose(2, 20)
     rows = documents(spark, [item, item, clean, item, clean, None], ids=[1, 1, 1, None, None, 2])
     rows = with_clashes(rows, "n_items", "contaminated")
