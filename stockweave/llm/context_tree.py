@@ -6,7 +6,7 @@ and its weighted probability is the mean of that and of the product over its chi
 bit then mixes the KT estimates of all depths by their posterior weights.
 
 All this depends on counts alone, so it can be computed from the counts of grams: a context with the
-byte that follows. A gram's key has the context in its upper half, nearest byte first, so the grams of
+byte that follows. A gram's key is its context, nearest byte first, and then that byte, so the grams of
 one branch, the subtrees below a two-byte context, agree in their first 16 bits. Branches are worked
 out independently. Only the trunk above them, of at most 256 * 255 nodes, is shared.
 """
@@ -21,6 +21,7 @@ from stockweave.llm.arrays import Ragged
 
 BRANCH_DEPTH = 2
 MAX_DEPTH = 4
+GRAM_BITS = 8 * (MAX_DEPTH + 1)
 TRUNK_SCHEMA = "address bigint, zeros double, ones double, log_children double"
 
 # No UTF-8 text has this byte. It fills the context before a text and ends the text.
@@ -40,7 +41,7 @@ def grams(texts: Ragged, depth: int) -> Iterator[np.ndarray]:
     for start in range(0, len(symbols), _SLICE_BYTES):
         part = slice(start, start + _SLICE_BYTES)
         keys = (contexts[part] & np.uint32(_context_mask(depth))).astype(np.uint64)
-        keys <<= 32
+        keys <<= 8
         keys |= symbols[part]
         yield keys[is_predicted[part]]
 
@@ -83,7 +84,7 @@ class _Nodes:
 
 def _decisions(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[_Nodes, np.ndarray]]:
     """The leaf and outcome of each gram's eight decisions; a large branch gets a few at a time."""
-    context, symbol = (keys >> 32).astype(np.int64), (keys & 0xFF).astype(np.int64) | 0x100
+    context, symbol = (keys >> 8).astype(np.int64), (keys & 0xFF).astype(np.int64) | 0x100
     for later_bits in np.array_split(np.arange(8)[:, None], min(8, 1 + len(keys) // 2**16)):
         is_one = (symbol >> later_bits & 1).astype(bool)
         address = context << 8 | symbol >> (later_bits + 1)

@@ -14,8 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.llm.arrays import KeyIndex, Ragged, balanced_slices
-from stockweave.llm.context_tree import BRANCH_DEPTH, MAX_DEPTH, TRUNK_SCHEMA, Trunk, branch_summary, grams
+from stockweave.llm.arrays import KeyIndex, Ragged, balanced_slices, mix
+from stockweave.llm.context_tree import (
+    BRANCH_DEPTH,
+    GRAM_BITS,
+    MAX_DEPTH,
+    TRUNK_SCHEMA,
+    Trunk,
+    branch_summary,
+    grams,
+)
 from stockweave.llm.frames import settle
 from stockweave.llm.tally import (
     COUNTS_TYPE,
@@ -33,12 +41,14 @@ from stockweave.llm.texts import WHITE_SPACE, Words, lower_ascii
 from stockweave.sources.scratch import temporary_folder
 
 _STEP_BYTES = 2**20
+_GRAM_MASK = np.uint64(2**GRAM_BITS - 1)
 _BLOCK_SCHEMA = f"""
     doc_ids array<bigint>, offsets binary, text binary, training_documents bigint,
     words {COUNTS_TYPE}, grams {COUNTS_TYPE}
 """
 _SUMS_SCHEMA = """
-    doc_id bigint, n_bytes bigint, words bigint, known_words bigint, log10_counts double, log_probability double
+    doc_id bigint, n_bytes bigint, words bigint, known_words bigint,
+    log10_counts double, log_probability double
 """
 
 
@@ -64,10 +74,10 @@ def score_documents(
     rows = documents.select(F.col("doc_id").cast("bigint"), "text", trains)
     with temporary_folder(documents.sparkSession, "scores") as scratch:
         blocks = save_blocks(rows.mapInArrow(partial(_pack, depth, block_bytes), _BLOCK_SCHEMA), scratch)
-        words, branches = Tally(blocks, "words"), Tally(blocks, "grams", prefix_bits=8 * BRANCH_DEPTH)
+        words, contexts = Tally(blocks, "words"), Tally(blocks, "grams")
         training = _training_totals(blocks, words, scratch)
-        trunk = _trunk(branches, depth, scratch)
-        answers = words.answers().unionByName(branches.answers(partial(trunk.log_probabilities, depth=depth)))
+        model = _gram_model(contexts.totals(), depth, scratch)
+        answers = words.answers().unionByName(contexts.answers(model))
         answered = blocks.groupBy("block").cogroup(settle(answers, scratch).groupBy("block"))
         sums = answered.applyInArrow(lambda block, answers: _score(block, answers, depth), _SUMS_SCHEMA)
         return _scores(settle(sums), *training)
@@ -83,7 +93,9 @@ def _pack(depth: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> It
             sides = (texts[0:training], 1), (texts[training : len(texts)], 0)
             steps = [(part, weight) for side, weight in sides for part in side.chunks(_STEP_BYTES)]
             words = add_up(_counted(_word_hashes(part).values, weight) for part, weight in steps)
-            contexts = add_up(_counted(keys, weight) for part, weight in steps for keys in grams(part, depth))
+            counted = (_counted(keys, weight) for part, weight in steps for keys in grams(part, depth))
+            # A hash in the unused upper bits spreads the grams evenly over a tally's buckets.
+            contexts = add_up((mix(keys) & ~_GRAM_MASK | keys, counts) for keys, counts in counted)
             yield pa.record_batch(
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
@@ -107,31 +119,45 @@ def _counted(keys: np.ndarray, weight: int) -> KeyCounts:
 
 def _training_totals(blocks: DataFrame, words: Tally, scratch: str) -> tuple[int, int, int]:
     """The numbers of training documents, of their words, and of distinct ones."""
+    sums = F.sum("total").alias("words"), F.count_if(F.col("total") > 0).alias("distinct_words")
+    counted = settle(words.totals().agg(*sums), scratch)
+    return tuple(n or 0 for n in (*blocks.agg(F.sum("training_documents")).first(), *counted.first()))
+
+
+def _gram_model(totals: DataFrame, depth: int, scratch: str) -> DataFrame:
+    """Each gram's ``key`` with the log-probability of its last byte as ``value``.
+
+    A task takes one branch at a time. Its distinct grams are bounded by the alphabet, not the corpus.
+    """
 
-    def summary(_: np.ndarray, totals: np.ndarray) -> dict:
-        return {"words": [totals.sum()], "distinct_words": [np.count_nonzero(totals)]}
+    def counts(branch: pa.Table) -> KeyCounts:
+        return branch["key"].to_numpy().view(np.uint64) & _GRAM_MASK, branch["total"].to_numpy()
 
-    buckets = settle(words.summarize(summary, "words bigint, distinct_words bigint").groupBy().sum(), scratch)
-    totals = [*blocks.agg(F.sum("training_documents")).first(), *buckets.first()]
-    return tuple(total or 0 for total in totals)
+    def summarize(branch: pa.Table) -> pa.Table:
+        return pa.table(branch_summary(*counts(branch), depth))
 
+    def evaluate(branch: pa.Table) -> pa.Table:
+        return pa.table({"key": branch["key"], "value": trunk.log_probabilities(*counts(branch), depth)})
 
-def _trunk(branches: Tally, depth: int, scratch: str) -> Trunk:
-    summaries = branches.summarize(partial(branch_summary, depth=depth), TRUNK_SCHEMA)
+    nearest_bytes = F.shiftright(F.col("key").bitwiseAND(int(_GRAM_MASK)), GRAM_BITS - 8 * BRANCH_DEPTH)
+    branches = settle(totals, scratch).withColumn("branch", nearest_bytes).groupBy("branch")
+    summaries = branches.applyInArrow(summarize, TRUNK_SCHEMA)
     sums = (F.sum(name).alias(name) for name in summaries.columns if name != "address")
-    nodes = settle(summaries.groupBy("address").agg(*sums), scratch).toArrow()
-    return Trunk({name: nodes[name].to_numpy() for name in nodes.column_names})
+    nodes = summaries.groupBy("address").agg(*sums).toArrow()
+    trunk = Trunk({name: nodes[name].to_numpy() for name in nodes.column_names})
+    return settle(branches.applyInArrow(evaluate, "key bigint, value double"), scratch)
 
 
 def _score(block: pa.Table, answers: pa.Table, depth: int) -> pa.Table:
     texts = Ragged(decompress(block["text"][0]), decompress(block["offsets"][0], np.int64))
     word_index, word_counts = KeyIndex(read_counts(block["words"][0])[0]), read_answers(answers, "words")
-    gram_index, gram_scores = KeyIndex(read_counts(block["grams"][0])[0]), read_answers(answers, "grams")
+    gram_index = KeyIndex(read_counts(block["grams"][0])[0] & _GRAM_MASK)
+    gram_scores = read_answers(answers, "grams")
 
     def sums(part: Ragged) -> pa.Table:
         words = _word_hashes(part)
         counts = word_counts[word_index.find(words.values)]
-        per_byte = np.concatenate([gram_scores[gram_index.find(keys)] for keys in grams(part, depth)])
+        per_byte = np.hstack([gram_scores[gram_index.find(keys)] for keys in grams(part, depth)])
         return pa.table(
             {
                 "n_bytes": part.lengths,

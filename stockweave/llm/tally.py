@@ -1,13 +1,14 @@
 """Counts over a whole corpus, taken to the text that needs them without a broadcast.
 
-Text is packed into blocks of a few megabytes, and each block lists its distinct 64-bit keys with
-their counts. The lists are cut by key range into buckets and summed there, and each block gets an
+Text is packed into blocks of up to some megabytes, and each block lists its distinct 64-bit keys
+with their counts. The lists are cut by key range into buckets and summed there, and each block gets an
 answer for just its own keys. However frequent a key is, it travels once per block, and a task holds
 only the distinct keys of one bucket. Spark moves whole slices of lists, not a row for each key.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -22,6 +23,8 @@ from stockweave.session import shuffle_tasks
 COUNTS_TYPE = "struct<size: bigint, keys: binary, counts: binary>"
 
 _BUCKET_KEYS = 2**19
+_SLICE_SCHEMA = "block bigint, bucket bigint, keys binary, amounts binary"
+_ANSWER_SCHEMA = "block bigint, bucket bigint, answers binary"
 # Rows are megabytes long, so Parquet must look at a row group's size after each of them.
 _BLOCK_FORMAT = {
     "parquet.block.size": 2**22,
@@ -82,66 +85,76 @@ def read_answers(answers: pa.Table, column: str) -> np.ndarray:
 class Tally:
     """The corpus-wide sums of one ``COUNTS_TYPE`` column of saved blocks.
 
-    A bucket holds the keys that agree in their first ``prefix_bits`` bits. By default there are
-    enough of them for hashed keys to give buckets of a fixed size.
+    Keys must be spread evenly, as hashes are. A bucket holds those that agree in their first bits, and
+    there are enough buckets to keep each at a fixed size.
     """
 
-    def __init__(self, blocks: DataFrame, column: str, prefix_bits: int | None = None):
+    def __init__(self, blocks: DataFrame, column: str):
         self._column = column
-        self._lists = blocks.select("block", f"{column}.keys", f"{column}.counts")
-        if prefix_bits is None:
-            size = blocks.agg(F.sum(f"{column}.size")).first()[0] or 0
-            prefix_bits = max(size // _BUCKET_KEYS, 4 * shuffle_tasks(blocks.sparkSession)).bit_length()
-        self._shift = 64 - prefix_bits
-
-    def summarize(self, summary: Callable[[np.ndarray, np.ndarray], dict], schema: str) -> DataFrame:
-        """The columns that ``summary`` makes of each bucket's keys and totals."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, parts in _groups(batches, "bucket"):
-                yield pa.record_batch(summary(*_totals(parts)))
-
-        return self._slices().sortWithinPartitions("bucket").mapInArrow(run, schema)
-
-    def answers(self, evaluate: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
-        """For ``read_answers``: each key's total, or what ``evaluate`` makes of a bucket's totals."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (_, is_asking), parts in _groups(batches, "bucket", "is_asking"):
-                if not is_asking:
-                    keys, totals = _totals(parts)
-                    values = evaluate(keys, totals) if evaluate else totals.astype(np.float64)
-                    continue
-                for part in parts:
-                    asked = Ragged.of_bytes(part["keys"], np.uint64)
-                    answers = Ragged(values[np.searchsorted(keys, asked.values)], asked.offsets)
-                    yield part.select(["block", "bucket"]).append_column("answers", answers.to_bytes())
-
-        # Doubled after the shuffle, a bucket streams by twice: to be summed, and to be answered.
-        twice = self._slices().withColumn("is_asking", F.explode(F.lit([False, True])))
-        ordered = twice.sortWithinPartitions("bucket", "is_asking")
-        answered = ordered.mapInArrow(run, "block bigint, bucket bigint, answers binary")
+        size = blocks.agg(F.sum(f"{column}.size")).first()[0] or 0
+        self._shift = 64 - max(size // _BUCKET_KEYS, 4 * shuffle_tasks(blocks.sparkSession)).bit_length()
+        lists = blocks.select("block", f"{column}.keys", f"{column}.counts")
+        self._slices = lists.mapInArrow(partial(_slice_counts, self._shift), _SLICE_SCHEMA)
+
+    def totals(self) -> DataFrame:
+        """Each distinct ``key`` with its ``total``."""
+        ordered = self._slices.repartition("bucket").sortWithinPartitions("bucket")
+        return ordered.mapInArrow(_sum_buckets, "key bigint, total bigint")
+
+    def answers(self, values: DataFrame | None = None) -> DataFrame:
+        """For ``read_answers``: each key's total, or else its ``value`` in a table of all the keys."""
+        if values is None:
+            # Doubled after the shuffle, a bucket streams by twice: to be summed, and to be answered.
+            rows = self._slices.repartition("bucket").withColumn("asks", F.explode(F.lit([False, True])))
+        else:
+            given = values.mapInArrow(partial(_slice_values, self._shift), _SLICE_SCHEMA)
+            rows = given.union(self._slices).withColumn("asks", F.isnotnull("block")).repartition("bucket")
+        answer = partial(_answer_buckets, np.uint32 if values is None else np.float64)
+        answered = rows.sortWithinPartitions("bucket", "asks").mapInArrow(answer, _ANSWER_SCHEMA)
         return answered.withColumn("column", F.lit(self._column))
 
-    def _slices(self) -> DataFrame:
-        shift = self._shift
 
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_struct_array()):
-                keys, counts = read_counts(row)
-                buckets = (keys >> shift).view(np.int64)
-                offsets = run_offsets(buckets)
-                yield pa.record_batch(
-                    {
-                        "block": pa.repeat(row["block"], len(offsets) - 1),
-                        "bucket": buckets[offsets[:-1]],
-                        "keys": Ragged(keys, offsets).to_bytes(),
-                        "counts": Ragged(counts, offsets).to_bytes(),
-                    }
-                )
+def _slice_counts(shift: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_struct_array():
+            yield _sliced(row["block"], *read_counts(row), shift)
 
-        schema = "block bigint, bucket bigint, keys binary, counts binary"
-        return self._lists.mapInArrow(cut, schema).repartition("bucket")
+
+def _slice_values(shift: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = batch["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        yield _sliced(pa.scalar(None, pa.int64()), keys[order], batch["value"].to_numpy()[order], shift)
+
+
+def _sliced(block: pa.Scalar, keys: np.ndarray, amounts: np.ndarray, shift: int) -> pa.RecordBatch:
+    buckets = (keys >> shift).view(np.int64)
+    offsets = run_offsets(buckets)
+    return pa.record_batch(
+        {
+            "block": pa.repeat(block, len(offsets) - 1),
+            "bucket": buckets[offsets[:-1]],
+            "keys": Ragged(keys, offsets).to_bytes(),
+            "amounts": Ragged(amounts, offsets).to_bytes(),
+        }
+    )
+
+
+def _sum_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, parts in _groups(batches, "bucket"):
+        keys, totals = _totals(parts, np.uint32)
+        yield pa.record_batch({"key": keys.view(np.int64), "total": totals})
+
+
+def _answer_buckets(amount_type: type, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (_, asks), parts in _groups(batches, "bucket", "asks"):
+        if not asks:
+            keys, totals = _totals(parts, amount_type)
+            continue
+        for part in parts:
+            asked = Ragged.of_bytes(part["keys"], np.uint64)
+            answers = Ragged(totals[np.searchsorted(keys, asked.values)].astype(np.float64), asked.offsets)
+            yield part.select(["block", "bucket"]).append_column("answers", answers.to_bytes())
 
 
 def _merged(parts: list[KeyCounts]) -> KeyCounts:
@@ -151,11 +164,9 @@ def _merged(parts: list[KeyCounts]) -> KeyCounts:
     return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
 
-def _totals(parts: Iterable[pa.RecordBatch]) -> KeyCounts:
-    return add_up(
-        (Ragged.of_bytes(part["keys"], np.uint64).values, Ragged.of_bytes(part["counts"], np.uint32).values)
-        for part in parts
-    )
+def _totals(parts: Iterable[pa.RecordBatch], amount_type: type) -> KeyCounts:
+    columns = ("keys", np.uint64), ("amounts", amount_type)
+    return add_up([Ragged.of_bytes(part[name], kind).values for name, kind in columns] for part in parts)
 
 
 def _groups(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[tuple, Iterator]]:
