@@ -103,12 +103,13 @@ class Replay:
         changed = self._entries().where(F.col("step").isNotNull())
         return changed.select(self._change)
 
-    def changed_versions(self) -> DataFrame:
-        """The :meth:`changes`, and with a null ``step`` the initial state of each stored row they change.
+    def versions(self, of_all_rows: bool) -> DataFrame:
+        """The :meth:`changes`, and with a null ``step`` the initial state of stored rows.
 
-        The state ``after`` is gone with the delivery ``until``, which is null if it lasts.
+        Those are the rows that change, or else all. The state ``after`` is gone with the delivery
+        ``until``, which is null if it lasts.
         """
-        entries = self._entries().where(F.isnotnull("step") | F.isnotnull("after"))
+        entries = self._entries(of_all_rows).where(F.isnotnull("step") | F.isnotnull("after"))
         return entries.select(*self._change, "until")
 
     @cached_property
@@ -164,12 +165,14 @@ class Replay:
         schedule = F.array(*turns).cast("array<struct<delivery_id:bigint,step:int>>")
         return rows.withColumn("history", F.aggregate(schedule, start, take_turn))
 
-    def _entries(self) -> DataFrame:
+    def _entries(self, of_all_rows: bool = False) -> DataFrame:
         """Each history entry of the rows that change, with the state ``before`` and the next delivery."""
-        # The filter also lets Spark turn outer joins into inner ones, which can broadcast a delivery.
-        rows = self.rows if any_complete(self.deliveries) else self.rows.where(F.lit(self.is_mentioned))
-        position, eventful = F.col("position"), F.when(F.size("history") > 1, F.col("history"))
-        entries = self._with_history(rows).select("*", F.posexplode(eventful).alias("position", "entry"))
+        rows, history, position = self.rows, F.col("history"), F.col("position")
+        if not of_all_rows and not any_complete(self.deliveries):
+            # The filter also lets Spark turn outer joins into inner ones, which can broadcast a delivery.
+            rows = rows.where(F.lit(self.is_mentioned))
+        wanted = F.when(F.size(history) > (0 if of_all_rows else 1), history)
+        entries = self._with_history(rows).select("*", F.posexplode(wanted).alias("position", "entry"))
         return entries.select(
             "*",
             "entry.*",

@@ -152,7 +152,7 @@ def test_a_single_delivery_is_synced_in_generated_code(spark, data_root, complet
     (first, *_), checked = snapshot.accepted(WAREHOUSE_FEED)
     staged, stored = checked.where(F.col("delivery_id") == first), snapshot.read(WAREHOUSE_FEED.target)
     replay = sync_table(WAREHOUSE_FEED, stored, staged, [Delivery(first, complete)])
-    plan = final_plan(replay.changed_versions())
+    plan = final_plan(replay.versions(of_all_rows=complete))
     steps = [line for line in plan.splitlines() if re.search("Project|Generate|Join", line)]
     assert steps and all(re.search(r"\*\(\d+\)", line) for line in steps) and "lambdafunction" not in plan
     assert ("FullOuter" in plan) == complete
