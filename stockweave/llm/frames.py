@@ -7,11 +7,16 @@ from stockweave.session import session_settings
 from stockweave.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
+# These hold while an intermediate table is written.
+WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, outside the JVM's heap and again in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+}
 
 # Bounds the bitmap of ``screened``, which is broadcast: this many words of 64 bits.
 _BITMAP_WORDS = 2**20
 _LAST_ID = 2**63 - 1
-_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def identity() -> Column:
@@ -42,7 +47,7 @@ def join_by_identity(documents: DataFrame, findings: DataFrame, how: str) -> Dat
 
 def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that only they needed."""
-    with session_settings(rows.sparkSession, _DROP_FINISHED_SHUFFLES):
+    with session_settings(rows.sparkSession, WRITE_SETTINGS):
         return materialize(rows, folder)
 
 

@@ -34,7 +34,6 @@ from stockweave.llm.tally import (
     counts_cell,
     decompress,
     read_answers,
-    read_counts,
     save_blocks,
 )
 from stockweave.llm.texts import WHITE_SPACE, Words, lower_ascii
@@ -53,7 +52,7 @@ _SUMS_SCHEMA = """
 
 
 def score_documents(
-    documents: DataFrame, is_training: Column | bool = True, depth: int = 4, block_bytes: int = 2**24
+    documents: DataFrame, is_training: Column | bool = True, depth: int = 4, block_bytes: int = 2**23
 ) -> DataFrame:
     """Score every row with models learned from the rows for which ``is_training`` is true.
 
@@ -77,8 +76,9 @@ def score_documents(
         words, contexts = Tally(blocks, "words"), Tally(blocks, "grams")
         training = _training_totals(blocks, words, scratch)
         model = _gram_model(contexts.totals(), depth, scratch)
-        answers = words.answers().unionByName(contexts.answers(model))
-        answered = blocks.groupBy("block").cogroup(settle(answers, scratch).groupBy("block"))
+        answers = settle(words.answers().unionByName(contexts.answers(model)), scratch)
+        # A block's keys are larger than its compressed text, so they are found again instead of moved.
+        answered = blocks.drop("words", "grams").groupBy("block").cogroup(answers.groupBy("block"))
         sums = answered.applyInArrow(lambda block, answers: _score(block, answers, depth), _SUMS_SCHEMA)
         return _scores(settle(sums), *training)
 
@@ -90,12 +90,7 @@ def _pack(depth: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> It
             # Training rows go first, so that each side is counted as one stretch of text.
             block = batch[rows].sort_by([("trains", "descending")])
             texts, training = lower_ascii(Ragged.of_bytes(block["text"])), block["trains"].true_count
-            sides = (texts[0:training], 1), (texts[training : len(texts)], 0)
-            steps = [(part, weight) for side, weight in sides for part in side.chunks(_STEP_BYTES)]
-            words = add_up(_counted(_word_hashes(part).values, weight) for part, weight in steps)
-            counted = (_counted(keys, weight) for part, weight in steps for keys in grams(part, depth))
-            # A hash in the unused upper bits spreads the grams evenly over a tally's buckets.
-            contexts = add_up((mix(keys) & ~_GRAM_MASK | keys, counts) for keys, counts in counted)
+            words, contexts = _counts(texts, training, depth)
             yield pa.record_batch(
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
@@ -108,6 +103,16 @@ def _pack(depth: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> It
             )
 
 
+def _counts(texts: Ragged, training: int, depth: int) -> tuple[KeyCounts, KeyCounts]:
+    """All words and all grams of some texts, with their counts in the first ``training`` of them."""
+    sides = (texts[0:training], 1), (texts[training : len(texts)], 0)
+    steps = [(part, weight) for side, weight in sides for part in side.chunks(_STEP_BYTES)]
+    words = add_up(_counted(_word_hashes(part).values, weight) for part, weight in steps)
+    counted = (_counted(keys, weight) for part, weight in steps for keys in grams(part, depth))
+    # A hash in the unused upper bits spreads the grams evenly over a tally's buckets.
+    return words, add_up((mix(keys) & ~_GRAM_MASK | keys, counts) for keys, counts in counted)
+
+
 def _word_hashes(texts: Ragged) -> Ragged:
     return Words(texts, WHITE_SPACE).hashes()
 
@@ -150,9 +155,9 @@ def _gram_model(totals: DataFrame, depth: int, scratch: str) -> DataFrame:
 
 def _score(block: pa.Table, answers: pa.Table, depth: int) -> pa.Table:
     texts = Ragged(decompress(block["text"][0]), decompress(block["offsets"][0], np.int64))
-    word_index, word_counts = KeyIndex(read_counts(block["words"][0])[0]), read_answers(answers, "words")
-    gram_index = KeyIndex(read_counts(block["grams"][0])[0] & _GRAM_MASK)
-    gram_scores = read_answers(answers, "grams")
+    (word_keys, _), (gram_keys, _) = _counts(texts, 0, depth)
+    word_index, word_counts = KeyIndex(word_keys), read_answers(answers, "words")
+    gram_index, gram_scores = KeyIndex(gram_keys & _GRAM_MASK), read_answers(answers, "grams")
 
     def sums(part: Ragged) -> pa.Table:
         words = _word_hashes(part)

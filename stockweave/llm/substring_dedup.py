@@ -34,7 +34,6 @@ from stockweave.llm.tally import (
     counts_cell,
     decompress,
     read_answers,
-    read_counts,
     save_blocks,
 )
 from stockweave.llm.texts import hash_spans, octets

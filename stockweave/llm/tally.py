@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.llm.arrays import Ragged, run_offsets
-from stockweave.session import shuffle_tasks
+from stockweave.llm.frames import WRITE_SETTINGS
+from stockweave.session import session_settings, shuffle_tasks
 
 COUNTS_TYPE = "struct<size: bigint, keys: binary, counts: binary>"
 
@@ -40,7 +41,8 @@ def save_blocks(blocks: DataFrame, folder: str) -> DataFrame:
     """Write blocks under a unique ``block`` number, which thereby stays the same if tasks rerun."""
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
     path = f"{folder}/blocks-{uuid.uuid4().hex}"
-    numbered.write.options(**_BLOCK_FORMAT).parquet(path)
+    with session_settings(blocks.sparkSession, WRITE_SETTINGS):
+        numbered.write.options(**_BLOCK_FORMAT).parquet(path)
     return blocks.sparkSession.read.schema(numbered.schema).parquet(path)
 
 
@@ -71,11 +73,6 @@ def counts_cell(keys: np.ndarray, counts: np.ndarray) -> pa.StructArray:
     return pa.record_batch(cell).to_struct_array()
 
 
-def read_counts(cell: pa.StructScalar) -> KeyCounts:
-    keys, counts = cell["keys"].as_buffer(), cell["counts"].as_buffer()
-    return np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.uint32)
-
-
 def read_answers(answers: pa.Table, column: str) -> np.ndarray:
     """One block's answers for ``column``, in the order of its keys."""
     own = answers.filter(answers["column"].to_numpy() == column)
@@ -117,7 +114,8 @@ class Tally:
 def _slice_counts(shift: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_struct_array():
-            yield _sliced(row["block"], *read_counts(row), shift)
+            keys = np.frombuffer(row["keys"].as_buffer(), np.uint64)
+            yield _sliced(row["block"], keys, np.frombuffer(row["counts"].as_buffer(), np.uint32), shift)
 
 
 def _slice_values(shift: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
