@@ -74,16 +74,16 @@ class PackedInbox:
     """A table of ``FEED_FILES``, with the methods of :class:`InboxFolder`."""
 
     def __init__(self, spark: SparkSession, table: str):
-        self._documents = DOCUMENTS.conform(spark.read.schema(FEED_FILES.schema).parquet(table))
+        self._table = spark.read.schema(FEED_FILES.schema).parquet(table)
 
     def deliveries(self) -> dict[str, list[int]]:
         return dict(self.files().groupBy("feed").agg(_feed_deliveries()).collect())
 
     def files(self) -> DataFrame:
-        return route(self._documents.drop("xml_bytes", "part"))
+        return route(DOCUMENTS.conform(self._table).drop("xml_bytes", "part"))
 
     def read(self, wanted: Column | bool = True, scratch: str | None = None) -> DataFrame:
-        return self._documents.where(F.lit(wanted))
+        return self._table.where(F.lit(wanted))
 
 
 class InboxFolder:

@@ -57,7 +57,9 @@ def scan_inbox(files: DataFrame, feed: Feed) -> DataFrame:
 
     Each part numbers its records anew; see :func:`numbered_by_file`.
     """
-    return scan_feed(DOCUMENTS.conform(files).where(F.col("file_name") == feed.file_name), feed)
+    documents = DOCUMENTS.conform(files).where(F.col("file_name") == feed.file_name)
+    # Spark deals out the files of a folder by itself, but not those packed in one small table.
+    return scan_feed(documents if "location" in files.columns else spread(documents), feed)
 
 
 def numbered_by_file(records: DataFrame, documents: DataFrame) -> DataFrame:
@@ -74,19 +76,19 @@ def numbered_by_file(records: DataFrame, documents: DataFrame) -> DataFrame:
 
 def scan_records(files: DataFrame, feed: Feed) -> DataFrame:
     """The numbered, unchecked records of the well-formed files."""
-    return scan_feed(files, feed).where(F.col("header").isNull()).drop("header")
+    return scan_feed(spread(files), feed).where(F.col("header").isNull()).drop("header")
 
 
 def scan_field_names(files: DataFrame) -> DataFrame:
     """Each record's distinct ``field_names``: ``@attribute`` or the name of a direct child."""
-    scanned = _scan(files, _field_names, "array<string>").where(F.col("header").isNull())
+    scanned = _scan(spread(files), _field_names, "array<string>").where(F.col("header").isNull())
     return scanned.drop("header").withColumnRenamed("record", "field_names")
 
 
 def scan_headers(files: DataFrame) -> DataFrame:
     """Each well-formed file's ``delete_flag``, ``reset_flag`` and ``info_update_date``."""
     header = F.col("header")
-    scanned = _scan(files, None, "string").where(header.problem.isNull())
+    scanned = _scan(spread(files), None, "string").where(header.problem.isNull())
     return scanned.withColumns(
         {
             "delete_flag": flag_is_on(header.delete_flag),
@@ -113,7 +115,7 @@ def _scan(files: DataFrame, read_record: RecordReader | None, record_type: str)
     added = StructType.fromDDL(f"record_no bigint, record {record_type}, header {_HEADER_TYPE}")
     schema = StructType([*files.drop("xml_bytes").schema, *added])
     task = partial(_scan_batches, read_record=read_record, added=to_arrow_schema(added))
-    return spread(files).mapInArrow(task, schema)
+    return files.mapInArrow(task, schema)
 
 
 def _scan_batches(
