@@ -16,22 +16,25 @@ from stockweave.functions.times import LOCAL_ZONE
 from stockweave.plans import maintenance, mirror, triage
 from stockweave.plans.cleanup import merge_duplicates
 from stockweave.plans.imports import import_new_entries, run_import
+from stockweave.plans.migration import migrate_histories
 from stockweave.plans.syncs import RunOptions, sync_lines
 from stockweave.plans.unpack import publish_lines
+from stockweave.plans.write_back import write_back
 from stockweave.queries.registry import QUERIES
 from stockweave.queries.snapshot import RUN_TIME_SETTING
 from stockweave.session import build_session, session_settings
 from stockweave.sources.database import Database, IncompleteLoad
+from stockweave.sources.drop_folder import QUIET_SECONDS
 from stockweave.sources.inbox import open_inbox
 from stockweave.sources.report_files import ReportHistory
 from stockweave.sources.scratch import temporary_folder
 from stockweave.sources.store import MissingTable, StaleStore, TableStore
 from stockweave.streaming import records
-from stockweave.streaming.inbox import watch_inbox
+from stockweave.streaming.inbox import watch_drop_folder, watch_inbox
 from stockweave.streaming.upserts import CATCH_UP, Trigger
 
 _LOG = logging.getLogger("stockweave")
-_RUN_RECORDS = (tables.REPORTS, tables.REJECTS, tables.DISPOSITIONS, tables.STOCK_CHANGES)
+_RUN_RECORDS = (tables.REPORTS, tables.REJECTS, tables.ROW_ERRORS, tables.DISPOSITIONS, tables.STOCK_CHANGES)
 # For each table that follows a stream, the rows that it reads and the job that starts it.
 _STREAMS = {
     records.LATEST_PRICES.name: (tables.STOCK_LINES, records.follow_latest_prices),
@@ -82,7 +85,9 @@ def _import(store: TableStore, arguments: argparse.Namespace) -> None:
 def _watch(store: TableStore, arguments: argparse.Namespace) -> None:
     """import deliveries as they arrive in an inbox folder"""
     options, history = partial(_options, arguments), _history(store, arguments)
-    watch_inbox(store, arguments.inbox, options, history, _trigger(arguments)).awaitTermination()
+    in_place = partial(watch_drop_folder, quiet_seconds=arguments.quiet)
+    watch = in_place if arguments.overwritten else watch_inbox
+    watch(store, arguments.inbox, options, history, _trigger(arguments)).awaitTermination()
 
 
 def _faults(store: TableStore, arguments: argparse.Namespace) -> None:
@@ -101,7 +106,8 @@ def _sync_lines(store: TableStore, arguments: argparse.Namespace) -> None:
     """apply a feed's records that were unpacked into Parquet elsewhere"""
     (feed,) = [feed for feed in FEEDS if feed.name == arguments.feed]
     lines = store.read(feed.lines, [arguments.source])
-    sync_lines(store, feed, lines, RunOptions(_run_time(arguments)), complete=arguments.complete).show()
+    options = RunOptions(_run_time(arguments), log_changes=arguments.log_changes)
+    sync_lines(store, feed, lines, options, complete=arguments.complete).show()
 
 
 def _follow(store: TableStore, arguments: argparse.Namespace) -> None:
@@ -124,6 +130,17 @@ def _push(store: TableStore, arguments: argparse.Namespace) -> None:
     mirror.push_changes(store, _database(arguments), _run_time(arguments))
 
 
+def _write_back(store: TableStore, arguments: argparse.Namespace) -> None:
+    """apply unpacked stock records straight to the database, in one transaction per delivery"""
+    lines = store.read(tables.STOCK_LINES, [arguments.source])
+    write_back(store, _database(arguments), lines, complete=arguments.complete).show()
+
+
+def _migrate_reports(store: TableStore, arguments: argparse.Namespace) -> None:
+    """add shops' JSON report histories to the archive of reports"""
+    migrate_histories(store, arguments.source)
+
+
 def _query(store: TableStore, arguments: argparse.Namespace) -> None:
     """run a ready-made query or, without a name, list them; the tables are never changed"""
     if not arguments.name:
@@ -214,15 +231,20 @@ def _parser() -> argparse.ArgumentParser:
         importer.add_argument("--inbox", required=True, help="where the XML files arrive")
         importer.add_argument("--reports", help="the folder of the JSON report history")
         importer.add_argument("--site-id", type=int, help="the shop to name in reports")
-        importer.add_argument("--log-changes", action="store_true", help="audit stock changes")
+    watch.add_argument("--overwritten", action="store_true", help="exports overwrite the same paths")
+    watch.add_argument("--quiet", type=float, default=QUIET_SECONDS, help="seconds that end such an export")
     scope = batch.add_mutually_exclusive_group()
     scope.add_argument("--feed", action="append", choices=[feed.name for feed in FEEDS])
     scope.add_argument("--new-only", action="store_true", help="don't look into finished delivery folders")
 
     unpacked = command("sync-lines", _sync_lines)
     unpacked.add_argument("feed", choices=[feed.name for feed in FEEDS])
-    unpacked.add_argument("source", help="the Parquet table of raw records")
-    unpacked.add_argument("--complete", action="store_true", help="remove what a delivery lacks")
+    direct = command("write-back", _write_back)
+    for syncer in (unpacked, direct):
+        syncer.add_argument("source", help="the Parquet table of raw records")
+        syncer.add_argument("--complete", action="store_true", help="remove what a delivery lacks")
+    for audited in (batch, watch, unpacked):
+        audited.add_argument("--log-changes", action="store_true", help="audit stock changes")
 
     follow = command("follow", _follow)
     follow.add_argument("name", choices=list(_STREAMS))
@@ -231,7 +253,7 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--every", type=int, default=60, help="seconds between looks; 0 looks once")
 
     extract, push = command("extract", _extract), command("push", _push)
-    for linked in (extract, push):
+    for linked in (extract, push, direct):
         linked.add_argument("--url", required=True, help="the database's JDBC URL")
         linked.add_argument("--properties", type=Path, help="a file of lines such as user=shop")
         linked.add_argument("--connections", type=int, default=Database.connections)
@@ -248,6 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     for timed in (batch, watch, unpacked, push, query, command("trim-log", _trim_log)):
         timed.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time; default now")
 
+    command("migrate-reports", _migrate_reports).add_argument("source", help="holds a folder per site id")
     command("merge-duplicates", _merge_duplicates)
     command("compact", _compact)
     command("folders", _folders).add_argument("name", nargs="?")

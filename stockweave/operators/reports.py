@@ -44,6 +44,11 @@ def feed_reports(outcomes: DataFrame) -> DataFrame:
 
 
 def rejected_row_errors(reports: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The ``ROW_ERRORS`` of the reports of handled feeds. Attempts that broke off store their own."""
+    return row_errors_of(reports.where(~broke_off()), rejects)
+
+
+def row_errors_of(reports: DataFrame, rejects: DataFrame) -> DataFrame:
     """The ``ROW_ERRORS`` of an import's reports: one row for each of their feeds' ``rejects``."""
     file_name = first_true((feed.file_name, F.col("feed") == feed.name) for feed in FEEDS)
     numbers = dict.fromkeys(("position", "line_no"), F.col("record_no"))
@@ -69,6 +74,17 @@ def was_applied() -> Column:
     return (F.col("status") != verdicts.FAILED) & (F.col("products_parsed") > 0)
 
 
+def broke_off() -> Column:
+    """Whether an import's report tells of an unexpected error, after which its feed can be tried again."""
+    return F.col("fatal_error.traceback").isNotNull()
+
+
+def counter_total() -> Column:
+    """The sum of a report's counters; null if it has none."""
+    counters = [F.col("metrics")[name] for name in TABLE_COUNTERS + CATALOG_COUNTERS]
+    return F.when(F.coalesce(*counters).isNotNull(), sum(map(F.zeroifnull, counters)))
+
+
 def recent_reports(
     reports: DataFrame, run_time: datetime, window: timedelta = HISTORY_WINDOW
 ) -> DataFrame:
@@ -97,6 +113,25 @@ def flat_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def report_lines(reports: DataFrame) -> DataFrame:
+    """All that reports say, as plain columns: a row per listed row error, or one with ``error_no`` 0."""
+    return reports.select("*", F.posexplode_outer("row_errors").alias("position", "error")).select(
+        "site_id",
+        "file_name",
+        "status",
+        "info_update_date",
+        "started_at",
+        "finished_at",
+        "products_parsed",
+        "metrics.*",
+        "fatal_error.error_type",
+        F.col("fatal_error.message").alias("error_message"),
+        "fatal_error.traceback",
+        F.zeroifnull(F.col("position") + 1).alias("error_no"),
+        "error.*",
+    )
+
+
 def run_summary(reports: DataFrame) -> DataFrame:
     """Each feed's status and counters, from the reports that an import published."""
     return reports.select(

@@ -8,8 +8,8 @@ stop anywhere and be started again. Only one summary row per delivery leaves the
 import logging
 import time
 import traceback
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -24,6 +24,7 @@ from stockweave.functions.times import local_timestamp
 from stockweave.operators import reports, validation
 from stockweave.operators.backlog import Delivery
 from stockweave.operators.verdicts import ACCEPTED, FAILED, SUCCESS, judge_feeds
+from stockweave.plans.audit import broken_off_source
 from stockweave.plans.maintenance import create_missing_tables
 from stockweave.plans.publishing import Drafts
 from stockweave.plans.syncs import RunOptions, find_changes, report_counters
@@ -38,7 +39,7 @@ _LOG = logging.getLogger(__name__)
 # The ledger's name for delivery folders all of whose files were dealt with.
 _FINISHED_FOLDERS = "inbox_folders"
 _OUTCOME_SCHEMA = (
-    "delivery_id bigint, file_name string, verdict string, status string, problem string, "
+    "report_id bigint, delivery_id bigint, file_name string, verdict string, status string, problem string, "
     "traceback string, info_update_date string, products_parsed bigint, rejected bigint, site_id bigint"
 )
 
@@ -80,10 +81,11 @@ def run_import(
 
     Every other XML file that is new, be it of no feed or a late part of a handled one, is set aside.
     The kinds of feed share no table, so they run side by side. Bad content only fails its own feed.
-    Any other error, such as a missing table, is reported with its traceback, leaves that kind's feeds
-    for the next run, and is raised once the other kinds are done.
+    Any other error, such as a storage outage, is reported with its traceback and leaves just that feed
+    for the next run, which applies it to the tables as they are by then. The first such error is raised
+    once all other feeds are done.
     """
-    _import_inbox(store, open_inbox(store.spark, inbox), options, feeds, history)
+    import_files(store, open_inbox(store.spark, inbox), options, feeds, history)
 
 
 def import_new_entries(
@@ -101,7 +103,7 @@ def import_new_entries(
     ids = {entry: delivery_of(entry) for entry in InboxFolder(store.spark, folder).entries()}
     unfinished = set(store.unhandled(_FINISHED_FOLDERS, set(ids.values()) - {None}))
     entries = [entry for entry, d in ids.items() if d is None or d in unfinished or entry in touched]
-    _import_inbox(store, InboxFolder(store.spark, folder, entries), options, FEEDS, history)
+    import_files(store, InboxFolder(store.spark, folder, entries), options, FEEDS, history)
     if unfinished:
         store.publish(handled={_FINISHED_FOLDERS: unfinished})
 
@@ -117,7 +119,8 @@ def export_reports(store: TableStore, history: ReportHistory, options: RunOption
     new = published.select("*", key).join(history.load().select(key), "key", "left_anti").drop("key")
     if not new.isEmpty():
         row_errors = reports.rejected_row_errors(new, store.read_or_empty(tables.REJECTS))
-        update_history(history, new, row_errors, options)
+        broken_off = store.read_or_empty(tables.ROW_ERRORS).join(new, "report_id", "left_semi")
+        update_history(history, new, row_errors.unionByName(broken_off), options)
 
 
 def update_history(
@@ -130,13 +133,14 @@ def update_history(
     )
 
 
-def _import_inbox(
+def import_files(
     store: TableStore,
     inbox: InboxFolder | PackedInbox,
     options: RunOptions,
     feeds: Sequence[Feed],
     history: ReportHistory | None,
 ) -> None:
+    """:func:`run_import` on an inbox that is already open."""
     try:
         present = inbox.deliveries()
         pending = {feed: store.unhandled(feed.name, present.get(feed.name, [])) for feed in FEEDS}
@@ -178,19 +182,59 @@ class _FeedRun:
         self._feed = feed
         self._options = options
         self._began = time.monotonic()
+        self._errors: list[Exception] = []
 
     def run(self, inbox: InboxFolder | PackedInbox, ids: Sequence[int]) -> None:
+        self._import(inbox, ids)
+        if self._errors:
+            raise self._errors[0]
+
+    def _import(self, inbox: InboxFolder | PackedInbox, ids: Sequence[int]) -> None:
+        """Read deliveries together or, to find the one to blame for an error, each on its own."""
+        wanted = _belongs_to({self._feed: ids})
         with temporary_folder(self._store.spark, self._feed.name) as scratch:
-            with self._reporting_errors(ids):
-                staged = stage_feed(inbox.read(_belongs_to({self._feed: ids}), scratch), self._feed, scratch)
+            try:
+                staged = stage_feed(inbox.read(wanted, scratch), self._feed, scratch)
                 outcomes = sorted(staged.outcomes().collect(), key=lambda outcome: outcome.delivery_id)
+            except Exception as error:
+                if len(ids) == 1:
+                    unread = {"delivery_id": ids[0], "file_name": self._feed.file_name, "products_parsed": 0}
+                    self._break_off(error, unread, inbox.files().where(wanted))
+                else:
+                    for delivery_id in ids:
+                        self._import(inbox, [delivery_id])
+                return
             for some in batched(outcomes, self._options.deliveries_per_pass):
-                drafts = Drafts(self._store, [o.delivery_id for o in some], self._options.bucket_bytes)
-                with self._reporting_errors(drafts.ids):
-                    self._draft(drafts, staged, some, scratch)
-                drafts.publish(self._feed.name)
-                for o in some:
-                    _LOG.info("delivery %d, %s: %s (%s)", o.delivery_id, o.file_name, o.status, o.verdict)
+                self._apply(staged, some, scratch)
+
+    def _apply(self, staged: StagedFeed, outcomes: Sequence[Row], scratch: str) -> None:
+        """Sync deliveries together or, after an error, each on its own, and publish them in order."""
+
+        def break_off(error: Exception, outcome: Row) -> None:
+            own = F.col("delivery_id") == outcome.delivery_id
+            rejects = staged.rejects().where(own) if outcome.rejected else None
+            self._break_off(error, outcome.asDict(), staged.files().where(own), rejects)
+
+        drafts = Drafts(self._store, [o.delivery_id for o in outcomes], self._options.bucket_bytes)
+        try:
+            self._draft(drafts, staged, outcomes, scratch)
+        except Exception as error:
+            if len(outcomes) == 1:
+                break_off(error, outcomes[0])
+            else:
+                for outcome in outcomes:
+                    self._apply(staged, [outcome], scratch)
+            return
+        for done, o in enumerate(outcomes, 1):
+            try:
+                drafts.publish_delivery(self._feed.name, o.delivery_id)
+            except Exception as error:
+                break_off(error, o)
+                # The later drafts include this delivery's changes, so they are of no use any more.
+                if outcomes[done:]:
+                    self._apply(staged, outcomes[done:], scratch)
+                return
+            _LOG.info("delivery %d, %s: %s (%s)", o.delivery_id, o.file_name, o.status, o.verdict)
 
     def _draft(self, drafts: Drafts, staged: StagedFeed, outcomes: Sequence[Row], scratch: str) -> None:
         spark, feed, delivery_id = self._store.spark, self._feed, F.col("delivery_id")
@@ -228,20 +272,28 @@ class _FeedRun:
         times = {"started_at": local_timestamp(started), "finished_at": local_timestamp(finished)}
         return reports.feed_reports(rows.withColumns(times))
 
-    @contextmanager
-    def _reporting_errors(self, ids: Iterable[int]) -> Iterator[None]:
-        """If the block raises, publish a failed report for each delivery but leave it unhandled."""
-        try:
-            yield
-        except Exception as error:
-            failure = {
-                "file_name": self._feed.file_name,
-                "status": FAILED,
-                "verdict": type(error).__name__,
-                "problem": str(error),
-                "traceback": traceback.format_exc(),
-                "products_parsed": 0,
-            }
-            failed = self._reports(failure | {"delivery_id": delivery_id} for delivery_id in ids)
-            self._store.publish(append={tables.REPORTS.name: self._store.write(tables.REPORTS, failed)})
-            raise
+    def _break_off(
+        self, error: Exception, outcome: dict, files: DataFrame, rejects: DataFrame | None = None
+    ) -> None:
+        """Publish a failed report with its row errors and failed files, but leave the delivery unhandled.
+
+        A delivery may break off any number of times, so such a report gets an id of its own.
+        """
+        _LOG.error("delivery %d, %s: broke off: %s", outcome["delivery_id"], outcome["file_name"], error)
+        self._errors.append(error)
+        report_id = ~(uuid.uuid4().int >> 65)
+        failure = {
+            "report_id": report_id,
+            "status": FAILED,
+            "verdict": type(error).__name__,
+            "problem": str(error),
+            "traceback": "".join(traceback.format_exception(error)),
+        }
+        store, report = self._store, self._reports([outcome | failure])
+        failed_files = reports.feed_dispositions(files, succeeded=F.lit(False))
+        records = [(tables.REPORTS, report), (tables.DISPOSITIONS, failed_files)]
+        if rejects is not None:
+            records.append((tables.ROW_ERRORS, reports.row_errors_of(report, rejects)))
+        written = concurrently(store.spark, *(partial(store.write, table, rows) for table, rows in records))
+        appended = {table.name: folders for (table, _), folders in zip(records, written)}
+        store.publish(append=appended, handled={broken_off_source(self._feed): [report_id]})

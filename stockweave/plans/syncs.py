@@ -18,7 +18,7 @@ from stockweave.operators.keyed_sync import keyed_sync
 from stockweave.operators.ordered import OrderedGroups
 from stockweave.operators.validation import staged_rows
 from stockweave.operators.verdicts import accepted_deliveries
-from stockweave.plans.maintenance import create_missing_tables, trimmed_log_folders
+from stockweave.plans.maintenance import create_missing_tables, last_log_id, trimmed_log
 from stockweave.plans.publishing import Drafts, TableChanges
 from stockweave.session import concurrently, literal_frame
 from stockweave.sources.buckets import BUCKET_BYTES, BucketedTable
@@ -88,10 +88,10 @@ def find_changes(
     changes, log = concurrently(
         store.spark,
         partial(_catalog_changes, drafts, StockBacklog.of(checked, deliveries), options, scratch),
-        partial(trimmed_log_folders, store, options.run_time),
+        partial(trimmed_log, store, options.run_time),
     )
     # The cutoff is the same for the whole run, so the later deliveries find nothing left to trim.
-    drafts.replace(tables.STOCK_LOG, deliveries[0].id, log)
+    drafts.replace(deliveries[0].id, log)
     return changes
 
 
@@ -144,7 +144,7 @@ def _draft_log_entries(drafts: Drafts, entries: DataFrame) -> None:
     """Record entries by delivery, and add them to the stock log under the ids after its last."""
     store = drafts.store
     written = store.read(tables.STOCK_CHANGES, list(drafts.write_appends(tables.STOCK_CHANGES, entries)))
-    last_id = store.read(tables.STOCK_LOG).agg(F.max("log_id")).first()[0] or 0
+    last_id = last_log_id(store)
     in_order = OrderedGroups(written, ["entry_type"], ["delivery_id", "product_id", "stock_id"], copies=False)
     numbered = in_order.numbered("position").withColumn("log_id", F.col("position").cast("bigint") + last_id)
     drafts.write_appends(tables.STOCK_LOG, numbered, label="delivery_")

@@ -53,7 +53,7 @@ def file_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.store()
     triage.publish_dispositions(store, snapshot.read(FEED_FILES))
-    return store.read(DISPOSITIONS).drop("location")
+    return store.read(DISPOSITIONS).drop("location", "modified_at")
 
 
 def import_report(spark: SparkSession, data_dir: str) -> DataFrame:

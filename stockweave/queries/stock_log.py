@@ -1,13 +1,16 @@
 """Questions about the stock log."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.analytics import stock_history, stock_models
+from stockweave.feeds import STOCK_FEED
 from stockweave.plans.maintenance import trim_stock_log
+from stockweave.plans.syncs import sync_lines
 from stockweave.queries.snapshot import Snapshot, as_of
-from stockweave.tables import STOCK_LOG, STOCK_ROWS
+from stockweave.tables import CATALOG_TABLES, STOCK_LOG, STOCK_ROWS
 
 
 def stock_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +20,14 @@ def stock_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(STOCK_LOG)
 
 
+def stock_log_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log as published after each stock delivery has added its changes to it and trimmed it."""
+    snapshot = Snapshot(spark, data_dir)
+    store, options = snapshot.store(*CATALOG_TABLES, STOCK_LOG), replace(as_of(spark), log_changes=True)
+    sync_lines(store, STOCK_FEED, snapshot.lines(STOCK_FEED), options, complete=False)
+    return store.read(STOCK_LOG)
+
+
 def month_end_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's stock at every month end."""
     return stock_history.month_end_stock(_log(spark, data_dir))

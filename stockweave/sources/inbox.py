@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from stockweave.feeds import FEEDS, UNKNOWN
 from stockweave.functions.times import local_clock
 from stockweave.session import estimated_bytes, literal_frame
-from stockweave.sources.filesystem import FileSystem, input_files, literal_path
+from stockweave.sources.filesystem import STAMP_SCHEMA, FileSystem, input_files, literal_path
 from stockweave.sources.xml_split import split_files
 from stockweave.tables import DOCUMENTS, FEED_FILES
 
@@ -35,7 +35,6 @@ SMALL_FILE_BYTES = 8 * 2**20
 LARGE_FILE_BYTES = 128 * 2**20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_UNREAD_SCHEMA = "location string, modified_millis bigint, size bigint"
 _SCHEME_AND_HOST = "^[^:/]+:(?://[^/]*)?"
 _ID = "(-?[0-9]{1,19})"
 _LAYOUT = rf"^(?:[^/]+/(?:{_ID}/)?)?[^/]+\.xml(?:/{_ID}\.xml)?\z"
@@ -111,7 +110,7 @@ class InboxFolder:
         known = self._sightings.groupBy("location").agg(
             F.max("modified_millis").alias("modified_millis"), F.max("size").alias("size")
         )
-        return route(_with_file_columns(known))
+        return route(self._identify(known))
 
     def read(self, wanted: Column | bool = True, scratch: str | None = None) -> DataFrame:
         """The ``DOCUMENTS`` of the files whose ids and name are ``wanted``.
@@ -119,7 +118,7 @@ class InboxFolder:
         Empty files are included. Large ones are cut into parts right away, under ``scratch``.
         """
         wanted, size = F.lit(wanted), F.col("size")
-        whole = _with_file_columns(self._found.where(size <= self._whole_file_limit)).where(wanted)
+        whole = self._identify(self._found.where(size <= self._whole_file_limit)).where(wanted)
         if not any(row.unread for row in self._census):
             return DOCUMENTS.conform(whole)
         unread = self._unread_files(wanted)
@@ -170,7 +169,7 @@ class InboxFolder:
     def _census(self) -> list:
         """Per feed, its ``deliveries`` and how many files are ``unread``: empty, or too large for a row."""
         unread = F.expr(f"count_if(size IS NULL) - count_if(size <= {self._whole_file_limit}) AS unread")
-        feeds = route(_with_file_columns(self._sightings)).groupBy("feed")
+        feeds = route(self._identify(self._sightings)).groupBy("feed")
         return feeds.agg(_feed_deliveries(), unread).collect()
 
     def _unread_files(self, wanted: Column) -> DataFrame:
@@ -184,7 +183,11 @@ class InboxFolder:
             }
             for location, millis, length in unread.select("location", "modified_millis", size).collect()
         ]
-        return _with_file_columns(literal_frame(self._spark, rows, _UNREAD_SCHEMA))
+        return self._identify(literal_frame(self._spark, rows, STAMP_SCHEMA))
+
+    def _identify(self, located: DataFrame) -> DataFrame:
+        """Keep the files that have an XML name on their path, and add what their ``location`` says."""
+        return located.where(F.col("location").rlike(_XML_NAME)).withColumns(_file_columns())
 
     def _located(self, scan: DataFrame) -> DataFrame:
         return scan.select(
@@ -206,11 +209,6 @@ def _feed_deliveries() -> Column:
     return F.expr(f"collect_set(delivery_id) FILTER (WHERE feed != '{UNKNOWN}') AS deliveries")
 
 
-def _with_file_columns(located: DataFrame) -> DataFrame:
-    """Keep the files that have an XML name on their path, and add what their ``location`` says."""
-    return located.where(F.col("location").rlike(_XML_NAME)).withColumns(_file_columns())
-
-
 @cache
 def _file_columns() -> dict[str, Column]:
     location, millis = F.col("location"), F.col("modified_millis")

@@ -197,6 +197,7 @@ REPORT_ARCHIVE = Table(
 )
 # A feed may have any number of row errors, so an import gives each a row of its own, in REJECTS and
 # in a history's ROW_ERRORS. Its report counts them in ``rejected`` and leaves ``row_errors`` null.
+# A store's own ROW_ERRORS are those of attempts that broke off, whose feeds have no REJECTS yet.
 REPORTS = Table(
     "feed_reports", {**REPORT_ARCHIVE.types, "delivery_id": "bigint", "rejected": "bigint"}
 )
@@ -229,9 +230,12 @@ DISPOSITIONS = Table(
         "disposition": "string",
         "destination": "string",
         "location": "string",
+        "modified_at": "timestamp_ntz",
     },
 )
 STOCK_CHANGES = Table(
     "stock_changes",
     {"delivery_id": "bigint"} | {c: kind for c, kind in STOCK_LOG.types.items() if c != "log_id"},
 )
+# One row, with an id that no row trimmed from the stock log is above, so that none is given out again.
+TRIMMED_LOG_ID = Table("stock_log_trimmed_id", {"log_id": "bigint"})

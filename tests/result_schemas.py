@@ -231,6 +231,11 @@ RESULT_SCHEMAS = {
         "sku_id bigint, stock_id bigint, last_log_id bigint, logged_quantity decimal(15,3), "
         "stored_quantity decimal(15,3), difference decimal(16,3)"
     ),
+    "stock_log_upkeep": (
+        "log_id bigint, product_id bigint, sku_id bigint, stock_id bigint, stock_name string, "
+        "before_count decimal(15,3), after_count decimal(15,3), diff_count decimal(16,3), "
+        "entry_type string, description string, logged_at timestamp_ntz"
+    ),
     "stock_log_retention": (
         "log_id bigint, product_id bigint, sku_id bigint, stock_id bigint, stock_name string, "
         "before_count decimal(15,3), after_count decimal(15,3), diff_count decimal(16,3), "

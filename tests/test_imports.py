@@ -10,7 +10,9 @@ import pytest
 
 from stockweave import cli, tables
 from stockweave.feeds import FLAG_FEED, STOCK_FEED, WAREHOUSE_FEED
+from stockweave.plans import imports
 from stockweave.plans.imports import import_new_entries, run_import
+from stockweave.plans.maintenance import trim_stock_log
 from stockweave.plans.syncs import RunOptions
 from stockweave.queries.stock_log import product_stock_card
 from stockweave.session import session_settings
@@ -276,6 +278,47 @@ def test_an_unexpected_error_is_reported_and_leaves_its_feed_for_the_next_run(st
     assert store.handled("stock") == [1]
 
 
+@pytest.mark.parametrize("step", ["reading", "syncing", "publishing"])
+def test_an_unexpected_error_stops_no_other_delivery_of_its_feed(spark, store, inbox, monkeypatch, step):
+    owner, name, is_hit = {
+        "reading": (imports, "stage_feed", lambda files, *_: not files.where("delivery_id = 2").isEmpty()),
+        "syncing": (imports, "find_changes", lambda drafts, *_: 2 in drafts.ids),
+        "publishing": (store, "publish", lambda *_, handled=None, **__: handled == {"flags": [2]}),
+    }[step]
+    sound = getattr(owner, name)
+
+    def faulty(*arguments, **named):
+        if is_hit(*arguments, **named):
+            raise OSError("no storage")
+        return sound(*arguments, **named)
+
+    history = ReportHistory(spark, str(inbox.parent / "history"))
+    for delivery, export in enumerate([flags(a="true"), flags(b="true", x="?"), flags(c="true")], 1):
+        drop(inbox, f"{delivery}/prod_dop.xml", export)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="no storage"):
+        patch.setattr(owner, name, faulty)
+        run_import(store, str(inbox), RUN, history=history)
+    assert tuples(store.read(tables.PRODUCT_FLAGS)) == [("a", 1), ("c", 1)]
+    fates = tuples(store.read(tables.DISPOSITIONS), "delivery_id", "disposition")
+    assert fates == [(1, "consumed"), (2, "failed"), (3, "consumed")]
+
+    run_import(store, str(inbox), RUN, history=history)
+    assert tuples(store.read(tables.PRODUCT_FLAGS)) == [("a", 1), ("b", 1), ("c", 1)]
+    assert statuses(store)[1:3] == [(2, "completed_with_errors", None), (2, "failed", "OSError")]
+    assert store.read(tables.REJECTS).count() == 1
+    with_errors = tuples(history.load().where("rejected = 1"), *tables.REPORT_KEY)
+    assert tuples(history.row_errors(), *tables.REPORT_KEY) == with_errors
+    assert len(with_errors) == (1 if step == "reading" else 2)
+
+
+def test_the_id_of_a_trimmed_log_row_is_not_given_out_again(shop, inbox):
+    publish(shop, tables.STOCK_LOG, {"log_id": 70, "logged_at": datetime(2020, 1, 1)}, {"log_id": 2})
+    trim_stock_log(shop, RUN.run_time)
+    drop(inbox, "1/stock_prices.xml", STOCK_EXPORT.format(reset=False))
+    run_import(shop, str(inbox), replace(RUN, log_changes=True))
+    assert tuples(shop.read(tables.STOCK_LOG), "log_id") == [(2,), (71,), (72,)]
+
+
 def test_a_crash_before_publishing_shows_nothing_and_a_restart_finishes(spark, shop, inbox):
     class Crashing(TableStore):
         def publish(self, *_, **__):

@@ -2,6 +2,8 @@
 
 import json
 
+from stockweave import cli
+from stockweave.queries.runs import row_error_patterns
 from stockweave.queries.snapshot import Snapshot
 from stockweave.sources.report_files import ReportHistory, read_reports, write_reports
 from stockweave.tables import REPORT_ARCHIVE
@@ -43,3 +45,17 @@ def test_a_history_in_the_older_field_names_loads_in_full(spark, tmp_path):
     loaded = tuples(history.load(), "file_name", "metrics.db_deleted", "fatal_error.*")
     assert loaded == [("prod_dop.xml", 2, *error.values())]
     assert tuples(history.row_errors(), "file_name", "line_no", "message") == [("prod_dop.xml", 7, "bad")]
+
+
+def test_migrated_histories_keep_their_shop_and_their_copies_and_load_once(spark, store, tmp_path):
+    old = {"file": "prod_dop.xml", "status": "success", "row_errors": [{"line": 7, "message": "bad"}]}
+    inserting, deleting = (old | {"metrics": {name: 2}} for name in ("db_inserted", "db_deleted"))
+    for site, reports in (("17", [inserting, inserting, deleting]), ("site_id=-4", [inserting])):
+        (tmp_path / "old" / site).mkdir(parents=True)
+        (tmp_path / "old" / site / "report.json").write_text(json.dumps(reports))
+    for source in ("absent", "old", "old"):
+        assert cli.main(["migrate-reports", "--tables", store.root, str(tmp_path / source)]) == 0
+    copies = Snapshot(spark, store.root).read(REPORT_ARCHIVE).groupBy("report_id", "site_id").count()
+    assert tuples(copies, "site_id", "count") == [(-4, 1), (17, 1), (17, 2)]
+    assert copies.select("report_id").distinct().count() == 3
+    assert row_error_patterns(spark, store.root).count() == 1

@@ -3,16 +3,17 @@
 from dataclasses import replace
 from datetime import datetime
 from functools import cache
+from operator import itemgetter
 
 import pytest
 
 from stockweave import tables
 from stockweave.feeds import FLAG_FEED, STOCK_FEED, WAREHOUSE_FEED
 from stockweave.plans.syncs import sync_lines
-from stockweave.queries import imports, steps, syncs
+from stockweave.queries import imports, steps, stock_log, syncs
 from stockweave.queries.snapshot import AS_OF, Snapshot
 from tests.brute_force import Shop, inbox_batches, line_batches
-from tests.helpers import assert_query, assert_rows, load, tuples
+from tests.helpers import assert_query, assert_rows, load, result_of, tuples
 
 
 @cache
@@ -99,14 +100,25 @@ def test_catalog_counters(spark, data_dir):
     assert_query(syncs.stock_sync_metrics, spark, data_dir, expected)
 
 
-def test_stock_change_log(spark, data_dir):
+def logged_entries(data_dir):
     fixed = {"entry_type": "import", "description": "Update from XML"}
-    expected = [
+    return [
         {**row, **fixed, "before_count": row["old_count"], "after_count": row["new_count"]}
         | {"diff_count": row["new_count"] - row["old_count"], "logged_at": datetime(2025, 2, 1)}
         for row in synced(data_dir, STOCK_FEED, complete=False).events["logged"]
     ]
-    assert_query(syncs.stock_change_log, spark, data_dir, expected)
+
+
+def test_stock_change_log(spark, data_dir):
+    assert_query(syncs.stock_change_log, spark, data_dir, logged_entries(data_dir))
+
+
+def test_stock_log_upkeep(spark, data_dir):
+    last_id = max((row["log_id"] for row in load(data_dir, tables.STOCK_LOG)), default=0)
+    entries = sorted(logged_entries(data_dir), key=itemgetter("delivery_id", "product_id", "stock_id"))
+    added = [entry | {"log_id": log_id} for log_id, entry in enumerate(entries, last_id + 1)]
+    surviving = synced(data_dir, STOCK_FEED, complete=False)[tables.STOCK_LOG]
+    assert_query(stock_log.stock_log_upkeep, spark, data_dir, surviving + added)
 
 
 @pytest.mark.parametrize(
