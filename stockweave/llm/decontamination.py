@@ -78,6 +78,13 @@ def _shingles() -> Column:
     return F.transform(_shingle_starts(F.col("width")), lambda start: _shingle(start, F.col("width")))
 
 
+def _shingle_rows(worded: DataFrame) -> DataFrame:
+    """Repeat each row for every ``shingle`` of ``width`` of its ``words``."""
+    # Spark would compute the words once per shingle if they shared a projection with the explode.
+    starts = worded.select("*", F.explode(_shingle_starts(F.col("width"))).alias("start"))
+    return starts.withColumn("shingle", _shingle(F.col("start"), F.col("width")))
+
+
 def _needed(size: Column, threshold: float) -> Column:
     """The least overlap that reaches the threshold; rounding keeps 0.8 * 15 at 12."""
     return F.greatest(F.ceil(F.round(size * threshold, 9)), F.lit(1))
@@ -121,33 +128,44 @@ def _document_sketches(texts: DataFrame, index: DataFrame) -> DataFrame:
         F.struct(F.lit(width).alias("width"), F.array_max(F.array(no_cutoff, *each)).alias("cutoff"))
         for width, each in (cutoffs or {1: []}).items()
     )
-    width = F.col("width")
-    # Spark would compute the words once per shingle if they shared a projection with the explode.
-    worded = texts.select("identity", _words().alias("words")).select("*", F.inline(F.array(*by_width)))
-    starts = worded.select("*", F.explode(_shingle_starts(width)).alias("start"))
-    return starts.select(
+    worded = texts.select("identity", "doc_id", _words().alias("words"))
+    return _shingle_rows(worded.select("*", F.inline(F.array(*by_width)))).select(
         "identity",
+        "doc_id",
         "cutoff",
-        (F.size("words") - width + 1).alias("size"),
-        computed_once(F.xxhash64(_shingle(F.col("start"), width))).alias("hash"),
+        (F.size("words") - F.col("width") + 1).alias("size"),
+        computed_once(F.xxhash64("shingle")).alias("hash"),
     ).where(F.col("hash") <= F.col("cutoff"))
 
 
 def _candidates(sketches: DataFrame, index: DataFrame) -> DataFrame:
     """The pairs of document and item whose sketches agree in enough values."""
     hits = screened(sketches, index, "hash").join(index, "hash").where(F.col("size") >= F.col("overlap"))
-    tally = hits.groupBy("identity", "item", "width", "votes").agg(F.count_distinct("hash").alias("hits"))
-    return tally.where(F.col("hits") >= F.col("votes")).select("identity", "item", "width")
+    pair = "identity", "doc_id", "item", "width"
+    tally = hits.groupBy(*pair, "votes").agg(F.count_distinct("hash").alias("hits"))
+    return tally.where(F.col("hits") >= F.col("votes")).select(*pair)
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    """Bring the items to their candidate documents, so that no text is moved more than once."""
-    wanted = candidates.join(items.drop("width"), "item")
-    pairs = screened(texts, candidates, "identity").join(wanted, "identity").withColumn("words", _words())
-    overlaps = pairs.groupBy("identity", "doc_id", "item", "item_id").agg(
-        F.max(F.size(F.array_intersect(_shingles(), "shingles"))).alias("overlap"),
-        F.max(F.size("shingles")).alias("size"),
-    )
-    contained = overlaps.where(F.col("overlap") >= _needed(F.col("size"), threshold))
-    containment = (F.col("overlap") / F.col("size")).alias("containment")
+    """The candidates whose document has enough of the item's shingles, compared as text."""
+    pair = "identity", "doc_id", "item", "item_id", "size"
+    sized = items.select("item", "item_id", "shingles", F.size("shingles").alias("size"))
+    wanted = candidates.join(sized, "item").select(*pair, F.explode("shingles").alias("shingle"))
+    shared = wanted.join(_quoted_shingles(texts, candidates, items), ["identity", "shingle"], "left_semi")
+    contained = shared.groupBy(*pair).count().where(F.col("count") >= _needed(F.col("size"), threshold))
+    containment = (F.col("count") / F.col("size")).alias("containment")
     return contained.select("identity", "doc_id", "item_id", containment)
+
+
+def _quoted_shingles(texts: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``shingle`` of a candidate document that some item has too, and a few more.
+
+    A text is shingled once per width, not per item, so a page that holds a whole benchmark takes
+    linear time.
+    """
+    suspects = screened(texts, candidates, "identity").join(
+        candidates.select("identity", "width").distinct(), "identity"
+    )
+    shingled = _shingle_rows(suspects.select("identity", "width", _words().alias("words")))
+    shingles = shingled.select("identity", computed_once(F.col("shingle")).alias("shingle"))
+    return screened(shingles, items.select(F.explode("shingles").alias("shingle")), "shingle")

@@ -45,12 +45,19 @@ def test_matches_equal_brute_force_however_full_the_bitmap_is(spark, monkeypatch
     texts.append(f"{passages[-1][:1000]} {prose(5000, 900)} {passages[-1][900:]}")
 
     monkeypatch.setattr(frames, "_BITMAP_WORDS", bitmap_words)
-    rows = with_clashes(documents(spark, texts), "item", "words", "width")
+    rows = with_clashes(documents(spark, texts), "item", "words", "width", "shingle", "count")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         matches = find_contamination(rows, with_clashes(benchmark(spark, items), "doc_id", "shingles"))
     assert tuples(matches, "doc_id", "item_id", "containment") == list(brute_force(texts, items))
 
 
+def test_a_page_that_holds_a_whole_benchmark_twice_matches_each_item_once(spark):
+    draw = random.Random(0)
+    items = [" ".join(f"w{draw.getrandbits(32)}" for _ in range(draw.randint(2, 60))) for _ in range(3000)]
+    matches = find_contamination(documents(spark, ["\n".join(2 * items)]), benchmark(spark, items))
+    assert tuples(matches, "doc_id", "item_id", "containment") == [(0, item, 1) for item in range(3000)]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
 def test_flags_and_drops_follow_rows_whatever_their_ids(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
