@@ -87,7 +87,9 @@ def _watch(store: TableStore, arguments: argparse.Namespace) -> None:
     options, history = partial(_options, arguments), _history(store, arguments)
     in_place = partial(watch_drop_folder, quiet_seconds=arguments.quiet)
     watch = in_place if arguments.overwritten else watch_inbox
-    watch(store, arguments.inbox, options, history, _trigger(arguments)).awaitTermination()
+    pauses = [arguments.every * factor for factor in (1, 2, 4, 8, 16) if arguments.every]
+    watcher = watch(store, arguments.inbox, options, history, _trigger(arguments), retry_pauses=pauses)
+    watcher.awaitTermination()
 
 
 def _faults(store: TableStore, arguments: argparse.Namespace) -> None:

@@ -5,6 +5,7 @@ from datetime import datetime
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stockweave import cli, tables
 from stockweave.plans.arrivals import import_arrivals
@@ -12,6 +13,7 @@ from stockweave.plans.audit import arrival_totals
 from stockweave.plans.syncs import RunOptions
 from stockweave.sources import drop_folder
 from stockweave.sources.store import TableStore
+from stockweave.streaming.inbox import watch_drop_folder, watch_inbox
 from tests.helpers import tuples
 
 # Times run backwards, as they may when a copy keeps the time of its source.
@@ -19,8 +21,11 @@ SECONDS = count(1_000_000, -1)
 
 
 class Unavailable(TableStore):
+    outages = float("inf")
+
     def publish(self, replace=None, append=None, handled=None):
-        if "flags" in (handled or {}):
+        if "flags" in (handled or {}) and self.outages:
+            self.outages -= 1
             raise OSError("no storage")
         super().publish(replace, append, handled)
 
@@ -92,3 +97,17 @@ def test_a_restarted_watcher_imports_only_what_was_written_since(spark, store, i
         places = ["--tables", store.root, "--inbox", str(inbox)]
         assert cli.main(["watch", *places, "--overwritten", "--quiet", "0", "--every", "0"]) == 0
     assert TableStore(spark, store.root).handled("flags") == [1, 2]
+
+
+@pytest.mark.parametrize("watch", [watch_inbox, watch_drop_folder])
+def test_a_watcher_outlasts_a_short_outage_and_ends_on_a_long_one(spark, store, tmp_path, watch):
+    (folder := tmp_path / "loose").mkdir()
+    write(folder / "prod_dop.xml", '<data><line id_1c="a" it_ya="true"/></data>')
+    flaky = Unavailable(spark, store.root)
+    flaky.outages = 3
+    with pytest.raises(StreamingQueryException, match="no storage"):
+        watch(flaky, str(folder), retry_pauses=[0]).awaitTermination()
+    assert flaky.outages == 1
+    watch(flaky, str(folder), retry_pauses=[0]).awaitTermination()
+    assert tuples(flaky.read(tables.PRODUCT_FLAGS)) == [("a", 1)]
+    assert tuples(flaky.read(tables.REPORTS), "status") == [("failed",)] * 3 + [("success",)]
