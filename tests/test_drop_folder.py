@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from functools import partial
 from itertools import count
 
 import pytest
@@ -99,7 +100,7 @@ def test_a_restarted_watcher_imports_only_what_was_written_since(spark, store, i
     assert TableStore(spark, store.root).handled("flags") == [1, 2]
 
 
-@pytest.mark.parametrize("watch", [watch_inbox, watch_drop_folder])
+@pytest.mark.parametrize("watch", [watch_inbox, partial(watch_drop_folder, quiet_seconds=0)])
 def test_a_watcher_outlasts_a_short_outage_and_ends_on_a_long_one(spark, store, tmp_path, watch):
     (folder := tmp_path / "loose").mkdir()
     write(folder / "prod_dop.xml", '<data><line id_1c="a" it_ya="true"/></data>')
