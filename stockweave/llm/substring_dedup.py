@@ -3,11 +3,12 @@
 A window is a string of ``min_length`` bytes within one document. It is a repeat if it also starts
 earlier in the corpus (Lee et al., "Deduplicating Training Data Makes Language Models Better", 2022).
 
-1. The corpus is cut into shards small enough to be sorted in a processor's cache. A shard's suffix array
-   and common prefixes give the repeats within it, and leave one occurrence of each distinct window.
-2. Each window has an anchor, its substring of least hash, so equal windows have the same anchor at
-   the same offset. A shard keeps from its suffix array just the suffixes that start at anchors, and a
-   tally tells it which of those anchors occur in other shards too.
+1. Each window has an anchor, its substring of least hash, so equal windows have the same anchor at
+   the same offset. The corpus is cut into shards small enough to be sorted in a processor's cache. The
+   suffix array and common prefixes of a shard's text around its recurring anchors give all repeats
+   within it, and leave one occurrence of each distinct window.
+2. A shard keeps a sparse suffix array, of just the suffixes that start at anchors, and a tally tells it
+   which of those anchors occur in other shards too.
 3. These suffixes, with the bytes that their windows reach on either side, are divided into buckets by
    anchor. A bucket merges the sorted runs of all shards by binary search, and common prefixes of
    neighbours show which windows are equal. Hashes only route; bytes decide.
@@ -43,6 +44,8 @@ from stockweave.sources.scratch import temporary_folder
 
 _BUCKET_SUFFIXES = 2**16
 _CUT_BYTES = 2**22
+# So many windows' hashes stay in a processor's cache through all passes over them.
+_HASHED_WINDOWS = 2**14
 # A place is a document's identity and a byte offset in it; places sort from earliest to latest.
 _PLACE = "id", "variant", "start"
 _SPAN_TYPE = "struct<id: bigint, variant: bigint, start: bigint, end: bigint>"
@@ -141,13 +144,13 @@ class _Search:
     def index(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, pieces in self._shards(batch):
-                order = suffix_array(text, self.window)
                 is_window = np.ones(len(text), bool)
                 piece_ends = np.append(pieces["offset"][1:], len(text))
                 is_window[piece_ends[:, None] - np.arange(1, self.window)] = False
-                repeats = self._repeats_within(text, order, is_window)
+                anchor_of = self._anchors(text)
+                repeats = self._repeats_within(text, self._anchored_suffixes(anchor_of, is_window))
                 is_window[repeats] = False
-                suffixes = self._anchored_suffixes(text, order, is_window)
+                suffixes = self._in_suffix_order(text, self._anchored_suffixes(anchor_of, is_window))
                 anchors = np.unique(self._fingerprints(text, suffixes), return_counts=True)
 
                 runs = run_offsets(repeats - np.arange(len(repeats)))
@@ -231,8 +234,26 @@ class _Search:
             text = np.concatenate([texts.values[at : at + n] for at, n in zip(sources[part], lengths[part])])
             yield text, np.rec.fromarrays(columns, _PIECE)
 
-    def _repeats_within(self, text: np.ndarray, order: np.ndarray, is_window: np.ndarray) -> np.ndarray:
-        """The sorted starts of the windows that also start earlier in the shard."""
+    def _repeats_within(self, text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+        """The sorted starts of the windows that also start earlier in the shard.
+
+        A window whose anchor the shard has only once equals no other, so its bytes need no sorting.
+        """
+        _, anchor, counts = np.unique(
+            self._fingerprints(text, suffixes), return_inverse=True, return_counts=True
+        )
+        recurring = suffixes[counts[anchor] > 1]
+        start = (recurring["position"] - recurring["lead"]).astype(np.int64)
+        end = start + recurring["length"]
+        is_window = np.zeros(len(text), bool)
+        is_window[ranges(start, end - start - self.window + 1)] = True
+        start[1:] = np.maximum(start[1:], end[:-1])
+        covered = ranges(start, end - start)
+        return covered[self._later_windows(text[covered], is_window[covered])]
+
+    def _later_windows(self, text: np.ndarray, is_window: np.ndarray) -> np.ndarray:
+        """The sorted starts of those of the given windows that equal an earlier one."""
+        order = suffix_array(text, self.window)
         is_like_previous = common_prefixes(text, order, self.window) >= self.window
         slots = np.flatnonzero(is_like_previous | np.append(is_like_previous[1:], False))
         starts, group = order[slots].astype(np.int64), np.cumsum(~is_like_previous[slots])
@@ -240,19 +261,30 @@ class _Search:
         starts = starts[is_window[starts]]
         return np.sort(starts[starts != np.repeat(np.minimum.reduceat(starts, groups[:-1]), np.diff(groups))])
 
-    def _anchored_suffixes(self, text: np.ndarray, order: np.ndarray, is_window: np.ndarray) -> np.ndarray:
-        """The anchors of the given windows, in suffix order."""
-        starts = np.flatnonzero(is_window)
-        anchors = self._anchors(text)[starts]
-        runs = run_offsets(anchors)
-        position, first, last = anchors[runs[:-1]], starts[runs[:-1]], starts[runs[1:] - 1]
-        suffixes = np.rec.fromarrays([position, position - first, last + self.window - first], _SUFFIX)
-        is_anchor = np.zeros(len(text), bool)
-        is_anchor[position] = True
-        return suffixes[np.searchsorted(position, order[is_anchor[order]])]
+    def _anchored_suffixes(self, anchor_of: np.ndarray, is_window: np.ndarray) -> np.ndarray:
+        """The anchors of the given windows, in the order of the text."""
+        stretches = run_offsets(anchor_of, is_window[: len(anchor_of)])
+        given = is_window[stretches[:-1]]
+        starts, ends = stretches[:-1][given], stretches[1:][given]
+        runs = run_offsets(anchor_of[starts])
+        first, last = starts[runs[:-1]], ends[runs[1:] - 1] - 1
+        position = anchor_of[first]
+        return np.rec.fromarrays([position, position - first, last + self.window - first], _SUFFIX)
+
+    def _in_suffix_order(self, text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+        padded = np.concatenate([text, np.zeros(self.window, np.uint8)])
+        heads = sliding_window_view(padded, self.window)[suffixes["position"]]
+        return suffixes[np.argsort(heads.view(f"S{self.window}")[:, 0])]
 
     def _anchors(self, text: np.ndarray) -> np.ndarray:
         """For the window at each position, where its leftmost substring of least hash starts."""
+        anchors = np.empty(len(text) - self.window + 1, np.int32)
+        for start in range(0, len(anchors), _HASHED_WINDOWS):
+            stop = start + _HASHED_WINDOWS
+            anchors[start:stop] = start + self._least_hashes(text[start : stop + self.window - 1])
+        return anchors
+
+    def _least_hashes(self, text: np.ndarray) -> np.ndarray:
         eights = octets(text).copy()
         least = np.ones(len(text) - self.anchor_bytes + 1, np.uint64)
         for skipped in range(0, self.anchor_bytes, 8):

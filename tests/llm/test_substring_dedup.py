@@ -3,10 +3,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stockweave.llm import substring_dedup
 from stockweave.llm.queries import repeated_passages
 from stockweave.llm.substring_dedup import find_repeats, remove_repeats, with_spans
 from stockweave.llm.suffix_array import common_prefixes, merge_runs, suffix_array
@@ -76,6 +78,21 @@ def test_spans_equal_brute_force_however_the_corpus_is_sharded(spark, length, op
     assert [found[doc_id]["spans"] for doc_id in range(len(texts))] == list(brute_force_spans(texts, length))
 
 
+def test_a_shard_sorts_only_the_text_that_may_repeat(monkeypatch):
+    def measured(text, depth):
+        sorted_bytes.append(len(text))
+        return suffix_array(text, depth)
+
+    sorted_bytes, passage = [], prose(3, 40)
+    monkeypatch.setattr(substring_dedup, "suffix_array", measured)
+    texts = [f"{random.Random(seed).randbytes(20_000).hex()}{seed}{passage}" for seed in (1, 2)]
+    batch = pa.record_batch({"id": [1, 2], "variant": [0, 0], "text": texts})
+    (shard,) = substring_dedup._Search(100, 2**19, 2**16).index([batch])
+    _, (span,) = brute_force_spans(texts, 100)
+    assert shard["repeats"].to_pylist() == [[{"id": 2, "variant": 0, **span}]]
+    assert 0 < sum(sorted_bytes) <= 2 * (len(passage.encode()) + 100)
+
+
 def test_a_repeat_needs_the_full_length(spark):
     shared = prose(5, 40, "abcdefgh")
     texts = [f"1{shared[:100]}1", f"2{shared[:99]}2", f"3{shared[:100]}3"]
