@@ -3,7 +3,10 @@
 Text is packed into blocks of up to some megabytes, and each block lists its distinct 64-bit keys
 with their counts. The lists are cut by key range into buckets and summed there, and each block gets an
 answer for just its own keys. However frequent a key is, it travels once per block, and a task holds
-only the distinct keys of one bucket. Spark moves whole slices of lists, not a row for each key.
+only the distinct keys of one bucket.
+
+Spark moves whole slices of lists, not a row for each key. Blocks and buckets both multiply with the
+corpus, so neighbouring blocks travel as one pack, which has a single slice for each bucket.
 """
 
 import uuid
@@ -24,8 +27,13 @@ from stockweave.session import session_settings, shuffle_tasks
 COUNTS_TYPE = "struct<size: bigint, keys: binary, counts: binary>"
 
 _BUCKET_KEYS = 2**19
-_SLICE_SCHEMA = "block bigint, bucket bigint, keys binary, amounts binary"
-_ANSWER_SCHEMA = "block bigint, bucket bigint, answers binary"
+_PACK_KEYS = 2**20
+# A pack goes by its first block, and one byte per key tells how much later the key's own block is.
+_PACK_BLOCKS = 2**8
+_ANSWERS_PER_ROW = 2**10
+_SLICE_SCHEMA = "pack bigint, bucket bigint, keys binary, amounts binary, members binary"
+_REPLY_SCHEMA = "pack bigint, bucket bigint, members binary, answers binary"
+_ANSWER_SCHEMA = "block bigint, start bigint, answers binary"
 # Rows are megabytes long, so Parquet must look at a row group's size after each of them.
 _BLOCK_FORMAT = {
     "parquet.block.size": 2**22,
@@ -76,7 +84,7 @@ def counts_cell(keys: np.ndarray, counts: np.ndarray) -> pa.StructArray:
 def read_answers(answers: pa.Table, column: str) -> np.ndarray:
     """One block's answers for ``column``, in the order of its keys."""
     own = answers.filter(answers["column"].to_numpy() == column)
-    return Ragged.of_bytes(own.sort_by("bucket")["answers"], np.float64).values
+    return Ragged.of_bytes(own.sort_by("start")["answers"], np.float64).values
 
 
 class Tally:
@@ -105,35 +113,55 @@ class Tally:
             rows = self._slices.repartition("bucket").withColumn("asks", F.explode(F.lit([False, True])))
         else:
             given = values.mapInArrow(partial(_slice_values, self._shift), _SLICE_SCHEMA)
-            rows = given.union(self._slices).withColumn("asks", F.isnotnull("block")).repartition("bucket")
+            rows = given.union(self._slices).withColumn("asks", F.isnotnull("pack")).repartition("bucket")
         answer = partial(_answer_buckets, np.uint32 if values is None else np.float64)
-        answered = rows.sortWithinPartitions("bucket", "asks").mapInArrow(answer, _ANSWER_SCHEMA)
+        replies = rows.sortWithinPartitions("bucket", "asks").mapInArrow(answer, _REPLY_SCHEMA)
+        answered = replies.groupBy("pack").applyInArrow(_hand_out, _ANSWER_SCHEMA)
         return answered.withColumn("column", F.lit(self._column))
 
 
 def _slice_counts(shift: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pack in _packs(batches):
+        blocks, keys, counts = zip(*pack)
+        members = np.repeat((np.array(blocks) - blocks[0]).astype(np.uint8), list(map(len, keys)))
+        yield _sliced(blocks[0], np.concatenate(keys), np.concatenate(counts), members, shift)
+
+
+def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray, np.ndarray]]]:
+    """Runs of neighbouring blocks with their keys and counts; a block of very many keys goes alone."""
+    pack, size = [], 0
     for batch in batches:
         for row in batch.to_struct_array():
-            keys = np.frombuffer(row["keys"].as_buffer(), np.uint64)
-            yield _sliced(row["block"], keys, np.frombuffer(row["counts"].as_buffer(), np.uint32), shift)
+            block, keys = row["block"].as_py(), np.frombuffer(row["keys"].as_buffer(), np.uint64)
+            if pack and (size + len(keys) > _PACK_KEYS or not 0 < block - pack[0][0] < _PACK_BLOCKS):
+                yield pack
+                pack, size = [], 0
+            pack.append((block, keys, np.frombuffer(row["counts"].as_buffer(), np.uint32)))
+            size += len(keys)
+    if pack:
+        yield pack
 
 
 def _slice_values(shift: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        yield _sliced(pa.scalar(None, pa.int64()), keys[order], batch["value"].to_numpy()[order], shift)
+        yield _sliced(None, keys, batch["value"].to_numpy(), np.zeros(len(keys), np.uint8), shift)
 
 
-def _sliced(block: pa.Scalar, keys: np.ndarray, amounts: np.ndarray, shift: int) -> pa.RecordBatch:
-    buckets = (keys >> shift).view(np.int64)
-    offsets = run_offsets(buckets)
+def _sliced(
+    pack: int | None, keys: np.ndarray, amounts: np.ndarray, members: np.ndarray, shift: int
+) -> pa.RecordBatch:
+    """One row per bucket, within which the keys keep their order."""
+    buckets = (keys >> shift).astype(np.min_scalar_type(2 ** (64 - shift) - 1))
+    order = np.argsort(buckets, kind="stable")
+    offsets = run_offsets(buckets[order])
     return pa.record_batch(
         {
-            "block": pa.repeat(block, len(offsets) - 1),
-            "bucket": buckets[offsets[:-1]],
-            "keys": Ragged(keys, offsets).to_bytes(),
-            "amounts": Ragged(amounts, offsets).to_bytes(),
+            "pack": pa.repeat(pa.scalar(pack, pa.int64()), len(offsets) - 1),
+            "bucket": buckets[order[offsets[:-1]]].astype(np.int64),
+            "keys": Ragged(keys[order], offsets).to_bytes(),
+            "amounts": Ragged(amounts[order], offsets).to_bytes(),
+            "members": Ragged(members[order], offsets).to_bytes(),
         }
     )
 
@@ -152,7 +180,18 @@ def _answer_buckets(amount_type: type, batches: Iterator[pa.RecordBatch]) -> Ite
         for part in parts:
             asked = Ragged.of_bytes(part["keys"], np.uint64)
             answers = Ragged(totals[np.searchsorted(keys, asked.values)].astype(np.float64), asked.offsets)
-            yield part.select(["block", "bucket"]).append_column("answers", answers.to_bytes())
+            yield part.select(["pack", "bucket", "members"]).append_column("answers", answers.to_bytes())
+
+
+def _hand_out(replies: pa.Table) -> pa.Table:
+    """Give each block of one pack its answers, in the order of its keys."""
+    replies = replies.sort_by("bucket")
+    members = Ragged.of_bytes(replies["members"]).values
+    order = np.argsort(members, kind="stable")
+    rows = run_offsets(members[order], np.arange(len(order), dtype=np.int32) // _ANSWERS_PER_ROW)
+    answers = Ragged(Ragged.of_bytes(replies["answers"], np.float64).values[order], rows)
+    blocks = replies["pack"][0].as_py() + members[order[rows[:-1]]].astype(np.int64)
+    return pa.table({"block": blocks, "start": rows[:-1], "answers": answers.to_bytes()})
 
 
 def _merged(parts: list[KeyCounts]) -> KeyCounts:
