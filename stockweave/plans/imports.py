@@ -28,12 +28,12 @@ from stockweave.plans.audit import broken_off_source
 from stockweave.plans.maintenance import create_missing_tables
 from stockweave.plans.publishing import Drafts
 from stockweave.plans.syncs import RunOptions, find_changes, report_counters
-from stockweave.session import concurrently, literal_frame
+from stockweave.session import concurrently, literal_frame, session_settings
 from stockweave.sources.inbox import InboxFolder, PackedInbox, delivery_of, open_inbox
 from stockweave.sources.report_files import ReportHistory
 from stockweave.sources.scratch import materialize, temporary_folder
 from stockweave.sources.store import TableStore
-from stockweave.sources.xml_scan import numbered_by_file, scan_inbox
+from stockweave.sources.xml_scan import SCAN_SETTINGS, numbered_by_file, scan_inbox
 
 _LOG = logging.getLogger(__name__)
 # The ledger's name for delivery folders all of whose files were dealt with.
@@ -65,7 +65,8 @@ class StagedFeed:
 
 def stage_feed(files: DataFrame, feed: Feed, folder: str | None = None) -> StagedFeed:
     """Parse and check the files, or parts of files, that have the feed's name."""
-    staged = materialize(validation.check_records(scan_inbox(files, feed), feed).drop("raw"), folder)
+    with session_settings(files.sparkSession, SCAN_SETTINGS):
+        staged = materialize(validation.check_records(scan_inbox(files, feed), feed).drop("raw"), folder)
     is_record = F.col("record_no").isNotNull()
     return StagedFeed(feed, staged.where(~is_record), staged.where(is_record))
 

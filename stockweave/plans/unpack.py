@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from stockweave.feeds import FEEDS, FIRST_RECORD_NO, Feed
 from stockweave.operators.joins import lookup
 from stockweave.operators.ordered import OrderedGroups
-from stockweave.session import concurrently
+from stockweave.session import concurrently, session_settings
 from stockweave.sources.scratch import materialize, temporary_folder
 from stockweave.sources.store import TableStore
-from stockweave.sources.xml_scan import scan_inbox
+from stockweave.sources.xml_scan import SCAN_SETTINGS, scan_inbox
 
 _DOCUMENT = ["delivery_id", "file_id", "part_no"]
 
@@ -33,7 +33,8 @@ def unpacked_lines(files: DataFrame, feed: Feed, scratch: str | None = None) ->
     A delivery with an ill-formed file gives no records: the rest would pass for the whole export.
     """
     part_no = F.coalesce("part.number", F.lit(0))
-    scanned = materialize(scan_inbox(files, feed).withColumn("part_no", part_no), scratch)
+    with session_settings(files.sparkSession, SCAN_SETTINGS):
+        scanned = materialize(scan_inbox(files, feed).withColumn("part_no", part_no), scratch)
     broken = scanned.where(F.col("header.problem").isNotNull()).select("delivery_id").distinct()
     sizes = scanned.groupBy("file_name", *_DOCUMENT).agg(F.count("record_no").alias("records"))
     sound = materialize(sizes.join(broken, "delivery_id", "left_anti"), scratch)

@@ -1,8 +1,9 @@
 """Session set-up, and small helpers for running work on a session."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -26,6 +27,9 @@ DEFAULT_SETTINGS = {
 }
 # By default, Spark gives no task a smaller share of a file than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
+# For each session and setting, the caller's own value and then those of the blocks that are open.
+_OVERRIDES: dict[tuple[SparkSession, str], list[str | None]] = {}
+_OVERRIDES_LOCK = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,18 +45,34 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and put the caller's back afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
+    """Apply SQL settings for the length of a block and put the caller's back afterwards.
+
+    Blocks of several threads may overlap; the caller's value returns when the last of them ends.
+    """
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(_overridden(spark, key, value))
+        yield
+
+
+@contextmanager
+def _overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _OVERRIDES_LOCK:
+        values = _OVERRIDES.get((spark, key)) or [spark.conf.get(key, None)]
         spark.conf.set(key, value)
+        _OVERRIDES[spark, key] = [*values, value]
     try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
+        with _OVERRIDES_LOCK:
+            values = _OVERRIDES.pop((spark, key))
+            del values[~values[::-1].index(value)]
+            if len(values) > 1:
+                _OVERRIDES[spark, key] = values
+            if values[-1] is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, values[-1])
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 STAMP_SCHEMA = "location string, modified_millis bigint, size bigint"
 
+_NAMES_PER_TASK = 10_000
+
 
 class Stamp(NamedTuple):
     """What tells one writing of a file from the next."""
@@ -23,12 +25,17 @@ class Stamp(NamedTuple):
     size: int
 
 
-def input_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that a scan listed, without fetching them into Python one by one."""
+def input_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The ``uri`` of every file that a scan listed, and the number of tasks that they are dealt to.
+
+    They are neither fetched into Python nor made part of a plan, which Spark would work through alone.
+    """
     spark = scan.sparkSession
-    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    listed = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toVector()
+    tasks = listed.size() // _NAMES_PER_TASK + 1
     as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_strings).toDF(), spark).toDF("uri")
+    uris = spark._jsc.sc().parallelize(listed, tasks, as_strings.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_strings).toDF(), spark).toDF("uri"), tasks
 
 
 def literal_path(path: str) -> str:

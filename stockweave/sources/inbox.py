@@ -107,10 +107,7 @@ class InboxFolder:
 
     def files(self) -> DataFrame:
         """Every XML file with its ``feed``, unread. Spark tells neither size nor time of an empty one."""
-        known = self._sightings.groupBy("location").agg(
-            F.max("modified_millis").alias("modified_millis"), F.max("size").alias("size")
-        )
-        return route(self._identify(known))
+        return route(self._identify(self._stamps))
 
     def read(self, wanted: Column | bool = True, scratch: str | None = None) -> DataFrame:
         """The ``DOCUMENTS`` of the files whose ids and name are ``wanted``.
@@ -145,16 +142,19 @@ class InboxFolder:
 
     @cached_property
     def _whole_file_limit(self) -> int:
-        share = estimated_bytes(self._scan) // self._spark.sparkContext.defaultParallelism
+        share = self._total_bytes() // self._spark.sparkContext.defaultParallelism
         return min(max(share, SMALL_FILE_BYTES), LARGE_FILE_BYTES)
 
+    def _total_bytes(self) -> int:
+        return estimated_bytes(self._scan)
+
     @cached_property
     def _found(self) -> DataFrame:
         return self._located(self._scan)
 
     @cached_property
-    def _sightings(self) -> DataFrame:
-        """A row without a ``size`` for each listed file, and one with it for each that isn't empty."""
+    def _stamps(self) -> DataFrame:
+        """Each listed file's ``location`` and, unless it is empty, its time and ``size``."""
         location = self._relative(F.col("uri"))
         # An empty loose feed needs its time all the same, as that is its id.
         millis = F.lit(None).cast("bigint")
@@ -162,28 +162,36 @@ class InboxFolder:
             if self._files.is_empty_file(path := f"{self._folder}/{feed.file_name}"):
                 modified = self._files.modified_millis(path)
                 millis = F.when(location == feed.file_name, modified).otherwise(millis)
-        listed = input_files(self._scan).select(location.alias("location"), millis.alias("modified_millis"))
-        return listed.unionByName(self._found.drop("xml_bytes"), allowMissingColumns=True)
+        uris, tasks = input_files(self._scan)
+        listed = uris.select(location.alias("location"), millis.alias("modified_millis"))
+        sized = self._found.drop("xml_bytes").coalesce(tasks)
+        return (
+            listed.unionByName(sized, allowMissingColumns=True)
+            .groupBy("location")
+            .agg(F.max("modified_millis").alias("modified_millis"), F.max("size").alias("size"))
+        )
 
     @cached_property
     def _census(self) -> list:
-        """Per feed, its ``deliveries`` and how many files are ``unread``: empty, or too large for a row."""
-        unread = F.expr(f"count_if(size IS NULL) - count_if(size <= {self._whole_file_limit}) AS unread")
-        feeds = route(self._identify(self._sightings)).groupBy("feed")
-        return feeds.agg(_feed_deliveries(), unread).collect()
+        """Per feed, its ``deliveries`` and the files that stay ``unread``: empty, or too large for a row."""
+        is_unread = f"coalesce(size, 0) NOT BETWEEN 1 AND {self._whole_file_limit}"
+        unread = F.expr(f"collect_list((location, modified_millis, size)) FILTER (WHERE {is_unread})")
+        return self.files().groupBy("feed").agg(_feed_deliveries(), unread.alias("unread")).collect()
 
     def _unread_files(self, wanted: Column) -> DataFrame:
-        size = F.coalesce("size", F.lit(0))
-        unread = self.files().where(wanted & ~size.between(1, self._whole_file_limit))
+        def identified(stamps: list[dict]) -> DataFrame:
+            return self._identify(literal_frame(self._spark, stamps, STAMP_SCHEMA))
+
+        unread = identified([stamp.asDict() for row in self._census for stamp in row.unread]).where(wanted)
         rows = [
             {
                 "location": location,
                 "modified_millis": millis or self._files.modified_millis(f"{self._folder}/{location}"),
-                "size": length,
+                "size": size or 0,
             }
-            for location, millis, length in unread.select("location", "modified_millis", size).collect()
+            for location, millis, size in unread.select("location", "modified_millis", "size").collect()
         ]
-        return self._identify(literal_frame(self._spark, rows, STAMP_SCHEMA))
+        return identified(rows)
 
     def _identify(self, located: DataFrame) -> DataFrame:
         """Keep the files that have an XML name on their path, and add what their ``location`` says."""

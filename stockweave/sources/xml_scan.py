@@ -31,6 +31,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The tag of a feed's records, and each header tag with the column that it fills.
 RECORD_TAG = "line"
 HEADER_TAGS = {"delete": "delete_flag", "Reset": "reset_flag", "info_update": "info_update_date"}
+# These hold while an inbox is parsed.
+SCAN_SETTINGS = {
+    # By default a file counts as 4 MB at least, so a task would get only a few dozen small ones.
+    "spark.sql.files.openCostInBytes": "64k",
+}
 
 _HEADER_TYPE = (
     "struct<problem:string,records:bigint,delete_flag:string,reset_flag:string,info_update_date:string>"

@@ -2,6 +2,7 @@
 
 import json
 import os
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -15,7 +16,7 @@ from stockweave.plans.imports import import_new_entries, run_import
 from stockweave.plans.maintenance import trim_stock_log
 from stockweave.plans.syncs import RunOptions
 from stockweave.queries.stock_log import product_stock_card
-from stockweave.session import session_settings
+from stockweave.session import concurrently, session_settings
 from stockweave.sources.inbox import open_inbox
 from stockweave.sources.report_files import ReportHistory
 from stockweave.sources.store import MissingTable, TableStore
@@ -368,6 +369,35 @@ def test_an_inbox_lists_empty_files_with_their_local_time(spark, inbox):
     ]
 
 
+def test_many_small_files_share_a_few_tasks(spark, inbox, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(50 * cores):
+        drop(inbox, f"1/prod_dop.xml/{number}.xml", flags(**{f"p{number}": "true"}))
+    folder, tracker = open_inbox(spark, str(inbox)), spark.sparkContext.statusTracker()
+
+    def look():
+        spark.sparkContext.setJobGroup(str(inbox), "a look at the inbox")
+        return folder.deliveries()
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        assert concurrently(spark, look) == [{"flags": [1]}]
+        staged = imports.stage_feed(folder.read(), FLAG_FEED, str(tmp_path))
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(inbox)))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= 8
+    assert staged.records.count() == 50 * cores and len(staged.records.inputFiles()) <= cores + 1
+
+
+def test_overlapping_blocks_keep_their_settings_and_give_the_callers_back(spark):
+    key = "spark.sql.files.openCostInBytes"
+    own = spark.conf.get(key)
+    with ExitStack() as later:
+        with session_settings(spark, {key: "64k"}):
+            later.enter_context(session_settings(spark, {key: "64k"}))
+        assert spark.conf.get(key) == "64k"
+    assert spark.conf.get(key) == own
+
+
 def test_the_history_catches_up_once_and_forgets_after_a_day(spark, store, inbox, tmp_path):
     history = ReportHistory(spark, str(tmp_path / "reports"))
     drop(inbox, "1/prod_dop.xml", flags(a="true"))
