@@ -92,6 +92,27 @@ def test_an_export_that_is_still_being_written_is_left_alone(spark, inbox, monke
     assert drop_folder.stable_listing(spark, str(inbox), 0) is None
 
 
+def test_a_look_makes_no_call_into_the_jvm_for_each_file(spark, inbox, monkeypatch):
+    export(inbox, *range(3000))
+    client, calls = spark.sparkContext._gateway._gateway_client, count()
+
+    def counted(*arguments, send=client.send_command, **named):
+        next(calls)
+        return send(*arguments, **named)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    assert len(drop_folder.stable_listing(spark, str(inbox), 0)) == 3000
+    assert next(calls) < 2 * 3000
+
+
+def test_a_leftover_dated_between_the_new_files_stays_out(store, inbox):
+    export(inbox, "a", "b", "c")
+    assert look(store, inbox) == ["a", "b", "c"]
+    export(inbox, "d", "e")
+    os.utime(inbox / "prod_dop.xml" / "1.xml", (0, 2_000_000))
+    assert look(store, inbox) == ["d", "e"]
+
+
 def test_a_restarted_watcher_imports_only_what_was_written_since(spark, store, inbox):
     for products in (["a"], [], ["a"]):
         export(inbox, *products)
