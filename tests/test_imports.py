@@ -429,6 +429,16 @@ def test_a_watcher_that_lost_its_progress_imports_nothing_twice(spark, store, in
     assert statuses(store) == [(1, "success", None), (2, "success", None), (3, "failed", "malformed")]
 
 
+def test_arrivals_are_noticed_without_a_job_that_sends_back_every_file(spark, inbox, tmp_path):
+    for number in range(100):
+        drop(inbox, f"7/prod_dop.xml/{number}.xml", flags(a="true"))
+    writer = open_inbox(spark, str(inbox)).arrivals().writeStream.trigger(availableNow=True)
+    query = writer.start(str(tmp_path / "seen"), "parquet", checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert tuples(spark.read.parquet(str(tmp_path / "seen"))) == [("7",)] * 100
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 1
+
+
 def test_a_watcher_picks_up_an_overwritten_loose_file(store, inbox):
     for seconds, export in ((1_000, flags(a="true")), (2_000, flags(a="false"))):
         os.utime(drop(inbox, "prod_dop.xml", export), (seconds, seconds))
