@@ -17,6 +17,15 @@ def test_reports_survive_a_trip_through_json(spark, data_dir, tmp_path):
     assert_rows(loaded, load(data_dir, REPORT_ARCHIVE))
 
 
+def test_long_reports_are_written_a_few_megabytes_at_a_time(spark, tmp_path):
+    errors = "array(named_struct('line_no', 6L, 'message', repeat('я', 50000))) AS row_errors"
+    write_reports(spark.range(200).selectExpr("id AS report_id", errors), str(tmp_path / "long"))
+    assert max(path.stat().st_size for path in (tmp_path / "long").glob("part-*")) < 5 * 2**20
+    loaded = read_reports(spark, str(tmp_path / "long"))
+    lengths = loaded.selectExpr("report_id", "length(row_errors[0].message) AS length")
+    assert tuples(lengths) == [(report_id, 50_000) for report_id in range(200)]
+
+
 def test_missing_empty_and_corrupt_files_give_no_rows(spark, tmp_path):
     assert read_reports(spark, str(tmp_path / "absent")).isEmpty()
     contents = ['[{"report_id": 1}]', "", "[]", "not JSON", '[{"report_id": 2}, {"report_id": ']
