@@ -312,6 +312,30 @@ def test_an_unexpected_error_stops_no_other_delivery_of_its_feed(spark, store, i
     assert len(with_errors) == (1 if step == "reading" else 2)
 
 
+def test_a_failed_publication_rewrites_only_what_depended_on_it(shop, inbox, monkeypatch):
+    def faulty(*arguments, handled=None, real=shop.publish, **named):
+        if handled == {"stock": [1]}:
+            raise OSError("no storage")
+        real(*arguments, handled=handled, **named)
+
+    def writing(table, *arguments, real=shop.write_parts):
+        written.append(table)
+        return real(table, *arguments)
+
+    written = []
+    monkeypatch.setattr(shop, "publish", faulty)
+    monkeypatch.setattr(shop, "write_parts", writing)
+    for delivery_id in (1, 2):
+        drop(inbox, f"{delivery_id}/stock_prices.xml", STOCK_EXPORT.format(reset=False))
+    with pytest.raises(OSError, match="no storage"):
+        run_import(shop, str(inbox), RUN)
+
+    assert list(map(written.count, (tables.STOCK_LOG, tables.REJECTS, tables.DISPOSITIONS))) == [1, 1, 1]
+    assert tuples(shop.read(tables.STOCK_LOG), "log_id") == [(2,)]
+    assert tuples(shop.read(tables.REJECTS), "delivery_id") == [(2,)]
+    assert tuples(shop.read(tables.DISPOSITIONS), "delivery_id") == [(1,), (2,)]
+
+
 def test_the_id_of_a_trimmed_log_row_is_not_given_out_again(shop, inbox):
     publish(shop, tables.STOCK_LOG, {"log_id": 70, "logged_at": datetime(2020, 1, 1)}, {"log_id": 2})
     trim_stock_log(shop, RUN.run_time)
